@@ -1,11 +1,12 @@
 """The five source tables as one value."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelsync.schemas import CATALOGUE_TABLES, FILM, GENRE, PERSON, Entity, Table
+from reelsync.operators.links import Links
+from reelsync.schemas import CREDITS, FILM, FILMS, GENRE, GENRE_LINKS, GENRES, PERSON, PERSONS, Entity, Table
 
 
 @dataclass(frozen=True)
@@ -15,38 +16,41 @@ class Catalogue:
     films: DataFrame
     persons: DataFrame
     genres: DataFrame
-    credits: DataFrame
-    genre_links: DataFrame
+    credits: Links
+    genre_links: Links
+
+    @classmethod
+    def of(
+        cls, films: DataFrame, persons: DataFrame, genres: DataFrame, credits: DataFrame, genre_links: DataFrame
+    ) -> Self:
+        """The catalogue in five tables that have their source columns."""
+        return cls(films, persons, genres, Links.of(credits, *CREDITS.schema.names), Links.of(genre_links, *GENRE_LINKS.schema.names))
 
     def tables(self) -> dict[Table, DataFrame]:
-        frames = (self.films, self.persons, self.genres, self.credits, self.genre_links)
-        return dict(zip(CATALOGUE_TABLES, frames, strict=True))
+        """The five tables with their source columns."""
+        return {
+            FILMS: self.films,
+            PERSONS: self.persons,
+            GENRES: self.genres,
+            CREDITS: self.credits.rows.select("root_id", "member_id", "role").toDF(*CREDITS.schema.names),
+            GENRE_LINKS: self.genre_links.rows.select("root_id", "member_id").toDF(*GENRE_LINKS.schema.names),
+        }
 
     def rows(self, entity: Entity) -> DataFrame:
         return {FILM: self.films, PERSON: self.persons, GENRE: self.genres}[entity]
 
-    def links(self, dimension: Entity) -> DataFrame:
-        """The link rows of persons or of genres in one shape: (film_id, member_id, role). Genre links have no role."""
-        links, member_key, role = {
-            PERSON: (self.credits, "person_id", "role"),
-            GENRE: (self.genre_links, "genre_id", "CAST(NULL AS STRING)"),
-        }[dimension]
-        return links.selectExpr("film_work_id AS film_id", f"{member_key} AS member_id", f"{role} AS role")
-
-    def live_links(self, dimension: Entity) -> DataFrame:
-        """The link rows whose film exists."""
-        return self.links(dimension).join(self.films.select(F.col("id").alias("film_id")), "film_id", "left_semi")
+    def links(self, dimension: Entity) -> Links:
+        return {PERSON: self.credits, GENRE: self.genre_links}[dimension]
 
-    def for_films(self, ids: DataFrame) -> "Catalogue":
+    def for_films(self, ids: DataFrame) -> Self:
         """Only the films whose id is in `ids`, each with all of its links.
 
         `ids` is read three times, so pass a written table. Spark then also knows its size: it broadcasts a small
         set, which spares the link tables a shuffle, and shuffles a large one.
         """
-        link_keys = ids.select(F.col("id").alias("film_work_id"))
         return replace(
             self,
             films=self.films.join(ids, "id", "left_semi"),
-            credits=self.credits.join(link_keys, "film_work_id", "left_semi"),
-            genre_links=self.genre_links.join(link_keys, "film_work_id", "left_semi"),
+            credits=self.credits.of_roots(ids),
+            genre_links=self.genre_links.of_roots(ids),
         )

@@ -10,6 +10,7 @@ from reelsync.marks import Cutoffs, Marks, instant_from_micros
 from reelsync.operators.combine import labelled_union, union_all
 from reelsync.operators.ordering import number_rows
 from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, GENRE, INSTANT, PERSON, Entity
+from reelsync.sources.scratch import Scratch
 
 # The number of changed rows in one chunk of work.
 DEFAULT_CHUNK_SIZE = 100
@@ -30,23 +31,32 @@ def all_changed_rows(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
     return labelled_union("entity", {entity.name: changed_rows(catalogue, cutoffs, entity) for entity in ENTITIES})
 
 
-def film_touches(catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """(entity, id, changed_id, modified): each way in which a changed row reaches the film `id`, which may be gone."""
+def film_touches(
+    catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES, scratch: Scratch | None = None
+) -> DataFrame:
+    """(entity, id, changed_id, modified): each way in which a changed row reaches the film `id`, which may be gone.
+
+    Spark can't foresee how few rows of a large table have changed, so they are written to `scratch` first. If they
+    turn out to be few, they are broadcast and the link table is not shuffled.
+    """
+    scratch = scratch or Scratch(catalogue.films.sparkSession)
 
     def reach(entity: Entity) -> DataFrame:
         changed = changed_rows(catalogue, cutoffs, entity)
         if entity == FILM:
             return changed.selectExpr("id", "id AS changed_id", "modified")
-        linked = catalogue.links(entity).join(changed.withColumnRenamed("id", "member_id"), "member_id")
-        return linked.selectExpr("film_id AS id", "member_id AS changed_id", "modified")
+        linked = catalogue.links(entity).join_members(scratch.keep_if_large(changed))
+        return linked.rows.selectExpr("root_id AS id", "member_id AS changed_id", "modified")
 
     return labelled_union("entity", {entity.name: reach(entity) for entity in entities})
 
 
-def dirty_film_ids(catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+def dirty_film_ids(
+    catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES, scratch: Scratch | None = None
+) -> DataFrame:
     """The `id` of each existing film that a change of one of `entities` affects, through a link in any role."""
-    touched = film_touches(catalogue, cutoffs, entities).select("id").distinct()
-    return catalogue.films.select("id").join(touched, "id", "left_semi")
+    touched = film_touches(catalogue, cutoffs, entities, scratch).select("id").distinct()
+    return catalogue.films.select("id").join(touched, "id")
 
 
 def dirty_film_reasons(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
@@ -75,13 +85,12 @@ def oldest_changes(catalogue: Catalogue, cutoffs: Cutoffs, size: int = DEFAULT_C
 
 def oldest_affected_films(catalogue: Catalogue, cutoffs: Cutoffs, size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """For each next chunk, its first `size` link rows, those of the longest unedited films first."""
-    films = catalogue.films.selectExpr("id AS film_id", "modified AS film_modified")
     order = [F.asc_nulls_last("film_modified"), "film_id"]
 
     def first_links(dimension: Entity) -> DataFrame:
-        chunk = _next_chunk(catalogue, cutoffs, dimension, size).selectExpr("id AS member_id")
-        links = catalogue.links(dimension).join(chunk, "member_id", "left_semi")
-        return links.select("film_id").join(films, "film_id").orderBy(*order).limit(size)
+        chunk = _next_chunk(catalogue, cutoffs, dimension, size)
+        links = catalogue.links(dimension).of_members(chunk).join_roots(catalogue.films.select("id", "modified"))
+        return links.rows.selectExpr("root_id AS film_id", "modified AS film_modified").orderBy(*order).limit(size)
 
     links = labelled_union("entity", {dimension.name: first_links(dimension) for dimension in DIMENSIONS})
     place = F.row_number().over(Window.partitionBy("entity").orderBy(*order))
@@ -132,11 +141,9 @@ def change_fanout(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
     """For every person and genre, how many link rows and films an edit reaches, and whether it has been edited."""
 
     def fanout(dimension: Entity) -> DataFrame:
-        pairs = catalogue.links(dimension).groupBy("member_id", "film_id").count()
-        reach = (
-            pairs.join(catalogue.films.selectExpr("id AS film_id"), "film_id")
-            .groupBy(F.col("member_id").alias("id"))
-            .agg(F.sum("count").alias("link_rows"), F.count("*").alias("films"))
+        pairs = catalogue.links(dimension).pairs(F.count("*").alias("rows")).join_roots(catalogue.films.select("id"))
+        reach = pairs.rows.groupBy(F.col("member_id").alias("id")).agg(
+            F.sum("rows").alias("link_rows"), F.count("*").alias("films")
         )
         members = catalogue.rows(dimension).select("id", _is_changed(cutoffs, dimension).alias("changed"))
         joined = members.join(reach, "id", "left").select("id", "link_rows", "films", "changed")

@@ -1,53 +1,67 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Boegeholz, Brand and Todor (ICDE 2020).
 
-In each pass every node joins the node of lowest hash among itself and its neighbours, and the graph shrinks to the
-edges between those leaders. A constant share of the nodes goes each time, so even a long chain takes only a
-logarithmic number of passes, each cheaper than the one before.
+In each pass every node picks a leader among the nodes near it, by a fresh hash order, and the graph shrinks to the
+edges between leaders. A constant share of the nodes goes each time, so even a long chain takes only a logarithmic
+number of passes, each cheaper than the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import Scratch, materialise
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component, size) for each `id` of `nodes`, given undirected `edges` (one, other) between them.
+    """(id, component, size) for each (id, node) row of `nodes`, given undirected `edges` (one, other) between nodes.
 
-    `component` is the smallest id that the node is connected to. A node without edges is a component of one.
+    `component` is the smallest id that the row is connected to. A node without edges is a component of one. Nodes
+    may be of any type; numbers are much faster than text.
     """
     with Scratch(nodes.sparkSession) as scratch:
-        members = materialise(_final_leaders(edges, scratch))
-    # Written down, the summary joins as a plain table, which lets Spark split the task of a giant component.
-    summary = materialise(members.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size")))
-    labelled = nodes.select("id").join(members.join(summary, "leader"), "id", "left")
-    return labelled.selectExpr("id", "coalesce(component, id) AS component", "coalesce(size, 1) AS size")
+        led = nodes.join(_final_leaders(edges, scratch), "node", "left")
+        members = materialise(led.selectExpr("id", "coalesce(leader, node) AS leader"))
+    summary = members.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
+    return salted_join(members, summary, "leader").drop("leader")
 
 
 def _final_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """(id, leader) for each node with an edge. Connected nodes, and only they, share a leader."""
+    """(node, leader) for each node with an edge. Connected nodes, and only they, share a leader."""
     edges = scratch.keep(_simplified(edges))
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = scratch.keep(_leaders(edges, seed=len(passes)))
+        leaders = scratch.keep(_leaders(edges, len(passes), scratch))
         passes.append(leaders)
-        edges = scratch.keep(_simplified(_relabelled(_relabelled(edges, "one", leaders), "other", leaders)))
+        edges = scratch.keep(_simplified(_between_leaders(edges, leaders)))
     final = passes.pop()
     for leaders in reversed(passes):
-        onward = final.selectExpr("id AS leader", "leader AS final_leader")
-        final = leaders.join(onward, "leader", "left").selectExpr("id", "coalesce(final_leader, leader) AS leader")
+        onward = final.selectExpr("node AS leader", "leader AS final_leader")
+        followed = salted_join(leaders, onward, "leader", "left")
+        final = followed.selectExpr("node", "coalesce(final_leader, leader) AS leader")
     return final
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    ordered = edges.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+    return ordered.where("one != other").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("one", "other")))
-    offers = edges.select(F.explode(F.array("one", "other")).alias("id"), lower_end.alias("offer"))
-    return offers.groupBy("id").agg(F.min("offer")["id"].alias("leader"))
+def _leaders(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Each node's lowest neighbour, or that neighbour's lowest if it is lower still. A whole star picks one leader."""
 
+    def rank(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
 
-def _relabelled(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
-    return edges.join(leaders.withColumnRenamed("id", end), end).drop(end).withColumnRenamed("leader", end)
+    both_ways = edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+    lowest = F.min_by("neighbour", rank("neighbour")["hash"]).alias("near")
+    nearest = scratch.keep_if_large(both_ways.groupBy("node").agg(lowest))
+    two_steps = salted_join(nearest, nearest.selectExpr("node AS near", "near AS far"), "near")
+    return two_steps.select("node", F.least(rank("near"), rank("far"))["node"].alias("leader"))
+
+
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    relabelled = edges
+    for end in ("one", "other"):
+        joined = salted_join(relabelled, leaders.withColumnRenamed("node", end), end, hot=HotKeys(edges, end))
+        relabelled = joined.drop(end).withColumnRenamed("leader", end)
+    return relabelled

@@ -7,17 +7,13 @@ from reelsync.catalogue import Catalogue
 from reelsync.functions.names import display_name, indexed_name, stripped
 from reelsync.operators.combine import labelled_union
 from reelsync.operators.fold import Relation, fold
+from reelsync.operators.links import Links
 from reelsync.schemas import FILM, FILM_DOCUMENT, FILMS, PERSON, ROLE_LISTS, Entity
 
 
-def cast_and_crew(credits: DataFrame, names: DataFrame) -> Relation:
+def cast_and_crew(credits: Links, names: DataFrame) -> Relation:
     """Credits as a relation. `names` is (id, name), as `credited_names` gives it."""
-    return Relation(credits, "film_work_id", "person_id", names, ROLE_LISTS, role="role", merge_namesakes=True)
-
-
-def genre_tags(genre_links: DataFrame, genres: DataFrame) -> Relation:
-    """Genre links as a relation. Genres that share a name stay apart."""
-    return Relation(genre_links, "film_work_id", "genre_id", genres, {"genre": None})
+    return Relation(credits, names, ROLE_LISTS, merge_namesakes=True)
 
 
 def credited_names(persons: DataFrame) -> DataFrame:
@@ -27,16 +23,14 @@ def credited_names(persons: DataFrame) -> DataFrame:
 
 def film_documents(catalogue: Catalogue) -> DataFrame:
     """One nested document per film: its own columns, its genres, and its actors, writers and directors."""
-    return _film_documents(
-        catalogue.films,
-        cast_and_crew(catalogue.credits, credited_names(catalogue.persons)),
-        genre_tags(catalogue.genre_links, catalogue.genres),
-    )
+    names = credited_names(catalogue.persons)
+    return _film_documents(catalogue.films, catalogue.credits, names, catalogue.genre_links, catalogue.genres)
 
 
-def _film_documents(films: DataFrame, people: Relation, genres: Relation) -> DataFrame:
-    names = {f"{members}_names": F.col(f"{members}.name") for members in ROLE_LISTS}
-    return fold(films, [people, genres]).withColumns(names).select(FILM_DOCUMENT.names)
+def _film_documents(films: DataFrame, credits: Links, names: DataFrame, genre_links: Links, genres: DataFrame) -> DataFrame:
+    folded = fold(films, [cast_and_crew(credits, names), Relation(genre_links, genres, "genre")])
+    name_lists = {f"{members}_names": F.col(f"{members}.name") for members in ROLE_LISTS}
+    return folded.withColumns(name_lists).select(FILM_DOCUMENT.names)
 
 
 def named_documents(rows: DataFrame, dimension: Entity) -> DataFrame:
@@ -51,13 +45,13 @@ def documents_of(catalogue: Catalogue, entity: Entity) -> DataFrame:
 
 def documents_from_wide_rows(wide: DataFrame) -> DataFrame:
     """Film documents from a catalogue that is already joined flat, such as a database view or an old extract."""
-    links = wide.withColumnRenamed("id", "film_work_id")
-    names = wide.select(F.col("person_id").alias("id"), "person_name").distinct()
-    genres = wide.select(F.col("genre_id").alias("id"), F.col("genre").alias("name")).distinct()
+    names = wide.selectExpr("person_id AS id", "person_name").distinct()
     return _film_documents(
-        wide.select(FILMS.schema.names).distinct(),
-        cast_and_crew(links, names.select("id", stripped("person_name").alias("name"))),
-        genre_tags(links, genres),
+        films=wide.select(FILMS.schema.names).distinct(),
+        credits=Links.of(wide, "id", "person_id", "role"),
+        names=names.select("id", stripped("person_name").alias("name")),
+        genre_links=Links.of(wide, "id", "genre_id"),
+        genres=wide.selectExpr("genre_id AS id", "genre AS name").distinct(),
     )
 
 
@@ -74,13 +68,13 @@ def unfolded_links(index: DataFrame) -> DataFrame:
 
 def with_current_members(index: DataFrame, persons: DataFrame, genres: DataFrame) -> DataFrame:
     """Indexed films with today's member names and without deleted members. The documents' own lists are the links."""
-    links = unfolded_links(index).selectExpr(
-        "film_id AS film_work_id", "member_id AS person_id", "member_id AS genre_id", "kind AS role"
-    )
+    links = unfolded_links(index)
     return _film_documents(
-        index.select(FILMS.schema.names),
-        cast_and_crew(links, credited_names(persons)),
-        genre_tags(links.where("role = 'genre'"), genres),
+        films=index.select(FILMS.schema.names),
+        credits=Links.of(links.where("kind != 'genre'"), "film_id", "member_id", "kind"),
+        names=credited_names(persons),
+        genre_links=Links.of(links.where("kind = 'genre'"), "film_id", "member_id"),
+        genres=genres,
     )
 
 

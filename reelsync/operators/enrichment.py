@@ -1,4 +1,4 @@
-"""Extra fields for search documents: filmographies, genre profiles and related films."""
+"""Extra fields for search documents: filmographies and genre profiles."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,6 @@ from reelsync.operators.skew import first_per_group
 from reelsync.schemas import GENRE, PERSON, ROLES
 
 MIN_RATING, MAX_RATING = 0.0, 10.0
-# A person in more films than this, such as a placeholder, says nothing about how alike two films are.
-MAX_FILMS_OF_A_TELLING_PERSON = 200
 
 _ROLE_COUNTS = {"acted": "actor", "wrote": "writer", "directed": "director"}
 
@@ -23,9 +21,8 @@ def usable_rating() -> Column:
 def filmographies(catalogue: Catalogue, newest: int = 10) -> DataFrame:
     """Every person with the number of their films, in each role and in all, and their newest films."""
     roles = [F.bool_or(F.col("role") == role).alias(name) for name, role in _ROLE_COUNTS.items()]
-    credits = catalogue.links(PERSON).where(F.col("role").isin(*ROLES))
-    pairs = credits.groupBy(F.col("member_id").alias("id"), "film_id").agg(*roles)
-    films = pairs.join(catalogue.films.selectExpr("id AS film_id", "title", "created"), "film_id")
+    pairs = catalogue.credits.in_roles(*ROLES).pairs(*roles)
+    films = pairs.join_roots(catalogue.films.select("id", "title", "created")).rows.withColumnRenamed("member_id", "id")
     counts = films.groupBy("id").agg(*(F.count_if(name).alias(name) for name in _ROLE_COUNTS), F.count("*").alias("films"))
     latest = _leading_films(films, F.desc_nulls_last("created"), newest, "newest_films")
     persons = named_documents(catalogue.persons, PERSON).join(counts, "id", "left").join(latest, "id", "left")
@@ -34,9 +31,8 @@ def filmographies(catalogue: Catalogue, newest: int = 10) -> DataFrame:
 
 def genre_profiles(catalogue: Catalogue, best: int = 10) -> DataFrame:
     """Every genre with the number of its films, their mean rating and the best rated of them."""
-    pairs = catalogue.links(GENRE).selectExpr("member_id AS id", "film_id").distinct()
-    ratings = catalogue.films.select(F.col("id").alias("film_id"), "title", usable_rating().alias("rating"))
-    films = pairs.join(ratings, "film_id")
+    ratings = catalogue.films.select("id", "title", usable_rating().alias("rating"))
+    films = catalogue.genre_links.pairs().join_roots(ratings).rows.withColumnRenamed("member_id", "id")
     counts = films.groupBy("id").agg(
         F.count("*").alias("films"), F.count("rating").alias("rated_films"), F.avg("rating").alias("mean_rating")
     )
@@ -47,28 +43,6 @@ def genre_profiles(catalogue: Catalogue, best: int = 10) -> DataFrame:
 
 def _leading_films(films: DataFrame, order: Column, count: int, name: str) -> DataFrame:
     """Per `id`, the (id, title) of its first `count` films as one list."""
-    leading = first_per_group(films, ["id"], [order, "film_id"], count)
-    entry = F.struct("place", F.struct(F.col("film_id").alias("id"), "title").alias("film"))
+    leading = first_per_group(films, ["id"], [order, "root_id"], count)
+    entry = F.struct("place", F.struct(F.col("root_id").alias("id"), "title").alias("film"))
     return leading.groupBy("id").agg(F.sort_array(F.collect_list(entry))["film"].alias(name))
-
-
-def cast_pairs(catalogue: Catalogue) -> DataFrame:
-    """The distinct (film_id, person_id) of actors, writers and directors, where both the film and the person exist."""
-    credits = catalogue.live_links(PERSON).where(F.col("role").isin(*ROLES))
-    pairs = credits.selectExpr("film_id", "member_id AS person_id")
-    return pairs.join(catalogue.persons.selectExpr("id AS person_id"), "person_id", "left_semi").distinct()
-
-
-def related_films(pairs: DataFrame, closest: int = 5, max_films: int = MAX_FILMS_OF_A_TELLING_PERSON) -> DataFrame:
-    """For each film of `cast_pairs`, the films that share the most persons with it.
-
-    Persons with more than `max_films` films don't count, so a credit meets fewer than `max_films` others and the
-    work grows in step with the credits. One film more than that is enough to tell who they are.
-    """
-    own_films = first_per_group(pairs, ["person_id"], ["film_id"], max_films + 1)
-    careers = own_films.groupBy("person_id").agg(F.collect_list("film_id").alias("films"))
-    careers = careers.where(F.size("films").between(2, max_films))
-    encounters = careers.select(F.explode("films").alias("id"), "films").select("id", F.explode("films").alias("related_id"))
-    shared = encounters.where("id != related_id").groupBy("id", "related_id").agg(F.count("*").alias("shared_persons"))
-    ranked = first_per_group(shared, ["id"], [F.desc("shared_persons"), "related_id"], closest)
-    return ranked.select("id", "place", "related_id", "shared_persons")

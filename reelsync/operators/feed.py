@@ -42,8 +42,9 @@ def fan_out(notices: DataFrame, catalogue: Catalogue) -> DataFrame:
     direct = notices.where(F.col("entity").isin(*FILM_NOTICES)).withColumn("id", F.col("row_id"))
 
     def through(dimension: Entity) -> DataFrame:
-        links = catalogue.links(dimension).selectExpr("member_id AS row_id", "film_id AS id")
-        return links.join(notices.where(F.col("entity") == dimension.name), "row_id")
+        own = notices.where(F.col("entity") == dimension.name).withColumnRenamed("row_id", "id")
+        linked = catalogue.links(dimension).join_members(own).rows
+        return linked.withColumnsRenamed({"member_id": "row_id", "root_id": "id"}).drop("role")
 
     return union_all([direct, *map(through, DIMENSIONS)]).where("id IS NOT NULL")
 

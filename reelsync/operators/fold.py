@@ -6,40 +6,37 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.operators.links import Links
+
+_ANY_ROLE = ""
+
 
 @dataclass(frozen=True)
 class Relation:
-    """A link table and the members that it leads to.
+    """Links and the members that they lead to, a table of (id, name).
 
-    `links` refers to roots by `root_key` and to `members`, a table of (id, name), by `member_key`. `lists` names the
-    lists to fill, each with the value that the `role` column must have; without a `role` column there is one list,
-    which takes every link. With `merge_namesakes`, equal names within a list collapse to the smallest id.
+    `lists` names the lists to fill, each with the role of its links. A single name stands for one list that takes
+    every link. With `merge_namesakes`, equal names within a list collapse to the smallest id.
     """
 
-    links: DataFrame
-    root_key: str
-    member_key: str
+    links: Links
     members: DataFrame
-    lists: Mapping[str, str | None]
-    role: str | None = None
+    lists: Mapping[str, str] | str
     merge_namesakes: bool = False
 
-    def __post_init__(self) -> None:
-        if self.role is None and len(self.lists) != 1:
-            raise ValueError("A relation without a role column fills exactly one list.")
+    @property
+    def roles(self) -> Mapping[str, str]:
+        """The role that each list's entries have."""
+        return {self.lists: _ANY_ROLE} if isinstance(self.lists, str) else self.lists
 
     def entries(self) -> DataFrame:
-        """One (root_id, role, id, name) row per link that has a root key, a listed role and a named member."""
-        links = self.links.where(F.col(self.root_key).isNotNull())
-        if self.role:
-            links = links.where(F.col(self.role).isin(*self.lists.values()))
-        links = links.select(
-            F.col(self.root_key).alias("root_id"),
-            (F.col(self.role) if self.role else F.lit("")).alias("role"),
-            F.col(self.member_key).alias("id"),
-        )
-        named = self.members.select("id", "name").where("name IS NOT NULL")
-        return links.join(named, "id").select("root_id", "role", "id", "name")
+        """One (root_id, role, id, name) row per link that has a root key, a wanted role and a named member."""
+        if isinstance(self.lists, str):
+            links = self.links.with_rows(self.links.rows.withColumn("role", F.lit(_ANY_ROLE)))
+        else:
+            links = self.links.in_roles(*self.lists.values())
+        named = links.join_members(self.members.select("id", "name").where("name IS NOT NULL"))
+        return named.rows.where("root_id IS NOT NULL").selectExpr("root_id", "role", "member_id AS id", "name")
 
 
 def fold(roots: DataFrame, relations: Sequence[Relation], key: str = "id") -> DataFrame:
@@ -51,7 +48,7 @@ def fold(roots: DataFrame, relations: Sequence[Relation], key: str = "id") -> Da
     documents = roots
     for relation in relations:
         documents = documents.join(_lists(relation).withColumnRenamed("root_id", key), key, "left")
-    lists = [F.coalesce(name, F.array()).alias(name) for relation in relations for name in relation.lists]
+    lists = [F.coalesce(name, F.array()).alias(name) for relation in relations for name in relation.roles]
     return documents.select(*roots.columns, *lists)
 
 
@@ -64,7 +61,7 @@ def _lists(relation: Relation) -> DataFrame:
     gathered = relation.entries().groupBy("root_id").agg(entries.alias("entries"))
     if relation.merge_namesakes:
         gathered = gathered.withColumn("entries", _first_of_each_name(F.col("entries")))
-    return gathered.select("root_id", *(_members(role).alias(name) for name, role in relation.lists.items()))
+    return gathered.select("root_id", *(_members(role).alias(name) for name, role in relation.roles.items()))
 
 
 def _first_of_each_name(entries: Column) -> Column:
@@ -75,6 +72,6 @@ def _first_of_each_name(entries: Column) -> Column:
     return F.filter(entries, starts_a_name)
 
 
-def _members(role: str | None) -> Column:
-    entries = F.col("entries") if role is None else F.filter("entries", lambda entry: entry["role"] == role)
+def _members(role: str) -> Column:
+    entries = F.filter("entries", lambda entry: entry["role"] == role)
     return F.transform(entries, lambda entry: F.struct(entry["id"].alias("id"), entry["name"].alias("name")))

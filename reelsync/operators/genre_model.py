@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.combine import union_all
-from reelsync.operators.skew import first_per_group
+from reelsync.operators.links import Links
+from reelsync.operators.skew import first_per_group, salted_join
 from reelsync.sources.scratch import Scratch, materialise
 
 # Each genre's words are mixed with this many words in the catalogue's overall proportions.
@@ -23,11 +24,11 @@ def _words() -> Column:
 
 
 def train_genre_model(
-    films: DataFrame, genre_links: DataFrame, genres: DataFrame, smoothing_words: float = DEFAULT_SMOOTHING_WORDS
+    films: DataFrame, genre_links: Links, genres: DataFrame, smoothing_words: float = DEFAULT_SMOOTHING_WORDS
 ) -> DataFrame:
     """Learn from the films that are linked to an existing genre. One row per `term`, with its weight in each genre."""
-    labels = genre_links.join(genres.selectExpr("id AS genre_id"), "genre_id", "left_semi")
-    labels = labels.groupBy(F.col("film_work_id").alias("id")).agg(F.collect_set("genre_id").alias("genre_ids"))
+    labels = genre_links.of_members(genres).rows.groupBy(F.col("root_id").alias("id"))
+    labels = labels.agg(F.collect_set("member_id").alias("genre_ids"))
     terms = films.join(labels, "id").select(F.explode(F.array_append(_words(), _PRIOR)).alias("term"), "genre_ids")
     with Scratch(films.sparkSession) as scratch:
         counts = scratch.keep(terms.select("term", F.explode("genre_ids").alias("genre_id")).groupBy("term", "genre_id").count())
@@ -74,7 +75,7 @@ def suggest_genres(films: DataFrame, model: DataFrame, count: int = 3) -> DataFr
         F.struct(F.lit(_LENGTH).alias("term"), F.size("words").alias("times")),
     )
     terms = films.select("id", _words().alias("words")).select("id", F.inline(F.concat(words, special)))
-    evidence = terms.join(model, "term").select("id", "times", F.inline("weights"))
+    evidence = salted_join(terms, model, "term").select("id", "times", F.inline("weights"))
     scores = evidence.groupBy("id", "genre_id").agg(F.sum(F.col("times") * F.col("weight")).alias("score"))
     ranked = first_per_group(scores, ["id"], [F.desc("score"), "genre_id"], count)
     return ranked.select("id", "place", "genre_id", "score")

@@ -1,56 +1,58 @@
-"""Checks on the link tables, whose faults the document fold passes over in silence."""
+"""Many-to-many link tables, the largest and most skewed tables of a catalogue."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.catalogue import Catalogue
-from reelsync.operators.combine import labelled_union, with_found
-from reelsync.operators.documents import credited_names
-from reelsync.operators.skew import find_hot_keys, salted_join
-from reelsync.schemas import GENRE, PERSON, ROLES
-from reelsync.sources.scratch import materialise
-
-# What the link tables are called in reports.
-LINK_KINDS = {PERSON: "credit", GENRE: "genre_link"}
-
-
-def judged_links(catalogue: Catalogue) -> DataFrame:
-    """Each distinct link of both tables with its number of `copies` and its first `problem`, null if it has none."""
-    problem = (
-        F.when(F.isnull("film_id") | F.isnull("member_id"), "null_key")
-        .when(~F.col("film_found"), "unknown_film")
-        .when(~F.col("member_found"), "unknown_member")
-        .when(F.col("copies") > 1, "repeated")
-    )
-    tables = {}
-    for dimension, kind in LINK_KINDS.items():
-        links = catalogue.links(dimension).groupBy("film_id", "member_id", "role").agg(F.count("*").alias("copies"))
-        links = with_found(links, "film_id", catalogue.films, "film_found")
-        tables[kind] = with_found(links, "member_id", catalogue.rows(dimension), "member_found")
-    return labelled_union("link_table", tables).select(
-        "link_table", F.col("film_id").alias("film_work_id"), "member_id", "role", "copies", problem.alias("problem")
-    )
-
-
-def dropped_credits(catalogue: Catalogue) -> DataFrame:
-    """Each distinct credit of an existing film that is absent from its document, with the first `reason` why.
-
-    For a 'namesake', `kept_id` is the person of that name whom the document shows instead.
+from reelsync.operators.skew import HotKeys, salted_join
+
+
+@dataclass(frozen=True)
+class Links:
+    """Link rows as (root_id, member_id, role), or rows derived from them. In the film catalogue a root is a film.
+
+    They carry the hot keys of the table that they came from. Those are estimated at most once, however many steps
+    follow, and every join on either key is salted where it has to be.
     """
-    persons = credited_names(catalogue.persons).selectExpr("id AS person_id", "name", "true AS person_found")
-    films = catalogue.films.selectExpr("id AS film_work_id")
-    reason = (
-        F.when(F.isnull("person_found"), "unknown_person")
-        .when(F.isnull("role") | ~F.col("role").isin(*ROLES), "other_role")
-        .when(F.isnull("name"), "null_name")
-    )
-    named = catalogue.credits.distinct().join(persons, "person_id", "left").join(films, "film_work_id")
-    credits = materialise(named.select("film_work_id", "person_id", "role", "name", reason.alias("reason")))
-
-    listed, same_entry = credits.where("reason IS NULL"), ["film_work_id", "role", "name"]
-    shared = listed.groupBy(same_entry).agg(F.min("person_id").alias("kept_id"), F.count("*").alias("persons"))
-    contested = salted_join(shared.where("persons > 1"), listed, find_hot_keys(listed, *same_entry))
-    namesakes = contested.where("person_id != kept_id").withColumn("reason", F.lit("namesake"))
-
-    dropped = credits.where("reason IS NOT NULL").unionByName(namesakes, allowMissingColumns=True)
-    return dropped.select("film_work_id", "person_id", "role", "reason", "kept_id")
+
+    rows: DataFrame
+    hot_roots: HotKeys
+    hot_members: HotKeys
+
+    @classmethod
+    def of(cls, table: DataFrame, root_key: str, member_key: str, role: str | None = None) -> Self:
+        """The links in a table. Without a `role` column, every role is null."""
+        role_value = F.col(role) if role else F.lit(None).cast("string")
+        rows = table.select(F.col(root_key).alias("root_id"), F.col(member_key).alias("member_id"), role_value.alias("role"))
+        return cls(rows, HotKeys(rows, "root_id"), HotKeys(rows, "member_id"))
+
+    def with_rows(self, rows: DataFrame) -> Self:
+        return replace(self, rows=rows)
+
+    def in_roles(self, *roles: str) -> Self:
+        return self.with_rows(self.rows.where(F.col("role").isin(*roles)))
+
+    def pairs(self, *aggregates: Column) -> Self:
+        """One row per distinct root and member, with aggregates over the links between them."""
+        keys = ["root_id", "member_id"]
+        return self.with_rows(self.rows.groupBy(keys).agg(*aggregates) if aggregates else self.rows.select(keys).distinct())
+
+    def join_roots(self, roots: DataFrame, how: str = "inner") -> Self:
+        """Join with a table whose `id` is that of a root."""
+        roots = roots.withColumnRenamed("id", "root_id")
+        return self.with_rows(salted_join(self.rows, roots, "root_id", how, self.hot_roots))
+
+    def join_members(self, members: DataFrame, how: str = "inner") -> Self:
+        """Join with a table whose `id` is that of a member."""
+        members = members.withColumnRenamed("id", "member_id")
+        return self.with_rows(salted_join(self.rows, members, "member_id", how, self.hot_members))
+
+    def of_roots(self, roots: DataFrame) -> Self:
+        """Only the links of the roots in a table."""
+        return self.join_roots(roots.select("id"), "left_semi")
+
+    def of_members(self, members: DataFrame) -> Self:
+        """Only the links of the members in a table."""
+        return self.join_members(members.select("id"), "left_semi")

@@ -1,49 +1,59 @@
 """The graph that credits make of films and persons."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
 from reelsync.functions.names import match_name
 from reelsync.operators.components import connected_components
-from reelsync.operators.enrichment import cast_pairs
-from reelsync.operators.skew import find_hot_keys, salted_join
-from reelsync.schemas import PERSON
+from reelsync.operators.links import Links
+from reelsync.operators.ordering import coded_ids
+from reelsync.operators.skew import HotKeys, first_per_group, salted_join
+from reelsync.schemas import ROLES
+from reelsync.session import run_together
 from reelsync.sources.scratch import Scratch, materialise
 
+# A person in more films than this, such as a placeholder, says nothing about how alike two films are.
+MAX_FILMS_OF_A_TELLING_PERSON = 200
+
 _ITERATIONS_PER_PLAN = 10
 
 
-def duplicate_persons(catalogue: Catalogue) -> DataFrame:
-    """(id, canonical_id, cluster_size) for every person.
+@dataclass(frozen=True)
+class _Graph:
+    """`films` is (id, film), and `edges` the distinct (film, person) pairs whose film and person both exist.
 
-    Two ids are taken for one person if their names match and they are credited on the same film; a name alone is not
-    enough. Clusters follow chains of such matches.
+    Nodes are numbers that sort as their ids do. They shuffle and aggregate several times faster than UUID text.
     """
-    names = catalogue.persons.select("id", match_name().alias("name")).where("name != ''")
-    credits = catalogue.live_links(PERSON).selectExpr("member_id AS id", "film_id")
-    clusters = _joined_by_sharing(catalogue.persons, credits.join(names, "id"), "film_id", "name")
-    return clusters.selectExpr("id", "component AS canonical_id", "size AS cluster_size")
 
+    films: DataFrame
+    edges: DataFrame
 
-def rebuild_groups(catalogue: Catalogue) -> DataFrame:
-    """(id, group_id, group_size) for every film. Films of different groups share no person, in any role."""
-    credits = catalogue.live_links(PERSON).selectExpr("film_id AS id", "member_id")
-    credits = credits.join(catalogue.persons.selectExpr("id AS member_id"), "member_id", "left_semi")
-    groups = _joined_by_sharing(catalogue.films, credits, "member_id")
-    return groups.selectExpr("id", "component AS group_id", "size AS group_size")
 
+def _graph(catalogue: Catalogue, credits: Links) -> _Graph:
+    codings = [partial(coded_ids, catalogue.films, "film"), partial(coded_ids, catalogue.persons, "person")]
+    films, persons = run_together(catalogue.films.sparkSession, codings)
+    return _Graph(films, credits.join_members(persons).join_roots(films).rows.select("film", "person").distinct())
 
-def _joined_by_sharing(nodes: DataFrame, memberships: DataFrame, *shared: str) -> DataFrame:
-    """The components that arise when all `id`s with equal values in `shared` are connected.
 
-    Each id is tied to the smallest of its group only. That connects the same nodes as all pairs would.
+def related_films(catalogue: Catalogue, closest: int = 5, max_films: int = MAX_FILMS_OF_A_TELLING_PERSON) -> DataFrame:
+    """(id, place, related_id, shared_persons): for each film, those that share the most cast and crew with it.
+
+    Persons with more than `max_films` films don't count, so a credit meets fewer than `max_films` others and the
+    work grows in step with the credits. One film more than that is enough to tell who they are.
     """
-    with Scratch(nodes.sparkSession) as scratch:
-        memberships = scratch.keep(memberships)
-        groups = memberships.groupBy(*shared).agg(F.min("id").alias("one"), F.max("id").alias("last"))
-        stars = salted_join(groups.where("one != last"), memberships, find_hot_keys(memberships, *shared))
-        return connected_components(nodes, stars.selectExpr("one", "id AS other"))
+    graph = _graph(catalogue, catalogue.credits.in_roles(*ROLES))
+    own_films = first_per_group(graph.edges, ["person"], ["film"], max_films + 1)
+    careers = own_films.groupBy("person").agg(F.collect_list("film").alias("films"))
+    telling = careers.where(F.size("films").between(2, max_films))
+    encounters = telling.selectExpr("explode(films) AS film", "films").selectExpr("film", "explode(films) AS related")
+    shared = encounters.where("film != related").groupBy("film", "related").agg(F.count("*").alias("shared_persons"))
+    ranked = first_per_group(shared, ["film"], [F.desc("shared_persons"), "related"], closest)
+    named = ranked.join(graph.films, "film").join(graph.films.toDF("related_id", "related"), "related")
+    return named.select("id", "place", "related_id", "shared_persons")
 
 
 def film_rank(catalogue: Catalogue, iterations: int = 10, base_score: float = 0.15) -> DataFrame:
@@ -54,9 +64,10 @@ def film_rank(catalogue: Catalogue, iterations: int = 10, base_score: float = 0.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1.")
-    edges = materialise(cast_pairs(catalogue))
-    hot = {side: find_hot_keys(edges, side) for side in ("film_id", "person_id")}
-    giver, taker = ("person_id", "film_id") if iterations % 2 else ("film_id", "person_id")
+    graph = _graph(catalogue, catalogue.credits.in_roles(*ROLES))
+    edges = materialise(graph.edges)
+    hot = {side: HotKeys(edges, side) for side in ("film", "person")}
+    giver, taker = ("person", "film") if iterations % 2 else ("film", "person")
     degree = F.count("*").alias("degree")
     score = (base_score + (1 - base_score) * F.sum("share")).alias("score")
 
@@ -65,8 +76,42 @@ def film_rank(catalogue: Catalogue, iterations: int = 10, base_score: float = 0.
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialise(scores)
         shares = scores.selectExpr(giver, "score / degree AS share")
-        scores = salted_join(shares, edges, hot[giver]).groupBy(taker).agg(degree, score)
+        scores = salted_join(edges, shares, giver, hot=hot[giver]).groupBy(taker).agg(degree, score)
         giver, taker = taker, giver
 
-    ranked = catalogue.films.select("id").join(scores.withColumnRenamed("film_id", "id"), "id", "left")
-    return ranked.fillna({"degree": 0, "score": base_score}).withColumnRenamed("degree", "persons")
+    ranked = graph.films.join(scores, "film", "left").fillna({"degree": 0, "score": base_score})
+    return ranked.selectExpr("id", "degree AS persons", "score")
+
+
+def rebuild_groups(catalogue: Catalogue) -> DataFrame:
+    """(id, group_id, group_size) for every film. Films of different groups share no person, in any role."""
+    graph = _graph(catalogue, catalogue.credits)
+    groups = _joined_by_sharing(graph.films.toDF("id", "node"), graph.edges.toDF("node", "person"), "person")
+    return groups.selectExpr("id", "component AS group_id", "size AS group_size")
+
+
+def duplicate_persons(catalogue: Catalogue) -> DataFrame:
+    """(id, canonical_id, cluster_size) for every person.
+
+    Two ids are taken for one person if their names match and they are credited on the same film; a name alone is not
+    enough. Clusters follow chains of such matches. Only persons whose name recurs are looked up in the credits.
+    """
+    with Scratch(catalogue.persons.sparkSession) as scratch:
+        names = scratch.keep(catalogue.persons.select("id", match_name().alias("name")).where("name != ''"))
+        namesakes = salted_join(names, names.groupBy("name").count().where("count > 1"), "name", "left_semi")
+        credits = catalogue.credits.join_members(scratch.keep_if_large(namesakes)).of_roots(catalogue.films)
+        memberships = credits.rows.selectExpr("member_id AS node", "root_id", "name")
+        clusters = _joined_by_sharing(catalogue.persons.selectExpr("id", "id AS node"), memberships, "root_id", "name")
+    return clusters.selectExpr("id", "component AS canonical_id", "size AS cluster_size")
+
+
+def _joined_by_sharing(nodes: DataFrame, memberships: DataFrame, *shared: str) -> DataFrame:
+    """The components that arise when all nodes with equal values in `shared` are connected.
+
+    Each node is tied to the smallest of its group only. That connects the same nodes as all pairs would.
+    """
+    with Scratch(nodes.sparkSession) as scratch:
+        memberships = scratch.keep(memberships)
+        groups = memberships.groupBy(*shared).agg(F.min("node").alias("one"), F.max("node").alias("last"))
+        stars = salted_join(memberships, groups.where("one != last"), shared)
+        return connected_components(nodes, stars.selectExpr("one", "node AS other"))

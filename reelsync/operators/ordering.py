@@ -10,8 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsync.operators.skew import find_hot_keys
-from reelsync.sources.scratch import materialise
+from reelsync.operators.skew import HotKeys
+from reelsync.sources.scratch import Scratch, materialise
+
+
+def _in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add `_slice`, and `_serial`, which rises along the order and counts in ones within a slice.
+
+    The bounds of the slices come from a sample, so the rows are written down before anything is derived from them.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialise(in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+
+
+def coded_ids(rows: DataFrame, code: str) -> DataFrame:
+    """(id, `code`) for a table with a unique `id`: a distinct number for each, smaller where the id is smaller."""
+    return _in_slices(rows.select("id"), "id").select("id", F.col("_serial").alias(code))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -19,11 +33,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     `keys` must not be null, and `order` must leave no ties.
     """
-    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # Slice bounds come from a sample, so the slices are written down before anything is derived from them.
-    sliced = materialise(
-        in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    )
+    sliced = _in_slices(rows, *keys, *order)
     sizes = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("rows"), F.min("_serial").alias("first_serial"))
     rows_before = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("rows")
     shifts = sizes.select(*keys, "_slice", (rows_before - F.col("first_serial")).alias("_shift"))
@@ -48,15 +58,15 @@ class Running:
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates within any number of groups of any size. `order` must leave no ties within a group."""
-    rows = materialise(rows)
-    hot = find_hot_keys(rows, *keys)
+    rows = Scratch(rows.sparkSession).keep_if_large(rows)
+    hot = HotKeys(rows, *keys)
     values = {name: running.value for name, running in columns.items()} | {"_is_summary": F.lit(False)}
     sliced = rows.withColumns({"_slice": F.lit(0), **values})
     if hot:
-        long_groups = rows.where(hot.is_hot).repartitionByRange(*keys, *order)
-        long_groups = materialise(long_groups.withColumn("_slice", F.spark_partition_id())).withColumns(values)
+        is_long = hot.include(*keys)
+        long_groups = _in_slices(rows.where(is_long), *keys, *order).drop("_serial").withColumns(values)
         summaries = _summaries_of_other_slices(long_groups, keys, columns)
-        sliced = sliced.where(~hot.is_hot).unionByName(long_groups).unionByName(summaries, allowMissingColumns=True)
+        sliced = sliced.where(~is_long).unionByName(long_groups).unionByName(summaries, allowMissingColumns=True)
     results = {name: running.over(name, [*keys, "_slice"], order) for name, running in columns.items()}
     return sliced.withColumns(results).where("NOT _is_summary").drop("_slice", "_is_summary")
 

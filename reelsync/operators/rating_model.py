@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelsync.operators.combine import union_all
 from reelsync.operators.enrichment import MAX_RATING, MIN_RATING
-from reelsync.operators.skew import find_hot_keys, salted_join
+from reelsync.operators.links import Links
+from reelsync.operators.skew import salted_join
 from reelsync.schemas import ROLES
 from reelsync.sources.scratch import Scratch, materialise
 
@@ -22,7 +23,7 @@ _PRIOR_FILMS = 3
 _RIDGE = 10.0
 
 
-def estimate_ratings(films: DataFrame, genre_links: DataFrame, credits: DataFrame) -> DataFrame:
+def estimate_ratings(films: DataFrame, genre_links: Links, credits: Links) -> DataFrame:
     """(id, estimate) for the rows of `films`, a table of (id, type, known_rating), whose rating isn't known."""
     unrated = films.where("known_rating IS NULL").select("id")
     mean = films.agg(F.avg("known_rating")).first()[0]
@@ -38,17 +39,16 @@ def estimate_ratings(films: DataFrame, genre_links: DataFrame, credits: DataFram
     return unrated.join(features, "id", "left").select("id", on_scale.alias("estimate"))
 
 
-def _traits(films: DataFrame, genre_links: DataFrame, credits: DataFrame) -> DataFrame:
+def _traits(films: DataFrame, genre_links: Links, credits: Links) -> DataFrame:
     """One (id, kind, trait, deviation) row per film and distinct trait. A trait is known by its hash."""
-    values = union_all(
-        [
-            films.selectExpr("id", "'type' AS kind", "type AS value"),
-            genre_links.selectExpr("film_work_id AS id", "'genre' AS kind", "genre_id AS value"),
-            credits.where(F.col("role").isin(*ROLES)).selectExpr("film_work_id AS id", "role AS kind", "person_id AS value"),
-        ]
-    )
-    traits = values.dropna().select("id", "kind", F.xxhash64("kind", "value").alias("trait")).distinct()
-    return traits.join(films.select("id", "deviation"), "id")
+
+    def linked(links: Links, kind: str) -> DataFrame:
+        traits = links.rows.where("member_id IS NOT NULL").selectExpr("root_id", f"{kind} AS kind", "member_id")
+        distinct = traits.select("root_id", "kind", F.xxhash64("kind", "member_id").alias("trait")).distinct()
+        return links.with_rows(distinct).join_roots(films.select("id", "deviation")).rows.withColumnRenamed("root_id", "id")
+
+    types = films.where("type IS NOT NULL").selectExpr("id", "'type' AS kind", "xxhash64(type) AS trait", "deviation")
+    return union_all([types, linked(genre_links, "'genre'"), linked(credits.in_roles(*ROLES), "role")])
 
 
 def _features(traits: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def _features(traits: DataFrame) -> DataFrame:
     totals = traits.groupBy("trait").agg(F.sum("deviation").alias("total"), F.count("deviation").alias("rated"))
     effect = F.expr(f"(coalesce(total, 0) - coalesce(deviation, 0)) / (rated - nvl2(deviation, 1, 0) + {_PRIOR_FILMS})")
     means = [F.coalesce(F.avg(F.when(F.col("kind") == kind, effect)), F.lit(0.0)).alias(kind) for kind in _KINDS]
-    described = salted_join(totals, traits, find_hot_keys(traits, "trait"))
+    described = salted_join(traits, totals, "trait")
     return described.groupBy("id").agg(F.max("deviation").alias("deviation"), *means)
 
 

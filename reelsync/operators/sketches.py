@@ -11,8 +11,9 @@ from reelsync.catalogue import Catalogue
 from reelsync.functions.timestamps import utc_date
 from reelsync.operators.combine import union_all
 from reelsync.operators.feed import FILM_NOTICES
+from reelsync.operators.links import Links
 from reelsync.schemas import DIMENSIONS, Entity
-from reelsync.sources.scratch import materialise
+from reelsync.sources.scratch import Scratch
 
 SIZE_PERMILLES = (500, 900, 990, 1000)
 
@@ -48,13 +49,13 @@ def document_sizes(actions: DataFrame, permilles: Sequence[int] = SIZE_PERMILLES
     return rows.selectExpr("index_name", "permille", "documents", "if(permille = 1000, greatest, size) AS size_bytes")
 
 
-def frequent_members(links: DataFrame) -> DataFrame:
+def frequent_members(links: Links) -> DataFrame:
     """(id, link_rows, total_rows) for the members that hold about 1% of the link rows or more.
 
     Every member with at least 1% is reported, and none with under 0.5%. It is one pass with a fixed-size
     frequent-items sketch per partition, merged in two levels; no key is shuffled.
     """
-    counted = links.where("member_id IS NOT NULL").withColumn("partition", F.spark_partition_id())
+    counted = links.rows.where("member_id IS NOT NULL").withColumn("partition", F.spark_partition_id())
     sketches = counted.groupBy(F.expr(f"partition DIV {_PARTITIONS_PER_MERGE}")).agg(
         F.expr(f"approx_top_k_accumulate(member_id, {_TRACKED_KEYS})").alias("sketch"), F.count("*").alias("rows")
     )
@@ -72,22 +73,27 @@ def rebuild_load(notices: DataFrame, catalogue: Catalogue) -> DataFrame:
     never multiplied by the days.
     """
     day = utc_date("changed_at").cast("string").alias("day")
-    edits = materialise(notices.select("entity", "row_id", day).dropna().distinct())
+    edits = Scratch(notices.sparkSession).keep_if_large(notices.select("entity", "row_id", day).dropna().distinct())
     direct = edits.where(F.col("entity").isin(*FILM_NOTICES))
-    direct = direct.groupBy("day").agg(F.hll_sketch_agg("row_id", _HLL_BITS).alias("films"))
+    direct = direct.groupBy("day").agg(_film_sketch("row_id"))
 
     def through(dimension: Entity) -> DataFrame:
-        days = edits.where(F.col("entity") == dimension.name).selectExpr("row_id AS member_id", "day")
-        links = catalogue.links(dimension).where("film_id IS NOT NULL").join(days, "member_id", "left_semi")
-        reach = links.groupBy("member_id").agg(F.hll_sketch_agg("film_id", _HLL_BITS).alias("films"))
-        return days.join(reach, "member_id").select("day", "films")
+        days = edits.where(F.col("entity") == dimension.name).selectExpr("row_id AS id", "day")
+        links = catalogue.links(dimension).of_members(days).rows.where("root_id IS NOT NULL")
+        reach = links.groupBy(F.col("member_id").alias("id")).agg(_film_sketch("root_id"))
+        return days.join(reach, "id").select("day", "films")
 
-    nothing = edits.where(F.lit(False)).agg(F.lit("all").alias("day"), F.hll_sketch_agg("row_id", _HLL_BITS).alias("films"))
+    # An empty sketch, so that there is a row for 'all' even if nothing was touched.
+    nothing = edits.where(F.lit(False)).agg(F.lit("all").alias("day"), _film_sketch("row_id"))
     sketches = union_all([direct, *map(through, DIMENSIONS), nothing])
     periods = sketches.selectExpr("explode(array(day, 'all')) AS period", "films")
     return periods.groupBy("period").agg(F.hll_sketch_estimate(F.hll_union_agg("films")).alias("films"))
 
 
+def _film_sketch(film_id: str) -> Column:
+    return F.hll_sketch_agg(film_id, _HLL_BITS).alias("films")
+
+
 def screened_orphans(index: DataFrame, source: DataFrame, max_broadcast_blocks: int = _MAX_BROADCAST_BLOCKS) -> DataFrame:
     """The `id` of nearly every document that the source lacks, and of no other; none if the source is empty.
 

@@ -1,20 +1,21 @@
 """Tools for keys that hold a large share of the rows, such as a placeholder person or the commonest genre.
 
-Spark's adaptive execution splits a skewed join when both sides come straight from a shuffle, and most joins here
-are arranged that way. It can't when one side is an aggregate on the join key, or when the skewed side is the
-optional one of an outer join. Those joins use `salted_join`.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, the skewed side is not
+the optional one of an outer join, and the partition is already very large. `salted_join` has no such conditions.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsync.sources.scratch import is_small
+
 # The session setting for the number of rows above which a key is spread over several tasks.
 HOT_ROWS_SETTING = "spark.reelsync.hotKeyRows"
-DEFAULT_HOT_ROWS = 100_000
+DEFAULT_HOT_ROWS = 50_000
 # A key that is not among this many of the hottest holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 8_192
@@ -22,47 +23,67 @@ MAX_SALTS = 8_192
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys to spread, and into how many pieces. They decide where rows go, never which there are."""
+    """The keys of a table that have too many rows for one task.
+
+    They are estimated on first use, in one job over the key columns; a small table has none and costs no job. The
+    estimate only decides which task a row goes to, never which rows come out.
+    """
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
-    salts: int
+    def __init__(self, rows: DataFrame, *columns: str):
+        self._rows = rows
+        self._columns = columns
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self._pieces_by_hash)
 
     @property
-    def is_hot(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
-
-
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Estimate, in one job over the key columns, which keys have too many rows for one task."""
-    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(F.xxhash64(*columns).alias("hash")).sample(fraction, seed=1).groupBy("hash").count()
-    hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    salts = ceil(hottest[0]["count"] / (hot_rows * fraction)) if hottest else 1
-    return HotKeys(columns, tuple(row.hash for row in hottest), min(salts, MAX_SALTS))
-
-
-def salted_join(few: DataFrame, many: DataFrame, hot: HotKeys, *, keep_unmatched: bool = False) -> DataFrame:
-    """`few.join(many, hot.columns)`, with the rows of `many` spread over several tasks where their key is hot.
+    def salts(self) -> int:
+        """The number of pieces to cut a hot key into."""
+        return min(max(self._pieces_by_hash.values()), MAX_SALTS)
+
+    def include(self, *columns: str) -> Column:
+        """Whether the key in these columns is hot."""
+        return F.xxhash64(*columns).isin(*self._pieces_by_hash)
+
+    @cached_property
+    def _pieces_by_hash(self) -> dict[int, int]:
+        if is_small(self._rows):
+            return {}
+        hot_rows = int(self._rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+        sample = self._rows.select(*self._columns).sample(sampled_limit / hot_rows, seed=1)
+        counts = sample.groupBy(F.xxhash64(*self._columns)).count().where(F.col("count") > sampled_limit)
+        return {key: ceil(rows / sampled_limit) for key, rows in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
+
+
+def salted_join(
+    many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """`many.join(few, on, how)`, with the rows of `many` spread over several tasks where their key is hot.
 
-    `hot` must have been found on the keys of `many`. With `keep_unmatched` it is a left join.
+    Pass `hot` to reuse an estimate, or to take it from a table that is cheaper to read than `many`. For a right
+    join, each of its keys that is in `few` must also be in `many`. Nothing is salted when Spark will broadcast `few`.
     """
-    how = "left" if keep_unmatched else "inner"
-    if not hot:
-        return few.join(many, list(hot.columns), how)
+    if how not in ("inner", "left", "left_semi", "left_anti", "right"):
+        raise ValueError(f"A {how} join can't be salted.")
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = HotKeys(many, *keys) if hot is None else hot
+    # Equal keys of different types have different hashes, so the two sides would disagree about which are hot.
+    hash_alike = all(many.schema[key].dataType == few.schema[key].dataType for key in keys)
+    if not hash_alike or (how != "right" and is_small(few)) or not hot:
+        return many.join(few, keys, how)
+
+    is_hot = hot.include(*keys)
     # The partition number spreads rows that are exact copies. Unlike a random number, it is the same on a retry.
     piece = F.pmod(F.hash(F.spark_partition_id(), *many.columns), F.lit(hot.salts))
-    spread = many.withColumns({"_salt": F.when(hot.is_hot, piece).otherwise(0), "_matched": F.lit(True)})
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.is_hot, hot.salts - 1).otherwise(0))))
-    joined = copied.join(spread, [*hot.columns, "_salt"], how)
-    # A hot key has matches for certain, so a piece that got none of them is not an unmatched row.
-    return joined.where(F.col("_matched") | ~hot.is_hot).drop("_salt", "_matched")
+    spread = many.withColumns({"_salt": F.when(is_hot, piece).otherwise(0), "_matched": F.lit(True)})
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))))
+    joined = spread.join(copied, [*keys, "_salt"], how)
+    if how == "right":
+        # A hot key has matches for certain, so a piece that got none of them is not an unmatched row.
+        joined = joined.where(F.col("_matched") | ~is_hot)
+    return joined.drop("_salt", "_matched")
 
 
 def first_per_group(

@@ -5,25 +5,23 @@ from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
 from reelsync.functions.names import display_name
-from reelsync.operators.skew import find_hot_keys, salted_join
-from reelsync.schemas import FILMS, GENRE, PERSON, Entity
+from reelsync.operators.links import Links
+from reelsync.schemas import FILMS
 
 
 def wide_rows(catalogue: Catalogue) -> DataFrame:
     """One row per film, credit and genre link.
 
     A film without credits or without genre links still appears, with nulls in their place. So does a link to an
-    unknown person or genre. Names are attached to the links first, so the multiplied rows are never shuffled
-    unless a film is hot.
+    unknown person or genre. Names are attached to the links first, so the fully multiplied rows are never shuffled.
     """
-    persons = catalogue.persons.select(F.col("id").alias("person_id"), display_name().alias("person_name"))
-    genres = catalogue.genres.select(F.col("id").alias("genre_id"), F.col("name").alias("genre"))
-    with_genres = _with_links(catalogue.films, catalogue, GENRE, genres).drop("role")
-    wide = _with_links(with_genres, catalogue, PERSON, persons)
+    persons = catalogue.persons.select("id", F.col("id").alias("person_id"), display_name().alias("person_name"))
+    genres = catalogue.genres.selectExpr("id", "id AS genre_id", "name AS genre")
+    with_genres = _with_links(catalogue.films, catalogue.genre_links, genres).drop("role")
+    wide = _with_links(with_genres, catalogue.credits, persons)
     return wide.select(*FILMS.schema.names, "person_id", "person_name", "role", "genre_id", "genre")
 
 
-def _with_links(films: DataFrame, catalogue: Catalogue, dimension: Entity, members: DataFrame) -> DataFrame:
-    links = catalogue.links(dimension).withColumnRenamed("film_id", "id").where("id IS NOT NULL")
-    named = links.join(members, F.col("member_id") == F.col(f"{dimension.name}_id"), "left").drop("member_id")
-    return salted_join(films, named, find_hot_keys(links, "id"), keep_unmatched=True)
+def _with_links(films: DataFrame, links: Links, members: DataFrame) -> DataFrame:
+    joined = links.join_members(members, "left").join_roots(films, "right")
+    return joined.rows.drop("member_id").withColumnRenamed("root_id", "id")

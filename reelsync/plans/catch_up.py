@@ -34,8 +34,8 @@ def catch_up(
     run_day = utc_date("modified").alias("run_day")
 
     with Scratch(spark) as scratch:
-        touched = film_touches(catalogue, cutoffs).select("id", run_day).distinct()
-        queue = scratch.keep(touched.join(catalogue.films, "id", "left_semi"))
+        touched = film_touches(catalogue, cutoffs, scratch=scratch).select("id", run_day).distinct()
+        queue = scratch.keep(touched.join(catalogue.films.select("id"), "id"))
         runs = materialise(_runs(all_changed_rows(catalogue, cutoffs).select("*", run_day), queue, index.read()))
         for run in sorted(runs.select("run_day", "reached").collect()):
             rebuild_films(index, catalogue, queue.where(F.col("run_day") == run.run_day).select("id"))

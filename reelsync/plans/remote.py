@@ -49,7 +49,8 @@ def push_documents(
     with Scratch(spark) as scratch:
         if not run.full:
             refused = rejects.read().where(F.col("index_name") == FILM.index_name).select("id")
-            catalogue = catalogue.for_films(scratch.keep(dirty_film_ids(catalogue, run.cutoffs).unionByName(refused)))
+            dirty = dirty_film_ids(catalogue, run.cutoffs, scratch=scratch)
+            catalogue = catalogue.for_films(scratch.keep(dirty.unionByName(refused)))
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
     rejects.replace(outcomes.where("rejected"))
     mark_store.save(run.marks)

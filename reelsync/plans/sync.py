@@ -70,7 +70,7 @@ def _sync_films(index: KeyedTable, catalogue: Catalogue, run: SyncRun) -> None:
         index.replace(upserted(index.read(), film_documents(catalogue)))
         return
     with Scratch(index.spark) as scratch:
-        rebuild_films(index, catalogue, scratch.keep(dirty_film_ids(catalogue, run.cutoffs)))
+        rebuild_films(index, catalogue, scratch.keep(dirty_film_ids(catalogue, run.cutoffs, scratch=scratch)))
 
 
 def rebuild_films(index: KeyedTable, catalogue: Catalogue, ids: DataFrame) -> None:

@@ -9,6 +9,7 @@ from reelsync.functions.timestamps import utc_text
 from reelsync.operators import documents
 from reelsync.operators.feed import noticed_ids
 from reelsync.operators.fold import Relation, fold
+from reelsync.operators.links import Links
 from reelsync.operators.wide import wide_rows
 from reelsync.schemas import (
     CHANGE_FEED,
@@ -25,7 +26,7 @@ from reelsync.schemas import (
     Table,
     struct_of,
 )
-from reelsync.sources.scratch import materialise
+from reelsync.sources.scratch import Scratch, materialise
 from reelsync.sources.tables import read_catalogue, read_table
 
 ORDERS = Table("orders", struct_of(o_orderkey=LONG, o_orderstatus=TEXT))
@@ -66,14 +67,11 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, lines, parts, suppliers = (
         read_table(spark, data_dir, table) for table in (ORDERS, ORDER_LINES, PARTS, SUPPLIERS)
     )
-    supplied_by = Relation(lines, "l_orderkey", "l_suppkey", suppliers.toDF("id", "name"), {"suppliers": None})
+    supplied_by = Relation(Links.of(lines, "l_orderkey", "l_suppkey"), suppliers.toDF("id", "name"), "suppliers")
     ordered_parts = Relation(
-        links=lines,
-        root_key="l_orderkey",
-        member_key="l_partkey",
+        links=Links.of(lines, root_key="l_orderkey", member_key="l_partkey", role="l_returnflag"),
         members=parts.select(F.col("p_partkey").alias("id"), stripped("p_name").alias("name")),
         lists={"parts_a": "A", "parts_n": "N", "parts_r": "R"},
-        role="l_returnflag",
         merge_namesakes=True,
     )
     return fold(orders.toDF("id", "status"), [supplied_by, ordered_parts])
@@ -86,7 +84,7 @@ def film_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_wide_for_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows, with all links, of the films that the change feed names."""
-    ids = materialise(noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM))
+    ids = Scratch(spark).keep_if_large(noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM))
     return wide_rows(read_catalogue(spark, data_dir).for_films(ids))
 
 

@@ -18,7 +18,7 @@ def genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def related_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's five closest films by shared cast and crew."""
-    return enrichment.related_films(enrichment.cast_pairs(read_catalogue(spark, data_dir)))
+    return network.related_films(read_catalogue(spark, data_dir))
 
 
 def duplicate_person_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

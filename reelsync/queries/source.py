@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsync.operators import links
+from reelsync.operators import link_checks
 from reelsync.operators.combine import labelled_union
 from reelsync.operators.profile import column_profile
 from reelsync.plans.snapshot import take_snapshot, validate_links
@@ -34,4 +34,4 @@ def link_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit that its film's document leaves out, and why."""
-    return links.dropped_credits(read_catalogue(spark, data_dir))
+    return link_checks.dropped_credits(read_catalogue(spark, data_dir))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from reelsync.operators.upserts import upserted
 from reelsync.schemas import LONG, struct_of
 from reelsync.sources.commits import COMMITS_FOLDER, CommitLog
 from reelsync.sources.files import Folder, unique_name
 
-# The table is written out whole once its patches reach this share of its size.
+# More patches than this are combined: into one patch, or into a new base once they reach `REWRITE_SHARE` of its size.
+MAX_PATCHES = 8
 REWRITE_SHARE = 0.5
-# More patches than this are combined into one.
-MAX_PATCHES = 16
 
 _PATCH_COLUMNS = struct_of(_version=LONG, _deleted=BooleanType())
 
@@ -25,6 +25,7 @@ class _State:
 
     base: str | None = None
     linked: list[str] = field(default_factory=list)
+    borrowed: bool = False
     base_bytes: int = 0
     patches: list[str] = field(default_factory=list)
     patch_bytes: int = 0
@@ -58,11 +59,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows; none for a table that was never written. Later writes don't affect the result."""
-        if not self._state.patches:
-            return self._base()
-        patches = self._patches()
-        untouched = self._base().join(patches.select(self.keys), self.keys, "left_anti")
-        return untouched.select(self.schema.names).unionByName(self._surviving(patches))
+        return self._rows(self._state)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -71,30 +68,26 @@ class KeyedTable:
     def merge(
         self, upserts: DataFrame | None = None, deletes: DataFrame | None = None, *, batch_id: int | None = None
     ) -> None:
-        """Remove the keys of `deletes`, then store `upserts` whole, in one commit. Each input is computed once.
+        """Remove the keys of `deletes`, then store `upserts` whole, in one commit.
 
         `upserts` must have one row per key, with no null in it. `batch_id` is saved in the same commit, which lets
         a stream tell a replayed batch from a new one.
         """
+        upserts = self._scan([], self.schema) if upserts is None else upserts.select(self.schema.names)
+        deletes = None if deletes is None else deletes.select(self.keys).distinct()
         state = self._state
-        changes = self._as_patch(upserts, deletes)
-        if self.version == 0 and upserts is not None:
-            written = self._write_base(upserts)
-        elif state.patch_bytes >= REWRITE_SHARE * state.base_bytes:
-            written = self._write_base(self._surviving(self._stamped(self.read(), 0).unionByName(changes)))
-        elif len(state.patches) >= MAX_PATCHES:
-            combined = self._newest(self._patches().unionByName(changes))
-            written = self._write_patch(replace(state, patches=[], patch_bytes=0), combined)
+        if self.version == 0:
+            state = self._write_base(upserts)
+        elif state.borrowed:
+            kept = self.read() if deletes is None else self.read().join(deletes, self.keys, "left_anti")
+            state = self._write_base(upserted(kept, upserts, self.keys))
         else:
-            written = self._write_patch(state, changes)
-        self._commit(written, batch_id)
+            state = self._tidied(self._write_patch(state, self._as_patch(upserts, deletes)))
+        self._commit(state, batch_id)
 
     def start_from(self, path: str) -> None:
-        """Take someone else's Parquet table as the contents, without copying it yet.
-
-        Its size is left at zero, so the first merge writes the table out whole and ends the dependence on `path`.
-        """
-        self._commit(_State(linked=[Folder(self.spark, path).uri()]))
+        """Take someone else's Parquet table as the contents. It is read in place until the first write copies it."""
+        self._commit(_State(linked=[Folder(self.spark, path).uri()], borrowed=True))
 
     def switch_to(self, paths: Sequence[str]) -> None:
         """Make finished Parquet folders the whole table, where they lie."""
@@ -117,32 +110,35 @@ class KeyedTable:
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _base(self) -> DataFrame:
-        state = self._state
-        return self._scan([f"{self.location}/{state.base}"] if state.base else state.linked, self.schema)
+    def _rows(self, state: _State) -> DataFrame:
+        base = self._scan([f"{self.location}/{state.base}"] if state.base else state.linked, self.schema)
+        if not state.patches:
+            return base
+        patches = self._patches(state)
+        stored = self._newest(patches).where("NOT _deleted").select(self.schema.names)
+        return stored.unionByName(base.join(patches.select(self.keys), self.keys, "left_anti"))
 
-    def _patches(self) -> DataFrame:
-        paths = [f"{self.location}/{name}" for name in self._state.patches]
+    def _patches(self, state: _State) -> DataFrame:
+        paths = [f"{self.location}/{name}" for name in state.patches]
         return self._scan(paths, StructType([*self.schema, *_PATCH_COLUMNS]))
 
-    def _as_patch(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
-        stored = self._scan([], self.schema) if upserts is None else upserts.select(self.schema.names)
-        patch = self._stamped(stored, self.version + 1)
-        if deletes is None:
-            return patch
-        removed = self._stamped(deletes.select(self.keys).distinct(), self.version + 1, deleted=True)
-        return patch.unionByName(removed, allowMissingColumns=True)
-
-    @staticmethod
-    def _stamped(rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(version).cast(LONG), "_deleted": F.lit(deleted)})
+    def _as_patch(self, upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
+        patch = upserts.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            patch = patch.unionByName(deletes.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+        return patch.withColumn("_version", F.lit(self.version + 1).cast(LONG))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(self.keys).orderBy(F.desc("_version"), "_deleted")
         return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
-    def _surviving(self, history: DataFrame) -> DataFrame:
-        return self._newest(history).where("NOT _deleted").select(self.schema.names)
+    def _tidied(self, state: _State) -> _State:
+        """The same rows in a form that stays cheap to read."""
+        if len(state.patches) <= MAX_PATCHES:
+            return state
+        if state.patch_bytes >= REWRITE_SHARE * state.base_bytes:
+            return self._write_base(self._rows(state))
+        return self._write_patch(replace(state, patches=[], patch_bytes=0), self._newest(self._patches(state)))
 
     def _write_base(self, rows: DataFrame) -> _State:
         name, size = self._write(rows.select(self.schema.names), "base")

@@ -25,6 +25,12 @@ def _folder_on_this_machine() -> str:
     return tempfile.mkdtemp(prefix="reelsync-")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows, which comes from file sizes, is within its limit for broadcasting."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 class Scratch:
     """A fresh folder for intermediate tables. Used in a `with` block, it is removed at the end of the block."""
 
@@ -38,6 +44,10 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_if_large(self, rows: DataFrame) -> DataFrame:
+        """`keep`, unless the rows are known to be so few that writing them would cost more than it saves."""
+        return rows if is_small(rows) else self.keep(rows)
+
     def __enter__(self) -> "Scratch":
         return self
 

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> Catalogue:
-    return Catalogue(*(read_table(spark, folder, table) for table in CATALOGUE_TABLES))
+    return Catalogue.of(*(read_table(spark, folder, table) for table in CATALOGUE_TABLES))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -74,4 +74,4 @@ def open_tables(spark: SparkSession, source: str, tables: Iterable[Table]) -> li
 
 
 def open_catalogue(spark: SparkSession, source: str) -> Catalogue:
-    return Catalogue(*open_tables(spark, source, CATALOGUE_TABLES))
+    return Catalogue.of(*open_tables(spark, source, CATALOGUE_TABLES))

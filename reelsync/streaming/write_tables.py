@@ -7,7 +7,7 @@ from pyspark.sql.types import BooleanType
 from reelsync.functions.timestamps import period_start, plus_seconds
 from reelsync.functions.wire import error_field
 from reelsync.operators.bulk_log import DOCUMENT_KEY, accepted_writes, response_items
-from reelsync.operators.skew import last_per_group
+from reelsync.operators.skew import last_per_group, salted_join
 from reelsync.schemas import BULK_CALLS, CHANGE_FEED, FILM, INSTANT, INT, LONG, TEXT, struct_of
 from reelsync.session import run_together
 from reelsync.sources.keyed_table import KeyedTable
@@ -48,13 +48,13 @@ class DeadLetters(LiveTable):
         items = KeyedTable(self.spark, f"{self.location}/items", self._ITEMS, self._ITEM_KEY)
         arrived = scratch.keep(batch)
         touched = scratch.keep(arrived.select(DOCUMENT_KEY).distinct())
-        stored = items.read().join(touched, DOCUMENT_KEY, "left_semi")
+        stored = salted_join(items.read(), touched, DOCUMENT_KEY, "left_semi")
         history = stored.unionByName(arrived)
 
         successes = scratch.keep(last_per_group(history.where("NOT failed"), DOCUMENT_KEY, self._ITEM_ORDER))
         position = F.struct(*self._ITEM_ORDER)
         cleared = successes.select(*DOCUMENT_KEY, position.alias("cleared"))
-        failures = history.where("failed").distinct().join(cleared, DOCUMENT_KEY, "left")
+        failures = salted_join(history.where("failed").distinct(), cleared, DOCUMENT_KEY, "left")
         failures = failures.where(F.isnull("cleared") | (position > F.col("cleared"))).drop("cleared")
 
         letters = failures.groupBy(DOCUMENT_KEY).agg(

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from reelsync.queries.workspace import Workspace
 from reelsync.session import create_session
 from tests import awkward
 from tests.support import write_tables
@@ -47,6 +48,20 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward.TABLES, ()))
 
 
+@pytest.fixture
+def source(tmp_path) -> str:
+    """The awkward catalogue in a folder that the test may change."""
+    return write_tables(tmp_path / "source", awkward.CATALOGUE)
+
+
+@pytest.fixture
+def workspace(spark, awkward_dir) -> Workspace:
+    """Indexes and marks that start from the awkward index copies."""
+    started = Workspace(spark)
+    started.take_over(awkward_dir)
+    return started
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")

@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
 import json
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reelsync.schemas import Table
 
+# Session settings under which no table counts as small and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -26,9 +31,9 @@ def write_rows(path: Path, table: Table, rows: Iterable[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path)
 
 
-def write_tables(folder: Path, tables: Mapping[Table, Iterable[tuple]]) -> str:
+def write_tables(folder: Path | str, tables: Mapping[Table, Iterable[tuple]]) -> str:
     for table, rows in tables.items():
-        write_rows(folder / f"{table.name}.parquet", table, rows)
+        write_rows(Path(folder, f"{table.name}.parquet"), table, rows)
     return str(folder)
 
 
@@ -73,6 +78,13 @@ def by_id(rows: DataFrame, column: str | None = None) -> dict:
     return {record["id"]: record[column] if column else record for record in records(rows)}
 
 
+def as_sent(document: dict) -> dict:
+    """A film document as the index should receive it."""
+    stamps = {name: document[name] and document[name].isoformat(" ") for name in ("created", "modified")}
+    is_finite = document["rating"] is not None and math.isfinite(document["rating"])
+    return document | stamps | {"rating": document["rating"] if is_finite else None}
+
+
 def ndjson(*lines: dict | str) -> str:
     return "".join(f"{line if isinstance(line, str) else json.dumps(line)}\n" for line in lines)
 
@@ -112,3 +124,10 @@ def stopping(owner: object, name: str, on_call: int = 1) -> Iterator[None]:
         yield
     finally:
         setattr(owner, name, original)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -1,4 +1,4 @@
-"""Every query that has a statement in SQL gives the same result, on ordinary, awkward and empty tables."""
+"""Every query that has a statement in SQL gives the same result, on awkward, ordinary and empty tables."""
 
 import pytest
 
