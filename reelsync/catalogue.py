@@ -24,7 +24,8 @@ class Catalogue:
         cls, films: DataFrame, persons: DataFrame, genres: DataFrame, credits: DataFrame, genre_links: DataFrame
     ) -> Self:
         """The catalogue in five tables that have their source columns."""
-        return cls(films, persons, genres, Links.of(credits, *CREDITS.schema.names), Links.of(genre_links, *GENRE_LINKS.schema.names))
+        links = Links.of(credits, *CREDITS.schema.names), Links.of(genre_links, *GENRE_LINKS.schema.names)
+        return cls(films, persons, genres, *links)
 
     def tables(self) -> dict[Table, DataFrame]:
         """The five tables with their source columns."""

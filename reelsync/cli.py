@@ -61,7 +61,7 @@ _OPTIONS = {
     "all_indexes": {"action": "store_true", "help": "persons and genres as well as films"},
     "allow_empty_source": {"action": "store_true", "help": "delete even if a source table is empty"},
     "drain": {"action": "store_true", "help": "stop when the input is used up, instead of running every minute"},
-    "jdbc_url": {"required": True, "help": f"the database; its login is read from {', '.join(DATABASE_LOGIN.values())}"},
+    "jdbc_url": {"required": True, "help": f"the database; its login is in {' and '.join(DATABASE_LOGIN.values())}"},
     "db_schema": {"default": "public", "help": "schema of the tables in the database (public)"},
     "url": {"required": True, "help": f"the search service; its login is read from {SEARCH_LOGIN['Authorization']}"},
     "connections": {"type": int, "default": 8, "help": "parallel connections per table or index (8)"},
@@ -145,7 +145,13 @@ def run_push(
 
 
 def run_push_deletes(
-    spark: SparkSession, source: str, url: str, connections: int, state: str, all_indexes: bool, allow_empty_source: bool
+    spark: SparkSession,
+    source: str,
+    url: str,
+    connections: int,
+    state: str,
+    all_indexes: bool,
+    allow_empty_source: bool,
 ) -> None:
     """Remove the documents whose source row is gone from a search service."""
     service, entities = _service(url, connections), ENTITIES if all_indexes else [FILM]

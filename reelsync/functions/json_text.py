@@ -27,7 +27,7 @@ def json_object(text: Column, schema: StructType | str) -> Column:
 
 
 def document_json(schema: StructType) -> Column:
-    """The row's columns in `schema` as one line of JSON: nulls written out, instants as UTC text, no NaN or infinity."""
+    """The columns of `schema` as one line of JSON: nulls written out, instants as UTC text, no NaN or infinity."""
     fields = [_json_value(field).alias(field.name) for field in schema]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 

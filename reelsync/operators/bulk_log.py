@@ -68,7 +68,9 @@ def answered_actions(calls: DataFrame, *, check_documents: bool = True) -> DataF
     parsed = calls.select("call_id", "sent_at", _lines(), _items().alias("items"))
     sent = wire.request_actions(F.col("lines"), check_documents=check_documents)
     actions = parsed.select("call_id", "sent_at", F.inline(F.transform(sent, answer)))
-    outcome = F.when(F.isnull("item.action"), "unanswered").when(F.isnull("item.error"), "accepted").otherwise("rejected")
+    outcome = (
+        F.when(F.isnull("item.action"), "unanswered").when(F.isnull("item.error"), "accepted").otherwise("rejected")
+    )
     return actions.withColumns({"status": F.col("item.status"), "outcome": outcome}).drop("item")
 
 
@@ -85,7 +87,11 @@ def outcome_summary(calls: DataFrame) -> DataFrame:
         "action",
         "outcome",
     ]
-    counts = [F.count("*").alias("actions"), F.count_distinct("id").alias("ids"), F.count_distinct("call_id").alias("calls")]
+    counts = [
+        F.count("*").alias("actions"),
+        F.count_distinct("id").alias("ids"),
+        F.count_distinct("call_id").alias("calls"),
+    ]
     return answered_actions(calls, check_documents=False).groupBy(*groups).agg(*counts)
 
 
@@ -114,10 +120,10 @@ def sent_film_documents(calls: DataFrame) -> DataFrame:
     text as `evidence`.
     """
     lines = F.col("lines")
-    actions = F.transform(wire.request_actions(lines), lambda sent: F.struct(sent.alias("sent"), F.lit(None).alias("stray")))
-    strays = F.transform(wire.stray_lines(lines), lambda stray: F.struct(F.lit(None).alias("sent"), stray.alias("stray")))
-    rows = calls.select("call_id", _lines()).select("call_id", F.inline(F.concat(actions, strays)))
-    rows = rows.select("call_id", "sent.*", "stray")
+    # Zipping lets one pass unpack both arrays; each row then holds an action or a stray line.
+    zipped = F.arrays_zip(wire.request_actions(lines).alias("sent"), wire.stray_lines(lines).alias("stray"))
+    rows = calls.select("call_id", _lines()).select("call_id", F.inline(zipped))
+    rows = rows.selectExpr("call_id", "stack(2, sent, NULL, NULL, stray) AS (sent, stray)").select("*", "sent.*")
     problem = F.when(F.isnotnull("stray"), "broken_line").when(~F.col("is_whole"), "no_document")
     is_film = (F.col("action") == "index") & (F.col("index_name") == FILM.index_name)
     judged = rows.withColumn("problem", problem).where(is_film | F.isnotnull("problem"))

@@ -27,7 +27,9 @@ def film_documents(catalogue: Catalogue) -> DataFrame:
     return _film_documents(catalogue.films, catalogue.credits, names, catalogue.genre_links, catalogue.genres)
 
 
-def _film_documents(films: DataFrame, credits: Links, names: DataFrame, genre_links: Links, genres: DataFrame) -> DataFrame:
+def _film_documents(
+    films: DataFrame, credits: Links, names: DataFrame, genre_links: Links, genres: DataFrame
+) -> DataFrame:
     folded = fold(films, [cast_and_crew(credits, names), Relation(genre_links, genres, "genre")])
     name_lists = {f"{members}_names": F.col(f"{members}.name") for members in ROLE_LISTS}
     return folded.withColumns(name_lists).select(FILM_DOCUMENT.names)

@@ -23,7 +23,8 @@ def filmographies(catalogue: Catalogue, newest: int = 10) -> DataFrame:
     roles = [F.bool_or(F.col("role") == role).alias(name) for name, role in _ROLE_COUNTS.items()]
     pairs = catalogue.credits.in_roles(*ROLES).pairs(*roles)
     films = pairs.join_roots(catalogue.films.select("id", "title", "created")).rows.withColumnRenamed("member_id", "id")
-    counts = films.groupBy("id").agg(*(F.count_if(name).alias(name) for name in _ROLE_COUNTS), F.count("*").alias("films"))
+    per_role = [F.count_if(name).alias(name) for name in _ROLE_COUNTS]
+    counts = films.groupBy("id").agg(*per_role, F.count("*").alias("films"))
     latest = _leading_films(films, F.desc_nulls_last("created"), newest, "newest_films")
     persons = named_documents(catalogue.persons, PERSON).join(counts, "id", "left").join(latest, "id", "left")
     return persons.fillna(0, [*_ROLE_COUNTS, "films"]).withColumn("newest_films", F.coalesce("newest_films", F.array()))

@@ -68,7 +68,8 @@ def prior_instants(notices: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 def unannounced_changes(changes: DataFrame, notices: DataFrame) -> DataFrame:
     """The (entity, id, modified) rows that have no notice as late as their last edit."""
     announced = notices.groupBy("entity", F.col("row_id").alias("id")).agg(F.max("changed_at").alias("last_notice_at"))
-    return changes.join(announced, ["entity", "id"], "left").where("last_notice_at IS NULL OR last_notice_at < modified")
+    joined = changes.join(announced, ["entity", "id"], "left")
+    return joined.where("last_notice_at IS NULL OR last_notice_at < modified")
 
 
 def lookback_misses(notices: DataFrame, lookback_seconds: Sequence[int] = CANDIDATE_LOOKBACK_SECONDS) -> DataFrame:

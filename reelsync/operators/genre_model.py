@@ -31,7 +31,8 @@ def train_genre_model(
     labels = labels.agg(F.collect_set("member_id").alias("genre_ids"))
     terms = films.join(labels, "id").select(F.explode(F.array_append(_words(), _PRIOR)).alias("term"), "genre_ids")
     with Scratch(films.sparkSession) as scratch:
-        counts = scratch.keep(terms.select("term", F.explode("genre_ids").alias("genre_id")).groupBy("term", "genre_id").count())
+        labelled = terms.select("term", F.explode("genre_ids").alias("genre_id"))
+        counts = scratch.keep(labelled.groupBy("term", "genre_id").count())
         return materialise(_weights(counts, smoothing_words))
 
 

@@ -25,7 +25,7 @@ class Links:
     def of(cls, table: DataFrame, root_key: str, member_key: str, role: str | None = None) -> Self:
         """The links in a table. Without a `role` column, every role is null."""
         role_value = F.col(role) if role else F.lit(None).cast("string")
-        rows = table.select(F.col(root_key).alias("root_id"), F.col(member_key).alias("member_id"), role_value.alias("role"))
+        rows = table.select(root_key, member_key, role_value).toDF("root_id", "member_id", "role")
         return cls(rows, HotKeys(rows, "root_id"), HotKeys(rows, "member_id"))
 
     def with_rows(self, rows: DataFrame) -> Self:
@@ -37,7 +37,9 @@ class Links:
     def pairs(self, *aggregates: Column) -> Self:
         """One row per distinct root and member, with aggregates over the links between them."""
         keys = ["root_id", "member_id"]
-        return self.with_rows(self.rows.groupBy(keys).agg(*aggregates) if aggregates else self.rows.select(keys).distinct())
+        if aggregates:
+            return self.with_rows(self.rows.groupBy(keys).agg(*aggregates))
+        return self.with_rows(self.rows.select(keys).distinct())
 
     def join_roots(self, roots: DataFrame, how: str = "inner") -> Self:
         """Join with a table whose `id` is that of a root."""

@@ -20,7 +20,8 @@ def _in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     The bounds of the slices come from a sample, so the rows are written down before anything is derived from them.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialise(in_order.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialise(in_order.withColumns(numbers))
 
 
 def coded_ids(rows: DataFrame, code: str) -> DataFrame:

@@ -45,7 +45,8 @@ def _traits(films: DataFrame, genre_links: Links, credits: Links) -> DataFrame:
     def linked(links: Links, kind: str) -> DataFrame:
         traits = links.rows.where("member_id IS NOT NULL").selectExpr("root_id", f"{kind} AS kind", "member_id")
         distinct = traits.select("root_id", "kind", F.xxhash64("kind", "member_id").alias("trait")).distinct()
-        return links.with_rows(distinct).join_roots(films.select("id", "deviation")).rows.withColumnRenamed("root_id", "id")
+        of_films = links.with_rows(distinct).join_roots(films.select("id", "deviation"))
+        return of_films.rows.withColumnRenamed("root_id", "id")
 
     types = films.where("type IS NOT NULL").selectExpr("id", "'type' AS kind", "xxhash64(type) AS trait", "deviation")
     return union_all([types, linked(genre_links, "'genre'"), linked(credits.in_roles(*ROLES), "role")])

@@ -59,10 +59,11 @@ def frequent_members(links: Links) -> DataFrame:
     sketches = counted.groupBy(F.expr(f"partition DIV {_PARTITIONS_PER_MERGE}")).agg(
         F.expr(f"approx_top_k_accumulate(member_id, {_TRACKED_KEYS})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = sketches.agg(
+    # Unlike a global aggregate, a constant group gives no row for an empty table, where combining would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    top = merged.where("total_rows > 0").selectExpr("total_rows", "inline(approx_top_k_estimate(sketch, 200))")
+    top = merged.selectExpr("total_rows", "inline(approx_top_k_estimate(sketch, 200))")
     return top.where("count >= 0.0075 * total_rows").selectExpr("item AS id", "count AS link_rows", "total_rows")
 
 
@@ -94,7 +95,9 @@ def _film_sketch(film_id: str) -> Column:
     return F.hll_sketch_agg(film_id, _HLL_BITS).alias("films")
 
 
-def screened_orphans(index: DataFrame, source: DataFrame, max_broadcast_blocks: int = _MAX_BROADCAST_BLOCKS) -> DataFrame:
+def screened_orphans(
+    index: DataFrame, source: DataFrame, max_broadcast_blocks: int = _MAX_BROADCAST_BLOCKS
+) -> DataFrame:
     """The `id` of nearly every document that the source lacks, and of no other; none if the source is empty.
 
     The source's ids become a split-block Bloom filter, held as a table of about four bytes per id. Its size follows
@@ -107,7 +110,8 @@ def screened_orphans(index: DataFrame, source: DataFrame, max_broadcast_blocks:
     pattern = F.xxhash64(F.lit("bits"), "id").alias("pattern")
     bits = {f"word_{word}": _bit_of_word(word) for word in range(_WORDS_PER_BLOCK)}
 
-    words = source.select(block, pattern).groupBy("block").agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    set_bits = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    words = source.select(block, pattern).groupBy("block").agg(*set_bits)
     words = F.broadcast(words) if blocks <= max_broadcast_blocks else words
     lacks_a_bit = reduce(or_, (F.coalesce(word, F.lit(0)).bitwiseAND(bit) == 0 for word, bit in bits.items()))
     return index.select("id", block, pattern).join(words, "block", "left").where(lacks_a_bit).select("id")

@@ -5,8 +5,9 @@ the optional one of an outer join, and the partition is already very large. `sal
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,11 +79,13 @@ def salted_join(
     # The partition number spreads rows that are exact copies. Unlike a random number, it is the same on a retry.
     piece = F.pmod(F.hash(F.spark_partition_id(), *many.columns), F.lit(hot.salts))
     spread = many.withColumns({"_salt": F.when(is_hot, piece).otherwise(0), "_matched": F.lit(True)})
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))))
+    # A null key matches nothing, however hot it is.
+    is_copied = reduce(and_, map(F.isnotnull, keys), is_hot)
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_copied, hot.salts - 1).otherwise(0))))
     joined = spread.join(copied, [*keys, "_salt"], how)
     if how == "right":
-        # A hot key has matches for certain, so a piece that got none of them is not an unmatched row.
-        joined = joined.where(F.col("_matched") | ~is_hot)
+        # A copied row has matches for certain, so a copy that got none of them is not an unmatched row.
+        joined = joined.where(F.col("_matched") | ~is_copied)
     return joined.drop("_salt", "_matched")
 
 

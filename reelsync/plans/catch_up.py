@@ -46,7 +46,8 @@ def catch_up(
 
 def _runs(backlog: DataFrame, queue: DataFrame, index: DataFrame) -> DataFrame:
     """One row per day: its counts, and in `reached` its greatest `modified` per entity, in microseconds."""
-    latest = [F.max(F.when(F.col("entity") == entity.name, F.unix_micros("modified"))).alias(entity.name) for entity in ENTITIES]
+    micros = F.unix_micros("modified")
+    latest = [F.max(F.when(F.col("entity") == entity.name, micros)).alias(entity.name) for entity in ENTITIES]
     days = backlog.groupBy("run_day").agg(F.count("*").alias("changed_rows"), F.struct(*latest).alias("reached"))
     rebuilt = queue.groupBy("run_day").agg(F.count("*").alias("rebuilt"))
     newcomers = queue.groupBy("id").agg(F.min("run_day").alias("run_day")).join(index, "id", "left_anti")

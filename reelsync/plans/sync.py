@@ -83,7 +83,9 @@ def refresh_dimension(index: KeyedTable, rows: DataFrame, dimension: Entity) ->
     index.merge(new_or_renamed(named_documents(rows, dimension), index.read()))
 
 
-def sync_edits(spark: SparkSession, source: str, index_dir: str, cutoffs: Cutoffs, edited: Sequence[Entity]) -> DataFrame:
+def sync_edits(
+    spark: SparkSession, source: str, index_dir: str, cutoffs: Cutoffs, edited: Sequence[Entity]
+) -> DataFrame:
     """Carry the edits of some tables into the film index. Returns the documents written, each with its `outcome`."""
     index = open_index(spark, index_dir, FILM)
     catalogue = open_catalogue(spark, source)
@@ -92,11 +94,14 @@ def sync_edits(spark: SparkSession, source: str, index_dir: str, cutoffs: Cutoff
     return index.read().join(outcomes, "id")
 
 
-def advance_marks(spark: SparkSession, source: str, state_dir: str, lookback: timedelta = DEFAULT_LOOKBACK) -> DataFrame:
+def advance_marks(
+    spark: SparkSession, source: str, state_dir: str, lookback: timedelta = DEFAULT_LOOKBACK
+) -> DataFrame:
     """Move the marks up to the source without loading anything, for indexes that were loaded some other way."""
     mark_store = MarkStore(spark, state_dir)
     previous = mark_store.load()
-    progress = materialise(high_water_marks(open_catalogue(spark, source), previous, cutoffs_behind(previous, lookback)))
+    cutoffs = cutoffs_behind(previous, lookback)
+    progress = materialise(high_water_marks(open_catalogue(spark, source), previous, cutoffs))
     mark_store.save(as_marks(progress))
     return progress
 

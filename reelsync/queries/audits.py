@@ -41,7 +41,8 @@ def incremental_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres, cast and crew that the next full sync would add to, remove from or rename in each film."""
-    return drift.member_changes(film_documents(read_catalogue(spark, data_dir)), read_table(spark, data_dir, FILM_INDEX))
+    fresh = film_documents(read_catalogue(spark, data_dir))
+    return drift.member_changes(fresh, read_table(spark, data_dir, FILM_INDEX))
 
 
 def cross_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def bulk_upsert_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all film, genre and person documents as bulk request files, and read the files back."""
     target = Workspace(spark).output
     export_upserts(open_catalogue(spark, data_dir), target)
-    written = read_requests(spark, target).select("*", F.json_tuple("document_line", "title", "name").alias("title", "name"))
+    labels = F.json_tuple("document_line", "title", "name").alias("title", "name")
+    written = read_requests(spark, target).select("*", labels)
     return written.selectExpr("index_name", "id", "coalesce(title, name) AS label", "action_line", "document_line")
 
 

@@ -13,7 +13,17 @@ from reelsync.plans import maintenance
 from reelsync.plans.reconcile import remove_orphans, request_deletes_from_search
 from reelsync.plans.sync import rebuild_films
 from reelsync.queries.workspace import Workspace, copied_at
-from reelsync.schemas import BULK_CALLS, CHANGE_FEED, DIMENSIONS, FILM, FILM_INDEX, GENRES, PERSONS, SEARCH_PAGES, Entity
+from reelsync.schemas import (
+    BULK_CALLS,
+    CHANGE_FEED,
+    DIMENSIONS,
+    FILM,
+    FILM_INDEX,
+    GENRES,
+    PERSONS,
+    SEARCH_PAGES,
+    Entity,
+)
 from reelsync.session import run_together
 from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import open_catalogue, open_tables, read_table, write_table

@@ -28,7 +28,8 @@ def stream_dimension_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         workspace.adopt(data_dir, dimension)
     notices = stream_table(spark, data_dir, CHANGE_FEED)
     start_dimension_sync(notices, data_dir, workspace.index_dir, workspace.state_dir, every=None).awaitTermination()
-    return labelled_union("index_name", {dimension.index_name: workspace.read_index(dimension) for dimension in DIMENSIONS})
+    indexes = {dimension.index_name: workspace.read_index(dimension) for dimension in DIMENSIONS}
+    return labelled_union("index_name", indexes)
 
 
 def stream_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,11 @@ def _synced(spark: SparkSession, data_dir: str, incremental: bool) -> Workspace:
 
 def _outline(workspace: Workspace) -> DataFrame:
     films = workspace.read_index(FILM)
-    outlines = {FILM.index_name: films.select("id", F.col("title").alias("label"), entry_count(*MEMBER_LISTS).alias("entries"))}
+    entries = entry_count(*MEMBER_LISTS).alias("entries")
+    outlines = {FILM.index_name: films.select("id", F.col("title").alias("label"), entries)}
     for dimension in DIMENSIONS:
-        outlines[dimension.index_name] = workspace.read_index(dimension).selectExpr("id", "name AS label", "0 AS entries")
+        documents = workspace.read_index(dimension)
+        outlines[dimension.index_name] = documents.selectExpr("id", "name AS label", "0 AS entries")
     return labelled_union("index_name", outlines)
 
 

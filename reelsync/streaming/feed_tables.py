@@ -58,7 +58,7 @@ class ChangeCounts(LiveTable):
     def _updates(self, notices: DataFrame) -> DataFrame:
         # A stream can't count distinct values. So each notice gives two facts, "this notice exists" and "this row
         # changed in this minute", and each fact is counted the first time that it is seen.
-        fact = F.inline(F.expr("array(struct(change_id, op, NULL AS row_id), struct(NULL AS change_id, NULL AS op, row_id))"))
+        fact = F.expr("stack(2, change_id, op, NULL, NULL, NULL, row_id) AS (change_id, op, row_id)")
         timed = _thinned(notices.where("changed_at IS NOT NULL"))
         facts = timed.select(period_start("changed_at", 60).alias("minute_start"), "entity", fact).distinct()
         return facts.groupBy(*self.keys).agg(
@@ -94,7 +94,9 @@ class EditBursts(LiveTable):
         periods = super().read().withColumn("after_a_gap", after_a_gap)
         numbered = periods.withColumn("burst", F.count_if("after_a_gap").over(in_time))
         bursts = numbered.groupBy("entity", "row_id", "burst").agg(
-            F.min("first_at").alias("burst_start"), F.max("last_at").alias("burst_end"), F.sum("notices").alias("notices")
+            F.min("first_at").alias("burst_start"),
+            F.max("last_at").alias("burst_end"),
+            F.sum("notices").alias("notices"),
         )
         return bursts.drop("burst")
 

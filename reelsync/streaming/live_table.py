@@ -31,7 +31,7 @@ class LiveTable(ABC):
         return self._open().read()
 
     def start(self, *streams: DataFrame, every: timedelta | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume, given one stream of any kind for each of `logs`. `every=None` stops when they are drained."""
+        """Start or resume, given a stream of any kind for each of `logs`. `every=None` stops once they are drained."""
         return start_stream(self._updates(*streams), self._store, f"{self.location}/progress", every)
 
     def follow(

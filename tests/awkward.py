@@ -21,7 +21,7 @@ def june(day: int, time: str = "12:00"):
 
 
 FILMS = [
-    ("f1", "Alpha", 'Says "hi"\\\n\r twice 😀', 8.5, "movie", utc("2021-01-01 00:00"), OLD),
+    ("f1", "Alpha", 'Says "hi"\\\n\r\u2028twice 😀', 8.5, "movie", utc("2021-01-01 00:00"), OLD),
     ("f2", "Beta", None, None, "movie", utc("2021-01-31 23:59:59.5"), None),
     ("f3", "Гамма", "no links", 11.0, "tv_show", utc("2023-03-12 02:30"), june(2, "00:00")),
     ("f4", "Delta", "namesakes", 7.0, None, utc("2023-03-12 02:30"), CUTOFF),
@@ -33,17 +33,17 @@ FILMS = [
 
 PERSONS = [
     ("p1", "Ann", "Lee", june(3)),
-    ("p2", "\t Bob", "Ray　\x1f", OLD),
+    ("p2", "\t\u00a0Bob", "Ray\u3000\x1f", OLD),
     ("p3", "Bob", "Ray", CUTOFF),
     ("p4", "Solo", None, june(3, "23:59:59.999999")),
     ("p5", "Иван", "Петров", CUTOFF + MICROSECOND),
     ("p6", None, None, None),
     ("p7", "", " ", OLD),
-    ("p8", "​Bob", "Ray", OLD),
+    ("p8", "\u200bBob", "Ray", OLD),
     ("p9", "\U0001d400", "Beyond", OLD),
     ("p10", "Ａ", "Wide", OLD),
     ("p11", "René", "Roy", OLD),
-    ("p12", "RENÉ ", "roy", OLD),
+    ("p12", "RENE\u0301 ", "roy", OLD),
     ("p13", "rené", "ROY", OLD),
     ("p14", "René", "Roy", june(5)),
     ("p15", " ", "", OLD),
@@ -184,7 +184,7 @@ def write_of(film_id, title):
 
 FULL_DOCUMENT = {
     "id": "not the action's id",
-    "title": "Дельта  😀",
+    "title": "Дельта \u2028😀",
     "rating": 7,
     "created": "None",
     "modified": "2024-06-05 12:00:00",
@@ -270,6 +270,6 @@ TABLES = CATALOGUE | {
     schemas.SEARCH_PAGES: SEARCH_PAGES,
     ORDERS: [(1, "O"), (2, None), (3, "F")],
     ORDER_LINES: [(1, 10, 1, "A"), (1, 9, 1, "A"), (1, 10, 2, "R"), (1, 3, 3, "N"), (2, 9, None, "a"), (4, 9, 1, "A")],
-    PARTS: [(9, " bolt "), (10, "bolt"), (3, None)],
+    PARTS: [(9, " bolt\u00a0"), (10, "bolt"), (3, None)],
     SUPPLIERS: [(1, " Acme"), (2, " Acme"), (3, None)],
 }

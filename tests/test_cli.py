@@ -63,7 +63,8 @@ def test_dimension_stream(run, read_index):
 def test_live_tables(run, spark, awkward_dir, tmp_path):
     run("monitor --monitor dead-letters --logs DATA --target OUT --drain")
     run("stream-queue --logs DATA --source DATA --target STATE --drain")
-    letters, queue = DeadLetters(spark, str(tmp_path / "OUT")), RebuildQueue(spark, str(tmp_path / "STATE"), awkward_dir)
+    letters = DeadLetters(spark, str(tmp_path / "OUT"))
+    queue = RebuildQueue(spark, str(tmp_path / "STATE"), awkward_dir)
     assert_same(letters.read(), run_sql(streams_sql.STREAM_DEAD_LETTERS, awkward_dir))
     assert_same(queue.read(), run_sql(streams_sql.STREAM_REBUILD_QUEUE, awkward_dir))
 

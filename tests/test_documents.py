@@ -50,14 +50,16 @@ def test_row_order_does_not_matter(spark, awkward_dir, tmp_path):
 
 def test_fold_takes_any_key_and_relations_with_different_id_types(spark):
     books = spark.createDataFrame([(1, "A"), (2, "B")], "isbn INT, title STRING")
-    links = spark.createDataFrame([(1, 10, "x", "author"), (1, 9, "x", "author")], "book INT, who INT, tag STRING, job STRING")
+    columns = "book INT, who INT, tag STRING, job STRING"
+    links = spark.createDataFrame([(1, 10, "x", "author"), (1, 9, "x", "author")], columns)
     people = spark.createDataFrame([(9, "Kim"), (10, "Kim")], "id INT, name STRING")
     tags = spark.createDataFrame([("x", "New")], "id STRING, name STRING")
     relations = [
         Relation(Links.of(links, "book", "who", "job"), people, {"authors": "author"}, merge_namesakes=True),
         Relation(Links.of(links, "book", "tag"), tags, "tags"),
     ]
-    assert sorted(fold(books, relations, "isbn").collect()) == [(1, "A", [(9, "Kim")], [("x", "New")]), (2, "B", [], [])]
+    folded = sorted(fold(books, relations, "isbn").collect())
+    assert folded == [(1, "A", [(9, "Kim")], [("x", "New")]), (2, "B", [], [])]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])

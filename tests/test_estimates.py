@@ -53,12 +53,13 @@ def test_document_sizes_are_within_half_a_percent_by_rank(spark, folder):
         WHERE action = 'index' AND index_name IS NOT NULL AND is_whole GROUP BY ALL
     """
     truth, found = dict(exact(statement, folder)), estimates.approx_document_sizes(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == [(name, share) for name in sorted(truth) for share in (500, 900, 990, 1000)]
+    assert sorted(row[:2] for row in found) == sorted(product(truth, (500, 900, 990, 1000)))
     for index_name, permille, documents, size in found:
         sizes = truth[index_name]
         slack = 0 if permille == 1000 else 0.005 * documents + 1
         assert documents == len(sizes)
-        assert size in [value for rank, value in enumerate(sizes, 1) if abs(rank - documents * permille / 1000) <= slack]
+        wanted_rank = documents * permille / 1000
+        assert size in [value for rank, value in enumerate(sizes, 1) if abs(rank - wanted_rank) <= slack]
 
 
 def assert_frequent(reported, counts: dict) -> None:
@@ -86,7 +87,8 @@ def test_keys_at_the_edges_of_the_hot_band_among_many_rare_ones(spark, monkeypat
 
 
 def test_the_orphan_screen_flags_no_live_id_and_misses_few(spark, folder):
-    truth = set(exact(f"WITH {shared_sql.DELETABLE} SELECT index_name, id FROM deletable WHERE index_name != 'genre'", folder))
+    statement = f"WITH {shared_sql.DELETABLE} SELECT index_name, id FROM deletable WHERE index_name != 'genre'"
+    truth = set(exact(statement, folder))
     found = [tuple(row) for row in estimates.approx_orphan_screen(spark, folder).collect()]
     assert len(found) == len(set(found)) and set(found) <= truth
     assert len(truth) - len(found) <= 2
@@ -108,7 +110,8 @@ def test_genre_suggestions(spark, folder):
     for row in sorted(estimates.genre_suggestions(spark, folder).collect()):
         suggestions[row.id].append(row)
 
-    assert set(suggestions) == {film for (film,) in exact(f"SELECT id FROM movies_filmwork WHERE NOT {IS_OLDER}", folder)}
+    newer = exact(f"SELECT id FROM movies_filmwork WHERE NOT {IS_OLDER}", folder)
+    assert set(suggestions) == {film for (film,) in newer}
     for rows in suggestions.values():
         _, places, genres, scores = zip(*rows, strict=True)
         assert places == (1, 2, 3)[: len(seen)] and len(set(genres) & set(seen)) == len(places)
@@ -117,7 +120,8 @@ def test_genre_suggestions(spark, folder):
     if len({film for film, _, trains in labels if trains}) >= 5_000:
         held_out = {(film, genre) for film, genre, trains in labels if not trains}
         films, ((commonest, _),) = {film for film, _ in held_out}, seen.most_common(1)
-        gain = sum(((film, suggestions[film][0].genre_id) in held_out) - ((film, commonest) in held_out) for film in films)
+        right = sum((film, suggestions[film][0].genre_id) in held_out for film in films)
+        gain = right - sum((film, commonest) in held_out for film in films)
         assert gain / len(films) >= 0.2
 
 

@@ -66,7 +66,13 @@ def test_an_empty_source_deletes_only_when_told_to(spark, empty_dir, workspace):
 
 @pytest.mark.parametrize(
     "name",
-    ["reconcile_deletes", "reconcile_deletes_from_search", "reconcile_dimension_deletes", "bulk_delete_export", "index_repair"],
+    [
+        "reconcile_deletes",
+        "reconcile_deletes_from_search",
+        "reconcile_dimension_deletes",
+        "bulk_delete_export",
+        "index_repair",
+    ],
 )
 def test_each_empty_source_table_spares_its_own_index(spark, tmp_path, name):
     check_against_sql(spark, name, write_tables(tmp_path, awkward.TABLES | {schemas.FILMS: [], schemas.GENRES: []}))
@@ -91,7 +97,8 @@ def test_replaying_the_log_twice_gives_the_same_index(spark, awkward_dir, index)
 
 def test_an_older_version_never_replaces_a_newer_one(awkward_dir, index, catalogue):
     outcomes = by_id(maintenance.upsert_if_newer(index, film_documents(catalogue)), "outcome")
-    assert outcomes.items() >= {"f1": "replaced", "f2": "kept", "f3": "inserted", "f5": "kept", "f6": "replaced"}.items()
+    expected = {"f1": "replaced", "f2": "kept", "f3": "inserted", "f5": "kept", "f6": "replaced"}
+    assert outcomes.items() >= expected.items()
     maintenance.upsert_if_newer(index, film_documents(catalogue))
     assert_same(index.read(), run_sql(indexes_sql.INDEX_UPSERT_IF_NEWER, awkward_dir).drop_columns("outcome"))
 
@@ -104,6 +111,7 @@ def test_refreshing_members_twice_changes_nothing(awkward_dir, index, catalogue)
 
 def test_page_records_hold_ordered_ids_and_the_total(index):
     pages = records(paging.id_pages(index.read()).orderBy("page_from"))
-    assert [(page["page_from"], len(page["ids"]), page["total"]) for page in pages] == [(0, 15, 40), (15, 15, 40), (30, 10, 40)]
+    assert [(page["page_from"], len(page["ids"])) for page in pages] == [(0, 15), (15, 15), (30, 10)]
+    assert {page["total"] for page in pages} == {40}
     assert pages[0]["ids"][:4] == ["f6", "x0", "x1", "x10"]
     assert pages[2]["ids"][-2:] == ["deleted", "f5"]

@@ -91,7 +91,8 @@ def test_retry_files_hold_only_last_actions_that_may_yet_succeed(spark, awkward_
 def test_failed_and_unreadable_calls_are_set_aside(spark, awkward_dir, tmp_path):
     rejects = bulk_log.rejects(read_table(spark, awkward_dir, schemas.BULK_CALLS))
     problems = dict(write_sifted(rejects, str(tmp_path / "out")).set_aside.select("call_id", "problem").collect())
-    assert problems == dict.fromkeys([9, 11, 12], "failed_call") | dict.fromkeys([10, 13, 14, 16, 17], "unreadable_response")
+    failed, unreadable = [9, 11, 12], [10, 13, 14, 16, 17]
+    assert problems == dict.fromkeys(failed, "failed_call") | dict.fromkeys(unreadable, "unreadable_response")
 
 
 def test_broken_lines_and_actions_without_a_document_are_set_aside(spark, awkward_dir, tmp_path):

@@ -65,13 +65,13 @@ def test_running_aggregates_equal_plain_windows_and_are_spread(rows):
     expected = rows.withColumns(
         {
             "before": F.sum("value").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-            "following": F.lead(F.struct("time", "id")).over(in_order),
+            "following": F.lead("id").over(in_order),
         }
     )
     before = Running(F.sum, F.col("value"))
     following = Running(F.min, F.struct("time", "id"), over_later_rows=True)
     actual = with_running(rows, ["key"], ["time", "id"], before=before, following=following)
-    assert_same(actual, expected)
+    assert_same(actual.withColumn("following", F.col("following.id")), expected)
     assert largest_share(actual.where("before > 0")) < 1 / 4
 
 
