@@ -63,8 +63,9 @@ _OPTIONS = {
     "drain": {"action": "store_true", "help": "stop when the input is used up, instead of running every minute"},
     "jdbc_url": {"required": True, "help": f"the database; its login is in {' and '.join(DATABASE_LOGIN.values())}"},
     "db_schema": {"default": "public", "help": "schema of the tables in the database (public)"},
+    "key_ranges": {"type": int, "default": Database.key_ranges, "help": "parallel reads per table (%(default)s)"},
     "url": {"required": True, "help": f"the search service; its login is read from {SEARCH_LOGIN['Authorization']}"},
-    "connections": {"type": int, "default": 8, "help": "parallel connections per table or index (8)"},
+    "connections": {"type": int, "help": "most requests to have under way at once (one per running task)"},
     "actions_per_file": {"type": int, "default": DEFAULT_ACTIONS_PER_FILE, "help": "size of a request file"},
     "films_per_step": {"type": int, "default": DEFAULT_FILMS_PER_STEP, "help": "months share a step up to this size"},
     "monitor": {"required": True, "choices": MONITORS},
@@ -77,7 +78,7 @@ def _from_environment(variables: dict[str, str]) -> dict[str, str]:
     return {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
 
 
-def _service(url: str, connections: int) -> SearchService:
+def _service(url: str, connections: int | None) -> SearchService:
     return SearchService(HttpTransport(url, _from_environment(SEARCH_LOGIN)), connections)
 
 
@@ -85,9 +86,9 @@ def _interval(drain: bool) -> timedelta | None:
     return None if drain else EVERY_MINUTE
 
 
-def run_extract(spark: SparkSession, jdbc_url: str, db_schema: str, connections: int, target: str) -> None:
+def run_extract(spark: SparkSession, jdbc_url: str, db_schema: str, key_ranges: int, target: str) -> None:
     """Copy the source tables from the database into a new snapshot."""
-    database = Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges=connections)
+    database = Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges)
     take_snapshot(database.catalogue(spark), target)
 
 
@@ -126,9 +127,9 @@ def run_restore(spark: SparkSession, logs: str, copied_at: datetime, index: str)
     maintenance.restore(open_index(spark, index, FILM), checked_table(spark, logs, BULK_CALLS), copied_at)
 
 
-def run_backfill(spark: SparkSession, source: str, target: str, index: str, films_per_step: int) -> None:
+def run_backfill(spark: SparkSession, source: str, target: str, index: str, state: str, films_per_step: int) -> None:
     """Rebuild the film index in a new place and switch over to it."""
-    backfill(spark, source, target, index, films_per_step)
+    backfill(spark, source, target, index, state, films_per_step)
 
 
 def run_export(spark: SparkSession, source: str, target: str, actions_per_file: int) -> None:
@@ -137,7 +138,13 @@ def run_export(spark: SparkSession, source: str, target: str, actions_per_file:
 
 
 def run_push(
-    spark: SparkSession, source: str, url: str, connections: int, state: str, incremental: bool, lookback: timedelta
+    spark: SparkSession,
+    source: str,
+    url: str,
+    connections: int | None,
+    state: str,
+    incremental: bool,
+    lookback: timedelta,
 ) -> None:
     """Load film, person and genre documents into a search service."""
     remote.push_documents(spark, source, _service(url, connections), state, incremental=incremental, lookback=lookback)
@@ -148,7 +155,7 @@ def run_push_deletes(
     spark: SparkSession,
     source: str,
     url: str,
-    connections: int,
+    connections: int | None,
     state: str,
     all_indexes: bool,
     allow_empty_source: bool,

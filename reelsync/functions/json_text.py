@@ -2,10 +2,10 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from reelsync.functions.timestamps import offset_instant, utc_text
-from reelsync.schemas import INSTANT, TEXT
+from reelsync.schemas import DOUBLE, INSTANT, TEXT
 
 _STANDARD_JSON = {"allowSingleQuotes": "false"}
 
@@ -36,7 +36,7 @@ def _json_value(field: StructField) -> Column:
     value = F.col(field.name)
     if field.dataType == INSTANT:
         return utc_text(value)
-    if field.dataType == DoubleType():
+    if field.dataType == DOUBLE:
         return F.when(F.abs(value) < float("inf"), value)
     return value
 

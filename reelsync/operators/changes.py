@@ -1,6 +1,6 @@
 """Finding what changed in the source from its `modified` columns, and which films that affects."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from reelsync.sources.scratch import Scratch
 # The number of changed rows in one chunk of work.
 DEFAULT_CHUNK_SIZE = 100
 
+# The (id, modified) of the changed rows, per table.
+Changes = Mapping[Entity, DataFrame]
+
 
 def changed_rows(catalogue: Catalogue, cutoffs: Cutoffs, entity: Entity) -> DataFrame:
     """(id, modified) of the rows modified strictly after their table's cutoff. The filter reaches the scan."""
@@ -31,39 +34,53 @@ def all_changed_rows(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
     return labelled_union("entity", {entity.name: changed_rows(catalogue, cutoffs, entity) for entity in ENTITIES})
 
 
-def film_touches(
-    catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES, scratch: Scratch | None = None
-) -> DataFrame:
-    """(entity, id, changed_id, modified): each way in which a changed row reaches the film `id`, which may be gone.
+def changes_after(
+    catalogue: Catalogue,
+    cutoffs: Cutoffs,
+    entities: Sequence[Entity] = ENTITIES,
+    *,
+    settled: DataFrame | None = None,
+    scratch: Scratch | None = None,
+) -> Changes:
+    """The changed rows of some tables, less the (entity, id, modified) edits in `settled`.
 
-    Spark can't foresee how few rows of a large table have changed, so they are written to `scratch` first. If they
-    turn out to be few, they are broadcast and the link table is not shuffled.
+    Spark can't foresee how few rows of a large table have changed, so they are written to `scratch`. If they turn
+    out to be few, they are then broadcast and the link tables are not shuffled.
     """
     scratch = scratch or Scratch(catalogue.films.sparkSession)
 
-    def reach(entity: Entity) -> DataFrame:
-        changed = changed_rows(catalogue, cutoffs, entity)
+    def pending(entity: Entity) -> DataFrame:
+        rows = changed_rows(catalogue, cutoffs, entity)
+        if settled is not None:
+            rows = rows.join(settled.where(F.col("entity") == entity.name), ["id", "modified"], "left_anti")
+        return scratch.keep_if_large(rows)
+
+    return {entity: pending(entity) for entity in entities}
+
+
+def film_touches(catalogue: Catalogue, changes: Changes) -> DataFrame:
+    """(entity, id, changed_id, modified): each way in which a changed row reaches the film `id`, which may be gone."""
+
+    def reach(entity: Entity, changed: DataFrame) -> DataFrame:
         if entity == FILM:
             return changed.selectExpr("id", "id AS changed_id", "modified")
-        linked = catalogue.links(entity).join_members(scratch.keep_if_large(changed))
+        linked = catalogue.links(entity).join_members(changed)
         return linked.rows.selectExpr("root_id AS id", "member_id AS changed_id", "modified")
 
-    return labelled_union("entity", {entity.name: reach(entity) for entity in entities})
+    return labelled_union("entity", {entity.name: reach(entity, changed) for entity, changed in changes.items()})
 
 
-def dirty_film_ids(
-    catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES, scratch: Scratch | None = None
-) -> DataFrame:
-    """The `id` of each existing film that a change of one of `entities` affects, through a link in any role."""
-    touched = film_touches(catalogue, cutoffs, entities, scratch).select("id").distinct()
+def dirty_film_ids(catalogue: Catalogue, changes: Changes) -> DataFrame:
+    """The `id` of each existing film that has changed or is linked, in any role, to a changed person or genre."""
+    touched = film_touches(catalogue, changes).select("id").distinct()
     return catalogue.films.select("id").join(touched, "id")
 
 
-def dirty_film_reasons(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
+def dirty_film_reasons(catalogue: Catalogue, changes: Changes) -> DataFrame:
     """Each affected film with what changed: itself, how many persons and genres, and when last."""
     entity = F.col("entity")
     reasons = (
-        film_touches(catalogue, cutoffs)
+        film_touches(catalogue, changes)
         .distinct()
         .groupBy("id")
         .agg(

@@ -1,18 +1,11 @@
 """What happens when documents are offered to an index. Both sides have one row per `id`."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.combine import with_found
 
 
-def upserted(index: DataFrame, documents: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The index after each document is inserted or has replaced, whole, the one with its key."""
-    return documents.unionByName(index.join(documents.select(*keys), list(keys), "left_anti"))
-
-
 def write_outcomes(ids: DataFrame, index: DataFrame) -> DataFrame:
     """(id, outcome): whether writing each id to the index is an insert or a replacement."""
     flagged = with_found(ids.select("id"), "id", index, "indexed")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
 from reelsync.functions.timestamps import utc_date
+from reelsync.operators.changes import as_marks, high_water_marks
 from reelsync.operators.documents import entry_count, film_documents
 from reelsync.schemas import FILM, ROLE_LISTS
 from reelsync.sources.commits import CommitLog
 from reelsync.sources.files import unique_name
 from reelsync.sources.indexes import open_index
+from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import current_folder, open_catalogue
 
@@ -21,13 +23,18 @@ DEFAULT_FILMS_PER_STEP = 50_000_000
 
 
 def backfill(
-    spark: SparkSession, source: str, target: str, index_dir: str, films_per_step: int = DEFAULT_FILMS_PER_STEP
+    spark: SparkSession,
+    source: str,
+    target: str,
+    index_dir: str,
+    state_dir: str,
+    films_per_step: int = DEFAULT_FILMS_PER_STEP,
 ) -> DataFrame:
     """Write every film's document below `target`, one folder per month of `created`, then switch the index to them.
 
     Finished months are recorded in `target`. Called again after a stop, it writes only the others, from the snapshot
-    that it began with. Whatever was synced from later snapshots is undone by the switch, so follow it with a sync
-    whose lookback covers the time that the backfill took. Returns one manifest row per month.
+    that it began with. The switch also sets the marks in `state_dir` to those of that snapshot, so the next sync
+    brings in whatever was edited meanwhile. Returns one manifest row per month.
     """
     ledger = CommitLog(spark, target)
     progress = ledger.head or {"source": current_folder(spark, source), "steps": {}, "published": False}
@@ -43,7 +50,10 @@ def backfill(
 
     folders = [f"{target}/{step}" for step in progress["steps"]]
     if not progress["published"]:
-        open_index(spark, index_dir, FILM).switch_to(folders)
+        marks = as_marks(high_water_marks(catalogue, previous={}, cutoffs={}))
+        index = open_index(spark, index_dir, FILM)
+        MarkStore(spark, state_dir).save(marks)
+        index.switch_to(folders)
         ledger.commit(progress | {"published": True})
     return _manifest(spark.read.schema(FILM.index_copy.schema).parquet(*folders, recursiveFileLookup=True))
 
@@ -68,7 +78,7 @@ def _steps(sizes: Mapping[str, int], films_per_step: int) -> Iterator[list[str]]
 
 def _write_months(catalogue: Catalogue, months: list[str], folder: str) -> None:
     with Scratch(catalogue.films.sparkSession) as scratch:
-        ids = scratch.keep(catalogue.films.where(_created_month().isin(months)).select("id"))
+        ids = scratch.keep_if_large(catalogue.films.where(_created_month().isin(months)).select("id"))
         documents = film_documents(catalogue.for_films(ids)).select("*", _created_month())
         # Rebalancing gives a small month one file and splits a large month over many tasks.
         documents.hint("rebalance", "created_month").write.partitionBy("created_month").parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import utc_date
 from reelsync.marks import DEFAULT_LOOKBACK, Marks, cutoffs_behind, instant_from_micros
-from reelsync.operators.changes import all_changed_rows, film_touches
+from reelsync.operators.changes import all_changed_rows, changes_after, film_touches
 from reelsync.plans.sync import rebuild_films
 from reelsync.schemas import ENTITIES, FILM
 from reelsync.sources.indexes import open_index
@@ -34,7 +34,8 @@ def catch_up(
     run_day = utc_date("modified").alias("run_day")
 
     with Scratch(spark) as scratch:
-        touched = film_touches(catalogue, cutoffs, scratch=scratch).select("id", run_day).distinct()
+        changes = changes_after(catalogue, cutoffs, scratch=scratch)
+        touched = film_touches(catalogue, changes).select("id", run_day).distinct()
         queue = scratch.keep(touched.join(catalogue.films.select("id"), "id"))
         runs = materialise(_runs(all_changed_rows(catalogue, cutoffs).select("*", run_day), queue, index.read()))
         for run in sorted(runs.select("run_day", "reached").collect()):

@@ -8,6 +8,7 @@ from reelsync.operators.bulk_actions import delete_actions
 from reelsync.operators.orphans import orphans
 from reelsync.operators.search_log import hits, last_seen
 from reelsync.schemas import FILM, Entity
+from reelsync.sources.commits import retry_on_conflict
 from reelsync.sources.files import unique_name
 from reelsync.sources.indexes import open_index
 from reelsync.sources.quarantine import write_sifted
@@ -26,15 +27,22 @@ def remove_orphans(
     """Remove the orphans of one stored index, after writing their ids to a new folder in `index_dir/removed`.
 
     The index version is fixed before the source is opened, so a row that is added and indexed meanwhile is never
-    taken for an orphan. An empty source removes nothing unless `allow_empty_source` is set.
+    taken for an orphan. If a sync writes to the index first, the orphans found are checked again, against the source
+    as it is by then. An empty source removes nothing unless `allow_empty_source` is set.
     """
-    index = open_index(spark, index_dir, entity)
-    (rows,) = open_tables(spark, source, [entity.source])
-    gone = orphans(index.read().select("id"), rows, allow_empty_source=allow_empty_source)
-    record = unique_name(f"{entity.index_name}-{index.version + 1}")
-    removed_ids = write_table(gone, f"{index_dir}/removed/{record}")
-    index.merge(deletes=removed_ids)
-    return Reconciled(removed_ids, index.read())
+    removed_ids = None
+
+    def remove() -> Reconciled:
+        nonlocal removed_ids
+        index = open_index(spark, index_dir, entity)
+        (rows,) = open_tables(spark, source, [entity.source])
+        suspects = index.read().select("id") if removed_ids is None else removed_ids
+        record = f"{index_dir}/removed/{unique_name(f'{entity.index_name}-{index.version + 1}')}"
+        removed_ids = write_table(orphans(suspects, rows, allow_empty_source=allow_empty_source), record)
+        index.merge(deletes=removed_ids)
+        return Reconciled(removed_ids, index.read())
+
+    return retry_on_conflict(remove)
 
 
 def request_deletes_from_search(

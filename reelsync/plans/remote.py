@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from reelsync.functions.wire import error_field, response_items
 from reelsync.marks import DEFAULT_LOOKBACK
 from reelsync.operators.bulk_actions import catalogue_upserts, delete_actions
-from reelsync.operators.changes import dirty_film_ids
 from reelsync.operators.combine import union_all
 from reelsync.operators.orphans import orphans
-from reelsync.plans.sync import next_run
+from reelsync.plans.progress import SyncRun
 from reelsync.schemas import ENTITIES, FILM, INT, TEXT, Entity, struct_of
 from reelsync.sources.files import unique_name
 from reelsync.sources.keyed_table import KeyedTable
@@ -45,15 +44,14 @@ def push_documents(
     """
     mark_store, rejects = MarkStore(spark, state_dir), open_rejects(spark, state_dir)
     catalogue = open_catalogue(spark, source)
-    run = next_run(catalogue, mark_store.load(), lookback, incremental)
+    run = SyncRun(catalogue, mark_store, lookback, incremental)
     with Scratch(spark) as scratch:
         if not run.full:
             refused = rejects.read().where(F.col("index_name") == FILM.index_name).select("id")
-            dirty = dirty_film_ids(catalogue, run.cutoffs, scratch=scratch)
-            catalogue = catalogue.for_films(scratch.keep(dirty.unionByName(refused)))
+            catalogue = catalogue.for_films(scratch.keep(run.dirty_film_ids(scratch).unionByName(refused)))
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
     rejects.replace(outcomes.where("rejected"))
-    mark_store.save(run.marks)
+    run.finish()
     return outcomes
 
 

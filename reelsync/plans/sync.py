@@ -1,21 +1,22 @@
 """The load run: bring the three indexes up to date with the source, then save the marks.
 
-The marks are worked out before the documents are read and saved after the last write. A run that stops anywhere
+Marks and documents come from the same files, and the marks are saved after the last write. A run that stops anywhere
 leaves readable indexes and the old marks, and the next run repeats its work with the same result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.catalogue import Catalogue
-from reelsync.marks import DEFAULT_LOOKBACK, Cutoffs, Marks, cutoffs_behind
-from reelsync.operators.changes import as_marks, dirty_film_ids, high_water_marks
+from reelsync.marks import DEFAULT_LOOKBACK, Cutoffs, cutoffs_behind
+from reelsync.operators.changes import as_marks, changes_after, dirty_film_ids, high_water_marks
 from reelsync.operators.documents import film_documents, named_documents
-from reelsync.operators.upserts import new_or_renamed, upserted, write_outcomes
+from reelsync.operators.orphans import orphans
+from reelsync.operators.upserts import new_or_renamed, write_outcomes
+from reelsync.plans.progress import SyncRun
 from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, Entity
 from reelsync.session import run_together
 from reelsync.sources.indexes import adopt_index, open_index
@@ -25,22 +26,6 @@ from reelsync.sources.scratch import Scratch, materialise
 from reelsync.sources.tables import open_catalogue
 
 
-@dataclass(frozen=True)
-class SyncRun:
-    """The extent of one run: every film or only those changed after `cutoffs`, and the marks that it reaches."""
-
-    full: bool
-    cutoffs: Cutoffs
-    marks: Marks
-
-
-def next_run(catalogue: Catalogue, previous: Marks, lookback: timedelta, incremental: bool) -> SyncRun:
-    """What the next run has to cover. If any table has no mark yet, that is everything."""
-    cutoffs = cutoffs_behind(previous, lookback)
-    full = not incremental or any(entity not in previous for entity in ENTITIES)
-    return SyncRun(full, cutoffs, as_marks(high_water_marks(catalogue, previous, cutoffs)))
-
-
 def sync_indexes(
     spark: SparkSession,
     source: str,
@@ -58,19 +43,22 @@ def sync_indexes(
     mark_store = MarkStore(spark, state_dir)
     indexes = {entity: open_index(spark, index_dir, entity) for entity in ENTITIES}
     catalogue = open_catalogue(spark, source)
-    run = next_run(catalogue, mark_store.load(), lookback, incremental)
+    run = SyncRun(catalogue, mark_store, lookback, incremental)
     refreshes = [partial(refresh_dimension, indexes[entity], catalogue.rows(entity), entity) for entity in DIMENSIONS]
     run_together(spark, [partial(_sync_films, indexes[FILM], catalogue, run), *refreshes])
-    mark_store.save(run.marks)
+    run.finish()
     return run
 
 
 def _sync_films(index: KeyedTable, catalogue: Catalogue, run: SyncRun) -> None:
-    if run.full:
-        index.replace(upserted(index.read(), film_documents(catalogue)))
-        return
     with Scratch(index.spark) as scratch:
-        rebuild_films(index, catalogue, scratch.keep(dirty_film_ids(catalogue, run.cutoffs, scratch=scratch)))
+        if run.full:
+            # Only orphans survive a full run. Finding them by id first saves shuffling all the old documents.
+            old = index.read()
+            kept_ids = scratch.keep_if_large(orphans(old.select("id"), catalogue.films, allow_empty_source=True))
+            index.replace(film_documents(catalogue).unionByName(old.join(kept_ids, "id", "left_semi")))
+        else:
+            rebuild_films(index, catalogue, scratch.keep(run.dirty_film_ids(scratch)))
 
 
 def rebuild_films(index: KeyedTable, catalogue: Catalogue, ids: DataFrame) -> None:
@@ -89,7 +77,8 @@ def sync_edits(
     """Carry the edits of some tables into the film index. Returns the documents written, each with its `outcome`."""
     index = open_index(spark, index_dir, FILM)
     catalogue = open_catalogue(spark, source)
-    outcomes = materialise(write_outcomes(dirty_film_ids(catalogue, cutoffs, edited), index.read()))
+    dirty = dirty_film_ids(catalogue, changes_after(catalogue, cutoffs, edited))
+    outcomes = materialise(write_outcomes(dirty, index.read()))
     rebuild_films(index, catalogue, outcomes.select("id"))
     return index.read().join(outcomes, "id")
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.operators import drift
-from reelsync.operators.changes import film_touches
+from reelsync.operators.changes import changes_after, film_touches
 from reelsync.operators.combine import labelled_union
 from reelsync.operators.documents import film_documents
 from reelsync.operators.orphans import id_balance, orphans
@@ -34,7 +34,7 @@ def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that an incremental run would leave wrong, since no timestamp points to them."""
     catalogue = read_catalogue(spark, data_dir)
-    dirty = film_touches(catalogue, cutoffs(spark)).select("id").distinct()
+    dirty = film_touches(catalogue, changes_after(catalogue, cutoffs(spark))).select("id").distinct()
     passed_over = replace(catalogue, films=catalogue.films.join(dirty, "id", "left_anti"))
     return drift.drift_causes(film_documents(passed_over), read_table(spark, data_dir, FILM_INDEX))
 

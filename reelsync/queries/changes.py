@@ -17,17 +17,20 @@ def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def films_by_changed_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that credit an edited person, in any role."""
-    return changes.dirty_film_ids(read_catalogue(spark, data_dir), cutoffs(spark), [PERSON])
+    catalogue = read_catalogue(spark, data_dir)
+    return changes.dirty_film_ids(catalogue, changes.changes_after(catalogue, cutoffs(spark), [PERSON]))
 
 
 def films_by_changed_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films of an edited genre."""
-    return changes.dirty_film_ids(read_catalogue(spark, data_dir), cutoffs(spark), [GENRE])
+    catalogue = read_catalogue(spark, data_dir)
+    return changes.dirty_film_ids(catalogue, changes.changes_after(catalogue, cutoffs(spark), [GENRE]))
 
 
 def dirty_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that an incremental sync would rebuild, and why."""
-    return changes.dirty_film_reasons(read_catalogue(spark, data_dir), cutoffs(spark))
+    catalogue = read_catalogue(spark, data_dir)
+    return changes.dirty_film_reasons(catalogue, changes.changes_after(catalogue, cutoffs(spark)))
 
 
 def oldest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,4 +102,4 @@ def sync_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the film index in a new place, one folder per month, and return the manifest."""
     workspace = Workspace(spark)
-    return backfill(spark, data_dir, workspace.output, workspace.index_dir)
+    return backfill(spark, data_dir, workspace.output, workspace.index_dir, workspace.state_dir)

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -18,6 +19,8 @@ TEXT = StringType()
 INSTANT = TimestampType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
 
 
 def struct_of(**columns: DataType) -> StructType:
@@ -33,7 +36,7 @@ class Table:
 # The catalogue.
 FILMS = Table(
     "movies_filmwork",
-    struct_of(id=TEXT, title=TEXT, description=TEXT, rating=DoubleType(), type=TEXT, created=INSTANT, modified=INSTANT),
+    struct_of(id=TEXT, title=TEXT, description=TEXT, rating=DOUBLE, type=TEXT, created=INSTANT, modified=INSTANT),
 )
 PERSONS = Table("movies_person", struct_of(id=TEXT, first_name=TEXT, last_name=TEXT, modified=INSTANT))
 GENRES = Table("movies_genre", struct_of(id=TEXT, name=TEXT, modified=INSTANT))

@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 TUNING = {
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting where every partition of one side has turned out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The default, INT96, has no statistics, so a filter on `modified` could skip nothing in a snapshot.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams never drop late rows, so their state grows and belongs on disk.

@@ -5,6 +5,9 @@ follow the highest number, so they never see half-written data, and a stopped jo
 """
 
 import json
+from collections.abc import Callable
+from contextlib import suppress
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +15,21 @@ from reelsync.sources.files import Folder
 
 COMMITS_FOLDER = "_commits"
 
+Result = TypeVar("Result")
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job published after this one had read the state. This one published nothing and can be rerun."""
 
 
+def retry_on_conflict(step: Callable[[], Result], attempts: int = 5) -> Result:
+    """Run a step that opens some state and writes it, starting over whenever another job writes in between."""
+    for _ in range(attempts - 1):
+        with suppress(ConcurrentWrite):
+            return step()
+    return step()
+
+
 class CommitLog:
     """The commits at a location. `version` and `head` stay as they were when it was opened, until it commits."""
 

@@ -1,34 +1,37 @@
 """Upserts and deletes by key on plain Parquet, which has no MERGE."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from reelsync.operators.upserts import upserted
-from reelsync.schemas import LONG, struct_of
+from reelsync.schemas import BOOLEAN, LONG, struct_of
 from reelsync.sources.commits import COMMITS_FOLDER, CommitLog
 from reelsync.sources.files import Folder, unique_name
+from reelsync.sources.scratch import Scratch
 
-# More patches than this are combined: into one patch, or into a new base once they reach `REWRITE_SHARE` of its size.
+# Beyond this many patches the newest are combined, or all are folded into the base if they reach a share of its size.
 MAX_PATCHES = 8
 REWRITE_SHARE = 0.5
 
-_PATCH_COLUMNS = struct_of(_version=LONG, _deleted=BooleanType())
+_PATCH_COLUMNS = struct_of(_version=LONG, _deleted=BOOLEAN)
 
 
 @dataclass(frozen=True)
 class _State:
-    """What a commit says. `base` and `patches` are folders of the table; `linked` are absolute paths outside it."""
+    """What a commit says.
+
+    The base is either `base`, a folder of the table, or `linked`, absolute paths outside it. `patches` are folders
+    of the table with their bytes, oldest first.
+    """
 
     base: str | None = None
     linked: list[str] = field(default_factory=list)
     borrowed: bool = False
     base_bytes: int = 0
-    patches: list[str] = field(default_factory=list)
-    patch_bytes: int = 0
+    patches: dict[str, int] = field(default_factory=dict)
     batch_id: int | None = None
 
 
@@ -79,8 +82,7 @@ class KeyedTable:
         if self.version == 0:
             state = self._write_base(upserts)
         elif state.borrowed:
-            kept = self.read() if deletes is None else self.read().join(deletes, self.keys, "left_anti")
-            state = self._write_base(upserted(kept, upserts, self.keys))
+            state = self._write_merged(upserts, deletes)
         else:
             state = self._tidied(self._write_patch(state, self._as_patch(upserts, deletes)))
         self._commit(state, batch_id)
@@ -114,12 +116,12 @@ class KeyedTable:
         base = self._scan([f"{self.location}/{state.base}"] if state.base else state.linked, self.schema)
         if not state.patches:
             return base
-        patches = self._patches(state)
+        patches = self._patches(state.patches)
         stored = self._newest(patches).where("NOT _deleted").select(self.schema.names)
         return stored.unionByName(base.join(patches.select(self.keys), self.keys, "left_anti"))
 
-    def _patches(self, state: _State) -> DataFrame:
-        paths = [f"{self.location}/{name}" for name in state.patches]
+    def _patches(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self.location}/{name}" for name in names]
         return self._scan(paths, StructType([*self.schema, *_PATCH_COLUMNS]))
 
     def _as_patch(self, upserts: DataFrame, deletes: DataFrame | None) -> DataFrame:
@@ -136,9 +138,20 @@ class KeyedTable:
         """The same rows in a form that stays cheap to read."""
         if len(state.patches) <= MAX_PATCHES:
             return state
-        if state.patch_bytes >= REWRITE_SHARE * state.base_bytes:
+        if sum(state.patches.values()) >= REWRITE_SHARE * state.base_bytes:
             return self._write_base(self._rows(state))
-        return self._write_patch(replace(state, patches=[], patch_bytes=0), self._newest(self._patches(state)))
+        # A large patch is left alone until the newer ones have grown as large, so it is not rewritten again and again.
+        older = dict(state.patches)
+        newer = dict([older.popitem(), older.popitem()])
+        while older and next(reversed(older.values())) <= sum(newer.values()):
+            newer.update([older.popitem()])
+        return self._write_patch(replace(state, patches=older), self._newest(self._patches(newer)))
+
+    def _write_merged(self, upserts: DataFrame, deletes: DataFrame | None) -> _State:
+        """Write the whole table with a change applied. If the change is small, the old rows are not shuffled."""
+        with Scratch(self.spark) as scratch:
+            changed_keys = scratch.keep_if_large(self._as_patch(upserts, deletes).select(self.keys))
+            return self._write_base(upserts.unionByName(self.read().join(changed_keys, self.keys, "left_anti")))
 
     def _write_base(self, rows: DataFrame) -> _State:
         name, size = self._write(rows.select(self.schema.names), "base")
@@ -146,7 +159,7 @@ class KeyedTable:
 
     def _write_patch(self, state: _State, patch: DataFrame) -> _State:
         name, size = self._write(patch, "patch")
-        return replace(state, patches=[*state.patches, name], patch_bytes=state.patch_bytes + size)
+        return replace(state, patches=state.patches | {name: size})
 
     def _write(self, rows: DataFrame, kind: str) -> tuple[str, int]:
         name = unique_name(f"{kind}-{self.version + 1}")

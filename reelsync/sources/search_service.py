@@ -20,6 +20,7 @@ from reelsync.functions.wire import HTTP_OK, is_passing_failure, request_text
 JSON = "application/json"
 NDJSON = "application/x-ndjson"
 SCROLL_LIFETIME = "5m"
+MAX_SCROLL_SLICES = 1_024
 
 _CONNECTION_FAULTS = (OSError, HTTPException)
 
@@ -52,10 +53,14 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class SearchService:
-    """The service, and how hard to press it: at most `connections` requests of bounded size are under way at once."""
+    """The service, and how hard to press it.
+
+    Every running task has one request of bounded size under way. Where that would overwhelm the service, set
+    `connections`, which gathers the work into that many tasks at the cost of a shuffle.
+    """
 
     transport: Transport
-    connections: int = 8
+    connections: int | None = None
     page_size: int = 5_000
     actions_per_request: int = 1_000
     bytes_per_request: int = 10 * 1024 * 1024
@@ -64,13 +69,14 @@ class SearchService:
 
     def scan_ids(self, spark: SparkSession, index_name: str) -> DataFrame:
         """The `id` of every document in an index, one scroll slice per task. An index not yet created is empty."""
+        slices = min(self.connections or spark.sparkContext.defaultParallelism, MAX_SCROLL_SLICES)
 
         def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for slice_no in (int(number) for batch in batches for number in batch["id"]):
-                for ids in self._scroll(index_name, slice_no):
+                for ids in self._scroll(index_name, slice_no, slices):
                     yield pd.DataFrame({"id": ids})
 
-        return spark.range(self.connections, numPartitions=self.connections).mapInPandas(scan, "id STRING")
+        return spark.range(slices, numPartitions=slices).mapInPandas(scan, "id STRING")
 
     def send(self, actions: DataFrame) -> DataFrame:
         """Send (action, index_name, id, document_line) rows, at most one per document, as bulk requests.
@@ -86,8 +92,9 @@ class SearchService:
                 _require_success("_bulk", status, answer)
                 yield pd.DataFrame({"actions": [len(request)], "http_status": [status], "response_body": [answer]})
 
-        spread = actions.repartition(self.connections, "index_name", "id")
-        texts = spread.select(F.concat(request_text(), F.lit("\n")).cast("binary").alias("text"))
+        if self.connections:
+            actions = actions.repartition(self.connections, "index_name", "id")
+        texts = actions.select(F.concat(request_text(), F.lit("\n")).cast("binary").alias("text"))
         calls = texts.mapInPandas(post, "actions INT, http_status INT, response_body STRING")
         return calls.select(F.monotonically_increasing_id().alias("call_id"), "*")
 
@@ -103,11 +110,11 @@ class SearchService:
         if request:
             yield request
 
-    def _scroll(self, index_name: str, slice_no: int) -> Iterator[list[str]]:
+    def _scroll(self, index_name: str, slice_no: int, slices: int) -> Iterator[list[str]]:
         """The ids of one slice, a page at a time. A scroll sees a fixed state of the index, whatever its size."""
         query = {"size": self.page_size, "_source": False, "sort": ["_doc"]}
-        if self.connections > 1:
-            query["slice"] = {"id": slice_no, "max": self.connections}
+        if slices > 1:
+            query["slice"] = {"id": slice_no, "max": slices}
         page = self._search(f"{quote(index_name)}/_search?scroll={SCROLL_LIFETIME}&ignore_unavailable=true", query)
         unseen = page["hits"]["total"]["value"]
         try:

@@ -1,7 +1,8 @@
 """Keeping the stored indexes current from the change feed.
 
 A notice only says where to look. Documents are rebuilt from the source as it stands at each batch, so copies, late
-notices and replayed batches all lead to the same index.
+notices and replayed batches all lead to the same index. The source has to be at least as fresh as the feed: publish a
+snapshot before the notices that it covers.
 """
 
 from datetime import timedelta
@@ -15,6 +16,7 @@ from reelsync.operators.feed import fan_out, noticed_ids
 from reelsync.plans.sync import rebuild_films
 from reelsync.schemas import DIMENSIONS, FILM, Entity
 from reelsync.session import run_together
+from reelsync.sources.commits import retry_on_conflict
 from reelsync.sources.indexes import open_index
 from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import open_catalogue, open_tables
@@ -31,13 +33,15 @@ def start_film_sync(
     """Rebuild the films that each batch names, directly or through a person or genre. Nothing is deleted."""
     spark = notices.sparkSession
 
-    def rebuild(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        named = scratch.keep(_named_rows(batch))
+    def rebuild(named: DataFrame, scratch: Scratch) -> None:
         index = open_index(spark, index_dir, FILM)
         catalogue = open_catalogue(spark, source)
         rebuild_films(index, catalogue, scratch.keep(fan_out(named, catalogue).select("id").distinct()))
 
-    return start_stream(notices, rebuild, progress_dir, every)
+    def apply_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
+        retry_on_conflict(partial(rebuild, scratch.keep(_named_rows(batch)), scratch))
+
+    return start_stream(notices, apply_batch, progress_dir, every)
 
 
 def start_dimension_sync(
@@ -52,8 +56,9 @@ def start_dimension_sync(
         ids = noticed_ids(named, dimension)
         index.merge(upserts=named_documents(rows.join(ids, "id", "left_semi"), dimension), deletes=ids)
 
-    def update_both(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
+    def apply_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
         named = scratch.keep(_named_rows(batch))
-        run_together(spark, (partial(update, named, dimension) for dimension in DIMENSIONS))
+        updates = [partial(update, named, dimension) for dimension in DIMENSIONS]
+        run_together(spark, (partial(retry_on_conflict, step) for step in updates))
 
-    return start_stream(notices, update_both, progress_dir, every)
+    return start_stream(notices, apply_batch, progress_dir, every)

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from reelsync.functions.timestamps import period_start, plus_seconds
 from reelsync.functions.wire import error_field
 from reelsync.operators.bulk_log import DOCUMENT_KEY, accepted_writes, response_items
 from reelsync.operators.skew import last_per_group, salted_join
-from reelsync.schemas import BULK_CALLS, CHANGE_FEED, FILM, INSTANT, INT, LONG, TEXT, struct_of
+from reelsync.schemas import BOOLEAN, BULK_CALLS, CHANGE_FEED, FILM, INSTANT, INT, LONG, TEXT, struct_of
 from reelsync.session import run_together
 from reelsync.sources.keyed_table import KeyedTable
 from reelsync.sources.scratch import Scratch
@@ -34,7 +33,7 @@ class DeadLetters(LiveTable):
         sent_at=INSTANT,
         index_name=TEXT,
         id=TEXT,
-        failed=BooleanType(),
+        failed=BOOLEAN,
         status=INT,
         error_type=TEXT,
     )

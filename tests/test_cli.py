@@ -42,7 +42,7 @@ def test_every_job_has_help(job, capsys):
         (["restore --logs DATA --index INDEX --copied-at 2024-06-01T03:00Z"], indexes_sql.INDEX_RESTORE),
         (["stream-films --logs DATA --source DATA --index INDEX --state STATE --drain"], streams_sql.STREAM_SYNC),
         (
-            ["backfill --source DATA --index INDEX --target OUT", "repair --source DATA --index INDEX"],
+            ["backfill --source DATA --index INDEX --state STATE --target OUT", "repair --source DATA --index INDEX"],
             documents_sql.FILM_DOCUMENTS,
         ),
     ],

@@ -6,10 +6,10 @@ from reelsync import schemas
 from reelsync.operators import drift, paging
 from reelsync.operators.documents import film_documents
 from reelsync.plans import maintenance, reconcile
+from reelsync.plans.snapshot import take_snapshot
 from reelsync.plans.sync import sync_indexes
 from reelsync.queries import indexes_sql
 from reelsync.schemas import FILM, PERSON
-from reelsync.sources.commits import ConcurrentWrite
 from reelsync.sources.indexes import open_index
 from reelsync.sources.keyed_table import KeyedTable
 from reelsync.sources.tables import open_tables, read_catalogue, read_table
@@ -42,19 +42,21 @@ def test_a_stopped_delete_run_is_completed_by_the_next(spark, awkward_dir, works
     assert_same(again.remaining, run_sql(indexes_sql.RECONCILE_DELETES, awkward_dir))
 
 
-def test_a_film_added_and_indexed_during_the_delete_run_survives(spark, source, workspace, tmp_path, monkeypatch):
-    newcomer = ("new", "Just added", None, None, None, None, awkward.june(9))
-    later = write_tables(tmp_path / "later", awkward.CATALOGUE | {schemas.FILMS: [*awkward.FILMS, newcomer]})
+def test_films_added_or_restored_during_the_delete_run_survive(spark, source, workspace, tmp_path, monkeypatch):
+    added = [(film_id, "Just added", None, None, None, None, awkward.june(9)) for film_id in ("new", "deleted")]
+    later = write_tables(tmp_path / "later", awkward.CATALOGUE | {schemas.FILMS: awkward.FILMS + added})
 
     def open_and_fall_behind(*arguments):
         tables = open_tables(*arguments)
-        sync_indexes(spark, later, workspace.index_dir, workspace.state_dir)
+        monkeypatch.undo()
+        take_snapshot(read_catalogue(spark, later), source)
+        sync_indexes(spark, source, workspace.index_dir, workspace.state_dir)
         return tables
 
     monkeypatch.setattr(reconcile, "open_tables", open_and_fall_behind)
-    with pytest.raises(ConcurrentWrite):
-        reconcile.remove_orphans(spark, source, workspace.index_dir)
-    assert "new" in by_id(workspace.read_index(FILM))
+    removed_ids, remaining = reconcile.remove_orphans(spark, source, workspace.index_dir)
+    assert set(by_id(removed_ids)) == {f"x{number}" for number in range(33)}
+    assert set(by_id(remaining)) == {film[0] for film in awkward.FILMS + added}
 
 
 def test_an_empty_source_deletes_only_when_told_to(spark, empty_dir, workspace):
