@@ -5,12 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from reelsync.operators.combine import labelled_union
 from reelsync.queries.workspace import Workspace
 from reelsync.schemas import CHANGE_FEED, DIMENSIONS, FILM
-from reelsync.sources.tables import stream_table
+from reelsync.sources.files import Folder
+from reelsync.sources.tables import stream_table, table_path
 from reelsync.streaming.feed_tables import ChangeCounts, EditBursts, LatestChanges, RebuildQueue
 from reelsync.streaming.index_sync import start_dimension_sync, start_film_sync
 from reelsync.streaming.live_table import LiveTable
 from reelsync.streaming.write_tables import DeadLetters, OverdueChanges
 
+_LOG_BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
+_MIN_STATE_PARTITIONS = 8
+
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film index after every film that the change feed leads to has been rebuilt."""
@@ -63,5 +67,9 @@ def stream_overdue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _drained(table: LiveTable, data_dir: str) -> DataFrame:
-    table.follow(data_dir, every=None).awaitTermination()
+    """Every state partition costs time in every batch, so logs that will not grow get no more than they need."""
+    log_bytes = sum(Folder(table.spark, table_path(data_dir, log)).size() for log in table.logs)
+    needed = max(_MIN_STATE_PARTITIONS, log_bytes // _LOG_BYTES_PER_STATE_PARTITION)
+    partitions = min(needed, int(table.spark.conf.get("spark.sql.shuffle.partitions")))
+    table.follow(data_dir, every=None, state_partitions=partitions).awaitTermination()
     return table.read()

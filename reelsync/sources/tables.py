@@ -34,11 +34,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
     """A log table as a stream of its files. The table may be one file or a folder that new files arrive in."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 

@@ -30,15 +30,18 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
         return self._open().read()
 
-    def start(self, *streams: DataFrame, every: timedelta | None = EVERY_MINUTE) -> StreamingQuery:
-        """Start or resume, given a stream of any kind for each of `logs`. `every=None` stops once they are drained."""
-        return start_stream(self._updates(*streams), self._store, f"{self.location}/progress", every)
+    def start(
+        self, *streams: DataFrame, every: timedelta | None = EVERY_MINUTE, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume, given a stream of any kind for each of `logs`. The options are those of `start_stream`."""
+        return start_stream(self._updates(*streams), self._store, f"{self.location}/progress", every, state_partitions)
 
     def follow(
-        self, log_dir: str, every: timedelta | None = EVERY_MINUTE, files_per_batch: int | None = None
+        self, log_dir: str, every: timedelta | None = EVERY_MINUTE, state_partitions: int | None = None
     ) -> StreamingQuery:
         """`start` on the log tables in a folder."""
-        return self.start(*(stream_table(self.spark, log_dir, log, files_per_batch) for log in self.logs), every=every)
+        streams = [stream_table(self.spark, log_dir, log) for log in self.logs]
+        return self.start(*streams, every=every, state_partitions=state_partitions)
 
     @abstractmethod
     def _updates(self, *streams: DataFrame) -> DataFrame:

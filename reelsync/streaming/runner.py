@@ -6,31 +6,51 @@ it was stopped before recording it, so every sink either is idempotent or rememb
 
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelsync.session import temporary_settings
 from reelsync.sources.scratch import Scratch
 
 EVERY_MINUTE = timedelta(minutes=1)
 
+# Without a watermark the state only grows, so it goes on disk unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 def start_stream(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, int, Scratch], None],
     progress_dir: str,
     every: timedelta | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Give each batch of new or updated rows to `apply_batch`, with its number and a scratch folder of its own.
 
     The stream runs at the interval `every`, or, if that is None, until its input is drained. Started again with the
-    same `progress_dir`, it goes on where it stopped.
+    same `progress_dir`, it goes on where it stopped. The first start fixes the number of partitions of its state: by
+    default the session's number of shuffle partitions.
     """
+    spark = rows.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(rows.sparkSession) as scratch:
+        with Scratch(spark) as scratch:
             apply_batch(batch, batch_id, scratch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", progress_dir)
-    return writer.trigger(**trigger).start()
+    with _starting:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        # A stream takes its own copy of the settings as it starts.
+        with temporary_settings(spark, settings):
+            return writer.trigger(**trigger).start()

@@ -10,8 +10,9 @@ from reelsync import schemas
 from reelsync.operators import sketches
 from reelsync.operators.links import Links
 from reelsync.queries import estimates, shared_sql
+from reelsync.session import temporary_settings
 from tests import awkward
-from tests.support import assert_same, plan_of, records, run_sql, settings, write_tables
+from tests.support import assert_same, plan_of, records, run_sql, write_tables
 
 IS_OLDER = "coalesce(created < TIMESTAMPTZ '2023-01-01 00:00:00+00', false)"
 RATINGS = f"""
@@ -97,7 +98,7 @@ def test_the_orphan_screen_flags_no_live_id_and_misses_few(spark, folder):
 
 def test_a_filter_too_large_to_broadcast_is_joined_and_as_accurate(spark):
     index = spark.range(100_000).selectExpr("string(id) AS id")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         screened = sketches.screened_orphans(index, index.where("int(id) < 50000"), max_broadcast_blocks=10)
         assert "Broadcast" not in plan_of(screened)
         found = [int(row.id) for row in screened.collect()]

@@ -7,14 +7,15 @@ import pytest
 from reelsync.operators.bulk_log import response_items
 from reelsync.queries import changes, documents
 from reelsync.schemas import BULK_CALLS
+from reelsync.session import temporary_settings
 from reelsync.sources.tables import read_table
 from tests.sql_cases import QUERIES
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, plan_of
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

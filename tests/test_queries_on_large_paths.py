@@ -3,14 +3,15 @@
 import pytest
 
 from reelsync.operators.skew import HOT_ROWS_SETTING
+from reelsync.session import temporary_settings
 from tests.sql_cases import STATEMENTS, checks_in_background, selected_names
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="module")
 def checks(request, spark, awkward_dir):
     with (
-        settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 2}),
+        temporary_settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 2}),
         checks_in_background(spark, selected_names(request), awkward_dir) as running,
     ):
         yield running

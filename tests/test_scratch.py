@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from reelsync.plans.sync import sync_indexes
+from reelsync.session import temporary_settings
 from reelsync.sources.scratch import Scratch, materialise, shared_folder
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 
 def session_without_a_shared_folder(master: str):
@@ -38,6 +39,6 @@ def test_a_block_removes_its_own_tables_only(spark):
 
 def test_the_recurring_sync_leaves_nothing_behind(spark, source, workspace):
     before = set(Path(shared_folder(spark)).iterdir())
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         sync_indexes(spark, source, workspace.index_dir, workspace.state_dir, incremental=True)
     assert set(Path(shared_folder(spark)).iterdir()) == before

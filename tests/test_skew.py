@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from reelsync.operators import components
 from reelsync.operators.ordering import Running, coded_ids, number_rows, with_running
 from reelsync.operators.skew import HOT_ROWS_SETTING, HotKeys, first_per_group, salted_join
-from tests.support import AS_IF_LARGE, assert_same, plan_of, settings
+from reelsync.session import temporary_settings
+from tests.support import AS_IF_LARGE, assert_same, plan_of
 
 ROWS = 6_000
 
 
 @pytest.fixture(scope="module", autouse=True)
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 50, "spark.sql.shuffle.partitions": 12}):
+    with temporary_settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 50, "spark.sql.shuffle.partitions": 12}):
         yield
 
 

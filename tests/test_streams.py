@@ -61,6 +61,15 @@ def test_live_table_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, kind
     assert_same(table.read(), run_sql(statement, awkward_dir))
 
 
+def test_state_is_on_disk_in_the_partitions_asked_for_and_the_session_is_left_alone(spark, awkward_dir, tmp_path):
+    before = spark.conf.getAll
+    stream = LatestChanges(spark, str(tmp_path)).follow(awkward_dir, every=None, state_partitions=3)
+    stream.awaitTermination()
+    assert spark.conf.getAll == before
+    assert [state.numShufflePartitions for state in stream.lastProgress.stateOperators] == [3, 3]
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+
+
 def starter(start_sync, logs: Path, source: str, workspace):
     def start(**options):
         notices = stream_table(workspace.spark, str(logs), CHANGE_FEED)
