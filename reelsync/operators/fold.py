@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.links import Links
+from reelsync.operators.skew import salted_join
 
 _ANY_ROLE = ""
 
@@ -47,18 +48,34 @@ def fold(roots: DataFrame, relations: Sequence[Relation], key: str = "id") -> Da
     """
     documents = roots
     for relation in relations:
-        documents = documents.join(_lists(relation).withColumnRenamed("root_id", key), key, "left")
+        entries = _without_hot_surplus(relation, roots.select(F.col(key).alias("root_id")))
+        documents = documents.join(_lists(entries, relation).withColumnRenamed("root_id", key), key, "left")
     lists = [F.coalesce(name, F.array()).alias(name) for relation in relations for name in relation.roles]
     return documents.select(*roots.columns, *lists)
 
 
-def _lists(relation: Relation) -> DataFrame:
+def _without_hot_surplus(relation: Relation, root_ids: DataFrame) -> DataFrame:
+    """The relation's entries, those of a root with very many links being cut down to what its document will hold.
+
+    A root's entries end up in one task. If the root doesn't exist, or most of them are namesakes, they needn't.
+    """
+    entries, hot = relation.entries(), relation.links.hot_roots
+    if not hot.any_but_null:
+        return entries
+    is_hot = hot.include("root_id")
+    needed = salted_join(entries.where(is_hot), root_ids, "root_id", "left_semi", hot)
+    if relation.merge_namesakes:
+        needed = needed.groupBy("root_id", "role", "name").agg(F.min("id").alias("id"))
+    return entries.where(~is_hot).unionByName(needed.distinct())
+
+
+def _lists(entries: DataFrame, relation: Relation) -> DataFrame:
     """One row per root that has entries.
 
     A group is one document's members. The set is built on the map side, so repeated links are not shuffled.
     """
-    entries = F.sort_array(F.collect_set(F.struct("role", "name", "id")))
-    gathered = relation.entries().groupBy("root_id").agg(entries.alias("entries"))
+    members = F.sort_array(F.collect_set(F.struct("role", "name", "id")))
+    gathered = entries.groupBy("root_id").agg(members.alias("entries"))
     if relation.merge_namesakes:
         gathered = gathered.withColumn("entries", _first_of_each_name(F.col("entries")))
     return gathered.select("root_id", *(_members(role).alias(name) for name, role in relation.roles.items()))

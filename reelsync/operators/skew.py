@@ -22,6 +22,8 @@ MAX_HOT_KEYS = 1_000
 MAX_SALTS = 8_192
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# `xxhash64` skips nulls, which leaves its seed.
+_HASH_OF_NULL = 42
 
 
 class HotKeys:
@@ -38,6 +40,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self._pieces_by_hash)
 
+    @property
+    def any_but_null(self) -> bool:
+        return any(key != _HASH_OF_NULL for key in self._pieces_by_hash)
+
     @property
     def salts(self) -> int:
         """The number of pieces to cut a hot key into."""

@@ -102,9 +102,11 @@ class OverdueChanges(LiveTable):
 
     def _store(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         arrived = scratch.keep(batch.distinct())
+        films = scratch.keep_if_large(arrived.select("film_id").distinct())
         periods = self._record_writes(arrived.where("change_id IS NULL").select(self._PERIODS.names))
+        periods = periods.join(films, "film_id", "left_semi")
         overdue = self._open()
-        listed = overdue.read().withColumn("listed", F.lit(True))
+        listed = salted_join(overdue.read(), films, "film_id", "left_semi").withColumn("listed", F.lit(True))
         new = arrived.where("change_id IS NOT NULL").select(*self.schema.names, F.lit(False).alias("listed"))
         # Only two cases change the list: a listed notice that is served now, and a new one that isn't.
         turned = scratch.keep(self._with_served(listed.unionByName(new), periods).where("listed = served"))

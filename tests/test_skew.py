@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelsync.operators import components
+from reelsync.operators import components, fold
+from reelsync.operators.links import Links
 from reelsync.operators.ordering import Running, coded_ids, number_rows, with_running
 from reelsync.operators.skew import HOT_ROWS_SETTING, HotKeys, first_per_group, salted_join
 from reelsync.session import temporary_settings
@@ -56,6 +57,16 @@ def test_evenly_spread_keys_are_not_salted(rows):
     assert not HotKeys(rows, "id")
 
 
+def test_the_fold_gathers_no_more_of_a_hot_root_than_its_document_holds(spark, rows):
+    members = rows.selectExpr("id", "string(time) AS name")
+    relation = fold.Relation(Links.of(rows, "key", "id"), members, "members", merge_namesakes=True)
+    for first_root, gathered in ((0, 7), (1, 0)):
+        entries = fold._without_hot_surplus(relation, spark.range(first_root, 9).toDF("root_id"))
+        assert entries.where("root_id = 0").count() == gathered
+    (document,) = fold.fold(spark.range(1), [relation]).collect()
+    assert document.members == [(0, "0"), (15, "1"), (9, "2"), (3, "3"), (18, "4"), (12, "5"), (6, "6")]
+
+
 def test_groups_are_cut_down_before_the_shuffle(rows):
     plan = plan_of(first_per_group(rows, ["key"], ["id"], 201))
     assert "201, Partial" in plan
