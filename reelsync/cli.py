@@ -9,18 +9,19 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from reelsync.marks import DEFAULT_LOOKBACK, parse_instant
+from reelsync.marks import DEFAULT_LOOKBACK, cutoffs_behind, parse_instant
 from reelsync.plans import exports, maintenance, remote
 from reelsync.plans.backfill import DEFAULT_FILMS_PER_STEP, backfill
 from reelsync.plans.catch_up import catch_up
 from reelsync.plans.reconcile import remove_orphans
-from reelsync.plans.snapshot import take_snapshot
+from reelsync.plans.snapshot import extract_changes, take_snapshot
 from reelsync.plans.sync import sync_indexes, take_over
 from reelsync.queries.listing import all_queries
 from reelsync.schemas import BULK_CALLS, CHANGE_FEED, ENTITIES, FILM
 from reelsync.session import create_session
 from reelsync.sources.database import Database
 from reelsync.sources.indexes import open_index
+from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.request_files import DEFAULT_ACTIONS_PER_FILE
 from reelsync.sources.search_service import HttpTransport, SearchService
 from reelsync.sources.tables import checked_table, open_catalogue, stream_table
@@ -78,6 +79,10 @@ def _from_environment(variables: dict[str, str]) -> dict[str, str]:
     return {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
 
 
+def _database(jdbc_url: str, db_schema: str, key_ranges: int) -> Database:
+    return Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges)
+
+
 def _service(url: str, connections: int | None) -> SearchService:
     return SearchService(HttpTransport(url, _from_environment(SEARCH_LOGIN)), connections)
 
@@ -88,8 +93,15 @@ def _interval(drain: bool) -> timedelta | None:
 
 def run_extract(spark: SparkSession, jdbc_url: str, db_schema: str, key_ranges: int, target: str) -> None:
     """Copy the source tables from the database into a new snapshot."""
-    database = Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges)
-    take_snapshot(database.catalogue(spark), target)
+    take_snapshot(_database(jdbc_url, db_schema, key_ranges).catalogue(spark), target)
+
+
+def run_extract_changes(
+    spark: SparkSession, jdbc_url: str, db_schema: str, key_ranges: int, state: str, lookback: timedelta, target: str
+) -> None:
+    """Copy only the films, persons and genres changed since the marks from the database."""
+    cutoffs = cutoffs_behind(MarkStore(spark, state).load(), lookback)
+    extract_changes(spark, _database(jdbc_url, db_schema, key_ranges), cutoffs, target)
 
 
 def run_take_over(spark: SparkSession, copies: str, copied_at: datetime, index: str, state: str) -> None:
@@ -195,6 +207,7 @@ def run_query(spark: SparkSession, name: str, data: str, target: str) -> None:
 
 JOBS = {
     "extract": run_extract,
+    "extract-changes": run_extract_changes,
     "take-over": run_take_over,
     "sync": run_sync,
     "catch-up": run_catch_up,

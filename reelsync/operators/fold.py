@@ -74,21 +74,15 @@ def _lists(entries: DataFrame, relation: Relation) -> DataFrame:
 
     A group is one document's members. The set is built on the map side, so repeated links are not shuffled.
     """
-    members = F.sort_array(F.collect_set(F.struct("role", "name", "id")))
-    gathered = entries.groupBy("root_id").agg(members.alias("entries"))
+    roles = list(relation.roles.values())
+    entry = F.struct(F.array_position(F.lit(roles), F.col("role")).alias("role_no"), "name", "id")
+    gathered = entries.groupBy("root_id").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
     if relation.merge_namesakes:
-        gathered = gathered.withColumn("entries", _first_of_each_name(F.col("entries")))
-    return gathered.select("root_id", *(_members(role).alias(name) for name, role in relation.roles.items()))
+        starts_a_name = "at = 0 OR entries[at - 1].name != entry.name OR entries[at - 1].role_no != entry.role_no"
+        gathered = gathered.selectExpr("root_id", f"filter(entries, (entry, at) -> {starts_a_name}) AS entries")
 
+    def members(role: str) -> Column:
+        own_entries = f"filter(entries, entry -> entry.role_no = {roles.index(role) + 1})"
+        return F.expr(f"transform({own_entries}, entry -> struct(entry.id AS id, entry.name AS name))")
 
-def _first_of_each_name(entries: Column) -> Column:
-    def starts_a_name(entry: Column, position: Column) -> Column:
-        before = F.get(entries, position - 1)
-        return (position == 0) | (before["name"] != entry["name"]) | (before["role"] != entry["role"])
-
-    return F.filter(entries, starts_a_name)
-
-
-def _members(role: str) -> Column:
-    entries = F.filter("entries", lambda entry: entry["role"] == role)
-    return F.transform(entries, lambda entry: F.struct(entry["id"].alias("id"), entry["name"].alias("name")))
+    return gathered.select("root_id", *(members(role).alias(name) for name, role in relation.roles.items()))

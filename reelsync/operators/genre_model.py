@@ -20,7 +20,9 @@ _LENGTH = "<word>"
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "description")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The distinct words of the whole title and description. Counting repeats would let a few long texts dominate."""
+    text = F.lower(F.concat_ws(" ", "title", "description"))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def train_genre_model(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelsync.operators.ordering import number_rows
 from reelsync.schemas import FILM
 
+# The number of documents on one page.
 DEFAULT_PAGE_SIZE = 15
 
 

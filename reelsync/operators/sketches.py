@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ _QUANTILE_ACCURACY = 2_000
 # With this many counters, a key's count is off by less than 0.1% of all rows.
 _TRACKED_KEYS = 3_000
 _PARTITIONS_PER_MERGE = 256
+# Halfway between the share at which a key must be reported and that at which it must not.
+_FREQUENT_SHARE = 0.0075
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
 # Eight 64-bit words for 20 ids let about one absent id in ten thousand pass as present.
@@ -63,8 +66,9 @@ def frequent_members(links: Links) -> DataFrame:
     merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_KEYS})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    top = merged.selectExpr("total_rows", "inline(approx_top_k_estimate(sketch, 200))")
-    return top.where("count >= 0.0075 * total_rows").selectExpr("item AS id", "count AS link_rows", "total_rows")
+    top = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {ceil(2 / _FREQUENT_SHARE)}))")
+    frequent = top.where(F.col("count") >= _FREQUENT_SHARE * F.col("total_rows"))
+    return frequent.selectExpr("item AS id", "count AS link_rows", "total_rows")
 
 
 def rebuild_load(notices: DataFrame, catalogue: Catalogue) -> DataFrame:
@@ -103,7 +107,7 @@ def screened_orphans(
     The source's ids become a split-block Bloom filter, held as a table of about four bytes per id. Its size follows
     from the row count: a small filter is broadcast, so the index isn't shuffled, and a large one is joined by block.
     """
-    blocks = -(-source.count() // _IDS_PER_BLOCK)
+    blocks = ceil(source.count() / _IDS_PER_BLOCK)
     if not blocks:
         return index.select("id").where(F.lit(False))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")

@@ -1,5 +1,6 @@
 """What a load run has to do, given the saved marks, and the marks that it leaves."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from reelsync.catalogue import Catalogue
 from reelsync.marks import Marks, cutoffs_behind
 from reelsync.operators.changes import all_changed_rows, as_marks, changes_after, dirty_film_ids, high_water_marks
 from reelsync.schemas import ENTITIES
+from reelsync.session import run_together
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import Scratch
 
@@ -42,9 +44,13 @@ class SyncRun:
         changes = changes_after(self._catalogue, self._cutoffs, settled=settled, scratch=scratch)
         return dirty_film_ids(self._catalogue, changes)
 
-    def finish(self) -> None:
-        """Save the marks. Call it only after every write of the run has succeeded."""
+    def write_then_save_marks(self, *writes: Callable[[], None]) -> None:
+        """Do the run's writes side by side. The marks are saved only if all of them succeed."""
+        overlap, *_ = run_together(self._catalogue.films.sparkSession, [self._draft_overlap, *writes])
+        self._mark_store.save(self.marks, overlap)
+
+    def _draft_overlap(self) -> str:
         synced_now = all_changed_rows(self._catalogue, cutoffs_behind(self.marks, self._lookback))
         synced_before = self._mark_store.overlap().withColumn("settled", F.lit(True))
-        overlap = synced_now.join(synced_before, synced_now.columns, "left").fillna({"settled": False})
-        self._mark_store.save(self.marks, overlap)
+        edits = synced_now.join(synced_before, synced_now.columns, "left").fillna({"settled": False})
+        return self._mark_store.draft_overlap(edits)

@@ -50,8 +50,7 @@ def push_documents(
             refused = rejects.read().where(F.col("index_name") == FILM.index_name).select("id")
             catalogue = catalogue.for_films(scratch.keep(run.dirty_film_ids(scratch).unionByName(refused)))
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
-    rejects.replace(outcomes.where("rejected"))
-    run.finish()
+    run.write_then_save_marks(lambda: rejects.replace(outcomes.where("rejected")))
     return outcomes
 
 

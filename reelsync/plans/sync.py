@@ -18,7 +18,6 @@ from reelsync.operators.orphans import orphans
 from reelsync.operators.upserts import new_or_renamed, write_outcomes
 from reelsync.plans.progress import SyncRun
 from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, Entity
-from reelsync.session import run_together
 from reelsync.sources.indexes import adopt_index, open_index
 from reelsync.sources.keyed_table import KeyedTable
 from reelsync.sources.mark_store import MarkStore
@@ -45,8 +44,7 @@ def sync_indexes(
     catalogue = open_catalogue(spark, source)
     run = SyncRun(catalogue, mark_store, lookback, incremental)
     refreshes = [partial(refresh_dimension, indexes[entity], catalogue.rows(entity), entity) for entity in DIMENSIONS]
-    run_together(spark, [partial(_sync_films, indexes[FILM], catalogue, run), *refreshes])
-    run.finish()
+    run.write_then_save_marks(partial(_sync_films, indexes[FILM], catalogue, run), *refreshes)
     return run
 
 

@@ -92,6 +92,7 @@ class Entity:
     index_copy: Table
 
 
+# Each kind with its name in the change feed and the name of its search index.
 FILM = Entity("film", FILMS, "movie_test", FILM_INDEX)
 PERSON = Entity("person", PERSONS, "person", PERSON_INDEX)
 GENRE = Entity("genre", GENRES, "genre", GENRE_INDEX)

@@ -15,7 +15,7 @@ def open_index(spark: SparkSession, index_dir: str, entity: Entity) -> KeyedTabl
 def adopt_index(spark: SparkSession, copy_dir: str, index_dir: str, entity: Entity) -> KeyedTable:
     """Start a stored index from the copy in `copy_dir` that an earlier loader left. The copy is only ever read."""
     index = open_index(spark, index_dir, entity)
-    if index.version:
+    if index.has_own_rows:
         raise FileExistsError(f"There is an index at {index.location} already.")
     index.start_from(table_path(copy_dir, entity.index_copy))
     return index

@@ -55,6 +55,11 @@ class KeyedTable:
         """The number of writes so far."""
         return self._commits.version
 
+    @property
+    def has_own_rows(self) -> bool:
+        """Whether rows were ever written to the table, as opposed to borrowed with `start_from`."""
+        return self.version > 0 and not self._state.borrowed
+
     @property
     def batch_id(self) -> int | None:
         """The last stream batch that a merge named."""

@@ -28,10 +28,13 @@ class MarkStore:
         folder = self._commits.head.get("overlap")
         return self._spark.read.schema(_OVERLAP).parquet(*([f"{self._location}/{folder}"] if folder else []))
 
-    def save(self, marks: Marks, overlap: DataFrame | None = None) -> None:
+    def draft_overlap(self, edits: DataFrame) -> str:
+        """Write an overlap and return its name. It takes effect only when it is saved with marks."""
+        name = unique_name(f"overlap-{self._commits.version + 1}")
+        edits.select(_OVERLAP.names).write.parquet(f"{self._location}/{name}")
+        return name
+
+    def save(self, marks: Marks, overlap: str | None = None) -> None:
         """Without an `overlap`, the next run takes every edit within its lookback for new."""
-        record = {"marks": {entity.source.name: mark and mark.isoformat() for entity, mark in marks.items()}}
-        if overlap is not None:
-            record["overlap"] = unique_name(f"overlap-{self._commits.version + 1}")
-            overlap.select(_OVERLAP.names).write.parquet(f"{self._location}/{record['overlap']}")
-        self._commits.commit(record)
+        texts = {entity.source.name: mark and mark.isoformat() for entity, mark in marks.items()}
+        self._commits.commit({"marks": texts, "overlap": overlap})

@@ -1,8 +1,12 @@
 """Intermediate tables in the cluster's shared folder. Unlike cached data, they survive the loss of an executor."""
 
+import atexit
 import tempfile
+from contextlib import suppress
 from functools import cache
+from typing import Self
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.sources.files import NewFolder, unique_name
@@ -25,6 +29,19 @@ def _folder_on_this_machine() -> str:
     return tempfile.mkdtemp(prefix="reelsync-")
 
 
+@cache
+def _scratch_root(spark: SparkSession) -> str:
+    """The folder of all intermediate tables of a session. It is removed when the program ends."""
+    root = NewFolder(spark, shared_folder(spark), "reelsync-scratch")
+
+    @atexit.register
+    def remove_unless_spark_is_gone() -> None:
+        with suppress(Py4JError, ConnectionError):
+            root.remove()
+
+    return root.path
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows, which comes from file sizes, is within its limit for broadcasting."""
     estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -36,7 +53,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = NewFolder(spark, shared_folder(spark), "reelsync-scratch")
+        self._folder = NewFolder(spark, _scratch_root(spark), "scratch")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as a table with no lineage and a known size."""
@@ -48,7 +65,7 @@ class Scratch:
         """`keep`, unless the rows are known to be so few that writing them would cost more than it saves."""
         return rows if is_small(rows) else self.keep(rows)
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *exception) -> None:
@@ -56,5 +73,5 @@ class Scratch:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """`Scratch.keep` for rows that a returned DataFrame still reads, so that their folder has to stay."""
+    """`Scratch.keep` for rows that a returned DataFrame still reads, which have to stay until the program ends."""
     return Scratch(rows.sparkSession).keep(rows)

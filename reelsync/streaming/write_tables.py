@@ -49,25 +49,28 @@ class DeadLetters(LiveTable):
         touched = scratch.keep(arrived.select(DOCUMENT_KEY).distinct())
         stored = salted_join(items.read(), touched, DOCUMENT_KEY, "left_semi")
         history = stored.unionByName(arrived)
-
         successes = scratch.keep(last_per_group(history.where("NOT failed"), DOCUMENT_KEY, self._ITEM_ORDER))
+        failures = self._failures_after(successes, history)
+
+        writes = [
+            lambda: self._open().merge(self._letters(failures), deletes=touched),
+            lambda: items.merge(successes.unionByName(failures), deletes=stored),
+        ]
+        run_together(self.spark, writes)
+
+    def _failures_after(self, successes: DataFrame, history: DataFrame) -> DataFrame:
+        """The failed items that follow their document's last success, each once even if its batch was replayed."""
         position = F.struct(*self._ITEM_ORDER)
         cleared = successes.select(*DOCUMENT_KEY, position.alias("cleared"))
         failures = salted_join(history.where("failed").distinct(), cleared, DOCUMENT_KEY, "left")
-        failures = failures.where(F.isnull("cleared") | (position > F.col("cleared"))).drop("cleared")
+        return failures.where(F.isnull("cleared") | (position > F.col("cleared"))).drop("cleared")
 
+    def _letters(self, failures: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct("status", "error_type"), F.struct(*self._ITEM_ORDER))
         letters = failures.groupBy(DOCUMENT_KEY).agg(
-            F.count("*").alias("failures"),
-            F.min("sent_at").alias("failing_since"),
-            F.max_by(F.struct("status", "error_type"), position).alias("last"),
-        )
-        run_together(
-            self.spark,
-            [
-                lambda: self._open().merge(letters.select("*", "last.*"), deletes=touched),
-                lambda: items.merge(successes.unionByName(failures), deletes=stored),
-            ],
+            F.count("*").alias("failures"), F.min("sent_at").alias("failing_since"), last.alias("last")
         )
+        return letters.select("*", "last.*")
 
 
 class OverdueChanges(LiveTable):

@@ -5,14 +5,20 @@ import pytest
 from reelsync.operators.skew import HOT_ROWS_SETTING
 from reelsync.session import temporary_settings
 from tests.sql_cases import STATEMENTS, checks_in_background, selected_names
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, write_tables
+from tests.tangled import Tangle
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, awkward_dir):
+def tangled_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("tangled"), Tangle(seed=1).tables())
+
+
+@pytest.fixture(scope="module", params=["awkward_dir", "tangled_dir"])
+def checks(request, spark):
     with (
         temporary_settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 2}),
-        checks_in_background(spark, selected_names(request), awkward_dir) as running,
+        checks_in_background(spark, selected_names(request), request.getfixturevalue(request.param)) as running,
     ):
         yield running
 

@@ -15,6 +15,10 @@ def session_without_a_shared_folder(master: str):
     return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
+def scratch_folders(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).glob("reelsync-scratch-*/*"))
+
+
 def test_tables_go_to_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialise(spark.range(3)).inputFiles())
 
@@ -31,14 +35,15 @@ def test_a_single_machine_may_leave_it_unset():
 
 def test_a_block_removes_its_own_tables_only(spark):
     lasting = materialise(spark.range(3))
-    before = set(Path(shared_folder(spark)).iterdir())
+    before = scratch_folders(spark)
     with Scratch(spark) as scratch:
         assert scratch.keep(lasting).count() == 3
-    assert set(Path(shared_folder(spark)).iterdir()) == before
+        assert scratch_folders(spark) > before
+    assert scratch_folders(spark) == before
 
 
 def test_the_recurring_sync_leaves_nothing_behind(spark, source, workspace):
-    before = set(Path(shared_folder(spark)).iterdir())
+    before = scratch_folders(spark)
     with temporary_settings(spark, AS_IF_LARGE):
         sync_indexes(spark, source, workspace.index_dir, workspace.state_dir, incremental=True)
-    assert set(Path(shared_folder(spark)).iterdir()) == before
+    assert scratch_folders(spark) == before
