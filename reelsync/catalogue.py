@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from reelsync.operators.links import Links
 from reelsync.schemas import CREDITS, FILM, FILMS, GENRE, GENRE_LINKS, GENRES, PERSON, PERSONS, Entity, Table
+from reelsync.sources.scratch import Scratch, is_small
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,18 @@ class Catalogue:
     def links(self, dimension: Entity) -> Links:
         return {PERSON: self.credits, GENRE: self.genre_links}[dimension]
 
-    def for_films(self, ids: DataFrame) -> Self:
-        """Only the films whose id is in `ids`, each with all of its links.
+    def for_films(self, ids: DataFrame, scratch: Scratch | None = None) -> Self:
+        """Only the films whose id is in `ids`, a set of any size, each with all of its links.
 
-        `ids` is read three times, so pass a written table. Spark then also knows its size: it broadcasts a small
-        set, which spares the link tables a shuffle, and shuffles a large one.
+        The ids are written to `scratch`, so that Spark knows how many they are. A small set is broadcast, which
+        spares the link tables a shuffle. Its links are then written too, which does the same for the person table.
         """
-        return replace(
-            self,
-            films=self.films.join(ids, "id", "left_semi"),
-            credits=self.credits.of_roots(ids),
-            genre_links=self.genre_links.of_roots(ids),
-        )
+        scratch = scratch or Scratch(ids.sparkSession)
+        ids = scratch.keep_if_large(ids.select("id"))
+
+        def narrowed(links: Links) -> Links:
+            own = links.of_roots(ids)
+            return Links.of(scratch.keep_if_large(own.rows), "root_id", "member_id", "role") if is_small(ids) else own
+
+        films = self.films.join(ids, "id", "left_semi")
+        return replace(self, films=films, credits=narrowed(self.credits), genre_links=narrowed(self.genre_links))

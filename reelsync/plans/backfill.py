@@ -78,8 +78,8 @@ def _steps(sizes: Mapping[str, int], films_per_step: int) -> Iterator[list[str]]
 
 def _write_months(catalogue: Catalogue, months: list[str], folder: str) -> None:
     with Scratch(catalogue.films.sparkSession) as scratch:
-        ids = scratch.keep_if_large(catalogue.films.where(_created_month().isin(months)).select("id"))
-        documents = film_documents(catalogue.for_films(ids)).select("*", _created_month())
+        films = catalogue.films.where(_created_month().isin(months))
+        documents = film_documents(catalogue.for_films(films, scratch)).select("*", _created_month())
         # Rebalancing gives a small month one file and splits a large month over many tasks.
         documents.hint("rebalance", "created_month").write.partitionBy("created_month").parquet(folder)
 

@@ -39,7 +39,7 @@ def catch_up(
         queue = scratch.keep(touched.join(catalogue.films.select("id"), "id"))
         runs = materialise(_runs(all_changed_rows(catalogue, cutoffs).select("*", run_day), queue, index.read()))
         for run in sorted(runs.select("run_day", "reached").collect()):
-            rebuild_films(index, catalogue, queue.where(F.col("run_day") == run.run_day).select("id"))
+            rebuild_films(index, catalogue, queue.where(F.col("run_day") == run.run_day))
             marks = _advanced(marks, run.reached.asDict())
             mark_store.save(marks)
     return runs.drop("reached")

@@ -48,7 +48,7 @@ def push_documents(
     with Scratch(spark) as scratch:
         if not run.full:
             refused = rejects.read().where(F.col("index_name") == FILM.index_name).select("id")
-            catalogue = catalogue.for_films(scratch.keep(run.dirty_film_ids(scratch).unionByName(refused)))
+            catalogue = catalogue.for_films(run.dirty_film_ids(scratch).unionByName(refused), scratch)
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
     run.write_then_save_marks(lambda: rejects.replace(outcomes.where("rejected")))
     return outcomes

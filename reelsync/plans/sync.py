@@ -56,12 +56,13 @@ def _sync_films(index: KeyedTable, catalogue: Catalogue, run: SyncRun) -> None:
             kept_ids = scratch.keep_if_large(orphans(old.select("id"), catalogue.films, allow_empty_source=True))
             index.replace(film_documents(catalogue).unionByName(old.join(kept_ids, "id", "left_semi")))
         else:
-            rebuild_films(index, catalogue, scratch.keep(run.dirty_film_ids(scratch)))
+            rebuild_films(index, catalogue, run.dirty_film_ids(scratch))
 
 
 def rebuild_films(index: KeyedTable, catalogue: Catalogue, ids: DataFrame) -> None:
-    """Upsert a fresh document, from all its links, for each existing film in `ids`, which should be a written table."""
-    index.merge(film_documents(catalogue.for_films(ids)))
+    """Upsert a fresh document, from all its links, for each existing film in `ids`."""
+    with Scratch(index.spark) as scratch:
+        index.merge(film_documents(catalogue.for_films(ids, scratch)))
 
 
 def refresh_dimension(index: KeyedTable, rows: DataFrame, dimension: Entity) -> None:
@@ -77,7 +78,7 @@ def sync_edits(
     catalogue = open_catalogue(spark, source)
     dirty = dirty_film_ids(catalogue, changes_after(catalogue, cutoffs, edited))
     outcomes = materialise(write_outcomes(dirty, index.read()))
-    rebuild_films(index, catalogue, outcomes.select("id"))
+    rebuild_films(index, catalogue, outcomes)
     return index.read().join(outcomes, "id")
 
 

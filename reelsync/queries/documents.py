@@ -26,7 +26,7 @@ from reelsync.schemas import (
     Table,
     struct_of,
 )
-from reelsync.sources.scratch import Scratch, materialise
+from reelsync.sources.scratch import materialise
 from reelsync.sources.tables import read_catalogue, read_table
 
 ORDERS = Table("orders", struct_of(o_orderkey=LONG, o_orderstatus=TEXT))
@@ -84,14 +84,14 @@ def film_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_wide_for_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows, with all links, of the films that the change feed names."""
-    ids = Scratch(spark).keep_if_large(noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM))
+    ids = noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM)
     return wide_rows(read_catalogue(spark, data_dir).for_films(ids))
 
 
 def filter_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows of the films that the change feed names."""
     ids = noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM)
-    return read_catalogue(spark, data_dir).for_films(ids).films
+    return read_table(spark, data_dir, FILMS).join(ids, "id", "left_semi")
 
 
 def film_columns(spark: SparkSession, data_dir: str) -> DataFrame:

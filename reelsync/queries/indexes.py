@@ -25,16 +25,13 @@ from reelsync.schemas import (
     Entity,
 )
 from reelsync.session import run_together
-from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import open_catalogue, open_tables, read_table, write_table
 
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film index after the films that the change feed names have been stored by id, each document whole."""
     index = Workspace(spark).adopt(data_dir, FILM)
-    with Scratch(spark) as scratch:
-        ids = scratch.keep(noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM))
-        rebuild_films(index, open_catalogue(spark, data_dir), ids)
+    rebuild_films(index, open_catalogue(spark, data_dir), noticed_ids(read_table(spark, data_dir, CHANGE_FEED), FILM))
     return index.read()
 
 

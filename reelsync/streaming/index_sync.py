@@ -33,13 +33,13 @@ def start_film_sync(
     """Rebuild the films that each batch names, directly or through a person or genre. Nothing is deleted."""
     spark = notices.sparkSession
 
-    def rebuild(named: DataFrame, scratch: Scratch) -> None:
+    def rebuild(named: DataFrame) -> None:
         index = open_index(spark, index_dir, FILM)
         catalogue = open_catalogue(spark, source)
-        rebuild_films(index, catalogue, scratch.keep(fan_out(named, catalogue).select("id").distinct()))
+        rebuild_films(index, catalogue, fan_out(named, catalogue).select("id").distinct())
 
     def apply_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        retry_on_conflict(partial(rebuild, scratch.keep(_named_rows(batch)), scratch))
+        retry_on_conflict(partial(rebuild, scratch.keep(_named_rows(batch))))
 
     return start_stream(notices, apply_batch, progress_dir, every)
 
