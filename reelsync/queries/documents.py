@@ -26,7 +26,6 @@ from reelsync.schemas import (
     Table,
     struct_of,
 )
-from reelsync.sources.scratch import materialise
 from reelsync.sources.tables import read_catalogue, read_table
 
 ORDERS = Table("orders", struct_of(o_orderkey=LONG, o_orderstatus=TEXT))
@@ -40,11 +39,6 @@ def film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.film_documents(read_catalogue(spark, data_dir))
 
 
-def film_documents_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same documents, folded from the flat table, as for a source that offers only a joined view."""
-    return documents.documents_from_wide_rows(materialise(film_wide(spark, data_dir)))
-
-
 def genre_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The (id, name) document of every genre, linked or not."""
     return documents.named_documents(read_table(spark, data_dir, GENRES), GENRE)

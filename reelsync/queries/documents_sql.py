@@ -6,7 +6,6 @@ _NOTICED = "SELECT row_id FROM change_feed WHERE entity = 'film'"
 _CREDITED_NAME = stripped("first_name || ' ' || last_name")
 
 FILM_DOCUMENTS = f"WITH {FRESH} FROM fresh"
-FILM_DOCUMENTS_FROM_WIDE = FILM_DOCUMENTS
 ROLE_MEMBERS = f"WITH {FRESH} SELECT id, actors, writers, directors FROM fresh"
 ROLE_NAMES = f"WITH {FRESH} SELECT id, actors_names, writers_names, directors_names FROM fresh"
 FILM_GENRES = f"WITH {FRESH} SELECT id, genre FROM fresh"

@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side has turned out this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write to the few folders of an export side by side instead of sorting all rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The default, INT96, has no statistics, so a filter on `modified` could skip nothing in a snapshot.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

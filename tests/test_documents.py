@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from reelsync.operators.documents import documents_from_wide_rows
 from reelsync.operators.fold import Relation, fold
 from reelsync.operators.links import Links
 from reelsync.queries import documents
@@ -48,6 +49,11 @@ def test_row_order_does_not_matter(spark, awkward_dir, tmp_path):
     assert_same(documents.film_documents(spark, backwards), documents.film_documents(spark, awkward_dir))
 
 
+def test_folding_the_flat_table_gives_the_same_documents(spark, awkward_dir):
+    folded = documents_from_wide_rows(documents.film_wide(spark, awkward_dir))
+    assert_same(folded, documents.film_documents(spark, awkward_dir))
+
+
 def test_fold_takes_any_key_and_relations_with_different_id_types(spark):
     books = spark.createDataFrame([(1, "A"), (2, "B")], "isbn INT, title STRING")
     columns = "book INT, who INT, tag STRING, job STRING"

@@ -2,35 +2,37 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from reelsync.plans.sync import sync_indexes
 from reelsync.session import temporary_settings
-from reelsync.sources.scratch import Scratch, materialise, shared_folder
+from reelsync.sources.scratch import Scratch, _scratch_root, materialise, shared_folder
 from tests.support import AS_IF_LARGE
 
 
-def session_without_a_shared_folder(master: str):
-    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+def session_on(master: str, settings: dict[str, str]):
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
 
 def scratch_folders(spark) -> set[Path]:
-    return set(Path(shared_folder(spark)).glob("reelsync-scratch-*/*"))
+    return set(Path(urlparse(_scratch_root(spark)).path).glob("*"))
 
 
 def test_tables_go_to_the_folder_that_the_session_names(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialise(spark.range(3)).inputFiles())
+    assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+    assert all(urlparse(shared_folder(spark)).path in file for file in materialise(spark.range(3)).inputFiles())
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_a_shared_folder(master))
+        shared_folder(session_on(master, {}))
 
 
 def test_a_single_machine_may_leave_it_unset():
-    assert Path(shared_folder(session_without_a_shared_folder("local[2]"))).is_dir()
+    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
 
 
 def test_a_block_removes_its_own_tables_only(spark):
