@@ -40,9 +40,9 @@ def backfill(
     progress = ledger.head or {"source": current_folder(spark, source), "steps": {}, "published": False}
     catalogue = open_catalogue(spark, progress["source"])
     finished = {month for months in progress["steps"].values() for month in months}
-    sizes = dict(catalogue.films.groupBy(_created_month()).count().collect())
+    films_per_month = catalogue.films.groupBy(_created_month()).count().collect()
 
-    for months in _steps({month: size for month, size in sizes.items() if month not in finished}, films_per_step):
+    for months in _steps({month: films for month, films in films_per_month if month not in finished}, films_per_step):
         step = unique_name("step")
         _write_months(catalogue, months, f"{target}/{step}")
         progress["steps"][step] = months

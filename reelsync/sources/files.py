@@ -64,7 +64,8 @@ class NewFolder(Folder):
     """A folder with a fresh name below `parent`. No one else has written to it, so it is safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{unique_name(prefix)}")
+        self.name = unique_name(prefix)
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._root, True)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelsync.schemas import BOOLEAN, LONG, struct_of
 from reelsync.sources.commits import COMMITS_FOLDER, CommitLog
-from reelsync.sources.files import Folder, unique_name
+from reelsync.sources.files import Folder, NewFolder
 from reelsync.sources.scratch import Scratch
 
 # Beyond this many patches the newest are combined, or all are folded into the base if they reach a share of its size.
@@ -78,8 +78,8 @@ class KeyedTable:
     ) -> None:
         """Remove the keys of `deletes`, then store `upserts` whole, in one commit.
 
-        `upserts` must have one row per key, with no null in it. `batch_id` is saved in the same commit, which lets
-        a stream tell a replayed batch from a new one.
+        `upserts` must have one row per key, and no null key. `batch_id` is saved in the same commit, which lets
+        a stream tell a replayed batch from a new one. An empty change without one makes no new version.
         """
         upserts = self._scan([], self.schema) if upserts is None else upserts.select(self.schema.names)
         deletes = None if deletes is None else deletes.select(self.keys).distinct()
@@ -90,7 +90,8 @@ class KeyedTable:
             state = self._write_merged(upserts, deletes)
         else:
             state = self._tidied(self._write_patch(state, self._as_patch(upserts, deletes)))
-        self._commit(state, batch_id)
+        if state != self._state or batch_id is not None:
+            self._commit(state, batch_id)
 
     def start_from(self, path: str) -> None:
         """Take someone else's Parquet table as the contents. It is read in place until the first write copies it."""
@@ -159,14 +160,17 @@ class KeyedTable:
             return self._write_base(upserts.unionByName(self.read().join(changed_keys, self.keys, "left_anti")))
 
     def _write_base(self, rows: DataFrame) -> _State:
-        name, size = self._write(rows.select(self.schema.names), "base")
-        return _State(base=name, base_bytes=size)
+        folder = self._write(rows.select(self.schema.names), "base")
+        return _State(base=folder.name, base_bytes=folder.size())
 
     def _write_patch(self, state: _State, patch: DataFrame) -> _State:
-        name, size = self._write(patch, "patch")
-        return replace(state, patches=state.patches | {name: size})
+        folder = self._write(patch, "patch")
+        if self._patches([folder.name]).isEmpty():
+            folder.remove()
+            return state
+        return replace(state, patches=state.patches | {folder.name: folder.size()})
 
-    def _write(self, rows: DataFrame, kind: str) -> tuple[str, int]:
-        name = unique_name(f"{kind}-{self.version + 1}")
-        rows.write.parquet(f"{self.location}/{name}")
-        return name, Folder(self.spark, f"{self.location}/{name}").size()
+    def _write(self, rows: DataFrame, kind: str) -> NewFolder:
+        folder = NewFolder(self.spark, self.location, f"{kind}-{self.version + 1}")
+        rows.write.parquet(folder.path)
+        return folder
