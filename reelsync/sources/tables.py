@@ -11,6 +11,9 @@ from reelsync.schemas import CATALOGUE_TABLES, Table
 from reelsync.session import run_together
 from reelsync.sources.commits import CommitLog
 
+# By default a file stream skips, in silence, any file dated over a week before the newest that it has seen.
+_ANY_FILE_AGE = "365000d"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -34,9 +37,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_catalogue(catalogue: Catalogue, folder: str) -> Catalogue:
+    """Write the five tables side by side, and return them as written."""
+    copies = [partial(write_table, rows, table_path(folder, table)) for table, rows in catalogue.tables().items()]
+    return Catalogue.of(*run_together(catalogue.films.sparkSession, copies))
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
-    """A log table as a stream of its files. The table may be one file or a folder that new files arrive in."""
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    """A log table as a stream of its files. The table may be one file or a folder that new files arrive in.
+
+    A file is read however old it is. In return, the stream remembers the name of every file that it has read.
+    """
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 
@@ -72,4 +84,6 @@ def open_tables(spark: SparkSession, source: str, tables: Iterable[Table]) -> li
 
 
 def open_catalogue(spark: SparkSession, source: str) -> Catalogue:
-    return Catalogue.of(*open_tables(spark, source, CATALOGUE_TABLES))
+    catalogue = Catalogue.of(*open_tables(spark, source, CATALOGUE_TABLES))
+    hot_keys = CommitLog(spark, source).head.get("hot_keys")
+    return catalogue.with_hot_keys(hot_keys) if hot_keys else catalogue

@@ -1,9 +1,5 @@
 """Live summaries of the change feed. Each counts a notice once, however far apart its copies arrive."""
 
-from collections.abc import Iterator
-
-import numpy as np
-from pyarrow import RecordBatch
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,23 +11,8 @@ from reelsync.sources.tables import open_catalogue
 from reelsync.streaming.live_table import LiveTable
 
 
-def _thinned(notices: DataFrame) -> DataFrame:
-    """The notices with at most one copy of each per batch of rows.
-
-    A streaming de-duplication has no map side, so without this a flood of copies would all go to one task.
-    """
-
-    def first_copies(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        for batch in batches:
-            _, positions = np.unique(batch["change_id"].to_numpy(), return_index=True)
-            yield batch.take(positions)
-
-    used = notices.select("change_id", "entity", "row_id", "op", "changed_at")
-    return used.mapInArrow(first_copies, used.schema)
-
-
 def _once_each(notices: DataFrame) -> DataFrame:
-    return _thinned(notices).dropDuplicates(["change_id"])
+    return notices.select("change_id", "entity", "row_id", "op", "changed_at").dropDuplicates(["change_id"])
 
 
 class LatestChanges(LiveTable):
@@ -59,7 +40,7 @@ class ChangeCounts(LiveTable):
         # A stream can't count distinct values. So each notice gives two facts, "this notice exists" and "this row
         # changed in this minute", and each fact is counted the first time that it is seen.
         fact = F.expr("stack(2, change_id, op, NULL, NULL, NULL, row_id) AS (change_id, op, row_id)")
-        timed = _thinned(notices.where("changed_at IS NOT NULL"))
+        timed = notices.where("changed_at IS NOT NULL")
         facts = timed.select(period_start("changed_at", 60).alias("minute_start"), "entity", fact).distinct()
         return facts.groupBy(*self.keys).agg(
             F.count("change_id").alias("notices"),

@@ -1,6 +1,8 @@
 """The streams give the result of the whole log whatever its order and batches, and across stops."""
 
+import os
 import random
+import time
 from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -23,20 +25,24 @@ from tests.awkward import answer, june, notice, refusal, stored
 from tests.support import assert_same, by_id, records, run_sql, stopping, write_rows, write_tables
 
 
-def deliver(logs: Path, table: schemas.Table, rows: list[tuple]) -> None:
+def deliver(logs: Path, table: schemas.Table, rows: list[tuple], age: timedelta = timedelta(0)) -> None:
     """Add a file to a log. It is written under a hidden name, so that a running stream never sees half of it."""
     draft = logs / f"{table.name}.parquet" / ".draft"
     write_rows(draft, table, rows)
+    os.utime(draft, (time.time() - age.total_seconds(),) * 2)
     draft.rename(draft.with_name(f"{uuid4().hex}.parquet"))
 
 
 def run_with_stops(start, logs: Path) -> None:
-    """Deliver the awkward logs shuffled, in three parts. One batch is stopped after its writes and one before."""
+    """Deliver the awkward logs shuffled, in three parts, each dated a month before the one that it follows.
+
+    One batch is stopped after its writes and one before.
+    """
     chance = random.Random(11)
     shuffled = {log: chance.sample(awkward.TABLES[log], len(awkward.TABLES[log])) for log in (CHANGE_FEED, BULK_CALLS)}
     for part, stop_at in enumerate([None, (Scratch, "__exit__"), (CommitLog, "commit")]):
         for log, rows in shuffled.items():
-            deliver(logs, log, rows[part::3])
+            deliver(logs, log, rows[part::3], age=timedelta(days=30 * part))
         deliver(logs, CHANGE_FEED, shuffled[CHANGE_FEED][::6])
         if stop_at:
             with stopping(*stop_at), pytest.raises(StreamingQueryException, match="Stop"):
