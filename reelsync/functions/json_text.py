@@ -1,5 +1,7 @@
 """Documents to and from JSON, and strict reading of JSON that may have been cut short."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -8,22 +10,29 @@ from reelsync.functions.timestamps import offset_instant, utc_text
 from reelsync.schemas import DOUBLE, INSTANT, TEXT
 
 _STANDARD_JSON = {"allowSingleQuotes": "false"}
+# A key that no text can be expected to hold.
+_MARKER = uuid4().hex
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one complete JSON object; never null.
 
     `from_json` alone returns the fields before a cut and overlooks what follows the closing brace. So the text is put
-    in front of a marker, which the parser reaches only if everything before it is well formed.
+    in front of a marker, which is the very next key only if the text is well formed and nothing trails it.
     """
-    marked = F.concat(F.lit('{"text":'), text, F.lit(',"reached":true}'))
-    reached = F.from_json(marked, "reached BOOLEAN", _STANDARD_JSON)["reached"]
-    return F.coalesce(text.rlike(r"\A\s*\{") & reached, F.lit(False))
+    marked = F.concat(F.lit('{"text":'), text, F.lit(f',"{_MARKER}":null}}'))
+    keys = F.map_keys(json_fields(marked, f"MAP<STRING, STRUCT<`{_MARKER}`: INT>>"))
+    return F.coalesce(text.rlike(r"\A\s*\{") & (keys == F.lit(["text", _MARKER])), F.lit(False))
+
+
+def json_fields(text: Column, schema: StructType | str) -> Column:
+    """The fields of `schema` from text that is known to be complete JSON. What is not an object has none."""
+    return F.from_json(text, schema, _STANDARD_JSON)
 
 
 def json_object(text: Column, schema: StructType | str) -> Column:
     """The fields of `schema` from one complete JSON object; null for any other text."""
-    return F.when(is_json_object(text), F.from_json(text, schema, _STANDARD_JSON))
+    return F.when(is_json_object(text), json_fields(text, schema))
 
 
 def document_json(schema: StructType) -> Column:
@@ -44,7 +53,7 @@ def _json_value(field: StructField) -> Column:
 def sent_document(text: Column, schema: StructType) -> Column:
     """A complete JSON document as a struct whose instants are still text. `document_fields` finishes the reading."""
     as_sent = [StructField(field.name, TEXT) if field.dataType == INSTANT else field for field in schema]
-    return F.from_json(text, StructType(as_sent), _STANDARD_JSON)
+    return json_fields(text, StructType(as_sent))
 
 
 def document_fields(sent: Column, schema: StructType) -> list[Column]:

@@ -7,7 +7,7 @@ A bulk request is NDJSON. `{"index": {"_index": ..., "_id": ...}}` is followed b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsync.functions.json_text import is_json_object, json_object
+from reelsync.functions.json_text import is_json_object, json_fields, json_object
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
@@ -16,9 +16,11 @@ HTTP_SERVER_ERROR = 500
 _ACTION_KEY = r'\A\s*\{\s*"(index|delete)"'
 _TARGET = "STRUCT<_index: STRING, _id: STRING>"
 _ACTION_LINE = f"index {_TARGET}, delete {_TARGET}"
+# Items and hits are first read as JSON text and then one by one, so that an odd one does not spoil the rest.
+_BULK_RESPONSE = "items ARRAY<STRING>"
+_SEARCH_RESPONSE = "hits STRUCT<total: STRING, hits: ARRAY<STRING>>"
 # `error` is kept as JSON text, so that an error of any shape counts as one.
-_BULK_RESPONSE = "items ARRAY<MAP<STRING, STRUCT<_index: STRING, _id: STRING, status: INT, error: STRING>>>"
-_SEARCH_RESPONSE = "hits STRUCT<total: STRUCT<value: BIGINT>, hits: ARRAY<STRUCT<_id: STRING>>>"
+_ITEM = "MAP<STRING, STRUCT<_index: STRING, _id: STRING, status: INT, error: STRING>>"
 
 
 def request_text() -> Column:
@@ -92,7 +94,8 @@ def response_items(http_status: Column, body: Column) -> Column:
             result["error"].alias("error"),
         )
 
-    return F.when(http_status == HTTP_OK, F.transform(json_object(body, _BULK_RESPONSE)["items"], read))
+    items = F.transform(json_object(body, _BULK_RESPONSE)["items"], lambda item: json_fields(item, _ITEM))
+    return F.when(http_status == HTTP_OK, F.transform(items, read))
 
 
 def error_field(error: Column | str, name: str) -> Column:
@@ -106,5 +109,14 @@ def is_passing_failure(status: Column | int) -> Column | bool:
 
 
 def search_result(body: Column) -> Column:
-    """The `hits` object of a search response: (total.value, hits._id). Null unless the body is complete JSON."""
+    """The `hits` object of a search response, for `hit_total` and `hit_ids`. Null unless the body is complete JSON."""
     return json_object(body, _SEARCH_RESPONSE)["hits"]
+
+
+def hit_total(result: Column) -> Column:
+    return json_fields(result["total"], "value BIGINT")["value"]
+
+
+def hit_ids(result: Column) -> Column:
+    """The `_id` of each hit, null where it has none; null as a whole if the hits are not an array."""
+    return F.transform(result["hits"], lambda hit: json_fields(hit, "_id STRING")["_id"])

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.functions.wire import search_result
+from reelsync.functions.wire import hit_ids, hit_total, search_result
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
     """The pages with their `total` and their `ids`, which are null if the page is unreadable."""
     results = pages.withColumn("result", search_result(F.col("response_body")))
-    return results.selectExpr(*pages.columns, "result.total.value AS total", "result.hits._id AS ids")
+    return results.withColumns({"total": hit_total(F.col("result")), "ids": hit_ids(F.col("result"))}).drop("result")
 
 
 def hits(pages: DataFrame) -> DataFrame:

@@ -72,6 +72,7 @@ def test_no_cut_of_a_json_object_passes_as_complete(spark):
     whole = json.dumps({"items": [{"index": {"_id": 'a"}', "error": None}}, {"n": [1.5, True]}], "reached": True})
     broken = [whole[:length] for length in range(len(whole))]
     broken += [whole + "}", whole + whole, whole + " x", f"[{whole}]", "{'a': 1}", '{"a": tru}', "null", "1", None]
+    broken += [whole + trail for trail in (',"x":1', ',"x":{}', ',"text":{}', ',"reached":true}', ",", ",1")]
     assert evaluate(spark, json_text.is_json_object, [whole, f" {whole}\r", "{}"]) == [True] * 3
     assert evaluate(spark, json_text.is_json_object, broken) == [False] * len(broken)
 
