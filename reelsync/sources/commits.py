@@ -5,6 +5,7 @@ follow the highest number, so they never see half-written data, and a stopped jo
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import suppress
 from typing import TypeVar
@@ -35,14 +36,30 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, location: str):
         self._folder = Folder(spark, f"{location}/{COMMITS_FOLDER}")
-        newest = self._folder.last_name("*.json")
-        self.version: int = int(newest.removesuffix(".json")) if newest else 0
-        self.head: dict = json.loads(self._folder.read_text(newest) or "{}") if newest else {}
+        self.version = self._newest_version()
+        self.head: dict = json.loads(self._folder.read_text(_file_name(self.version)) or "{}") if self.version else {}
 
     def commit(self, record: dict) -> None:
         try:
-            self._folder.create_text(f"{self.version + 1:012d}.json", json.dumps(record, indent=2))
+            self._folder.create_text(_file_name(self.version + 1), json.dumps(record, indent=2))
         except FileExistsError as taken:
             raise ConcurrentWrite(f"{taken} was written by another job.") from taken
         self.version += 1
         self.head = record
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few dozen probes find the last of millions. Only a pruned log is listed."""
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.has(_file_name(version))
+
+        if is_missing(1):
+            return int((self._folder.last_name("*.json") or "0").removesuffix(".json"))
+        known = 1
+        while not is_missing(2 * known):
+            known *= 2
+        return bisect_left(range(2 * known), True, lo=known + 1, key=is_missing) - 1
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

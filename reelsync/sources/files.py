@@ -34,6 +34,9 @@ class Folder:
         entries = self._entries(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._entry(name))
         try:
