@@ -1,5 +1,6 @@
 """The five source tables as one value."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -44,6 +45,19 @@ class Catalogue:
     def links(self, dimension: Entity) -> Links:
         return {PERSON: self.credits, GENRE: self.genre_links}[dimension]
 
+    def with_rows(self, rows: Mapping[Entity, DataFrame]) -> Self:
+        return replace(self, films=rows[FILM], persons=rows[PERSON], genres=rows[GENRE])
+
+    def hot_keys(self) -> list:
+        """The estimates for both link tables, in a form that JSON can hold."""
+        return [[list(pieces.items()) for pieces in links.hot_keys()] for links in (self.credits, self.genre_links)]
+
+    def with_hot_keys(self, saved: list) -> Self:
+        """The same tables with the `hot_keys` of an earlier job, which spares them the estimating pass."""
+        of_credits, of_genre_links = ([dict(pieces) for pieces in table] for table in saved)
+        credits, genre_links = self.credits.with_hot_keys(of_credits), self.genre_links.with_hot_keys(of_genre_links)
+        return replace(self, credits=credits, genre_links=genre_links)
+
     def for_films(self, ids: DataFrame, scratch: Scratch | None = None) -> Self:
         """Only the films whose id is in `ids`, a set of any size, each with all of its links.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelsync.catalogue import Catalogue
 from reelsync.functions.names import display_name, indexed_name, stripped
 from reelsync.operators.combine import labelled_union
-from reelsync.operators.fold import Relation, fold
+from reelsync.operators.fold import Relation, entry_set, fold, member_lists, without_namesakes
 from reelsync.operators.links import Links
 from reelsync.schemas import FILM, FILM_DOCUMENT, FILMS, PERSON, ROLE_LISTS, Entity
 
@@ -30,7 +30,10 @@ def film_documents(catalogue: Catalogue) -> DataFrame:
 def _film_documents(
     films: DataFrame, credits: Links, names: DataFrame, genre_links: Links, genres: DataFrame
 ) -> DataFrame:
-    folded = fold(films, [cast_and_crew(credits, names), Relation(genre_links, genres, "genre")])
+    return _with_name_lists(fold(films, [cast_and_crew(credits, names), Relation(genre_links, genres, "genre")]))
+
+
+def _with_name_lists(folded: DataFrame) -> DataFrame:
     name_lists = {f"{members}_names": F.col(f"{members}.name") for members in ROLE_LISTS}
     return folded.withColumns(name_lists).select(FILM_DOCUMENT.names)
 
@@ -46,15 +49,19 @@ def documents_of(catalogue: Catalogue, entity: Entity) -> DataFrame:
 
 
 def documents_from_wide_rows(wide: DataFrame) -> DataFrame:
-    """Film documents from a catalogue that is already joined flat, such as a database view or an old extract."""
-    names = wide.selectExpr("person_id AS id", "person_name").distinct()
-    return _film_documents(
-        films=wide.select(FILMS.schema.names).distinct(),
-        credits=Links.of(wide, "id", "person_id", "role"),
-        names=names.select("id", stripped("person_name").alias("name")),
-        genre_links=Links.of(wide, "id", "genre_id"),
-        genres=wide.selectExpr("genre_id AS id", "genre AS name").distinct(),
+    """Film documents from a catalogue that is already joined flat, such as a database view or an old extract.
+
+    It takes one scan and one shuffle. A film's own columns need to be filled in only one of its rows.
+    """
+    genre_list = {"genre": "genre"}
+    gathered = wide.withColumn("person_name", stripped("person_name")).groupBy("id").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in FILMS.schema.names if name != "id"),
+        entry_set(ROLE_LISTS, F.col("role"), F.col("person_id"), F.col("person_name")).alias("persons"),
+        entry_set(genre_list, F.lit("genre"), F.col("genre_id"), F.col("genre")).alias("genres"),
     )
+    merged = gathered.withColumn("persons", without_namesakes("persons"))
+    lists = *member_lists("persons", ROLE_LISTS), *member_lists("genres", genre_list)
+    return _with_name_lists(merged.select(*FILMS.schema.names, *lists))
 
 
 def unfolded_links(index: DataFrame) -> DataFrame:

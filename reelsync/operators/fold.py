@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.links import Links
-from reelsync.operators.skew import salted_join
 
 _ANY_ROLE = ""
 
@@ -54,35 +53,53 @@ def fold(roots: DataFrame, relations: Sequence[Relation], key: str = "id") -> Da
     return documents.select(*roots.columns, *lists)
 
 
+def entry_set(roles: Mapping[str, str], role: Column, member_id: Column, name: Column) -> Column:
+    """An aggregate: a root's distinct named entries in the wanted roles, sorted, for `member_lists` to deal out.
+
+    The set is built on the map side, so repeated links are not shuffled.
+    """
+    role_no = F.array_position(F.lit(list(roles.values())), role)
+    entry = F.struct(role_no.alias("role_no"), name.alias("name"), member_id.alias("id"))
+    return F.sort_array(F.collect_set(F.when((role_no > 0) & name.isNotNull(), entry)))
+
+
+def without_namesakes(entries: str) -> Column:
+    """The `entry_set` in a column with only the smallest id of each name in each role."""
+    starts_a_name = f"at = 0 OR {entries}[at - 1].name != entry.name OR {entries}[at - 1].role_no != entry.role_no"
+    return F.expr(f"filter({entries}, (entry, at) -> {starts_a_name})")
+
+
+def member_lists(entries: str, roles: Mapping[str, str]) -> list[Column]:
+    """The (id, name) lists that the `entry_set` in a column fills."""
+
+    def members(role: str) -> Column:
+        own_entries = f"filter({entries}, entry -> entry.role_no = {list(roles.values()).index(role) + 1})"
+        return F.expr(f"transform({own_entries}, entry -> struct(entry.id AS id, entry.name AS name))")
+
+    return [members(role).alias(name) for name, role in roles.items()]
+
+
 def _without_hot_surplus(relation: Relation, root_ids: DataFrame) -> DataFrame:
-    """The relation's entries, those of a root with very many links being cut down to what its document will hold.
+    """The relation's entries, cut down to what the documents will hold if some root has very many links.
 
-    A root's entries end up in one task. If the root doesn't exist, or most of them are namesakes, they needn't.
+    A root's entries end up in one task. If the root doesn't exist, or most of them are namesakes, they needn't. Hot
+    and other roots take the same route, so the links are read and joined once.
     """
     entries, hot = relation.entries(), relation.links.hot_roots
     if not hot.any_but_null:
         return entries
     is_hot = hot.include("root_id")
-    needed = salted_join(entries.where(is_hot), root_ids, "root_id", "left_semi", hot)
+    existing_hot_roots = [root for (root,) in root_ids.where(is_hot).distinct().collect()]
+    needed = entries.where(~is_hot | F.col("root_id").isin(existing_hot_roots))
     if relation.merge_namesakes:
-        needed = needed.groupBy("root_id", "role", "name").agg(F.min("id").alias("id"))
-    return entries.where(~is_hot).unionByName(needed.distinct())
+        return needed.groupBy("root_id", "role", "name").agg(F.min("id").alias("id"))
+    return needed.distinct()
 
 
 def _lists(entries: DataFrame, relation: Relation) -> DataFrame:
-    """One row per root that has entries.
-
-    A group is one document's members. The set is built on the map side, so repeated links are not shuffled.
-    """
-    roles = list(relation.roles.values())
-    entry = F.struct(F.array_position(F.lit(roles), F.col("role")).alias("role_no"), "name", "id")
-    gathered = entries.groupBy("root_id").agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    """One row per root that has entries. A group is one document's members."""
+    members = entry_set(relation.roles, F.col("role"), F.col("id"), F.col("name"))
+    gathered = entries.groupBy("root_id").agg(members.alias("entries"))
     if relation.merge_namesakes:
-        starts_a_name = "at = 0 OR entries[at - 1].name != entry.name OR entries[at - 1].role_no != entry.role_no"
-        gathered = gathered.selectExpr("root_id", f"filter(entries, (entry, at) -> {starts_a_name}) AS entries")
-
-    def members(role: str) -> Column:
-        own_entries = f"filter(entries, entry -> entry.role_no = {roles.index(role) + 1})"
-        return F.expr(f"transform({own_entries}, entry -> struct(entry.id AS id, entry.name AS name))")
-
-    return gathered.select("root_id", *(members(role).alias(name) for name, role in relation.roles.items()))
+        gathered = gathered.withColumn("entries", without_namesakes("entries"))
+    return gathered.select("root_id", *member_lists("entries", relation.roles))

@@ -1,20 +1,23 @@
 """Many-to-many link tables, the largest and most skewed tables of a catalogue."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.skew import HotKeys, salted_join
+from reelsync.operators.skew import HotKeys, Pieces, salted_join
+
+_KEYS = ["root_id", "member_id"]
 
 
 @dataclass(frozen=True)
 class Links:
     """Link rows as (root_id, member_id, role), or rows derived from them. In the film catalogue a root is a film.
 
-    They carry the hot keys of the table that they came from. Those are estimated at most once, however many steps
-    follow, and every join on either key is salted where it has to be.
+    They carry the hot keys of the table that they came from. Those of both keys are estimated in at most one pass,
+    however many steps follow, and every join on either key is salted where it has to be.
     """
 
     rows: DataFrame
@@ -26,7 +29,14 @@ class Links:
         """The links in a table. Without a `role` column, every role is null."""
         role_value = F.col(role) if role else F.lit(None).cast("string")
         rows = table.select(root_key, member_key, role_value).toDF("root_id", "member_id", "role")
-        return cls(rows, HotKeys(rows, "root_id"), HotKeys(rows, "member_id"))
+        return cls(rows, *HotKeys.of_each(rows, _KEYS))
+
+    def hot_keys(self) -> list[Pieces]:
+        """The estimate for both keys, to be saved with a table that will not change."""
+        return [self.hot_roots.pieces, self.hot_members.pieces]
+
+    def with_hot_keys(self, known: Sequence[Pieces]) -> Self:
+        return type(self)(self.rows, *HotKeys.of_each(self.rows, _KEYS, known))
 
     def with_rows(self, rows: DataFrame) -> Self:
         return replace(self, rows=rows)
@@ -36,10 +46,9 @@ class Links:
 
     def pairs(self, *aggregates: Column) -> Self:
         """One row per distinct root and member, with aggregates over the links between them."""
-        keys = ["root_id", "member_id"]
         if aggregates:
-            return self.with_rows(self.rows.groupBy(keys).agg(*aggregates))
-        return self.with_rows(self.rows.select(keys).distinct())
+            return self.with_rows(self.rows.groupBy(_KEYS).agg(*aggregates))
+        return self.with_rows(self.rows.select(_KEYS).distinct())
 
     def join_roots(self, roots: DataFrame, how: str = "inner") -> Self:
         """Join with a table whose `id` is that of a root."""

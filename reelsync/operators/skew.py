@@ -4,10 +4,12 @@ Adaptive execution splits a skewed join only when both sides come straight from
 the optional one of an outer join, and the partition is already very large. `salted_join` has no such conditions.
 """
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+import re
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, reduce
 from math import ceil
 from operator import and_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,43 +27,59 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # `xxhash64` skips nulls, which leaves its seed.
 _HASH_OF_NULL = 42
 
+# Into how many pieces to cut each hot key, by the key's hash.
+Pieces = dict[int, int]
+
 
 class HotKeys:
     """The keys of a table that have too many rows for one task.
 
-    They are estimated on first use, in one job over the key columns; a small table has none and costs no job. The
-    estimate only decides which task a row goes to, never which rows come out.
+    Unless an `estimate` is given, they are estimated on first use, in one job over the key columns; a small table has
+    none and costs no job. The estimate only decides which task a row goes to, never which rows come out.
     """
 
-    def __init__(self, rows: DataFrame, *columns: str):
-        self._rows = rows
-        self._columns = columns
+    def __init__(self, rows: DataFrame, *columns: str, estimate: Callable[[], Pieces] | None = None):
+        self._estimate = estimate or (lambda: _estimate(rows, [columns])[0])
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, columns: Sequence[str], known: Sequence[Pieces] | None = None) -> list[Self]:
+        """The hot keys of each single column, all from one pass over the table, or from none if they are `known`."""
+        estimates = cache(lambda: known or _estimate(rows, [[column] for column in columns]))
+        return [cls(rows, estimate=lambda place=place: estimates()[place]) for place in range(len(columns))]
+
+    @cached_property
+    def pieces(self) -> Pieces:
+        return self._estimate()
 
     def __bool__(self) -> bool:
-        return bool(self._pieces_by_hash)
+        return bool(self.pieces)
 
     @property
     def any_but_null(self) -> bool:
-        return any(key != _HASH_OF_NULL for key in self._pieces_by_hash)
-
-    @property
-    def salts(self) -> int:
-        """The number of pieces to cut a hot key into."""
-        return min(max(self._pieces_by_hash.values()), MAX_SALTS)
+        return any(key != _HASH_OF_NULL for key in self.pieces)
 
     def include(self, *columns: str) -> Column:
         """Whether the key in these columns is hot."""
-        return F.xxhash64(*columns).isin(*self._pieces_by_hash)
+        return F.xxhash64(*columns).isin(*self.pieces)
+
+    def salts(self, *columns: str) -> Column:
+        """The number of pieces to cut the key in these columns into: one, unless it is hot."""
+        by_hash = F.expr(f"map({', '.join(f'{key}L, {pieces}' for key, pieces in self.pieces.items())})")
+        return F.when(self.include(*columns), by_hash[F.xxhash64(*columns)]).otherwise(1)
 
-    @cached_property
-    def _pieces_by_hash(self) -> dict[int, int]:
-        if is_small(self._rows):
-            return {}
-        hot_rows = int(self._rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        sample = self._rows.select(*self._columns).sample(sampled_limit / hot_rows, seed=1)
-        counts = sample.groupBy(F.xxhash64(*self._columns)).count().where(F.col("count") > sampled_limit)
-        return {key: ceil(rows / sampled_limit) for key, rows in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
+
+def _estimate(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Pieces]:
+    estimates = [{} for _ in keys]
+    if is_small(rows):
+        return estimates
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    sample = rows.select(*(column for key in keys for column in key)).sample(sampled_limit / hot_rows, seed=1)
+    hashes = sample.select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("place", "hash"))
+    counts = hashes.groupBy("place", "hash").count().where(F.col("count") > sampled_limit)
+    for place, key, sampled in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS * len(keys)):
+        estimates[place][key] = min(ceil(sampled / sampled_limit), MAX_SALTS)
+    return estimates
 
 
 def salted_join(
@@ -78,16 +96,20 @@ def salted_join(
     hot = HotKeys(many, *keys) if hot is None else hot
     # Equal keys of different types have different hashes, so the two sides would disagree about which are hot.
     hash_alike = all(many.schema[key].dataType == few.schema[key].dataType for key in keys)
-    if not hash_alike or (how != "right" and is_small(few)) or not hot:
+    if not hash_alike or (how != "right" and is_small(few)):
+        return many.join(few, keys, how)
+    # The other kinds of join filter null keys out before the shuffle.
+    if not (hot if how in ("left", "left_anti") else hot.any_but_null):
         return many.join(few, keys, how)
 
-    is_hot = hot.include(*keys)
+    is_hot, salts = hot.include(*keys), hot.salts(*keys)
     # The partition number spreads rows that are exact copies. Unlike a random number, it is the same on a retry.
-    piece = F.pmod(F.hash(F.spark_partition_id(), *many.columns), F.lit(hot.salts))
+    hashable = [name for name, data_type in many.dtypes if not re.search(r"\bmap<|\bvariant\b", data_type)]
+    piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
     spread = many.withColumns({"_salt": F.when(is_hot, piece).otherwise(0), "_matched": F.lit(True)})
     # A null key matches nothing, however hot it is.
     is_copied = reduce(and_, map(F.isnotnull, keys), is_hot)
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_copied, hot.salts - 1).otherwise(0))))
+    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_copied, salts - 1).otherwise(0))))
     joined = spread.join(copied, [*keys, "_salt"], how)
     if how == "right":
         # A copied row has matches for certain, so a copy that got none of them is not an unmatched row.

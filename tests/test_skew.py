@@ -57,6 +57,17 @@ def test_evenly_spread_keys_are_not_salted(rows):
     assert not HotKeys(rows, "id")
 
 
+def test_each_hot_key_is_cut_by_its_own_size(rows):
+    salts = dict(rows.select("key", HotKeys(rows, "key").salts("key")).distinct().collect())
+    assert (salts[0], salts[None], salts[2]) == (41, 20, 1)
+
+
+@pytest.mark.parametrize(("how", "is_salted"), [("inner", False), ("left_semi", False), ("right", False), ("left", True)])
+def test_hot_nulls_are_salted_only_where_the_join_keeps_them(spark, rows, how, is_salted):
+    joined = salted_join(rows.where("key IS DISTINCT FROM 0"), spark.range(499).toDF("key"), "key", how)
+    assert ("_salt" in plan_of(joined)) == is_salted
+
+
 def test_the_fold_gathers_no_more_of_a_hot_root_than_its_document_holds(spark, rows):
     members = rows.selectExpr("id", "string(time) AS name")
     relation = fold.Relation(Links.of(rows, "key", "id"), members, "members", merge_namesakes=True)
