@@ -78,7 +78,8 @@ def suggest_genres(films: DataFrame, model: DataFrame, count: int = 3) -> DataFr
         F.struct(F.lit(_LENGTH).alias("term"), F.size("words").alias("times")),
     )
     terms = films.select("id", _words().alias("words")).select("id", F.inline(F.concat(words, special)))
-    evidence = salted_join(terms, model, "term").select("id", "times", F.inline("weights"))
+    # A word goes to its film as one row. Only there does it become a row per genre, and those are never shuffled.
+    evidence = salted_join(terms, model, "term").repartition("id").select("id", "times", F.inline("weights"))
     scores = evidence.groupBy("id", "genre_id").agg(F.sum(F.col("times") * F.col("weight")).alias("score"))
     ranked = first_per_group(scores, ["id"], [F.desc("score"), "genre_id"], count)
     return ranked.select("id", "place", "genre_id", "score")

@@ -8,28 +8,36 @@ from reelsync.schemas import FILM
 
 # The number of documents on one page.
 DEFAULT_PAGE_SIZE = 15
+# Up to this place, a page is found by sending all earlier keys through one task. Beyond it, all keys are numbered.
+MAX_LEADING_KEYS = 10_000
 
 
 def _creation_order() -> list[Column]:
     return [F.asc_nulls_last("created"), F.asc("id")]
 
 
+def _numbered_keys(index: DataFrame) -> DataFrame:
+    keys = index.select(F.lit(FILM.index_name).alias("index_name"), "id", "created")
+    return number_rows(keys, ["index_name"], _creation_order(), "position")
+
+
 def page(index: DataFrame, offset: int, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One page of documents near the start of the order, each with its `place`, from 1. `id_pages` gives them all.
+    """One page of documents, each with its `place`, from 1. `id_pages` gives them all.
 
     Only sort keys compete for the page. The documents are fetched afterwards.
     """
-    leading = index.select("id", "created").orderBy(*_creation_order()).limit(offset + size)
-    place = F.row_number().over(Window.orderBy(*_creation_order())).cast("long")
-    on_page = leading.select("id", place.alias("place")).where(F.col("place") > offset)
+    if offset + size <= MAX_LEADING_KEYS:
+        leading = index.select("id", "created").orderBy(*_creation_order()).limit(offset + size)
+        places = leading.select("id", F.row_number().over(Window.orderBy(*_creation_order())).cast("long"))
+    else:
+        places = _numbered_keys(index).select("id", F.col("position") + 1)
+    on_page = places.toDF("id", "place").where(F.col("place").between(offset + 1, offset + size))
     return index.join(on_page, "id").select("place", *index.columns)
 
 
 def id_pages(index: DataFrame, size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """The whole index as (page_from, ids, created, total) rows, one per page, with both lists in page order."""
-    keys = index.select(F.lit(FILM.index_name).alias("index_name"), "id", "created")
-    numbered = number_rows(keys, ["index_name"], _creation_order(), "position")
     page_from = (F.col("position") - F.col("position") % size).alias("page_from")
     hits = F.sort_array(F.collect_list(F.struct("position", "id", "created")))
-    pages = numbered.groupBy(page_from).agg(hits.alias("hits"))
+    pages = _numbered_keys(index).groupBy(page_from).agg(hits.alias("hits"))
     return pages.selectExpr("page_from", "hits.id AS ids", "hits.created", f"{index.count()}L AS total")

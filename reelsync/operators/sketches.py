@@ -1,9 +1,7 @@
 """Estimates from small, mergeable summaries, for questions whose exact answer would take a large shuffle."""
 
 from collections.abc import Sequence
-from functools import reduce
 from math import ceil
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from reelsync.functions.timestamps import utc_date
 from reelsync.operators.combine import union_all
 from reelsync.operators.feed import FILM_NOTICES
 from reelsync.operators.links import Links
+from reelsync.operators.orphans import may_delete
 from reelsync.schemas import DIMENSIONS, Entity
 from reelsync.sources.scratch import Scratch
 
@@ -27,11 +26,6 @@ _PARTITIONS_PER_MERGE = 256
 _FREQUENT_SHARE = 0.0075
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# Eight 64-bit words for 20 ids let about one absent id in ten thousand pass as present.
-_WORDS_PER_BLOCK = 8
-_IDS_PER_BLOCK = 20
-# A filter of up to this many blocks, about 40 MB, is broadcast.
-_MAX_BROADCAST_BLOCKS = 500_000
 
 
 def document_sizes(actions: DataFrame, permilles: Sequence[int] = SIZE_PERMILLES) -> DataFrame:
@@ -99,28 +93,13 @@ def _film_sketch(film_id: str) -> Column:
     return F.hll_sketch_agg(film_id, _HLL_BITS).alias("films")
 
 
-def screened_orphans(
-    index: DataFrame, source: DataFrame, max_broadcast_blocks: int = _MAX_BROADCAST_BLOCKS
-) -> DataFrame:
+def screened_orphans(index: DataFrame, source: DataFrame) -> DataFrame:
     """The `id` of nearly every document that the source lacks, and of no other; none if the source is empty.
 
-    The source's ids become a split-block Bloom filter, held as a table of about four bytes per id. Its size follows
-    from the row count: a small filter is broadcast, so the index isn't shuffled, and a large one is joined by block.
+    Ids are compared by a 64-bit hash. The source then travels as eight bytes a row, so Spark can broadcast one several
+    times as large, and beyond that sorts numbers instead of text. A collision can hide an orphan but never flag one.
     """
-    blocks = ceil(source.count() / _IDS_PER_BLOCK)
-    if not blocks:
+    if not may_delete(source):
         return index.select("id").where(F.lit(False))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
-    pattern = F.xxhash64(F.lit("bits"), "id").alias("pattern")
-    bits = {f"word_{word}": _bit_of_word(word) for word in range(_WORDS_PER_BLOCK)}
-
-    set_bits = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
-    words = source.select(block, pattern).groupBy("block").agg(*set_bits)
-    words = F.broadcast(words) if blocks <= max_broadcast_blocks else words
-    lacks_a_bit = reduce(or_, (F.coalesce(word, F.lit(0)).bitwiseAND(bit) == 0 for word, bit in bits.items()))
-    return index.select("id", block, pattern).join(words, "block", "left").where(lacks_a_bit).select("id")
-
-
-def _bit_of_word(word: int) -> Column:
-    """The bit that an id sets in one word of its block, chosen by six bits of its `pattern`."""
-    return F.expr(f"shiftleft(1L, CAST(shiftright(pattern, {6 * word}) & 63 AS INT))")
+    id_hash = F.xxhash64("id").alias("id_hash")
+    return index.select("id", id_hash).join(source.select(id_hash), "id_hash", "left_anti").select("id")

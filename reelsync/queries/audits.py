@@ -1,7 +1,5 @@
 """Comparisons of the indexes with the source and with each other. They change nothing."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.operators import drift
@@ -35,7 +33,7 @@ def incremental_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films that an incremental run would leave wrong, since no timestamp points to them."""
     catalogue = read_catalogue(spark, data_dir)
     dirty = film_touches(catalogue, changes_after(catalogue, cutoffs(spark))).select("id").distinct()
-    passed_over = replace(catalogue, films=catalogue.films.join(dirty, "id", "left_anti"))
+    passed_over = catalogue.for_films(catalogue.films.join(dirty, "id", "left_anti"))
     return drift.drift_causes(film_documents(passed_over), read_table(spark, data_dir, FILM_INDEX))
 
 

@@ -96,11 +96,12 @@ def test_the_orphan_screen_flags_no_live_id_and_misses_few(spark, folder):
     assert len(truth) - len(found) <= 2
 
 
-def test_a_filter_too_large_to_broadcast_is_joined_and_as_accurate(spark):
+def test_a_source_too_large_to_broadcast_is_shuffled_as_hashes_only(spark):
     index = spark.range(100_000).selectExpr("string(id) AS id")
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        screened = sketches.screened_orphans(index, index.where("int(id) < 50000"), max_broadcast_blocks=10)
-        assert "Broadcast" not in plan_of(screened)
+        screened = sketches.screened_orphans(index, index.where("int(id) < 50000"))
+        plan = plan_of(screened)
+        assert "Broadcast" not in plan and "Aggregate" not in plan and "Exchange\nInput [1]: [id_hash#" in plan
         found = [int(row.id) for row in screened.collect()]
     assert min(found) >= 50_000 and len(found) >= 0.999 * 50_000
 
