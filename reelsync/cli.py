@@ -11,8 +11,9 @@ from pyspark.sql import SparkSession
 
 from reelsync.marks import DEFAULT_LOOKBACK, cutoffs_behind, parse_instant
 from reelsync.plans import exports, maintenance, remote
-from reelsync.plans.backfill import DEFAULT_FILMS_PER_STEP, backfill
+from reelsync.plans.backfill import DEFAULT_MONTHS_AT_ONCE, backfill
 from reelsync.plans.catch_up import catch_up
+from reelsync.plans.change_extract import sync_changes
 from reelsync.plans.reconcile import remove_orphans
 from reelsync.plans.snapshot import extract_changes, take_snapshot
 from reelsync.plans.sync import sync_indexes, take_over
@@ -22,7 +23,7 @@ from reelsync.session import create_session
 from reelsync.sources.database import Database
 from reelsync.sources.indexes import open_index
 from reelsync.sources.mark_store import MarkStore
-from reelsync.sources.request_files import DEFAULT_ACTIONS_PER_FILE
+from reelsync.sources.request_files import FileLimits
 from reelsync.sources.search_service import HttpTransport, SearchService
 from reelsync.sources.tables import checked_table, open_catalogue, stream_table
 from reelsync.streaming.feed_tables import ChangeCounts, EditBursts, LatestChanges, RebuildQueue
@@ -65,10 +66,15 @@ _OPTIONS = {
     "jdbc_url": {"required": True, "help": f"the database; its login is in {' and '.join(DATABASE_LOGIN.values())}"},
     "db_schema": {"default": "public", "help": "schema of the tables in the database (public)"},
     "key_ranges": {"type": int, "default": Database.key_ranges, "help": "parallel reads per table (%(default)s)"},
+    "member_ranges": {"type": int, "default": Database.member_ranges, "help": "cuts of each range of a link table"},
+    "origin": {"required": True, "help": "the database as a jdbc: URL, or a folder of the five source tables"},
+    "write_log": {"help": "folder of the write log, for what was written since the copies were taken"},
+    "search_log": {"help": "folder of fetched search pages, to use in place of the film index copy"},
     "url": {"required": True, "help": f"the search service; its login is read from {SEARCH_LOGIN['Authorization']}"},
     "connections": {"type": int, "help": "most requests to have under way at once (one per running task)"},
-    "actions_per_file": {"type": int, "default": DEFAULT_ACTIONS_PER_FILE, "help": "size of a request file"},
-    "films_per_step": {"type": int, "default": DEFAULT_FILMS_PER_STEP, "help": "months share a step up to this size"},
+    "actions_per_file": {"type": int, "default": FileLimits.actions, "help": "most actions in a file (%(default)s)"},
+    "bytes_per_file": {"type": int, "default": FileLimits.bytes, "help": "most bytes in a file (%(default)s)"},
+    "months_at_once": {"type": int, "default": DEFAULT_MONTHS_AT_ONCE, "help": "months to fold side by side"},
     "monitor": {"required": True, "choices": MONITORS},
     "name": {"required": True, "choices": all_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "folder of the source tables, index copies and logs"},
@@ -79,8 +85,8 @@ def _from_environment(variables: dict[str, str]) -> dict[str, str]:
     return {key: os.environ[variable] for key, variable in variables.items() if variable in os.environ}
 
 
-def _database(jdbc_url: str, db_schema: str, key_ranges: int) -> Database:
-    return Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges)
+def _database(jdbc_url: str, db_schema: str, key_ranges: int, member_ranges: int = 1) -> Database:
+    return Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges, member_ranges)
 
 
 def _service(url: str, connections: int | None) -> SearchService:
@@ -91,9 +97,11 @@ def _interval(drain: bool) -> timedelta | None:
     return None if drain else EVERY_MINUTE
 
 
-def run_extract(spark: SparkSession, jdbc_url: str, db_schema: str, key_ranges: int, target: str) -> None:
+def run_extract(
+    spark: SparkSession, jdbc_url: str, db_schema: str, key_ranges: int, member_ranges: int, target: str
+) -> None:
     """Copy the source tables from the database into a new snapshot."""
-    take_snapshot(_database(jdbc_url, db_schema, key_ranges).catalogue(spark), target)
+    take_snapshot(_database(jdbc_url, db_schema, key_ranges, member_ranges).catalogue(spark), target)
 
 
 def run_extract_changes(
@@ -115,6 +123,22 @@ def run_sync(spark: SparkSession, source: str, index: str, state: str, increment
     log.info("Synced up to %s.", {entity.name: str(mark) for entity, mark in run.marks.items()})
 
 
+def run_sync_changes(
+    spark: SparkSession,
+    origin: str,
+    db_schema: str,
+    key_ranges: int,
+    member_ranges: int,
+    target: str,
+    index: str,
+    state: str,
+    lookback: timedelta,
+) -> None:
+    """Extract only what the changes since the marks reach, and load that into the stored indexes."""
+    source = _database(origin, db_schema, key_ranges, member_ranges) if origin.startswith("jdbc:") else origin
+    log.info("Rebuilt %d films.", sync_changes(spark, source, target, index, state, lookback).films.count())
+
+
 def run_catch_up(spark: SparkSession, source: str, index: str, state: str, lookback: timedelta) -> None:
     """Work off a backlog one day of changes at a time."""
     catch_up(spark, source, index, state, lookback).orderBy("run_day").show(truncate=False)
@@ -139,14 +163,56 @@ def run_restore(spark: SparkSession, logs: str, copied_at: datetime, index: str)
     maintenance.restore(open_index(spark, index, FILM), checked_table(spark, logs, BULK_CALLS), copied_at)
 
 
-def run_backfill(spark: SparkSession, source: str, target: str, index: str, state: str, films_per_step: int) -> None:
+def run_backfill(spark: SparkSession, source: str, target: str, index: str, state: str, months_at_once: int) -> None:
     """Rebuild the film index in a new place and switch over to it."""
-    backfill(spark, source, target, index, state, films_per_step)
+    backfill(spark, source, target, index, state, months_at_once)
 
 
-def run_export(spark: SparkSession, source: str, target: str, actions_per_file: int) -> None:
+def run_export(spark: SparkSession, source: str, target: str, actions_per_file: int, bytes_per_file: int) -> None:
     """Write every document as bulk request files."""
-    exports.export_upserts(open_catalogue(spark, source), target, actions_per_file)
+    exports.export_upserts(open_catalogue(spark, source), target, FileLimits(actions_per_file, bytes_per_file))
+
+
+def run_export_deletes(
+    spark: SparkSession,
+    source: str,
+    index: str,
+    target: str,
+    allow_empty_source: bool,
+    actions_per_file: int,
+    bytes_per_file: int,
+) -> None:
+    """Write the deletes of the stored indexes' orphans as bulk request files."""
+    indexes = {entity: open_index(spark, index, entity).read() for entity in ENTITIES}
+    catalogue, limits = open_catalogue(spark, source), FileLimits(actions_per_file, bytes_per_file)
+    exports.export_deletes(indexes, catalogue, target, limits, allow_empty_source=allow_empty_source)
+
+
+def run_request_deletes(
+    spark: SparkSession,
+    source: str,
+    copies: str,
+    copied_at: datetime,
+    write_log: str | None,
+    search_log: str | None,
+    target: str,
+    allow_empty_source: bool,
+    actions_per_file: int,
+    bytes_per_file: int,
+) -> None:
+    """Write the deletes that remote indexes still need as bulk request files, going by their copies and logs."""
+    folder = exports.request_deletes(
+        spark,
+        source,
+        copies,
+        target,
+        copied_at,
+        write_log_dir=write_log,
+        search_log_dir=search_log,
+        allow_empty_source=allow_empty_source,
+        limits=FileLimits(actions_per_file, bytes_per_file),
+    )
+    print(folder)
 
 
 def run_push(
@@ -210,12 +276,15 @@ JOBS = {
     "extract-changes": run_extract_changes,
     "take-over": run_take_over,
     "sync": run_sync,
+    "sync-changes": run_sync_changes,
     "catch-up": run_catch_up,
     "reconcile": run_reconcile,
     "repair": run_repair,
     "restore": run_restore,
     "backfill": run_backfill,
     "export": run_export,
+    "export-deletes": run_export_deletes,
+    "request-deletes": run_request_deletes,
     "push": run_push,
     "push-deletes": run_push_deletes,
     "stream-films": run_stream_films,

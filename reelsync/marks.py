@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from reelsync.functions.timestamps import LOCAL_ZONE
-from reelsync.schemas import Entity
+from reelsync.schemas import ENTITIES, Entity
 
 # A row can become visible some time after its `modified`, so each run reads this far behind its marks.
 DEFAULT_LOOKBACK = timedelta(hours=3)
@@ -18,6 +18,11 @@ Cutoffs = Mapping[Entity, datetime | None]
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def are_complete(marks: Marks) -> bool:
+    """Whether every table has been synced before. If not, the next run has to be a full one."""
+    return all(entity in marks for entity in ENTITIES)
+
+
 def cutoffs_behind(marks: Marks, lookback: timedelta = DEFAULT_LOOKBACK) -> Cutoffs:
     if lookback < timedelta(0):
         raise ValueError("A negative lookback would skip changes.")

@@ -38,6 +38,18 @@ def accepted_writes(calls: DataFrame) -> DataFrame:
     return response_items(calls).where("error IS NULL").select(*DOCUMENT_KEY, "sent_at")
 
 
+def held_documents(copied: DataFrame, calls: DataFrame, copied_at: datetime) -> DataFrame:
+    """The (index_name, id) that the indexes hold by now, given those in their copies and the calls sent since.
+
+    A document's last accepted write decides. Only the responses are read, so a request that was cut in the log counts.
+    """
+    items = response_items(calls.where(F.col("sent_at") > F.lit(copied_at)))
+    accepted = items.where("error IS NULL AND action IN ('index', 'delete')").dropna(subset=DOCUMENT_KEY)
+    writes = accepted.select(*DOCUMENT_KEY, F.struct("sent_at", "call_id", "item_no", "action").alias("write"))
+    last = copied.unionByName(writes, allowMissingColumns=True).groupBy(DOCUMENT_KEY).agg(F.max("write").alias("write"))
+    return last.where("write.action IS DISTINCT FROM 'delete'").drop("write")
+
+
 def rejects(calls: DataFrame) -> DataFrame:
     """One row per refused item, and one with a `problem` and its `evidence` per failed or unreadable call."""
     refused = F.filter(_items(), lambda item: item["error"].isNotNull())

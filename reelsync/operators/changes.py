@@ -1,6 +1,7 @@
 """Finding what changed in the source from its `modified` columns, and which films that affects."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ Changes = Mapping[Entity, DataFrame]
 
 def changed_rows(catalogue: Catalogue, cutoffs: Cutoffs, entity: Entity) -> DataFrame:
     """(id, modified) of the rows modified strictly after their table's cutoff. The filter reaches the scan."""
-    return catalogue.rows(entity).where(_is_changed(cutoffs, entity)).select("id", "modified")
+    return catalogue.rows(entity).where(is_changed(cutoffs, entity)).select("id", "modified")
 
 
-def _is_changed(cutoffs: Cutoffs, entity: Entity) -> Column:
+def is_changed(cutoffs: Cutoffs, entity: Entity) -> Column:
     cutoff, modified = cutoffs.get(entity), F.col("modified")
     return modified.isNotNull() if cutoff is None else modified > F.lit(cutoff)
 
@@ -35,27 +36,15 @@ def all_changed_rows(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
 
 
 def changes_after(
-    catalogue: Catalogue,
-    cutoffs: Cutoffs,
-    entities: Sequence[Entity] = ENTITIES,
-    *,
-    settled: DataFrame | None = None,
-    scratch: Scratch | None = None,
+    catalogue: Catalogue, cutoffs: Cutoffs, entities: Sequence[Entity] = ENTITIES, *, scratch: Scratch | None = None
 ) -> Changes:
-    """The changed rows of some tables, less the (entity, id, modified) edits in `settled`.
+    """The changed rows of some tables.
 
     Spark can't foresee how few rows of a large table have changed, so they are written to `scratch`. If they turn
     out to be few, they are then broadcast and the link tables are not shuffled.
     """
     scratch = scratch or Scratch(catalogue.films.sparkSession)
-
-    def pending(entity: Entity) -> DataFrame:
-        rows = changed_rows(catalogue, cutoffs, entity)
-        if settled is not None:
-            rows = rows.join(settled.where(F.col("entity") == entity.name), ["id", "modified"], "left_anti")
-        return scratch.keep_if_large(rows)
-
-    return {entity: pending(entity) for entity in entities}
+    return {entity: scratch.keep_if_large(changed_rows(catalogue, cutoffs, entity)) for entity in entities}
 
 
 def film_touches(catalogue: Catalogue, changes: Changes) -> DataFrame:
@@ -148,10 +137,16 @@ def high_water_marks(catalogue: Catalogue, previous: Marks, cutoffs: Cutoffs) ->
     return union_all(map(progress, ENTITIES))
 
 
-def as_marks(progress: DataFrame) -> Marks:
-    """The three rows of `high_water_marks` as marks to save."""
-    micros = dict(progress.select("source", F.unix_micros("mark")).collect())
-    return {entity: instant_from_micros(micros[entity.source.name]) for entity in ENTITIES}
+class Progress(NamedTuple):
+    marks: Marks
+    rows_read: Mapping[Entity, int]
+
+
+def as_progress(progress: DataFrame) -> Progress:
+    """The three rows of `high_water_marks` as plain values."""
+    rows = {row.source: row for row in progress.withColumn("mark", F.unix_micros("mark")).collect()}
+    marks = {entity: instant_from_micros(rows[entity.source.name].mark) for entity in ENTITIES}
+    return Progress(marks, {entity: rows[entity.source.name].rows_read for entity in ENTITIES})
 
 
 def change_fanout(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
@@ -162,7 +157,7 @@ def change_fanout(catalogue: Catalogue, cutoffs: Cutoffs) -> DataFrame:
         reach = pairs.rows.groupBy(F.col("member_id").alias("id")).agg(
             F.sum("rows").alias("link_rows"), F.count("*").alias("films")
         )
-        members = catalogue.rows(dimension).select("id", _is_changed(cutoffs, dimension).alias("changed"))
+        members = catalogue.rows(dimension).select("id", is_changed(cutoffs, dimension).alias("changed"))
         joined = members.join(reach, "id", "left").select("id", "link_rows", "films", "changed")
         return joined.fillna({"link_rows": 0, "films": 0, "changed": False})
 

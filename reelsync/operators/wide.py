@@ -1,6 +1,6 @@
 """The catalogue as one flat table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
@@ -15,13 +15,29 @@ def wide_rows(catalogue: Catalogue) -> DataFrame:
     A film without credits or without genre links still appears, with nulls in their place. So does a link to an
     unknown person or genre. Names are attached to the links first, so the fully multiplied rows are never shuffled.
     """
-    persons = catalogue.persons.select("id", F.col("id").alias("person_id"), display_name().alias("person_name"))
-    genres = catalogue.genres.selectExpr("id", "id AS genre_id", "name AS genre")
+    persons, genres = _members(catalogue)
     with_genres = _with_links(catalogue.films, catalogue.genre_links, genres).drop("role")
     wide = _with_links(with_genres, catalogue.credits, persons)
     return wide.select(*FILMS.schema.names, "person_id", "person_name", "role", "genre_id", "genre")
 
 
+def stacked_rows(catalogue: Catalogue, label: Column) -> DataFrame:
+    """The columns of `wide_rows`, with one row for each film and one for each of its links instead of their product.
+
+    Every row also has the `label` of its film, an expression over the film's columns.
+    """
+    stacked, labels = catalogue.films.select("*", label), catalogue.films.select("id", label)
+    for links, members in zip((catalogue.credits, catalogue.genre_links), _members(catalogue), strict=True):
+        named = links.join_members(members).join_roots(labels).rows.drop("member_id")
+        stacked = stacked.unionByName(named.withColumnRenamed("root_id", "id"), allowMissingColumns=True)
+    return stacked
+
+
+def _members(catalogue: Catalogue) -> tuple[DataFrame, DataFrame]:
+    persons = catalogue.persons.select("id", F.col("id").alias("person_id"), display_name().alias("person_name"))
+    return persons, catalogue.genres.selectExpr("id", "id AS genre_id", "name AS genre")
+
+
 def _with_links(films: DataFrame, links: Links, members: DataFrame) -> DataFrame:
     joined = links.join_members(members, "left").join_roots(films, "right")
     return joined.rows.drop("member_id").withColumnRenamed("root_id", "id")

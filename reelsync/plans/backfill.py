@@ -1,25 +1,27 @@
-"""Rebuilding the film index in a new place, a few months at a time, while the old one stays in use."""
+"""Rebuilding the film index in a new place, month by month, while the old one stays in use."""
 
-from collections.abc import Iterator, Mapping
+from datetime import datetime
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
 from reelsync.functions.timestamps import utc_date
-from reelsync.operators.changes import as_marks, high_water_marks
-from reelsync.operators.documents import entry_count, film_documents
+from reelsync.operators.changes import as_progress, high_water_marks
+from reelsync.operators.documents import documents_from_wide_rows, entry_count
+from reelsync.operators.wide import stacked_rows
 from reelsync.schemas import FILM, ROLE_LISTS
+from reelsync.session import run_together
 from reelsync.sources.commits import CommitLog
-from reelsync.sources.files import unique_name
+from reelsync.sources.files import Folder, unique_name
 from reelsync.sources.indexes import open_index
 from reelsync.sources.mark_store import MarkStore
-from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import current_folder, open_catalogue
 
 UNKNOWN_MONTH = "unknown"
-# Every step scans the link tables, so months share a step up to this many films.
-DEFAULT_FILMS_PER_STEP = 50_000_000
+DEFAULT_MONTHS_AT_ONCE = 8
 
 
 def backfill(
@@ -28,34 +30,36 @@ def backfill(
     target: str,
     index_dir: str,
     state_dir: str,
-    films_per_step: int = DEFAULT_FILMS_PER_STEP,
+    months_at_once: int = DEFAULT_MONTHS_AT_ONCE,
 ) -> DataFrame:
     """Write every film's document below `target`, one folder per month of `created`, then switch the index to them.
 
-    Finished months are recorded in `target`. Called again after a stop, it writes only the others, from the snapshot
-    that it began with. The switch also sets the marks in `state_dir` to those of that snapshot, so the next sync
-    brings in whatever was edited meanwhile. Returns one manifest row per month.
+    The source is read once, into a staging table partitioned by month. Each month is then folded from its own
+    partition, written, and recorded in `target`. Called again after a stop, it does only the unrecorded months. The
+    switch sets the marks in `state_dir` to those of the snapshot that was staged, so the next sync brings in whatever
+    was edited meanwhile. Returns one manifest row per month.
     """
-    ledger = CommitLog(spark, target)
-    progress = ledger.head or {"source": current_folder(spark, source), "steps": {}, "published": False}
-    catalogue = open_catalogue(spark, progress["source"])
-    finished = {month for months in progress["steps"].values() for month in months}
-    films_per_month = catalogue.films.groupBy(_created_month()).count().collect()
-
-    for months in _steps({month: films for month, films in films_per_month if month not in finished}, films_per_step):
-        step = unique_name("step")
-        _write_months(catalogue, months, f"{target}/{step}")
-        progress["steps"][step] = months
-        ledger.commit(progress)
-
-    folders = [f"{target}/{step}" for step in progress["steps"]]
-    if not progress["published"]:
-        marks = as_marks(high_water_marks(catalogue, previous={}, cutoffs={}))
-        index = open_index(spark, index_dir, FILM)
-        MarkStore(spark, state_dir).save(marks)
-        index.switch_to(folders)
-        ledger.commit(progress | {"published": True})
-    return _manifest(spark.read.schema(FILM.index_copy.schema).parquet(*folders, recursiveFileLookup=True))
+    ledger, recording = CommitLog(spark, target), Lock()
+    snapshot = ledger.head.get("source") or current_folder(spark, source)
+    catalogue = open_catalogue(spark, snapshot)
+    if not ledger.head:
+        ledger.commit({"source": snapshot, "staged": _stage(catalogue, target), "months": {}, "published": False})
+    staged = Folder(spark, f"{target}/{ledger.head['staged']}")
+    partitions = {name.partition("=")[2]: f"{staged.path}/{name}" for name in staged.names() if "=" in name}
+
+    def finish(month: str) -> None:
+        folder = f"months/{unique_name(month)}"
+        _write_month(spark.read.parquet(partitions[month]), f"{target}/{folder}")
+        with recording:
+            ledger.commit(ledger.head | {"months": ledger.head["months"] | {month: folder}})
+
+    unfinished = [partial(finish, month) for month in partitions if month not in ledger.head["months"]]
+    run_together(spark, unfinished, months_at_once)
+    folders = [f"{target}/{folder}" for folder in ledger.head["months"].values()]
+    if not ledger.head["published"]:
+        _switch(catalogue, folders, index_dir, state_dir)
+        ledger.commit(ledger.head | {"published": True})
+    return _manifest(spark.read.schema(FILM.index_copy.schema).parquet(*folders))
 
 
 def _created_month() -> Column:
@@ -63,25 +67,31 @@ def _created_month() -> Column:
     return F.coalesce(month, F.lit(UNKNOWN_MONTH)).alias("created_month")
 
 
-def _steps(sizes: Mapping[str, int], films_per_step: int) -> Iterator[list[str]]:
-    """Consecutive months, as many to a step as fit and one at least."""
-    months, films = [], 0
-    for month, size in sorted(sizes.items()):
-        if months and films + size > films_per_step:
-            yield months
-            months, films = [], 0
-        months.append(month)
-        films += size
-    if months:
-        yield months
-
-
-def _write_months(catalogue: Catalogue, months: list[str], folder: str) -> None:
-    with Scratch(catalogue.films.sparkSession) as scratch:
-        films = catalogue.films.where(_created_month().isin(months))
-        documents = film_documents(catalogue.for_films(films, scratch)).select("*", _created_month())
-        # Rebalancing gives a small month one file and splits a large month over many tasks.
-        documents.hint("rebalance", "created_month").write.partitionBy("created_month").parquet(folder)
+def _stage(catalogue: Catalogue, target: str) -> str:
+    name = unique_name("staged")
+    # Rebalancing gives a small month one file and splits a large month over many tasks.
+    by_month = stacked_rows(catalogue, _created_month()).hint("rebalance", "created_month")
+    by_month.write.partitionBy("created_month").parquet(f"{target}/{name}")
+    return name
+
+
+def _write_month(staged_rows: DataFrame, folder: str) -> None:
+    documents_from_wide_rows(staged_rows).write.parquet(folder)
+
+
+def _switch(catalogue: Catalogue, folders: list[str], index_dir: str, state_dir: str) -> None:
+    """Index and marks can't change at one instant, so in between the marks are behind both the old and the new index."""
+    spark = catalogue.films.sparkSession
+    reached = as_progress(high_water_marks(catalogue, previous={}, cutoffs={})).marks
+    index, mark_store = open_index(spark, index_dir, FILM), MarkStore(spark, state_dir)
+    mark_store.save({entity: _earlier(mark, reached[entity]) for entity, mark in mark_store.load().items()})
+    index.switch_to(folders)
+    mark_store.save(reached)
+
+
+def _earlier(one: datetime | None, other: datetime | None) -> datetime | None:
+    """A mark without a time is before all others."""
+    return one and other and min(one, other)
 
 
 def _manifest(documents: DataFrame) -> DataFrame:

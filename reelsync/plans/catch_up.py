@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import utc_date
-from reelsync.marks import DEFAULT_LOOKBACK, Marks, cutoffs_behind, instant_from_micros
+from reelsync.marks import DEFAULT_LOOKBACK, Marks, are_complete, cutoffs_behind, instant_from_micros
 from reelsync.operators.changes import all_changed_rows, changes_after, film_touches
-from reelsync.plans.sync import rebuild_films
+from reelsync.operators.documents import film_documents
 from reelsync.schemas import ENTITIES, FILM
 from reelsync.sources.indexes import open_index
 from reelsync.sources.mark_store import MarkStore
@@ -19,14 +19,15 @@ from reelsync.sources.tables import open_catalogue
 def catch_up(
     spark: SparkSession, source: str, index_dir: str, state_dir: str, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> DataFrame:
-    """For each UTC day with changes, oldest first, rebuild the films affected, store the index and then the marks.
+    """For each UTC day with changes, oldest first, store the films affected in the index, and then the marks.
 
-    The film index ends as after one incremental run. After a stop it goes on from the last saved marks. Returns one
+    The documents of all queued films are built once, so the passes over the links do not grow with the days. The film
+    index ends as after one incremental run. After a stop it goes on from the last saved marks. Returns one
     (run_day, changed_rows, rebuilt, inserted, index_size) row per run.
     """
     mark_store = MarkStore(spark, state_dir)
     marks = mark_store.load()
-    if any(entity not in marks for entity in ENTITIES):
+    if not are_complete(marks):
         raise ValueError(f"There are no marks to catch up from in {state_dir}. Run a first sync.")
     index = open_index(spark, index_dir, FILM)
     catalogue = open_catalogue(spark, source)
@@ -38,8 +39,9 @@ def catch_up(
         touched = film_touches(catalogue, changes).select("id", run_day).distinct()
         queue = scratch.keep(touched.join(catalogue.films.select("id"), "id"))
         runs = materialise(_runs(all_changed_rows(catalogue, cutoffs).select("*", run_day), queue, index.read()))
+        documents = scratch.keep(film_documents(catalogue.for_films(queue.select("id").distinct(), scratch)))
         for run in sorted(runs.select("run_day", "reached").collect()):
-            rebuild_films(index, catalogue, queue.where(F.col("run_day") == run.run_day))
+            index.merge(documents.join(queue.where(F.col("run_day") == run.run_day), "id", "left_semi"))
             marks = _advanced(marks, run.reached.asDict())
             mark_store.save(marks)
     return runs.drop("reached")

@@ -1,42 +1,87 @@
 """Index writes exported as request files, for a search service that Spark can't reach."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
 from reelsync.operators.bulk_actions import catalogue_upserts, delete_actions
-from reelsync.operators.bulk_log import actions_to_retry
-from reelsync.operators.combine import union_all
+from reelsync.operators.bulk_log import actions_to_retry, held_documents
+from reelsync.operators.combine import labelled_union, union_all
 from reelsync.operators.orphans import orphans
-from reelsync.schemas import Entity
-from reelsync.sources.request_files import DEFAULT_ACTIONS_PER_FILE, write_requests
-from reelsync.sources.tables import write_table
+from reelsync.operators.search_log import hits, last_seen
+from reelsync.schemas import BULK_CALLS, ENTITIES, FILM, SEARCH_PAGES, Entity
+from reelsync.sources.request_files import FileLimits, publish_requests, write_requests
+from reelsync.sources.scratch import Scratch
+from reelsync.sources.tables import checked_table, open_tables, write_table
 
 
-def export_upserts(catalogue: Catalogue, target: str, actions_per_file: int = DEFAULT_ACTIONS_PER_FILE) -> None:
+def export_upserts(catalogue: Catalogue, target: str, limits: FileLimits = FileLimits()) -> None:
     """Write the requests that store every film, person and genre document."""
-    write_requests(catalogue_upserts(catalogue), target, actions_per_file)
+    write_requests(catalogue_upserts(catalogue), target, limits)
 
 
 def export_deletes(
     indexes: Mapping[Entity, DataFrame],
     catalogue: Catalogue,
     target: str,
-    actions_per_file: int = DEFAULT_ACTIONS_PER_FILE,
+    limits: FileLimits = FileLimits(),
     *,
     allow_empty_source: bool = False,
 ) -> None:
     """Write the requests that remove each index's orphans. The indexes themselves stay as they are."""
-    deletes = [
-        delete_actions(orphans(index, catalogue.rows(entity), allow_empty_source=allow_empty_source), entity.index_name)
-        for entity, index in indexes.items()
-    ]
-    write_requests(union_all(deletes), target, actions_per_file)
+    sources = {entity: catalogue.rows(entity) for entity in indexes}
+    write_requests(_orphan_deletes(indexes, sources, allow_empty_source), target, limits)
+
+
+def request_deletes(
+    spark: SparkSession,
+    source: str,
+    copy_dir: str,
+    target: str,
+    copied_at: datetime,
+    *,
+    write_log_dir: str | None = None,
+    search_log_dir: str | None = None,
+    allow_empty_source: bool = False,
+    limits: FileLimits = FileLimits(),
+) -> str:
+    """The daily delete run as request files: publish in `target` the deletes still needed, and return their folder.
 
+    What the indexes hold by now is worked out from their copies in `copy_dir` and the writes logged since `copied_at`.
+    With `search_log_dir`, the hits of the fetched pages stand in for the film copy. Those ids are fixed before the
+    source is opened, so a row that is added and indexed meanwhile is never taken for an orphan. An empty source table
+    gives no deletes unless that is allowed. A rerun's requests take the place of the earlier run's.
+    """
 
-def export_retries(calls: DataFrame, target: str, actions_per_file: int = DEFAULT_ACTIONS_PER_FILE) -> DataFrame:
+    def copied_ids(entity: Entity) -> DataFrame:
+        if entity == FILM and search_log_dir:
+            return last_seen(hits(checked_table(spark, search_log_dir, SEARCH_PAGES))).select("id")
+        return checked_table(spark, copy_dir, entity.index_copy).select("id")
+
+    held = labelled_union("index_name", {entity.index_name: copied_ids(entity) for entity in ENTITIES})
+    if write_log_dir:
+        held = held_documents(held, checked_table(spark, write_log_dir, BULK_CALLS), copied_at)
+    with Scratch(spark) as scratch:
+        held = scratch.keep(held)
+        indexes = {entity: held.where(F.col("index_name") == entity.index_name) for entity in ENTITIES}
+        sources = dict(zip(ENTITIES, open_tables(spark, source, [entity.source for entity in ENTITIES]), strict=True))
+        return publish_requests(_orphan_deletes(indexes, sources, allow_empty_source), target, limits)
+
+
+def export_retries(calls: DataFrame, target: str, limits: FileLimits = FileLimits()) -> DataFrame:
     """Write the logged actions worth sending again, as `target/requests` and as the returned `target/actions`."""
     retries = write_table(actions_to_retry(calls), f"{target}/actions")
-    write_requests(retries, f"{target}/requests", actions_per_file)
+    write_requests(retries, f"{target}/requests", limits)
     return retries
+
+
+def _orphan_deletes(
+    indexes: Mapping[Entity, DataFrame], sources: Mapping[Entity, DataFrame], allow_empty_source: bool
+) -> DataFrame:
+    return union_all(
+        delete_actions(orphans(index, sources[entity], allow_empty_source=allow_empty_source), entity.index_name)
+        for entity, index in indexes.items()
+    )

@@ -5,12 +5,11 @@ from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
-from reelsync.marks import Marks, cutoffs_behind
-from reelsync.operators.changes import all_changed_rows, as_marks, changes_after, dirty_film_ids, high_water_marks
-from reelsync.schemas import ENTITIES
+from reelsync.marks import Marks, are_complete, cutoffs_behind
+from reelsync.operators.changes import Progress, as_progress, changes_after, dirty_film_ids, high_water_marks
+from reelsync.schemas import ENTITIES, FILM, Entity
 from reelsync.session import run_together
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import Scratch
@@ -19,38 +18,37 @@ from reelsync.sources.scratch import Scratch
 class SyncRun:
     """One load run. It is `full` if asked to be, or if any table has no mark yet.
 
-    A table's last edits stay within the lookback of its mark for as long as the table is quiet, so one edit of a
-    large genre would rebuild its films in every run. An edit therefore counts as settled once two runs have synced
-    it. One is not enough: the tables are not extracted at one instant, and the first may have missed links that
-    were saved with the edit.
+    An edit is synced by every run for as long as it is within the lookback of its table's mark. Links carry no
+    timestamp, so that is what brings in those that became visible some time after the edit they were saved with.
     """
 
     def __init__(self, catalogue: Catalogue, mark_store: MarkStore, lookback: timedelta, incremental: bool):
         self._catalogue = catalogue
         self._mark_store = mark_store
-        self._lookback = lookback
         self._previous = mark_store.load()
         self._cutoffs = cutoffs_behind(self._previous, lookback)
-        self.full = not incremental or any(entity not in self._previous for entity in ENTITIES)
+        self.full = not incremental or not are_complete(self._previous)
 
-    @cached_property
+    @property
     def marks(self) -> Marks:
         """How far this run gets."""
-        return as_marks(high_water_marks(self._catalogue, self._previous, self._cutoffs))
+        return self._progress.marks
+
+    @property
+    def edited(self) -> list[Entity]:
+        """The tables that have changed rows."""
+        return [entity for entity in ENTITIES if self._progress.rows_read[entity]]
 
     def dirty_film_ids(self, scratch: Scratch) -> DataFrame:
-        """The films that an incremental run has to rebuild."""
-        settled = self._mark_store.overlap().where("settled")
-        changes = changes_after(self._catalogue, self._cutoffs, settled=settled, scratch=scratch)
+        """The films that an incremental run has to rebuild. The links of a table without changes are not searched."""
+        changes = changes_after(self._catalogue, self._cutoffs, self.edited or [FILM], scratch=scratch)
         return dirty_film_ids(self._catalogue, changes)
 
     def write_then_save_marks(self, *writes: Callable[[], None]) -> None:
         """Do the run's writes side by side. The marks are saved only if all of them succeed."""
-        overlap, *_ = run_together(self._catalogue.films.sparkSession, [self._draft_overlap, *writes])
-        self._mark_store.save(self.marks, overlap)
-
-    def _draft_overlap(self) -> str:
-        synced_now = all_changed_rows(self._catalogue, cutoffs_behind(self.marks, self._lookback))
-        synced_before = self._mark_store.overlap().withColumn("settled", F.lit(True))
-        edits = synced_now.join(synced_before, synced_now.columns, "left").fillna({"settled": False})
-        return self._mark_store.draft_overlap(edits)
+        marks, *_ = run_together(self._catalogue.films.sparkSession, [lambda: self.marks, *writes])
+        self._mark_store.save(marks)
+
+    @cached_property
+    def _progress(self) -> Progress:
+        return as_progress(high_water_marks(self._catalogue, self._previous, self._cutoffs))

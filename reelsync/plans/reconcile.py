@@ -12,7 +12,7 @@ from reelsync.sources.commits import retry_on_conflict
 from reelsync.sources.files import unique_name
 from reelsync.sources.indexes import open_index
 from reelsync.sources.quarantine import write_sifted
-from reelsync.sources.request_files import DEFAULT_ACTIONS_PER_FILE, write_requests
+from reelsync.sources.request_files import FileLimits, write_requests
 from reelsync.sources.tables import open_tables, write_table
 
 
@@ -51,7 +51,7 @@ def request_deletes_from_search(
     target: str,
     *,
     allow_empty_source: bool = False,
-    actions_per_file: int = DEFAULT_ACTIONS_PER_FILE,
+    limits: FileLimits = FileLimits(),
 ) -> DataFrame:
     """Write delete requests for the films that fetched search pages show and the source lacks.
 
@@ -61,5 +61,5 @@ def request_deletes_from_search(
     indexed = last_seen(write_sifted(hits(pages), f"{target}/hits").parsed)
     (films,) = open_tables(pages.sparkSession, source, [FILM.source])
     gone = write_table(orphans(indexed, films, allow_empty_source=allow_empty_source), f"{target}/orphans")
-    write_requests(delete_actions(gone, FILM.index_name), f"{target}/requests", actions_per_file)
+    write_requests(delete_actions(gone, FILM.index_name), f"{target}/requests", limits)
     return gone

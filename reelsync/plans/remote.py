@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.wire import error_field, response_items
@@ -13,6 +13,7 @@ from reelsync.operators.combine import union_all
 from reelsync.operators.orphans import orphans
 from reelsync.plans.progress import SyncRun
 from reelsync.schemas import ENTITIES, FILM, INT, TEXT, Entity, struct_of
+from reelsync.sources.commits import retry_on_conflict
 from reelsync.sources.files import unique_name
 from reelsync.sources.keyed_table import KeyedTable
 from reelsync.sources.mark_store import MarkStore
@@ -24,8 +25,8 @@ OUTCOMES = struct_of(index_name=TEXT, id=TEXT, action=TEXT, status=INT, error_ty
 
 
 def open_rejects(spark: SparkSession, state_dir: str) -> KeyedTable:
-    """The documents that the service refused in the last load run."""
-    return KeyedTable(spark, f"{state_dir}/rejects", OUTCOMES, ["index_name", "id"])
+    """The writes that the service refused in the last load run, and in the last delete run on each index."""
+    return KeyedTable(spark, f"{state_dir}/rejects", OUTCOMES, ["index_name", "id", "action"])
 
 
 def push_documents(
@@ -42,15 +43,15 @@ def push_documents(
     The marks advance only after every request was answered in full and the refused documents were stored. The next
     run offers those again. A failed request raises and leaves the marks alone.
     """
-    mark_store, rejects = MarkStore(spark, state_dir), open_rejects(spark, state_dir)
+    mark_store = MarkStore(spark, state_dir)
     catalogue = open_catalogue(spark, source)
     run = SyncRun(catalogue, mark_store, lookback, incremental)
     with Scratch(spark) as scratch:
         if not run.full:
-            refused = rejects.read().where(F.col("index_name") == FILM.index_name).select("id")
+            refused = open_rejects(spark, state_dir).read().where(F.col("index_name") == FILM.index_name).select("id")
             catalogue = catalogue.for_films(run.dirty_film_ids(scratch).unionByName(refused), scratch)
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
-    run.write_then_save_marks(lambda: rejects.replace(outcomes.where("rejected")))
+    run.write_then_save_marks(lambda: _store_rejects(outcomes, state_dir, replacing=F.col("action") == "index"))
     return outcomes
 
 
@@ -66,7 +67,7 @@ def push_deletes(
     """Scan indexes and delete the documents whose source row is gone. Returns the outcome of each delete.
 
     The scans end before the source is opened, so a row that is added and indexed meanwhile is never taken for an
-    orphan. A refused delete leaves its orphan for the next run to find.
+    orphan. Refused deletes are stored with the other rejects, and leave their orphans for the next run to find.
     """
     with Scratch(spark) as scratch:
         indexed = [scratch.keep(service.scan_ids(spark, entity.index_name)) for entity in entities]
@@ -75,7 +76,24 @@ def push_deletes(
             delete_actions(orphans(ids, rows, allow_empty_source=allow_empty_source), entity.index_name)
             for entity, ids, rows in zip(entities, indexed, tables, strict=True)
         ]
-        return _deliver(service, union_all(deletes), state_dir)
+        outcomes = _deliver(service, union_all(deletes), state_dir)
+    scanned = F.col("index_name").isin([entity.index_name for entity in entities])
+    _store_rejects(outcomes, state_dir, replacing=(F.col("action") == "delete") & scanned)
+    return outcomes
+
+
+def sync_service(spark: SparkSession, source: str, service: SearchService, state_dir: str) -> DataFrame:
+    """The delete run and then a full load run, so that the marks advance only when the rejects of both are stored."""
+    deletes = push_deletes(spark, source, service, state_dir)
+    return push_documents(spark, source, service, state_dir).unionByName(deletes)
+
+
+def _store_rejects(outcomes: DataFrame, state_dir: str, replacing: Column) -> None:
+    def store() -> None:
+        rejects = open_rejects(outcomes.sparkSession, state_dir)
+        rejects.replace(rejects.read().where(~replacing).unionByName(outcomes.where("rejected").drop("rejected")))
+
+    retry_on_conflict(store)
 
 
 def _deliver(service: SearchService, actions: DataFrame, state_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.catalogue import Catalogue
 from reelsync.marks import DEFAULT_LOOKBACK, Cutoffs, cutoffs_behind
-from reelsync.operators.changes import as_marks, changes_after, dirty_film_ids, high_water_marks
+from reelsync.operators.changes import as_progress, changes_after, dirty_film_ids, high_water_marks
 from reelsync.operators.documents import film_documents, named_documents
 from reelsync.operators.orphans import orphans
 from reelsync.operators.upserts import new_or_renamed, write_outcomes
@@ -55,7 +55,7 @@ def _sync_films(index: KeyedTable, catalogue: Catalogue, run: SyncRun) -> None:
             old = index.read()
             kept_ids = scratch.keep_if_large(orphans(old.select("id"), catalogue.films, allow_empty_source=True))
             index.replace(film_documents(catalogue).unionByName(old.join(kept_ids, "id", "left_semi")))
-        else:
+        elif run.edited:
             rebuild_films(index, catalogue, run.dirty_film_ids(scratch))
 
 
@@ -90,7 +90,7 @@ def advance_marks(
     previous = mark_store.load()
     cutoffs = cutoffs_behind(previous, lookback)
     progress = materialise(high_water_marks(open_catalogue(spark, source), previous, cutoffs))
-    mark_store.save(as_marks(progress))
+    mark_store.save(as_progress(progress).marks)
     return progress
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.operators import bulk_log, search_log
-from reelsync.plans.exports import export_deletes, export_retries, export_upserts
-from reelsync.queries.workspace import Workspace
+from reelsync.plans.exports import export_deletes, export_retries, export_upserts, request_deletes
+from reelsync.queries.workspace import Workspace, copied_at
 from reelsync.schemas import BULK_CALLS, ENTITIES, SEARCH_PAGES
 from reelsync.sources.quarantine import write_sifted
 from reelsync.sources.request_files import read_requests
@@ -29,6 +29,13 @@ def bulk_delete_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, target).select("index_name", "id", "action_line")
 
 
+def delete_request_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request the deletes still needed after the writes logged since the indexes were copied, and read them back."""
+    target = Workspace(spark).output
+    request_deletes(spark, data_dir, data_dir, target, copied_at(spark), write_log_dir=data_dir)
+    return read_requests(spark, target).select("index_name", "id", "action_line")
+
+
 def bulk_retry_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the logged actions that failed for a passing reason and were not superseded, and list them."""
     return export_retries(read_table(spark, data_dir, BULK_CALLS), Workspace(spark).output)

@@ -1,14 +1,24 @@
 """The results of `bulk`, stated in DuckDB SQL."""
 
-from reelsync.queries.shared_sql import ACTIONS, DELETABLE, HITS, ITEMS, SENT_FILMS, in_utc
+from reelsync.queries.shared_sql import ACTIONS, COPIED_AT, DELETABLE, HITS, ITEMS, SENT_FILMS, in_utc
 
 BULK_DOCUMENT_IMPORT = f"WITH {SENT_FILMS} FROM sent_films"
 SEARCH_HITS = f"WITH {HITS} SELECT fetch_id, hit_no, scan_id, id, total FROM hits"
 
-BULK_DELETE_EXPORT = f"""
-WITH {DELETABLE}
-SELECT index_name, id, json_object('delete', json_object('_index', index_name, '_id', id))::VARCHAR AS action_line
-FROM deletable
+_DELETE_LINE = "json_object('delete', json_object('_index', index_name, '_id', id))::VARCHAR AS action_line"
+
+BULK_DELETE_EXPORT = f"WITH {DELETABLE} SELECT index_name, id, {_DELETE_LINE} FROM deletable"
+
+DELETE_REQUEST_RUN = f"""
+WITH {DELETABLE}, {ITEMS}, last_writes AS (
+    FROM items WHERE sent_at > {COPIED_AT} AND action IN ('index', 'delete') AND id IS NOT NULL AND NOT failed
+    QUALIFY row_number() OVER (PARTITION BY index_name, id ORDER BY sent_at DESC, call_id DESC, item_no DESC) = 1
+), held AS (
+    SELECT index_name, id FROM last_writes WHERE action = 'index'
+    UNION ALL SELECT index_name, id FROM indexed ANTI JOIN last_writes USING (index_name, id)
+)
+SELECT index_name, id, {_DELETE_LINE}
+FROM held ANTI JOIN source_rows USING (index_name, id) WHERE index_name IN (SELECT index_name FROM source_rows)
 """
 
 BULK_REJECTS = f"""

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.operators.combine import labelled_union
+from reelsync.operators.combine import labelled_union, union_all
 from reelsync.operators.documents import entry_count, named_documents
 from reelsync.operators.upserts import name_outcomes
 from reelsync.plans.backfill import backfill
 from reelsync.plans.catch_up import catch_up
+from reelsync.plans.change_extract import sync_changes
 from reelsync.plans.sync import refresh_dimension, sync_edits, sync_indexes
 from reelsync.queries.workspace import Workspace, cutoffs
 from reelsync.schemas import DIMENSIONS, FILM, GENRE, MEMBER_LISTS, PERSON, Entity
@@ -24,6 +25,17 @@ def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced(spark, data_dir, incremental=True).read_index(FILM)
 
 
+def sync_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync from an extract of only what has changed. Returns the films stored, with their number of extracted links."""
+    workspace = Workspace(spark)
+    workspace.take_over(data_dir)
+    extract = sync_changes(spark, data_dir, workspace.output, workspace.index_dir, workspace.state_dir)
+    links = union_all(extract.links(dimension).rows for dimension in DIMENSIONS)
+    counts = links.groupBy(F.col("root_id").alias("id")).agg(F.count("*").alias("link_rows"))
+    stored = workspace.read_index(FILM).join(extract.films, "id", "left_semi")
+    return stored.join(counts, "id", "left").fillna({"link_rows": 0})
+
+
 def synced_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An outline of every document in all three indexes after a full run on the copies."""
     return _outline(_synced(spark, data_dir, incremental=False))

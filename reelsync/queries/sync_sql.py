@@ -32,6 +32,12 @@ SYNC_GENRE_EDITS = _edits_synced("genre")
 SYNC_PERSON_INDEX = _refreshed("person")
 SYNC_GENRE_INDEX = _refreshed("genre")
 
+SYNC_FROM_CHANGES = f"""
+WITH {FRESH}, {TOUCHES}
+SELECT *, (SELECT count(*) FROM links WHERE film_id = fresh.id) AS link_rows
+FROM fresh WHERE id IN (SELECT film_id FROM touches)
+"""
+
 SYNC_FIRST_LOAD = f"""
 WITH {FRESH}, {SOURCE_ROWS}, {INDEXED}
 {_FILM_OUTLINE} FROM fresh

@@ -1,40 +1,23 @@
 """The saved progress of the load runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from reelsync.marks import Marks, parse_instant
-from reelsync.schemas import BOOLEAN, ENTITIES, INSTANT, TEXT, struct_of
+from reelsync.schemas import ENTITIES
 from reelsync.sources.commits import CommitLog
-from reelsync.sources.files import unique_name
-
-_OVERLAP = struct_of(entity=TEXT, id=TEXT, modified=INSTANT, settled=BOOLEAN)
 
 
 class MarkStore:
     """Keeps the marks of all tables in one commit, so that they advance together or not at all."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self._spark = spark
-        self._location = f"{state_dir}/marks"
-        self._commits = CommitLog(spark, self._location)
+        self._commits = CommitLog(spark, f"{state_dir}/marks")
 
     def load(self) -> Marks:
         """The saved marks; none if the state is missing or empty."""
         saved = {name: text and parse_instant(text) for name, text in self._commits.head.get("marks", {}).items()}
         return {entity: saved[entity.source.name] for entity in ENTITIES if entity.source.name in saved}
 
-    def overlap(self) -> DataFrame:
-        """The edits just behind the marks that have been synced, as (entity, id, modified, settled)."""
-        folder = self._commits.head.get("overlap")
-        return self._spark.read.schema(_OVERLAP).parquet(*([f"{self._location}/{folder}"] if folder else []))
-
-    def draft_overlap(self, edits: DataFrame) -> str:
-        """Write an overlap and return its name. It takes effect only when it is saved with marks."""
-        name = unique_name(f"overlap-{self._commits.version + 1}")
-        edits.select(_OVERLAP.names).write.parquet(f"{self._location}/{name}")
-        return name
-
-    def save(self, marks: Marks, overlap: str | None = None) -> None:
-        """Without an `overlap`, the next run takes every edit within its lookback for new."""
+    def save(self, marks: Marks) -> None:
         texts = {entity.source.name: mark and mark.isoformat() for entity, mark in marks.items()}
-        self._commits.commit({"marks": texts, "overlap": overlap})
+        self._commits.commit({"marks": texts})

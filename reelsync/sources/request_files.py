@@ -1,27 +1,61 @@
 """Bulk request files: UTF-8 NDJSON, one folder per index, each file a request body that is ready to send."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelsync.functions.wire import request_actions, request_lines, request_text
+from reelsync.sources.commits import CommitLog
+from reelsync.sources.files import unique_name
+
+
+@dataclass(frozen=True)
+class FileLimits:
+    """The most that one request file holds. Only an action that is larger by itself exceeds `bytes`, alone in its file."""
+
+    actions: int = 5_000
+    bytes: int = 8 * 1024 * 1024
 
-DEFAULT_ACTIONS_PER_FILE = 5_000
+    def __post_init__(self):
+        if min(self.actions, self.bytes) < 1:
+            raise ValueError("The limits of a request file must be at least 1.")
 
 
-def write_requests(actions: DataFrame, target: str, actions_per_file: int = DEFAULT_ACTIONS_PER_FILE) -> None:
+def write_requests(actions: DataFrame, target: str, limits: FileLimits = FileLimits()) -> None:
     """Write (action, index_name, id, document_line) rows below `target`, which must not exist yet.
 
-    An action and its document are one record, so no file boundary parts them. Every file ends with a line feed,
-    and an index without actions gets no file.
+    No file boundary parts an action from its document. Every file ends with a line feed, and an index without actions
+    gets no file.
     """
-    if actions_per_file < 1:
-        raise ValueError("actions_per_file must be at least 1.")
-    records = actions.select("index_name", request_text().alias("value"))
-    records.write.option("maxRecordsPerFile", actions_per_file).partitionBy("index_name").text(target, lineSep="\n")
+    records = actions.select("index_name", "id", request_text().alias("text"), F.spark_partition_id().alias("part"))
+    in_order = Window.partitionBy("index_name", "part").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    size = F.octet_length("text") + 1
+    end = F.sum(size).over(in_order)
+    # A file is the records that begin and end between the same two multiples of the byte limit.
+    spans = (F.row_number().over(in_order) - 1) / limits.actions, (end - size) / limits.bytes, (end - 1) / limits.bytes
+    files = records.withColumn("file", F.array(*map(F.floor, spans))).groupBy("index_name", "part", "file")
+    bodies = files.agg(F.array_join(F.collect_list("text"), "\n").alias("body")).select("index_name", "body")
+    bodies.write.option("maxRecordsPerFile", 1).partitionBy("index_name").text(target, lineSep="\n")
+
+
+def publish_requests(actions: DataFrame, target: str, limits: FileLimits = FileLimits()) -> str:
+    """Write the actions to a new folder of `target` and return it. Once whole, it replaces any published earlier."""
+    commits = CommitLog(actions.sparkSession, target)
+    name = unique_name(f"requests-{commits.version + 1}")
+    write_requests(actions, f"{target}/{name}", limits)
+    commits.commit({"requests": name})
+    return f"{target}/{name}"
+
+
+def current_requests(spark: SparkSession, target: str) -> str:
+    """Where the requests of `target` are now: in the folder last published there, or else in `target` itself."""
+    published = CommitLog(spark, target).head.get("requests")
+    return f"{target}/{published}" if published else target
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The actions in the request files below `folder`: (action, index_name, id, action_line, document_line)."""
-    bodies = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    """The actions in the current request files of `folder`: (action, index_name, id, action_line, document_line)."""
+    bodies = spark.read.text(current_requests(spark, folder), wholetext=True, recursiveFileLookup=True)
     lines = bodies.select(request_lines(F.col("value")).alias("lines"))
     return lines.select(F.inline(request_actions(F.col("lines"), check_documents=False))).drop("action_no")

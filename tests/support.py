@@ -2,17 +2,19 @@
 
 import json
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reelsync.schemas import Table
@@ -96,11 +98,10 @@ class Stop(Exception):
 @contextmanager
 def stopping(owner: object, name: str, on_call: int = 1) -> Iterator[None]:
     """Make a function or method raise `Stop` at its nth call, before it does anything."""
-    original, calls = getattr(owner, name), []
+    original, calls = getattr(owner, name), count(1)
 
     def stand_in(*args, **kwargs):
-        calls.append(None)
-        if len(calls) == on_call:
+        if next(calls) == on_call:
             raise Stop
         return original(*args, **kwargs)
 
@@ -116,3 +117,23 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def counting_scans(spark: SparkSession) -> Iterator[Counter]:
+    """By the end of the block, how many scans of each table the jobs within it have planned."""
+    scans, history = Counter(), spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    spark.range(1).count()
+    before = last_execution()
+    yield scans
+    for execution in range(before + 1, last_execution() + 1):
+        plan = history.execution(execution).get().physicalPlanDescription()
+        tree, _, details = plan.rpartition("== Initial Plan ==")[2].partition("\n\n")
+        for step in re.findall(r"Scan parquet +\((\d+)\)", tree):
+            location = re.search(rf"^\({step}\) Scan.*?^Location: ([^\n]*)", details, re.MULTILINE | re.DOTALL)[1]
+            scans.update(re.findall(r"(\w+)\.parquet\]", location))

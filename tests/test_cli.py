@@ -3,9 +3,10 @@
 import pytest
 
 from reelsync import cli
-from reelsync.queries import documents_sql, indexes_sql, streams_sql, sync_sql
+from reelsync.queries import bulk_sql, documents_sql, indexes_sql, streams_sql, sync_sql
 from reelsync.schemas import FILM, PERSON
 from reelsync.sources.indexes import open_index
+from reelsync.sources.request_files import read_requests
 from reelsync.streaming.feed_tables import RebuildQueue
 from reelsync.streaming.write_tables import DeadLetters
 from tests import awkward
@@ -83,6 +84,26 @@ def test_export(run, tmp_path):
     assert len(list(tmp_path.glob("OUT/index_name=genre/part-*"))) == len(awkward.GENRES)
 
 
+@pytest.fixture
+def read_deletes(spark, tmp_path):
+    return lambda: read_requests(spark, str(tmp_path / "OUT")).select("index_name", "id", "action_line")
+
+
+def test_exporting_the_deletes_of_stored_indexes(run, read_deletes, awkward_dir):
+    run("take-over --copies DATA --copied-at 2024-06-01T06:00 --index INDEX --state STATE")
+    run("export-deletes --source DATA --index INDEX --target OUT --bytes-per-file 200")
+    assert_same(read_deletes(), run_sql(bulk_sql.BULK_DELETE_EXPORT, awkward_dir))
+
+
+def test_requesting_deletes_from_copies_and_logs(run, read_deletes, awkward_dir, tmp_path, capsys):
+    job = "request-deletes --source DATA --copies DATA --copied-at 2024-06-01T03:00Z --target OUT"
+    run(f"{job} --write-log DATA")
+    assert capsys.readouterr().out.startswith(str(tmp_path / "OUT" / "requests-1-"))
+    assert_same(read_deletes(), run_sql(bulk_sql.DELETE_REQUEST_RUN, awkward_dir))
+    run(f"{job} --search-log DATA")
+    assert set(by_id(read_deletes().where("index_name = 'movie_test'"))) == {"F1", "deleted", "early"}
+
+
 def test_query(run, spark, awkward_dir, tmp_path):
     run("query --name film_wide --data DATA --target OUT")
     assert_same(spark.read.parquet(str(tmp_path / "OUT")), run_sql(documents_sql.FILM_WIDE, awkward_dir))

@@ -5,12 +5,19 @@ import re
 import pytest
 
 from reelsync.operators.bulk_log import response_items
-from reelsync.queries import changes, documents
-from reelsync.schemas import BULK_CALLS
+from reelsync.operators.documents import documents_from_wide_rows
+from reelsync.operators.skew import HOT_ROWS_SETTING
+from reelsync.plans.snapshot import take_snapshot
+from reelsync.plans.sync import sync_indexes
+from reelsync.queries import audits, changes, documents, estimates
+from reelsync.schemas import BULK_CALLS, CREDITS, ENTITIES
 from reelsync.session import temporary_settings
-from reelsync.sources.tables import read_table
+from reelsync.sources.mark_store import MarkStore
+from reelsync.sources.scratch import materialise
+from reelsync.sources.tables import read_catalogue, read_table
+from tests.awkward import june
 from tests.sql_cases import QUERIES
-from tests.support import AS_IF_LARGE, plan_of
+from tests.support import AS_IF_LARGE, counting_scans, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +57,49 @@ def test_reading_responses_needs_no_shuffle_and_no_request_text(spark, awkward_d
 )
 def test_nothing_is_broadcast_by_force_or_leaves_the_jvm(spark, awkward_dir, name):
     assert not re.search("Broadcast|Cartesian|Python|Pandas|Arrow", plan_of(QUERIES[name](spark, awkward_dir)))
+
+
+@pytest.fixture
+def hot_films(spark):
+    with temporary_settings(spark, {HOT_ROWS_SETTING: 2}):
+        yield
+
+
+# One pass estimates the hot keys, one finds the dirty films where a job needs them, and one feeds the fold.
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [("film_documents", 2), ("sync_full", 2), ("index_backfill", 2), ("sync_incremental", 3), ("sync_catch_up", 3)],
+)
+def test_passes_over_the_credits_with_hot_films(spark, awkward_dir, hot_films, name, passes):
+    with counting_scans(spark) as scans:
+        QUERIES[name](spark, awkward_dir).collect()
+    assert scans[CREDITS.name] == passes
+
+
+def test_a_snapshot_brings_its_estimate_of_the_hot_keys(spark, awkward_dir, workspace, hot_films):
+    take_snapshot(read_catalogue(spark, awkward_dir), workspace.output)
+    with counting_scans(spark) as scans:
+        sync_indexes(spark, workspace.output, workspace.index_dir, workspace.state_dir)
+    assert scans[CREDITS.name] == 1
+
+
+def test_a_run_without_changes_reads_no_link(spark, awkward_dir, workspace):
+    MarkStore(spark, workspace.state_dir).save(dict.fromkeys(ENTITIES, june(20)))
+    with counting_scans(spark) as scans:
+        sync_indexes(spark, awkward_dir, workspace.index_dir, workspace.state_dir, incremental=True)
+    assert scans[CREDITS.name] == 0
+
+
+def test_the_flat_table_is_folded_in_one_scan_and_one_shuffle(spark, awkward_dir):
+    steps = operators(plan_of(documents_from_wide_rows(materialise(documents.film_wide(spark, awkward_dir)))))
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 1)
+
+
+def test_genre_scores_are_never_shuffled(spark, awkward_dir):
+    keys = re.findall(r"hashpartitioning\(([^)]*)", plan_of(estimates.genre_suggestions(spark, awkward_dir)))
+    assert len(keys) == 3 and not any("genre_id" in key for key in keys)
+
+
+def test_the_links_of_dirty_films_are_left_out_of_the_search_for_blind_spots(spark, awkward_dir):
+    plan = plan_of(audits.incremental_blind_spots(spark, awkward_dir))
+    assert len(re.findall(r"Left keys \[1\]: \[film_work_id#\d+\]\n.*\nJoin type: LeftSemi", plan)) == 2

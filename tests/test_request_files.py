@@ -13,8 +13,11 @@ from reelsync.plans.reconcile import request_deletes_from_search
 from reelsync.queries import documents_sql
 from reelsync.queries.bulk import bulk_upsert_export
 from reelsync.sources.quarantine import write_sifted
+from reelsync.sources.request_files import FileLimits, read_requests, write_requests
 from reelsync.sources.tables import read_catalogue, read_table
-from tests.support import as_sent, records, run_sql
+from tests import awkward
+from tests.awkward import COPIED_AT, action, answer, june, refusal, stored
+from tests.support import as_sent, records, run_sql, write_tables
 
 
 def request_files(folder: Path) -> dict[Path, list[dict]]:
@@ -33,7 +36,7 @@ def expected_documents(folder: str) -> dict[tuple[str, str], dict]:
 
 
 def test_upsert_files_are_bounded_and_keep_each_action_with_its_document(spark, awkward_dir, tmp_path):
-    exports.export_upserts(read_catalogue(spark, awkward_dir), str(tmp_path / "out"), actions_per_file=3)
+    exports.export_upserts(read_catalogue(spark, awkward_dir), str(tmp_path / "out"), FileLimits(actions=3))
     exported = []
     for file, lines in request_files(tmp_path).items():
         assert len(lines) in (2, 4, 6)
@@ -64,6 +67,73 @@ def test_nothing_to_send_gives_no_file(spark, awkward_dir, empty_dir, tmp_path):
     assert request_files(tmp_path) == {}
 
 
+def test_files_keep_to_a_byte_limit_and_a_larger_action_gets_its_own(spark, tmp_path):
+    sizes = [10, 300, 5, 2_000, 90, 90, 90, 0, 450, 30] * 3
+    documents = [("index", "genre", f"g{no}", '{"name": "' + "я" * size + '"}') for no, size in enumerate(sizes)]
+    actions = spark.createDataFrame(documents, ["action", "index_name", "id", "document_line"]).coalesce(1)
+    write_requests(actions, str(tmp_path / "out"), FileLimits(bytes=1_000))
+    files = request_files(tmp_path)
+    assert all(file.stat().st_size <= 1_000 or len(lines) == 2 for file, lines in files.items())
+    assert len(files) < len(sizes)
+    assert sorted(len(line["name"]) for lines in files.values() for line in lines[1::2]) == sorted(sizes)
+
+
+def requested(spark, folder: str, target: Path, **options) -> list[tuple[str, str]]:
+    published = exports.request_deletes(spark, folder, folder, str(target), COPIED_AT, **options)
+    lines = [line for lines in request_files(Path(published)).values() for line in lines]
+    assert read_requests(spark, str(target)).count() == len(lines)
+    return sorted((line["delete"]["_index"], line["delete"]["_id"]) for line in lines)
+
+
+def test_the_delete_run_goes_by_the_last_accepted_write_and_a_rerun_replaces_it(spark, tmp_path):
+    def removed(film_id: str) -> dict:
+        return action("delete", film_id, status=404)
+
+    calls = [
+        (1, COPIED_AT, "", 200, answer(removed("at the copy"))),
+        (2, june(2), "", 200, answer(removed("done"), refusal("delete", "refused", 429), stored("new"), stored("f1"))),
+        (3, june(2), "", 200, answer(removed("back"), stored("back"), stored("tie"), stored("new", "other index"))),
+        (4, june(2), "", 200, answer(removed("tie"), action("update", "updated"), stored("gone", "person"))),
+        (5, june(3), "", 503, answer(removed("new"))),
+    ]
+    copy = [awkward.indexed((film_id, *[None] * 6)) for film_id in ("at the copy", "done", "refused", "f2")]
+    changes = {schemas.BULK_CALLS: calls, schemas.FILM_INDEX: copy, schemas.PERSON_INDEX: [], schemas.GENRES: []}
+    folder, target = write_tables(tmp_path, awkward.TABLES | changes), tmp_path / "requests"
+
+    films = [("movie_test", film_id) for film_id in ("at the copy", "back", "new", "refused")]
+    assert requested(spark, folder, target, write_log_dir=folder) == [*films, ("person", "gone")]
+    genres = sorted(("genre", genre_id) for genre_id, _ in awkward.GENRE_INDEX)
+    found = [("movie_test", film_id) for film_id in ("F1", "deleted", "early")]
+    assert requested(spark, folder, target, search_log_dir=folder, allow_empty_source=True) == [*genres, *found]
+    write_tables(folder, {schemas.FILM_INDEX: []})
+    assert requested(spark, folder, target) == []
+
+
+def test_a_film_added_and_indexed_during_the_delete_run_is_not_requested(spark, tmp_path, monkeypatch):
+    empty_indexes = {entity.index_copy: [] for entity in schemas.ENTITIES}
+    folder, open_tables = write_tables(tmp_path, awkward.CATALOGUE | empty_indexes), exports.open_tables
+
+    def open_then_index_a_new_film(*arguments):
+        tables = open_tables(*arguments)
+        write_tables(folder, {schemas.FILM_INDEX: [awkward.indexed(("just added", *[None] * 6))]})
+        return tables
+
+    monkeypatch.setattr(exports, "open_tables", open_then_index_a_new_film)
+    assert requested(spark, folder, tmp_path / "requests") == []
+
+
+def test_an_element_that_is_no_object_hides_no_hit_or_reject(spark):
+    # The odd elements are made up for the test.
+    odd = [7, "text", [1, {"_id": "nested"}], None]
+    page = json.dumps({"hits": {"hits": [*odd, {"_id": "f1"}], "total": {"value": 5}}})
+    pages = spark.createDataFrame([(1, 1, 0, june(1), page)], schemas.SEARCH_PAGES.schema)
+    hits = search_log.hits(pages).select("hit_no", "id", "total").collect()
+    assert hits == [(1, None, 5), (2, None, 5), (3, None, 5), (4, None, 5), (5, "f1", 5)]
+    response = answer(*odd, {"index": 3}, refusal("index", "f1", 400))
+    calls = spark.createDataFrame([(1, june(1), "", 200, response)], schemas.BULK_CALLS.schema)
+    assert bulk_log.rejects(calls).select("item_no", "id", "problem").collect() == [(6, "f1", None)]
+
+
 def test_an_export_never_overwrites(spark, awkward_dir, tmp_path):
     (tmp_path / "precious").touch()
     with pytest.raises(AnalysisException, match="already exists"):
@@ -72,7 +142,7 @@ def test_an_export_never_overwrites(spark, awkward_dir, tmp_path):
 
 def test_deletes_from_search_pages_stand_alone(spark, awkward_dir, tmp_path):
     pages = read_table(spark, awkward_dir, schemas.SEARCH_PAGES)
-    request_deletes_from_search(pages, awkward_dir, str(tmp_path), actions_per_file=2)
+    request_deletes_from_search(pages, awkward_dir, str(tmp_path), limits=FileLimits(actions=2))
     files = request_files(tmp_path / "requests").values()
     assert max(map(len, files)) <= 2
     assert sorted((line for lines in files for line in lines), key=str) == [
@@ -81,7 +151,7 @@ def test_deletes_from_search_pages_stand_alone(spark, awkward_dir, tmp_path):
 
 
 def test_retry_files_hold_only_last_actions_that_may_yet_succeed(spark, awkward_dir, tmp_path):
-    exports.export_retries(read_table(spark, awkward_dir, schemas.BULK_CALLS), str(tmp_path), actions_per_file=1)
+    exports.export_retries(read_table(spark, awkward_dir, schemas.BULK_CALLS), str(tmp_path), FileLimits(actions=1))
     requests = {next(iter(lines[0].values()))["_id"]: lines for lines in request_files(tmp_path / "requests").values()}
     assert set(requests) == {"f1", "f6", "deleted", "gone", "x1", "x2"}
     assert requests["f1"][1]["title"] == "D"

@@ -82,6 +82,18 @@ def test_the_delete_run_scans_every_page_and_removes_only_orphans(spark, awkward
     assert fake.documents("person") == {}
 
 
+def test_refused_deletes_are_stored_before_the_marks_and_kept_until_one_succeeds(spark, awkward_dir, fake, state):
+    def rejects() -> dict:
+        return by_id(remote.open_rejects(spark, state).read(), "action")
+
+    fake.store("movie_test", "orphan")
+    with stopping(MarkStore, "save"), pytest.raises(Stop):
+        remote.sync_service(spark, awkward_dir, service_on(replace(fake, refused_ids=("orphan", "f7"))), state)
+    assert rejects() == {"orphan": "delete", "f7": "index"}
+    remote.push_deletes(spark, awkward_dir, service_on(fake), state)
+    assert rejects() == {"f7": "index"}
+
+
 def scripted(*answers):
     """A transport that gives, or raises, these answers in turn."""
     waiting = list(answers)
