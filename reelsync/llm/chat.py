@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.functions.json_text import is_json_object
 from reelsync.llm.json_schema import violations
 from reelsync.operators.combine import union_all
 from reelsync.operators.ordering import Running, with_running
@@ -33,9 +34,10 @@ def format_conversations(
     of more than `items_per_record` items continues in further parts, so that no row or task has to hold it whole.
 
     Nothing faulty is dropped; `problems` says what is wrong and with which call: `unknown_tool`, `malformed_arguments`
-    (kept as a string), a broken schema rule, `missing_result`, `duplicate_id` (the first call gets the result),
-    `cyclic_dependency` (such calls come last in their message), `unknown_dependency` (on no call of this or an earlier
-    message), and `unlinked_result` (without a call, or not its first; it stays at its own turn).
+    (not one JSON object with distinct keys; kept as a string), a broken schema rule, `missing_result`, `duplicate_id`
+    (the first call gets the result), `cyclic_dependency` (such calls come last in their message), `unknown_dependency`
+    (on no call of this or an earlier message), and `unlinked_result` (without a call, or not its first; it stays at
+    its own turn).
 
     Repeated rows count once, and messages that tie in turn are ordered by a hash of their content. Null turns come
     first, null conversation ids form one conversation, a null call id links to nothing, and any other null is written
@@ -94,7 +96,7 @@ def _checked_calls(placed: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     """One row for each call, with its JSON and the problems that it shows on its own."""
     ordered = F.posexplode(_in_dependency_order(F.array_compact("tool_calls"))).alias("step", "call")
     calls = placed.select("conversation", "position", ordered).select("conversation", "position", "step", "call.*")
-    parsed = calls.withColumn("parsed", F.try_parse_json("arguments"))
+    parsed = calls.withColumn("parsed", F.when(is_json_object(F.col("arguments")), F.try_parse_json("arguments")))
     by_tool = (F.when(F.col("name") == name, violations(F.col("parsed"), schema)) for name, schema in tools.items())
     flags = _flags(malformed_arguments=F.isnull("parsed"), cyclic_dependency=F.col("is_cyclic"))
     item = _json(
