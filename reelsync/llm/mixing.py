@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.llm.corpus import row_key, text_or_empty, unused_name
+from reelsync.llm.corpus import row_key, text_or_empty
 from reelsync.operators.skew import salted_join
 from reelsync.sources.scratch import materialise
 
@@ -56,25 +56,24 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool
     not. A source without a rate is dropped. The draw depends on id and text, either of which may be null, so each
     repeat of a row gets the same number of copies. An empty table gives no rows.
     """
-    key, rate, copies, lot = (unused_name(docs, name) for name in ("source_key", "rate", "copies", "lot"))
-    copy, order = (name if numbered else unused_name(docs, name) for name in ("copy", "shuffle_key"))
     # Structs are equal even where their fields are null.
-    keyed_rates = rates.select(F.struct("source").alias(key), F.col("rate").alias(rate)).where(F.col(rate) > 0)
-    rated = salted_join(docs.withColumn(key, F.struct("source")), keyed_rates, key)
-    drawn = rated.withColumn(copies, poisson_quantile(_fraction(F.xxhash64(F.lit(seed), row_key())), F.col(rate)))
-    lot_starts = F.when(F.col(copies) > 0, F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_LOT)))
-    lots = drawn.withColumn(lot, F.explode(lot_starts))
+    source = F.struct("source").alias("source")
+    passed_on = docs.drop("copy", "shuffle_key") if numbered else docs
+    packed = passed_on.select(source, F.xxhash64(F.lit(seed), row_key()).alias("draw"), F.struct("*").alias("doc"))
+    rated = salted_join(packed, rates.select(source, "rate").where("rate > 0"), "source")
+    drawn = rated.withColumn("copies", poisson_quantile(_fraction(F.col("draw")), F.col("rate")))
+    lots = drawn.withColumn("lot", F.expr(f"explode(if(copies > 0, sequence(0, copies - 1, {COPIES_PER_LOT}), NULL))"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not rates.where(F.col("rate") > COPIES_PER_LOT).isEmpty():
-        lots = lots.repartition(_shuffle_partitions(docs), row_key(), F.col(lot))
-    last_of_lot = F.least(F.col(lot) + COPIES_PER_LOT, F.col(copies)) - 1
-    repeated = lots.withColumn(copy, F.explode(F.sequence(lot, last_of_lot))).drop(key, rate, copies, lot)
+        lots = lots.repartition(partitions, "draw", "lot")
+    copy = F.expr(f"explode(sequence(lot, least(lot + {COPIES_PER_LOT}, copies) - 1)) AS copy")
+    order = F.shiftrightunsigned(F.xxhash64("draw", "copy"), 1).alias("shuffle_key")
+    repeated = lots.select("doc", "draw", copy).select("doc", "copy", order)
 
     # The keys are uniform, so equal ranges of them make equal partitions, with no sampling pass over the texts.
-    keyed = repeated.withColumn(order, F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key(), copy), 1))
-    partitions = _shuffle_partitions(docs)
-    partition = F.floor(_fraction(F.shiftleft(order, 1)) * partitions).cast("int")
-    shuffled = keyed.repartitionById(partitions, partition).sortWithinPartitions(order)
-    return shuffled if numbered else shuffled.drop(copy, order)
+    partition = F.floor(_fraction(F.shiftleft("shuffle_key", 1)) * partitions).cast("int")
+    shuffled = repeated.repartitionById(partitions, partition).sortWithinPartitions("shuffle_key")
+    return shuffled.select("doc.*", "copy", "shuffle_key") if numbered else shuffled.select("doc.*")
 
 
 def poisson_quantile(uniform: Column, mean: Column) -> Column:
@@ -99,7 +98,3 @@ def poisson_quantile(uniform: Column, mean: Column) -> Column:
 def _fraction(bits: Column) -> Column:
     """The leading bits of a 64-bit number as a fraction from 0 up to, but below, 1."""
     return F.shiftrightunsigned(bits, 16) / 2**48
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
