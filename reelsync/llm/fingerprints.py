@@ -55,31 +55,28 @@ def _draw_samples(words: Words, samples: int, seed: int) -> np.ndarray:
     starts = run_starts(owners)
     terms, term_of_entry = numbered(weights << 32 | entries & 0xFFFFFFFF)
     word, log_weight = terms & 0xFFFFFFFF, np.log(terms >> 32).astype(np.float32)
-    hashes = words.hashes(seed)
+    hashes = words.hashes(seed).take(word)
+    halves = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)
+    factors = (scramble(np.arange(1, 10 * samples + 1, dtype=np.uint64)).astype(np.uint32) | 1).reshape(-1, 5, 2)
 
     picks = np.zeros((len(words.lengths), samples), SAMPLE)
-    for sample, salts in enumerate(scramble(np.arange(1, 3 * samples + 1, dtype=np.uint64)).reshape(samples, 3)):
-        step, scale, shift, tag = (draw.take(word) for draw in _draws(hashes, salts))
+    for sample in range(samples):
+        bits = [halves[0] * low + halves[1] * high for low, high in factors[sample]]
+        step, scale, shift = _gamma(*bits[:2]), _gamma(*bits[2:4]), _uniform(bits[4])
         level = np.floor(log_weight / step + shift)
         rank = scale * np.exp(step * (shift - level - 1))
-        pick = (tag + level.astype(np.uint32)) & 0xFFFF
+        pick = (bits[0] + level.astype(np.uint32)) & 0xFFFF
         # Positive floats sort as their bits do, so one minimum finds the lowest rank and brings its pick along.
         ranked = rank.view(np.uint32).astype(np.int64) << 16 | pick
         picks[owners[starts], sample] = np.minimum.reduceat(ranked.take(term_of_entry), starts) & 0xFFFF
     return picks
 
 
-def _draws(hashes: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each word: two Gamma(2, 1) numbers, a uniform one and a random tag."""
-    first, second, third = (scramble(hashes ^ salt).view(np.uint32) for salt in salts)
-    return _gamma(first), _gamma(second), _uniform(third[::2]), third[1::2]
-
-
 def _uniform(bits: np.ndarray) -> np.ndarray:
-    return ((bits >> 9).astype(np.float32) + 0.5) * 2.0**-23
+    """Strictly between 0 and 1: the leading bits, made odd, as the fraction of a float from 1 to 2."""
+    return (bits >> 9 | 0x3F800001).view(np.float32) - 1
 
 
-def _gamma(bits: np.ndarray) -> np.ndarray:
-    """The sum of two exponential draws."""
-    uniform = _uniform(bits)
-    return -np.log(uniform[::2] * uniform[1::2])
+def _gamma(bits: np.ndarray, more_bits: np.ndarray) -> np.ndarray:
+    """Gamma(2, 1), the sum of two exponential draws."""
+    return -np.log(_uniform(bits) * _uniform(more_bits))
