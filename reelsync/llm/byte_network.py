@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
-A text is covered by overlapping chunks. In each, learned filters slide over byte embeddings and are max-pooled, and a
-hidden layer turns their peaks into traits of the chunk. The mean and the maximum of each trait over all chunks give
-one probability, so both a text's general tone and its worst passage count.
+A text is covered by overlapping chunks. In each, learned filters slide over byte embeddings and are max-pooled. A hidden
+layer turns their peaks, and how much those vary between the spans of the chunk, into traits of the chunk. The mean and
+the maximum of each trait over all chunks give one probability, so a text's general tone and its worst passage count.
 """
 
 from collections.abc import Iterator
@@ -14,15 +14,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from reelsync.llm.batches import ranges, raw_bytes, run_starts
 
-CHUNK_BYTES = 256
 FILTER_BYTES = 8
 STRIDE = 2
+SPANS = 2
+WINDOWS_PER_SPAN = 24
+HOP_BYTES = SPANS * WINDOWS_PER_SPAN * STRIDE
+CHUNK_BYTES = HOP_BYTES + FILTER_BYTES - STRIDE
 EMBEDDING_SIZE = 8
 FILTERS = 32
 TRAITS = 32
 # The symbol that fills the chunk of a text too short for it.
 PADDING = 256
-CHUNKS_AT_ONCE = 64
+CHUNKS_AT_ONCE = 48
+LEAST_VARIETY = 1e-3
+TYPICAL_VARIETY = 0.1
+# Variety is one feature among many. Unless it weighs more, a few examples teach their words instead of their monotony.
+VARIETY_WEIGHT = 3
 
 
 class Network(NamedTuple):
@@ -42,7 +49,7 @@ def initial_network(random: np.random.Generator, log_odds: float) -> Network:
         embeddings=random.normal(0, 0.3, (PADDING + 1, EMBEDDING_SIZE)),
         filters=random.normal(0, window**-0.5, (FILTERS, window)),
         filter_bias=np.zeros(FILTERS),
-        traits=random.normal(0, FILTERS**-0.5, (FILTERS, TRAITS)),
+        traits=random.normal(0, FILTERS**-0.5, (FILTERS + 1, TRAITS)),
         trait_bias=np.zeros(TRAITS),
         output=np.zeros(2 * TRAITS),
         output_bias=np.array([log_odds]),
@@ -55,8 +62,7 @@ def probabilities(network: Network, texts: pa.Array) -> np.ndarray:
     sums, maxima = np.zeros((2, len(texts), TRAITS))
     chunks = np.zeros((len(texts), 1))
     for owners, symbols in _chunks(texts):
-        peaks = _responses(network, _windows(network, symbols)).max(axis=2).T
-        traits = _traits(network, peaks)[1]
+        traits = _traits(network, _features(network, _responses(network, symbols).max(axis=2)))
         starts = run_starts(owners)
         present = owners[starts]
         sums[present] += np.add.reduceat(traits, starts, dtype=np.float64)
@@ -68,7 +74,8 @@ def probabilities(network: Network, texts: pa.Array) -> np.ndarray:
 def gradients(network: Network, texts: pa.Array, targets: np.ndarray) -> Network:
     """The gradient of the mean cross-entropy. It reaches a filter only through the window where that peaked."""
     owners, peaks, winners = map(np.concatenate, zip(*_peaks_and_their_bytes(network, texts)))
-    active, traits = _traits(network, peaks)
+    features = _features(network, peaks)
+    traits = _traits(network, features)
     starts, chunks = run_starts(owners), np.bincount(owners)[:, None]
     maxima = np.maximum.reduceat(traits, starts)
     pooled = np.hstack([np.add.reduceat(traits, starts) / chunks, maxima])
@@ -78,7 +85,12 @@ def gradients(network: Network, texts: pa.Array, targets: np.ndarray) -> Network
     is_maximum = traits == maxima[owners]
     ties = np.add.reduceat(is_maximum, starts, dtype=np.int64)
     by_trait = ((by_mean / chunks)[owners] + (by_maximum / ties)[owners] * is_maximum) * (traits > 0)
-    by_peak = (by_trait @ network.traits.T) * (active > 0)
+    by_feature = by_trait @ network.traits.T
+    by_top = by_feature[:, :-1] * (features[:, :-1] > 0)
+    by_variety = by_feature[:, -1] * VARIETY_WEIGHT / _variety(peaks)
+    is_top = np.arange(SPANS)[:, None] == peaks.argmax(axis=1, keepdims=True)
+    spreads = -np.diff(np.sign(np.diff(peaks, axis=1)), axis=1, prepend=0, append=0) / ((SPANS - 1) * FILTERS)
+    by_peak = by_top[:, None] * is_top + by_variety[:, None, None] * spreads
 
     # The summed gradient of each filter's peaks, by the symbol that stood at each place of the winning window.
     cells = np.arange(FILTERS * FILTER_BYTES).reshape(FILTERS, FILTER_BYTES) * (PADDING + 1) + winners
@@ -87,8 +99,8 @@ def gradients(network: Network, texts: pa.Array, targets: np.ndarray) -> Network
     return Network(
         embeddings=by_symbol.T @ network.filters.reshape(-1, EMBEDDING_SIZE),
         filters=(by_symbol @ network.embeddings).reshape(network.filters.shape),
-        filter_bias=by_peak.sum(axis=0),
-        traits=active.T @ by_trait,
+        filter_bias=by_top.sum(axis=0),
+        traits=features.T @ by_trait,
         trait_bias=by_trait.sum(axis=0),
         output=by_logit @ pooled,
         output_bias=by_logit.sum(keepdims=True),
@@ -98,11 +110,11 @@ def gradients(network: Network, texts: pa.Array, targets: np.ndarray) -> Network
 def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A few chunks at a time: the position of each one's text, and its symbols. A text's last chunk ends with it."""
     data, offsets = raw_bytes(texts)
-    data, hop = np.append(data, np.uint8(0)), CHUNK_BYTES - FILTER_BYTES + STRIDE
+    data = np.append(data, np.uint8(0))
     last_start = np.maximum(np.diff(offsets) - CHUNK_BYTES, 0)
-    counts = (last_start + hop - 1) // hop + 1
+    counts = (last_start + HOP_BYTES - 1) // HOP_BYTES + 1
     owners = np.repeat(np.arange(len(texts)), counts)
-    starts = offsets[owners] + np.minimum(ranges(0, counts) * hop, last_start[owners])
+    starts = offsets[owners] + np.minimum(ranges(0, counts) * HOP_BYTES, last_start[owners])
     for first in range(0, len(owners), CHUNKS_AT_ONCE):
         some = slice(first, first + CHUNKS_AT_ONCE)
         places = starts[some, None] + np.arange(CHUNK_BYTES)
@@ -110,27 +122,33 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[some], np.where(is_inside, data.take(places, mode="clip"), np.int64(PADDING))
 
 
-def _windows(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """The embeddings under a filter, by chunk and position."""
-    embedded = network.embeddings.take(symbols, axis=0).reshape(len(symbols), -1)
-    return sliding_window_view(embedded, FILTER_BYTES * EMBEDDING_SIZE, axis=1)[:, :: STRIDE * EMBEDDING_SIZE]
-
-
-def _responses(network: Network, windows: np.ndarray) -> np.ndarray:
-    """The convolution, by filter, chunk and position."""
-    return (network.filters @ windows.reshape(-1, windows.shape[2]).T).reshape(FILTERS, len(windows), -1)
+def _responses(network: Network, symbols: np.ndarray) -> np.ndarray:
+    """The convolution, by chunk, span, window and filter."""
+    embedded, width = network.embeddings.take(symbols, axis=0).reshape(len(symbols), -1), FILTER_BYTES * EMBEDDING_SIZE
+    windows = sliding_window_view(embedded, width, axis=1)[:, :: STRIDE * EMBEDDING_SIZE]
+    return (windows.reshape(-1, width) @ network.filters.T).reshape(-1, SPANS, WINDOWS_PER_SPAN, FILTERS)
 
 
 def _peaks_and_their_bytes(network: Network, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     for owners, symbols in _chunks(texts):
-        responses = _responses(network, _windows(network, symbols))
-        places = responses.argmax(axis=2).T[:, :, None] * STRIDE + np.arange(FILTER_BYTES)
-        yield owners, responses.max(axis=2).T, symbols[np.arange(len(symbols))[:, None, None], places]
+        responses = _responses(network, symbols)
+        best = responses.argmax(axis=2) + np.arange(SPANS)[:, None] * WINDOWS_PER_SPAN
+        windows = sliding_window_view(symbols, FILTER_BYTES, axis=1)[:, ::STRIDE]
+        yield owners, responses.max(axis=2), windows[np.arange(len(symbols))[:, None, None], best]
+
+
+def _features(network: Network, peaks: np.ndarray) -> np.ndarray:
+    activations = np.maximum(peaks.max(axis=1) + network.filter_bias, 0)
+    return np.column_stack([activations, VARIETY_WEIGHT * np.log(_variety(peaks) / TYPICAL_VARIETY)])
+
+
+def _variety(peaks: np.ndarray) -> np.ndarray:
+    """How much the filters' peaks differ between the spans of each chunk. Over a repeated word they hardly do."""
+    return np.abs(np.diff(peaks, axis=1)).mean(axis=(1, 2), dtype=np.float64) + LEAST_VARIETY
 
 
-def _traits(network: Network, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    active = np.maximum(peaks + network.filter_bias, 0).astype(np.float64)
-    return active, np.maximum(active @ network.traits + network.trait_bias, 0)
+def _traits(network: Network, features: np.ndarray) -> np.ndarray:
+    return np.maximum(features @ network.traits + network.trait_bias, 0)
 
 
 def _output(network: Network, pooled: np.ndarray) -> np.ndarray:
