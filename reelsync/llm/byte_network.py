@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
-A text is covered by overlapping chunks. In each, learned filters slide over byte embeddings and are max-pooled. A hidden
-layer turns their peaks, and how much those vary between the spans of the chunk, into traits of the chunk. The mean and
-the maximum of each trait over all chunks give one probability, so a text's general tone and its worst passage count.
+A text is covered by overlapping chunks. In each, learned filters slide over byte embeddings and are max-pooled. A
+hidden layer turns their peaks, and how much those vary between the spans of the chunk, into traits of the chunk. The
+mean and the maximum of each trait over all chunks give one probability, so a text's tone and its worst passage count.
 """
 
 from collections.abc import Iterator

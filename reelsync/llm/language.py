@@ -89,8 +89,8 @@ def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
                 found = [pc.value_counts(grams) for grams, _ in longest_grams(rows["text"], order)]
                 counted = pa.Table.from_struct_array(pa.concat_arrays(found))
                 summed = counted.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-                columns = {"lang": pa.repeat(lang, len(summed)), "gram": summed["values"], "count": summed["counts_sum"]}
-                yield from pa.table(columns).to_batches()
+                columns = [pa.repeat(lang, len(summed)), summed["values"], summed["counts_sum"]]
+                yield from pa.table(columns, names=["lang", "gram", "count"]).to_batches()
 
     bound_batches(docs.sparkSession)
     examples = docs.where("lang IS NOT NULL AND text != ''").select("lang", readable().alias("text"))

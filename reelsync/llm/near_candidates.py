@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import raw_bytes, with_results
@@ -18,7 +18,7 @@ def candidate_circles(sets: DataFrame, test: CandidateTest, max_bucket: int, scr
     `max_bucket` members is not gathered in a task. It becomes a circle as it is, and is left to exact verification.
     """
 
-    def bucket(band):
+    def bucket(band: Column) -> Column:
         return F.xxhash64(band, F.substring("signature", band * test.band_bytes + 1, test.band_bytes))
 
     buckets = F.transform(F.sequence(F.lit(0), F.lit(test.bands - 1)), bucket)
@@ -43,7 +43,7 @@ def _surviving_circles(members: DataFrame, sets: DataFrame, test: CandidateTest)
     lists = members.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1")
     distinct = lists.groupBy("nodes").agg(F.min("bucket").alias("bucket"))
     signed = distinct.select("bucket", F.explode("nodes").alias("node")).join(sets.select("node", "signature"), "node")
-    gathered = signed.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
+    gathered = signed.groupBy("bucket").agg(F.expr("sort_array(collect_list(struct(node, signature))) AS members"))
     pruned = with_results(gathered, prune, "circles array<struct<node long, first long, size long>>", "members")
     circles = pruned.select("bucket", F.inline("circles")).where("size > 1")
     return circles.select(F.xxhash64("bucket", "first").alias("circle"), "size", "node")

@@ -13,6 +13,8 @@ THRESHOLD = 0.7
 TEXTS_PER_CLASS_AND_STEP = 12
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.01
+# A longer text would crowd the others out of the training sample. It is scored like any other, but not learned from.
+MAX_SHARE_OF_SAMPLE = 1 / 16
 
 
 def train_quality_model(
@@ -76,8 +78,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
     agreed = verdicts.toDF("doc_id", "quality").where("quality IN (0, 1)")
     drawn = agreed.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw", "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes // 16)
+    fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes * MAX_SHARE_OF_SAMPLE)
     candidates = fitting.select("draw", readable().alias("text"), "quality", row_key().alias("row")).distinct()
-    sizes = candidates.select("draw", "row", F.octet_length("text").alias("bytes")).orderBy("draw", "row").limit(max_rows)
-    totals = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw", "row")))
+    sizes = candidates.select("draw", "row", F.octet_length("text").alias("bytes"))
+    leading = sizes.orderBy("draw", "row").limit(max_rows)
+    totals = leading.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw", "row")))
     return candidates.join(F.broadcast(totals.where(F.col("bytes") <= max_bytes)), "row", "left_semi").drop("row")

@@ -77,7 +77,8 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, e
 def test_a_tie_goes_to_the_first_language_and_no_examples_give_none(spark):
     twins = documents(spark, [(1, "same", "zz", None, None), (2, "same", "yy", None, None)])
     for training, expected in ((twins, ("yy", 0.5)), (documents(spark, []), ("und", 0))):
-        assert set(with_language(twins, train_language_model(training)).select("lang_pred", "score").collect()) == {expected}
+        predicted = with_language(twins, train_language_model(training))
+        assert set(predicted.select("lang_pred", "score").collect()) == {expected}
 
 
 def test_held_out_accuracy(spark, sample_dir, sample_documents):

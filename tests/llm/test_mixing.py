@@ -26,7 +26,8 @@ def test_the_quantile_inverts_the_distribution(spark):
         return next(copies for copies, below in enumerate(accumulate(terms)) if below > uniform)
 
     cases = [(uniform, mean) for uniform in (1e-9, 0.2, 0.5, 0.9, 1 - 1e-7) for mean in (1e-4, 0.7, 1.0, 12.5, 2_000.0)]
-    quantiles = spark.createDataFrame(cases, ["uniform", "mean"]).select(poisson_quantile(F.col("uniform"), F.col("mean")))
+    table = spark.createDataFrame(cases, ["uniform", "mean"])
+    quantiles = table.select(poisson_quantile(F.col("uniform"), F.col("mean")))
     assert [copies for (copies,) in quantiles.collect()] == [by_summing(*case) for case in cases]
 
 
@@ -46,15 +47,16 @@ def test_the_mix_meets_its_weights_with_poisson_counts_in_one_random_order(docs)
     rows = mixed.collect()
     for part in (rows, rows[: len(rows) // 3]):
         sizes = {source: sum(len(row.text) + 1 for row in part if row.source == source) for source in weights}
-        assert {source: size / sum(sizes.values()) for source, size in sizes.items()} == pytest.approx(weights, abs=0.025)
+        shares = {source: size / sum(sizes.values()) for source, size in sizes.items()}
+        assert shares == pytest.approx(weights, abs=0.025)
     copies = Counter(row.doc_id for row in rows if row.source is None)
     assert Counter(copies.values())[3] / 2_000 == pytest.approx(exp(-3.5) * 3.5**3 / 6, abs=0.03)
     assert [row.shuffle_key for row in rows] == sorted({row.shuffle_key for row in rows})
 
 
 def test_the_seed_alone_fixes_the_mix(docs):
-    rates = source_rates(docs)
-    mixes = [mix_sources(rows, rates, seed).collect() for rows, seed in ((docs, 0), (docs.repartition(7), 0), (docs, 1))]
+    rates, runs = source_rates(docs), ((docs, 0), (docs.repartition(7), 0), (docs, 1))
+    mixes = [mix_sources(rows, rates, seed).collect() for rows, seed in runs]
     assert mixes[0] == mixes[1] != mixes[2]
 
 

@@ -1,6 +1,7 @@
 """The stages on a corpus with planted junk and copies, all made up for the test."""
 
 from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -48,7 +49,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert ids(results["exact_dedup"]) == Counter(good - {0, 1, 300})
     assert ids(results["near_dedup"]) == Counter(good - {0, 1, 300, *NEAR_COPIES})
     assert set(ids(results["mix"])) < set(ids(results["near_dedup"])) and max(ids(results["mix"]).values()) > 1
-    assert sum(row["source"] == "books" for row in results["mix"]) / len(results["mix"]) == pytest.approx(0.25, abs=0.08)
+    assert mean(row["source"] == "books" for row in results["mix"]) == pytest.approx(0.25, abs=0.08)
     assert ids(results["tokenise"]) == ids(results["mix"])
     assert all(tokenizer.encoding.value.decode(row["token_ids"]) == TEXTS[row["doc_id"]] for row in results["tokenise"])
 
