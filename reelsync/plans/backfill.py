@@ -80,7 +80,7 @@ def _write_month(staged_rows: DataFrame, folder: str) -> None:
 
 
 def _switch(catalogue: Catalogue, folders: list[str], index_dir: str, state_dir: str) -> None:
-    """Index and marks can't change at one instant, so in between the marks are behind both the old and the new index."""
+    """Index and marks can't change at one instant, so in between the marks are behind both indexes."""
     spark = catalogue.films.sparkSession
     reached = as_progress(high_water_marks(catalogue, previous={}, cutoffs={})).marks
     index, mark_store = open_index(spark, index_dir, FILM), MarkStore(spark, state_dir)

@@ -49,7 +49,9 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str | int | b
                 spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int | None = None) -> list[Result]:
+def run_together(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]], at_once: int | None = None
+) -> list[Result]:
     """Run independent steps side by side and return their results. If one fails, it raises after all have ended."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]

@@ -12,7 +12,7 @@ from reelsync.sources.files import unique_name
 
 @dataclass(frozen=True)
 class FileLimits:
-    """The most that one request file holds. Only an action that is larger by itself exceeds `bytes`, alone in its file."""
+    """The most that one request file holds. An action that exceeds `bytes` by itself gets a file of its own."""
 
     actions: int = 5_000
     bytes: int = 8 * 1024 * 1024

@@ -62,10 +62,10 @@ def test_each_hot_key_is_cut_by_its_own_size(rows):
     assert (salts[0], salts[None], salts[2]) == (41, 20, 1)
 
 
-@pytest.mark.parametrize(("how", "is_salted"), [("inner", False), ("left_semi", False), ("right", False), ("left", True)])
-def test_hot_nulls_are_salted_only_where_the_join_keeps_them(spark, rows, how, is_salted):
+@pytest.mark.parametrize("how", ["inner", "left_semi", "right", "left"])
+def test_hot_nulls_are_salted_only_where_the_join_keeps_them(spark, rows, how):
     joined = salted_join(rows.where("key IS DISTINCT FROM 0"), spark.range(499).toDF("key"), "key", how)
-    assert ("_salt" in plan_of(joined)) == is_salted
+    assert ("_salt" in plan_of(joined)) == (how == "left")
 
 
 def test_the_fold_gathers_no_more_of_a_hot_root_than_its_document_holds(spark, rows):
