@@ -28,7 +28,7 @@ COMPRESSION_LEVEL = 6
 
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _FINDINGS = """licenses array<struct<
-    license string, start long, end long, gain double, similarity double,
+    license string, start long, end long, gain double, rank long, similarity double,
     differences array<struct<expected string, found string>>
 >>"""
 
@@ -46,12 +46,13 @@ class Alignment(NamedTuple):
 def with_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Add `licenses`: each notice in the whole `text` as (license, start, end, gain, similarity, differences).
+    """Add `licenses`: each notice in the whole `text` as (license, start, end, gain, rank, similarity, differences).
 
     Positions are code points from 0, the end exclusive, and notices come in their order. Case, punctuation and line
-    breaks are ignored. `similarity` is the matched words over the template's words plus any added ones; `differences`
-    lists the (expected, found) wording, and is empty for a verbatim notice. Where templates compete for the same words,
-    the one that matches most wins, then the most similar, then the first listed.
+    breaks are ignored. `gain` is the template's size reduction and `rank` its place by that, from 1. `similarity` is
+    the matched words over the template's words plus any added ones; `differences` lists the (expected, found) wording,
+    and is empty for a verbatim notice. Where confirmed templates compete for the same words, the one that matches most
+    wins, then the most similar, then the best ranked, then the first listed.
 
     A null or empty text has no notices. Every row is treated on its own, so repeated rows stay repeated and an empty
     table stays empty. Other columns pass through, null or not, unless one is named `licenses`, which is replaced.
@@ -64,9 +65,10 @@ def with_licenses(
         found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(pc.match_substring_regex(texts, cues, ignore_case=True)):
             found[row] = scanner.scan(texts[row].as_py())
-        numbers = {"start": pa.int64(), "end": pa.int64(), "gain": pa.float64(), "similarity": pa.float64()}
+        place = {"license": pa.string(), "start": pa.int64(), "end": pa.int64()}
+        scores = {"gain": pa.float64(), "rank": pa.int64(), "similarity": pa.float64()}
         differences = pa.list_(pa.struct({"expected": pa.string(), "found": pa.string()}))
-        finding = pa.struct({"license": pa.string(), **numbers, "differences": differences})
+        finding = pa.struct(place | scores | {"differences": differences})
         return {"licenses": pa.array(found, pa.list_(finding))}
 
     return with_results(docs, scan, _FINDINGS, readable())
@@ -123,10 +125,10 @@ class Scanner:
         findings = []
         for start, stop in self._candidate_blocks(cues):
             while winner := self._best_notice(words[start:stop]):
-                wording, gain, alignment = winner
+                wording, gain, rank, alignment = winner
                 first, last = start + alignment.first, start + alignment.stop - 1
                 span = places[first][0], places[last][1]
-                findings.append((wording.license, *span, gain, alignment.similarity, alignment.differences))
+                findings.append((wording.license, *span, gain, rank, alignment.similarity, alignment.differences))
                 words[first : last + 1] = [""] * (last + 1 - first)
         return sorted(findings, key=lambda finding: finding[1])
 
@@ -138,13 +140,20 @@ class Scanner:
                 covered = cue + self._reach
                 yield max(cue - self._reach, 0), covered + self._reach
 
-    def _best_notice(self, block: list[str]) -> tuple[Wording, float, Alignment] | None:
+    def _best_notice(self, block: list[str]) -> tuple[Wording, float, int, Alignment] | None:
+        confirmed = [
+            (wording, gain, rank, alignment)
+            for rank, (wording, gain) in enumerate(self._leaders(block), start=1)
+            if (alignment := wording.align(block)) and alignment.similarity >= self._min_similarity
+        ]
+        return max(confirmed, key=lambda entry: (entry[-1].matched, entry[-1].similarity), default=None)
+
+    def _leaders(self, block: list[str]) -> list[tuple[Wording, float]]:
+        """The templates that shrink a block by more than chance does, with their gains, the greatest first."""
         content = _joined(block)
         plain_size = len(self._plain.compress(content))
-        gains = [(wording, wording.gain(content, plain_size)) for wording in self._wordings]
-        aligned = [(wording, gain, wording.align(block)) for wording, gain in gains if gain >= MIN_GAIN]
-        confirmed = [entry for entry in aligned if entry[2] and entry[2].similarity >= self._min_similarity]
-        return max(confirmed, key=lambda entry: (entry[2].matched, entry[2].similarity), default=None)
+        gains = ((wording, wording.gain(content, plain_size)) for wording in self._wordings)
+        return sorted((entry for entry in gains if entry[1] >= MIN_GAIN), key=lambda entry: -entry[1])
 
 
 def _joined(words: list[str]) -> bytes:

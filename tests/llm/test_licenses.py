@@ -19,7 +19,7 @@ SAMPLE_NOTICES = {
 
 def scan(text: str) -> list[tuple]:
     """(license, similarity, differences) of each notice."""
-    return [(found[0], round(found[4], 2), found[5]) for found in Scanner(TEMPLATES, CUES, MIN_SIMILARITY).scan(text)]
+    return [(found[0], round(found[5], 2), found[6]) for found in Scanner(TEMPLATES, CUES, MIN_SIMILARITY).scan(text)]
 
 
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda template: template.license)
@@ -56,6 +56,7 @@ def test_a_notice_at_the_end_of_a_long_text_has_its_place_in_code_points(spark):
     text = f"😀 {LONG_TEXT} © All rights reserved."
     ((finding,),) = in_id_order(with_licenses(texts(spark, [text])), "licenses")
     assert text[finding["start"] : finding["end"]] == "All rights reserved"
+    assert finding["rank"] == 1 and finding["gain"] > 0.5
 
 
 def test_own_templates_need_a_cue_and_a_tie_goes_to_the_first(spark):
