@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelsync.catalogue import Catalogue
 from reelsync.functions.names import display_name
 from reelsync.operators.links import Links
-from reelsync.schemas import FILMS
+from reelsync.schemas import WIDE_ROW
 
 
 def wide_rows(catalogue: Catalogue) -> DataFrame:
@@ -18,7 +18,7 @@ def wide_rows(catalogue: Catalogue) -> DataFrame:
     persons, genres = _members(catalogue)
     with_genres = _with_links(catalogue.films, catalogue.genre_links, genres).drop("role")
     wide = _with_links(with_genres, catalogue.credits, persons)
-    return wide.select(*FILMS.schema.names, "person_id", "person_name", "role", "genre_id", "genre")
+    return wide.select(WIDE_ROW.names)
 
 
 def stacked_rows(catalogue: Catalogue, label: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from reelsync.functions.timestamps import utc_date
 from reelsync.operators.changes import as_progress, high_water_marks
 from reelsync.operators.documents import documents_from_wide_rows, entry_count
 from reelsync.operators.wide import stacked_rows
-from reelsync.schemas import FILM, ROLE_LISTS
+from reelsync.schemas import FILM, ROLE_LISTS, WIDE_ROW
 from reelsync.session import run_together
 from reelsync.sources.commits import CommitLog
 from reelsync.sources.files import Folder, unique_name
@@ -49,7 +49,7 @@ def backfill(
 
     def finish(month: str) -> None:
         folder = f"months/{unique_name(month)}"
-        _write_month(spark.read.parquet(partitions[month]), f"{target}/{folder}")
+        _write_month(spark.read.schema(WIDE_ROW).parquet(partitions[month]), f"{target}/{folder}")
         with recording:
             ledger.commit(ledger.head | {"months": ledger.head["months"] | {month: folder}})
 

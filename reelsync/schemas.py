@@ -44,6 +44,11 @@ CREDITS = Table("movies_personfilmwork", struct_of(film_work_id=TEXT, person_id=
 GENRE_LINKS = Table("movies_genrefilmwork", struct_of(film_work_id=TEXT, genre_id=TEXT))
 CATALOGUE_TABLES = (FILMS, PERSONS, GENRES, CREDITS, GENRE_LINKS)
 
+# The catalogue joined flat.
+WIDE_ROW = StructType(
+    [*FILMS.schema, *struct_of(person_id=TEXT, person_name=TEXT, role=TEXT, genre_id=TEXT, genre=TEXT)]
+)
+
 # The person lists of a film document, and the credit role that fills each.
 ROLE_LISTS = {"actors": "actor", "writers": "writer", "directors": "director"}
 ROLES = tuple(ROLE_LISTS.values())
