@@ -5,12 +5,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsync.llm.batches import readable, with_results
+from reelsync.llm.batches import raw_bytes, readable, with_results
 from reelsync.llm.byte_network import Network, gradients, initial_network, probabilities
 from reelsync.llm.corpus import row_key, text_or_empty, unused_name
 
 THRESHOLD = 0.7
 TEXTS_PER_CLASS_AND_STEP = 12
+# A training step sees a longer text through a window at a random place, so that no step is much dearer than another.
+BYTES_PER_TEXT_AND_STEP = 16 << 10
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.01
 # A longer text would crowd the others out of the training sample. It is scored like any other, but not learned from.
@@ -58,7 +60,7 @@ def fit(texts: pa.Array, targets: np.ndarray, steps: int, seed: int) -> Network:
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
         batch = np.concatenate([random.choice(rows, TEXTS_PER_CLASS_AND_STEP) for rows in (bad, good)])
-        slopes = gradients(network, texts.take(batch), targets[batch])
+        slopes = gradients(network, _excerpts(texts, batch, random), targets[batch])
         rate = LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
@@ -68,6 +70,13 @@ def fit(texts: pa.Array, targets: np.ndarray, steps: int, seed: int) -> Network:
     return network._replace(output_bias=network.output_bias + np.log(len(good) / len(bad)))
 
 
+def _excerpts(texts: pa.Array, rows: np.ndarray, random: np.random.Generator) -> pa.Array:
+    data, offsets = raw_bytes(texts)
+    sizes = np.minimum(np.diff(offsets)[rows], BYTES_PER_TEXT_AND_STEP)
+    starts = random.integers(offsets[rows], offsets[rows + 1] - sizes, endpoint=True)
+    return pa.array([data[start : start + size].tobytes() for start, size in zip(starts, sizes, strict=True)])
+
+
 def _with_score(docs: DataFrame, network: Network, name: str) -> DataFrame:
     return with_results(docs, lambda texts: {name: probabilities(network, texts)}, f"{name} double", readable())
 

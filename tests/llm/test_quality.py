@@ -65,7 +65,7 @@ def test_examples_of_one_class_or_none_give_a_constant(spark, marks, score):
 def test_odd_rows_can_be_learned_from_and_filtered(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     labels = spark.createDataFrame([(doc_id, int(doc_id in (1, 2, 6)), None) for doc_id in range(8)], LABELS.schema)
-    kept = quality.drop_low_quality(docs, quality.train_quality_model(docs, labels, max_bytes=1 << 20, steps=40))
+    kept = quality.drop_low_quality(docs, quality.train_quality_model(docs, labels, steps=40))
     assert kept.columns == docs.columns
     assert sorted(kept.select("doc_id", "score").collect()) == [(doc_id, "own") for doc_id in (1, 1, 2, 6)]
 
