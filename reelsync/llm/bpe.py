@@ -4,12 +4,14 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.llm.batches import readable, with_results
@@ -39,19 +41,14 @@ class Tokenizer:
         self.encoding = spark.sparkContext.broadcast(_encoding(ranks, SPLIT_PATTERN))
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, segment_chars: int = SEGMENT_CHARS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add `token_ids`, as tiktoken encodes the whole `text` without special tokens, and their number `n_tokens`.
 
     A long text is encoded in segments, cut only where that changes no token. A null or empty text has no tokens.
     Every row is treated on its own, so repeated rows stay repeated and an empty table stays empty. Other columns pass
     through, null or not, unless a result has their name and replaces them.
     """
-    encoding = tokenizer.encoding
-
-    def token_ids(texts: pa.Array) -> dict:
-        ids = [encode_text(encoding.value, text.as_py(), segment_chars) for text in texts]
-        return {"token_ids": pa.array(ids, pa.list_(pa.int32())), "n_tokens": pa.array(map(len, ids), pa.int64())}
-
+    token_ids = partial(_token_ids, tokenizer.encoding)
     return with_results(docs, token_ids, "token_ids array<int>, n_tokens long", readable())
 
 
@@ -62,22 +59,18 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     are null where the list is null, or holds a null or an id outside the vocabulary. Rows and other columns are
     treated as by `encode`.
     """
-    encoding = tokenizer.encoding
+    return with_results(rows, partial(_raw_forms, tokenizer.encoding), "decoded binary, packed_ids binary", "token_ids")
 
-    def both_forms(ids: pa.ListScalar) -> tuple[bytes | None, bytes | None]:
-        if not ids.is_valid or ids.values.null_count:
-            return None, None
-        numbers = ids.values.to_numpy()
-        try:
-            return encoding.value.decode_bytes(numbers.tolist()), numbers.astype("<u4").tobytes()
-        except (KeyError, OverflowError):
-            return None, None
 
-    def raw_forms(token_ids: pa.Array) -> dict:
-        decoded, packed = zip(*map(both_forms, token_ids))
-        return {"decoded": pa.array(decoded, pa.binary()), "packed_ids": pa.array(packed, pa.binary())}
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """`decode` after `encode`, without `token_ids`. It takes one Python worker a task, where the two steps take two."""
+    encoding = tokenizer.encoding
+
+    def there_and_back(texts: pa.Array) -> dict:
+        encoded = _token_ids(encoding, texts)
+        return {"n_tokens": encoded["n_tokens"], **_raw_forms(encoding, encoded["token_ids"])}
 
-    return with_results(rows, raw_forms, "decoded binary, packed_ids binary", "token_ids")
+    return with_results(docs, there_and_back, "n_tokens long, decoded binary, packed_ids binary", readable())
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str, segment_chars: int = SEGMENT_CHARS) -> np.ndarray:
@@ -93,6 +86,25 @@ def safe_segments(text: str, size: int) -> Iterator[str]:
     yield text[start:]
 
 
+def _token_ids(encoding: Broadcast, texts: pa.Array) -> dict:
+    ids = [encode_text(encoding.value, text.as_py()) for text in texts]
+    return {"token_ids": pa.array(ids, pa.list_(pa.int32())), "n_tokens": pa.array(map(len, ids), pa.int64())}
+
+
+def _raw_forms(encoding: Broadcast, token_ids: pa.Array) -> dict:
+    def both_forms(ids: pa.ListScalar) -> tuple[bytes | None, bytes | None]:
+        if not ids.is_valid or ids.values.null_count:
+            return None, None
+        numbers = ids.values.to_numpy()
+        try:
+            return encoding.value.decode_bytes(numbers.tolist()), numbers.astype("<u4").tobytes()
+        except (KeyError, OverflowError):
+            return None, None
+
+    decoded, packed = zip(*map(both_forms, token_ids), strict=True)
+    return {"decoded": pa.array(decoded, pa.binary()), "packed_ids": pa.array(packed, pa.binary())}
+
+
 def _encode_segment(encoding: tiktoken.Encoding, segment: str) -> np.ndarray:
     if len(segment) <= MAX_MATCHED_CHARS:
         return np.array(encoding.encode_ordinary(segment), np.int32)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm.bpe import Tokenizer, decode, encode
+from reelsync.llm.bpe import Tokenizer, round_trip
 from reelsync.llm.byte_network import Network
 from reelsync.llm.corpus import DOCUMENTS, LABELS, is_held_out
 from reelsync.llm.exact_dedup import exact_duplicates
@@ -18,8 +18,7 @@ from reelsync.sources.tables import read_table
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text and decode it again: its number of tokens, and digests of the ids and of the decoded bytes."""
-    tokenizer = Tokenizer(spark)
-    decoded = decode(encode(_texts(spark, data_dir), tokenizer).drop("text"), tokenizer)
+    decoded = round_trip(_texts(spark, data_dir), Tokenizer(spark))
     digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)
 
