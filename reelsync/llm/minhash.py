@@ -42,8 +42,8 @@ class CandidateTest:
         """
 
         def upper_tail(rate: float) -> np.ndarray:
-            trials = compared + 1
-            return np.cumsum([comb(trials, hits) * rate**hits * (1 - rate) ** (trials - hits) for hits in range(trials)])
+            trials, miss = compared + 1, 1 - rate
+            return np.cumsum([comb(trials, hits) * rate**hits * miss ** (trials - hits) for hits in range(trials)])
 
         return upper_tail(self.threshold + (1 - self.threshold) * CHANCE_AGREEMENT) / upper_tail(CHANCE_AGREEMENT)
 
@@ -75,14 +75,15 @@ def sketch(texts: pa.Array, width: int) -> dict:
     """The `SKETCH_COLUMNS` of each text's set of shingles. Equal sets, and in practice only they, share a digest."""
     sizes, digests, signatures = [], [], []
     for block in blocks(texts, _SKETCH_BLOCK_BYTES):
-        sets = _hashed_sets(Words(block), width)
+        sets = hashed_sets(Words(block), width)
         sizes += map(len, sets)
         digests += map(xxhash.xxh3_128_digest, sets)
         signatures += map(np.ndarray.tobytes, _signatures(sets))
     return {"n_shingles": sizes, "set_digest": digests, "signature": signatures}
 
 
-def _hashed_sets(words: Words, width: int) -> list[np.ndarray]:
+def hashed_sets(words: Words, width: int) -> list[np.ndarray]:
+    """The distinct 64-bit hashes of each text's shingles, in rising order."""
     word_hashes, shingles = np.append(words.hashes(), np.uint64(0)), np.uint64(0)
     for place in words.shingle_places(width):
         shingles = shingles * np.uint64(0x9E3779B97F4A7C15) + word_hashes.take(place)

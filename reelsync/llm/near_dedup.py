@@ -58,7 +58,8 @@ def _decisions(docs: DataFrame, nearness: Nearness) -> DataFrame:
         sets = scratch.keep(_distinct_sets(sketches))
         circles = scratch.keep(candidate_circles(sets, test, nearness.block_rows, scratch))
         candidates = scratch.keep(sets.select("node", "row").join(circles.select("node").distinct(), "node"))
-        verifier = Verifier(scratch.keep(_texts_of(candidates, texts, nearness)), nearness.threshold, width, scratch)
+        to_verify = scratch.keep(_texts_of(candidates, texts, nearness))
+        verifier = Verifier(to_verify, nearness.threshold, width, nearness.block_rows, scratch)
         joined = sets.join(verifier.components(circles), "node", "left")
         members = materialise(joined.selectExpr("set_digest", "first_id", "coalesce(component, node) AS component"))
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

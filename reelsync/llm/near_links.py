@@ -1,66 +1,111 @@
 """Exact verification of circles of candidates, in blocks of bounded size, without listing their pairs.
 
-First every candidate is compared with its hub, the best-connected set that it shares a circle with, and with a block of
-the hub's other followers. That joins up a group of near copies of any size while moving each text about once. Then, in
-the circles that are still split, the sets outside the largest component meet all others block by block, so that no
-link is lost. Only that second step can be quadratic, in the number of sets that come close without being linked.
+1. Every candidate meets its hub, the best-connected set that it shares a circle with, in a block of the hub's other
+   followers. That joins up a group of near copies of any size while moving each text about once.
+2. In the circles that are still split, the sets outside the largest component meet all others, block by block.
+3. Where those outsiders fill more than a block, as under a passage that many documents share, that would be quadratic.
+   So the shingles that each set has to itself are counted first, which rules out most pairs, and exactly.
 """
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsync.llm.batches import with_results
+from reelsync.llm.minhash import hashed_sets
 from reelsync.llm.overlap import spanning_links
+from reelsync.llm.words import Words
 from reelsync.operators.components import connected_components
 from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import Scratch
 
+# The bits of a member's `kind`. Two members that have a bit in common need not be compared.
+_IN_LARGEST_COMPONENT = 1
+_MUCH_OF_ITS_OWN = 2
+
 
+@dataclass(frozen=True)
 class Verifier:
     """Verifies on `texts` (node, text, load), where `load` is the share of a block that the text fills."""
 
-    def __init__(self, texts: DataFrame, threshold: float, width: int, scratch: Scratch):
-        self._texts = texts
-        self._threshold = threshold
-        self._width = width
-        self._keep = scratch.keep
+    texts: DataFrame
+    threshold: float
+    width: int
+    block_rows: int
+    scratch: Scratch
 
     def components(self, circles: DataFrame) -> DataFrame:
         """(node, component) for every node of `circles` (circle, size, node). A component is named by a node."""
-        hot = HotKeys(circles, "circle")
+        keep, hot = self.scratch.keep, HotKeys(circles, "circle")
         homes = self._in_blocks(_hubs(circles, hot))
         visits = homes.select("block", F.explode(F.array("node", "group")).alias("node")).distinct()
-        links = self._links(visits.withColumn("component", F.col("node")))
-        found = _merged(homes.selectExpr("node", "node AS component"), links)
-        placed = self._keep(found.join(homes, "node"))
-
-        split = self._keep(_split_circles(circles.join(placed, "node"), hot))
-        if split.isEmpty():
-            return placed.select("node", "component")
-        # A circle's largest component fills blocks of its own, which never have to meet each other.
-        groups = split.groupBy("node", "component", "group").agg(F.bool_and("is_inside").alias("is_inside"))
-        regrouped = groups.selectExpr("node", "xxhash64(is_inside, if(is_inside, component, group)) AS group")
-        members = self._keep(split.drop("group").join(self._in_blocks(regrouped), "node"))
-        links = self._links(_block_pairs(members))
-        return placed.select("node", "component") if links.isEmpty() else _merged(placed, links)
+        alone = F.col("node").alias("component")
+        placed = self._after_meeting(homes.select("*", alone), visits.select("*", alone))
+
+        split = keep(_split_circles(circles.join(placed, "node").withColumn("kind", F.lit(0)), hot))
+        is_crowd = F.col("outsiders") > self.block_rows
+        placed = self._after_block_pairs(placed, split.where(~is_crowd))
+        if not split.where(is_crowd).isEmpty():
+            crowds = split.where(is_crowd).select(circles.columns).join(placed, "node")
+            in_reach = crowds.join(self._able_to_link(crowds.select("node", "component").distinct()), "node")
+            placed = self._after_block_pairs(placed, keep(_split_circles(in_reach, hot)))
+        return placed.select("node", "component")
 
     def _in_blocks(self, nodes: DataFrame) -> DataFrame:
         """(node, group, block): each group cut by hash into as many blocks as its load needs."""
-        loaded = self._keep(nodes.join(self._texts.select("node", "load"), "node"))
-        pieces = self._keep(loaded.groupBy("group").agg(F.ceil(F.sum("load")).alias("pieces")).where("pieces > 1"))
-        cut = salted_join(loaded, pieces, "group", "left")
+        loaded = self.scratch.keep(nodes.join(self.texts.select("node", "load"), "node"))
+        pieces = loaded.groupBy("group").agg(F.ceil(F.sum("load")).alias("pieces")).where("pieces > 1")
+        cut = salted_join(loaded, self.scratch.keep(pieces), "group", "left")
         return cut.selectExpr("node", "group", "xxhash64(group, pmod(xxhash64(node), coalesce(pieces, 1))) AS block")
 
-    def _links(self, visits: DataFrame) -> DataFrame:
-        """(one, other): components that exact links join, among the `visits` (block, node, component) of each block."""
-        threshold, width = self._threshold, self._width
+    def _after_block_pairs(self, placed: DataFrame, split: DataFrame) -> DataFrame:
+        """`placed` once the members of the split circles have met. Those of one kind fill blocks of their own."""
+        if split.isEmpty():
+            return placed
+        group = F.xxhash64("kind", F.expr(f"if(kind & {_IN_LARGEST_COMPONENT} = 0, group, component)"))
+        blocks = self._in_blocks(split.groupBy("node").agg(F.max_by(group, "size").alias("group")))
+        members = self.scratch.keep(split.drop("group", "block").join(blocks, "node"))
+        return self._after_meeting(placed, _block_pairs(members))
+
+    def _after_meeting(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
+        """`placed` after joining the components that are linked among a block's `visits` (block, node, component)."""
+        threshold, width = self.threshold, self.width
 
         def verify(block: pa.Table) -> pa.Table:
             links = spanning_links(block["text"].combine_chunks(), block["component"].to_numpy(), threshold, width)
             return pa.Table.from_struct_array(pa.array(links, pa.struct({"one": pa.int64(), "other": pa.int64()})))
 
-        with_texts = salted_join(self._keep(visits), self._texts.select("node", "text"), "node")
-        return self._keep(with_texts.groupBy("block").applyInArrow(verify, "one long, other long"))
+        with_texts = salted_join(self.scratch.keep(visits), self.texts.select("node", "text"), "node")
+        links = self.scratch.keep(with_texts.groupBy("block").applyInArrow(verify, "one long, other long"))
+        if links.isEmpty():
+            return placed
+        merged = connected_components(placed.selectExpr("node AS id", "component AS node"), links)
+        return self.scratch.keep(placed.drop("component").join(merged.selectExpr("id AS node", "component"), "node"))
+
+    def _able_to_link(self, nodes: DataFrame) -> DataFrame:
+        """(node, kind) for those `nodes` that may be linked with one of another component among them.
+
+        A shingle that no other component has lies in the union of every such pair and in no intersection. So a pair's
+        similarity is at most either set's shared shingles over its size plus the other's own. The set with fewer of
+        its own must therefore reach the threshold even when they are counted twice; two that fail this can't link.
+        """
+        width = self.width
+
+        def hashed(texts: pa.Array) -> dict:
+            return {"shingles": [shingles.view("int64") for shingles in hashed_sets(Words(texts), width)]}
+
+        with_sets = with_results(nodes.join(self.texts, "node"), hashed, "shingles array<long>", "text")
+        sets = self.scratch.keep(with_sets.select("node", "component", "shingles"))
+        entries = sets.select("node", "component", F.size("shingles").alias("all"), F.explode("shingles").alias("hash"))
+        holders = entries.groupBy("hash").agg((F.min("component") < F.max("component")).alias("is_shared"))
+        shared = salted_join(entries, self.scratch.keep(holders.where("is_shared")), "hash", "left_semi")
+        counts = shared.groupBy("node", "all").agg(F.count("*").alias("shared"))
+        # The spare shingle keeps rounding on the safe side.
+        largest_union = F.col("shared") / self.threshold + 1
+        kind = F.when(2 * F.col("all") - F.col("shared") > largest_union, _MUCH_OF_ITS_OWN).otherwise(0)
+        return self.scratch.keep(counts.where(F.col("all") <= largest_union).select("node", kind.alias("kind")))
 
 
 def _hubs(circles: DataFrame, hot: HotKeys) -> DataFrame:
@@ -72,29 +117,24 @@ def _hubs(circles: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _split_circles(members: DataFrame, hot: HotKeys) -> DataFrame:
-    """The members of circles that span several components and blocks, and whether each is in the largest component."""
+    """The members of circles that span several components and blocks, with the circle's number of `outsiders`."""
     parts = members.groupBy("circle", "component").agg(
         F.count("*").alias("nodes"), F.min("block").alias("low"), F.max("block").alias("high")
     )
     summary = parts.groupBy("circle").agg(
         F.max(F.struct("nodes", "component"))["component"].alias("largest"),
+        (F.sum("nodes") - F.max("nodes")).alias("outsiders"),
         ((F.count("*") > 1) & (F.min("low") < F.max("high"))).alias("is_split"),
     )
     in_split = salted_join(members, summary.where("is_split"), "circle", hot=hot)
-    return in_split.selectExpr("circle", "node", "component", "group", "component = largest AS is_inside")
+    kind = F.expr(f"kind | if(component = largest, {_IN_LARGEST_COMPONENT}, 0)")
+    return in_split.withColumn("kind", kind).drop("largest", "is_split")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
-    """Visits in which any two members of a circle meet, unless both are inside its largest component."""
-    blocks = members.selectExpr("circle", "block AS other", "is_inside AS other_is_inside")
-    guests = F.explode(F.when(F.col("other_is_inside"), F.lit([False])).otherwise(F.lit([False, True])))
-    invitations = blocks.select("circle", "other", guests.alias("is_inside")).distinct()
-    invited = salted_join(members, invitations, ["circle", "is_inside"])
+    """Visits in which any two members of a circle meet, unless their kinds have a bit in common."""
+    guest_kind = F.expr("explode(filter(sequence(0, 3), guest -> guest & kind = 0)) AS kind")
+    invitations = members.select("circle", F.col("block").alias("other"), guest_kind).distinct()
+    invited = salted_join(members, invitations, ["circle", "kind"])
     pair = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
     return invited.select(pair.alias("block"), "node", "component").distinct()
-
-
-def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """`nodes` (node, component) after joining the components that `links` connect."""
-    merged = connected_components(nodes.selectExpr("node AS id", "component AS node"), links)
-    return merged.selectExpr("id AS node", "component")

@@ -78,6 +78,22 @@ def test_a_large_group_of_near_copies_is_joined_without_comparing_its_blocks(spa
     assert set(in_id_order(found, "component_id")) == {0}
 
 
+def test_a_crowd_under_one_passage_is_not_compared_pair_by_pair_and_loses_no_link(spark, monkeypatch):
+    passage, visits, block_pairs = numbers("p", 0, 180), [], near_links._block_pairs
+    crowd = [f"{passage} {numbers(f'own{no}-', 0, 20 + no % 30)}" for no in range(600)]
+    values = [*crowd, crowd[7] + " again", f"{passage} {numbers('few', 0, 10)}"]
+
+    def counted(members):
+        visits.append(block_pairs(members).count())
+        return block_pairs(members)
+
+    monkeypatch.setattr(near_links, "_block_pairs", counted)
+    found = in_id_order(near_duplicates(texts(spark, values), Nearness(0.85, block_rows=20)), "component_id")
+    assert found == components_of_all_pairs(values, "0.85") and len(set(found)) == 561
+    # If all blocks met, each text would make thirty visits.
+    assert sum(visits) < 3 * len(values)
+
+
 def test_the_threshold_is_exact_and_words_are_split_and_folded_as_ascii(spark):
     at_threshold, below = [numbers("a", 0, 24), numbers("a", 0, 21)], [numbers("b", 0, 1004), numbers("b", 0, 853)]
     short = ["Two Words", "\x0btwo\r\nwords ", "two words", "words two", "É", "é"]
