@@ -23,6 +23,8 @@ TOOL_COLUMNS = {
 }
 ITEMS_PER_RECORD = 2048
 
+_ITEM_ORDER = ["position", "is_result"]
+
 
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping], items_per_record: int = ITEMS_PER_RECORD
@@ -49,14 +51,12 @@ def format_conversations(
     results = placed.where("role = 'tool'").withColumnRenamed("tool_call_id", "id")
     links = materialise(_links(calls, results))
     items = union_all([_message_items(placed), _call_items(calls, links), _result_items(results, links)])
-    numbered = with_running(items, ["conversation"], ["position", "is_result"], before=Running(F.sum, F.lit(1)))
-    parts = numbered.fillna({"before": 0}).withColumn("part", F.floor(F.col("before") / items_per_record))
-    records = parts.groupBy("conversation.conv_id", "part").agg(
+    records = _in_parts(items, placed, items_per_record).groupBy("conversation.conv_id", "part").agg(
         F.count("*").alias("n_items"),
         F.count_if("is_call").alias("n_calls"),
         F.sort_array(F.flatten(F.collect_list("problems"))).alias("problems"),
         F.bool_and(F.size("problems") == 0).alias("valid"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("before", "json")))["json"], ",").alias("json"),
+        F.array_join(F.sort_array(F.collect_list(F.struct(*_ITEM_ORDER, "json")))["json"], ",").alias("json"),
     )
     return records.withColumn("json", F.concat(F.lit('{"items":['), "json", F.lit("]}")))
 
@@ -70,6 +70,19 @@ def _placed(messages: DataFrame) -> DataFrame:
     return messages.withColumns(absent).select(*keys, *content).distinct()
 
 
+def _in_parts(items: DataFrame, placed: DataFrame, limit: int) -> DataFrame:
+    """Add `part`. Only conversations too long for one record have their items numbered, a hot one in range slices."""
+    sizes = placed.groupBy("conversation").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS items"))
+    too_long = materialise(sizes.where(F.col("items") > limit))
+    if too_long.isEmpty():
+        return items.withColumn("part", F.lit(0).cast("long"))
+    items = materialise(items)
+    short, long = (salted_join(items, too_long, "conversation", how) for how in ("left_anti", "left_semi"))
+    numbered = with_running(long, ["conversation"], _ITEM_ORDER, before=Running(F.sum, F.lit(1)))
+    counted = short.unionByName(numbered, allowMissingColumns=True).fillna({"before": 0})
+    return counted.withColumn("part", F.floor(F.col("before") / limit))
+
+
 def _in_dependency_order(calls: Column) -> Column:
     """Kahn's algorithm on one message's calls: each pass releases, in their order, those that wait for no other."""
 
@@ -152,7 +165,9 @@ def _result_items(results: DataFrame, links: DataFrame) -> DataFrame:
     return _items(linked.withColumn("position", F.coalesce("call", "position")), item, problems, is_result=True)
 
 
-def _items(rows: DataFrame, item: Column, problems: Column, is_call: bool = False, is_result: bool = False) -> DataFrame:
+def _items(
+    rows: DataFrame, item: Column, problems: Column, is_call: bool = False, is_result: bool = False
+) -> DataFrame:
     kinds = F.lit(is_call).alias("is_call"), F.lit(is_result).alias("is_result")
     return rows.select("conversation", "position", *kinds, item, problems.alias("problems"))
 
