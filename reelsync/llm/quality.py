@@ -12,7 +12,7 @@ from reelsync.llm.corpus import row_key, text_or_empty, unused_name
 THRESHOLD = 0.7
 TEXTS_PER_CLASS_AND_STEP = 12
 # A training step sees a longer text through a window at a random place, so that no step is much dearer than another.
-BYTES_PER_TEXT_AND_STEP = 16 << 10
+BYTES_PER_TEXT_AND_STEP = 8 << 10
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.01
 # A longer text would crowd the others out of the training sample. It is scored like any other, but not learned from.
