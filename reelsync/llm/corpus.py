@@ -49,5 +49,7 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     key, place = unused_name(docs, "row"), unused_name(docs, "place")
     others = ["`{}`".format(name.replace("`", "``")) for name in docs.columns if name != "text"]
     order = [F.to_json(F.struct(*others)), F.isnull("text")]
-    distinct = first_per_group(docs.withColumn(key, row_key()), [key], order, 1, place)
+    # With the very same type on both sides, the join needs no cast and reuses the shuffle of the window.
+    keyed = docs.withColumn(key, row_key().cast(chosen.schema["row"].dataType))
+    distinct = first_per_group(keyed, [key], order, 1, place)
     return distinct.join(chosen.select(F.col("row").alias(key)).distinct(), key, "left_semi").drop(key, place)
