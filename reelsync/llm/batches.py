@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelsync.llm.corpus import text_or_empty, unused_name
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 
 
