@@ -19,13 +19,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     may be of any type; numbers are much faster than text.
     """
     with Scratch(nodes.sparkSession) as scratch:
-        led = nodes.join(_final_leaders(edges, scratch), "node", "left")
+        led = nodes.join(final_leaders(edges, scratch), "node", "left")
         members = materialise(led.selectExpr("id", "coalesce(leader, node) AS leader"))
     summary = members.groupBy("leader").agg(F.min("id").alias("component"), F.count("*").alias("size"))
     return salted_join(members, summary, "leader").drop("leader")
 
 
-def _final_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def final_leaders(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, leader) for each node with an edge. Connected nodes, and only they, share a leader."""
     edges = scratch.keep(_simplified(edges))
     passes = []
