@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelsync.llm.batches import raw_bytes, readable, with_results
 from reelsync.llm.byte_network import Network, gradients, initial_network, probabilities
 from reelsync.llm.corpus import row_key, text_or_empty, unused_name
+from reelsync.sources.scratch import materialise
 
 THRESHOLD = 0.7
 TEXTS_PER_CLASS_AND_STEP = 12
@@ -82,13 +83,14 @@ def _with_score(docs: DataFrame, network: Network, name: str) -> DataFrame:
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
-    """(draw, text, quality). Both broadcasts and the window hold at most `max_rows` rows, and no text."""
+    """(draw, text, quality), from one scan. Both broadcasts and the window hold at most `max_rows` rows, no text."""
     verdicts = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality"))
     agreed = verdicts.toDF("doc_id", "quality").where("quality IN (0, 1)")
     drawn = agreed.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw", "doc_id").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes * MAX_SHARE_OF_SAMPLE)
-    candidates = fitting.select("draw", readable().alias("text"), "quality", row_key().alias("row")).distinct()
+    examples = fitting.select("draw", readable().alias("text"), "quality", row_key().alias("row"))
+    candidates = materialise(examples.distinct())
     sizes = candidates.select("draw", "row", F.octet_length("text").alias("bytes"))
     leading = sizes.orderBy("draw", "row").limit(max_rows)
     totals = leading.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw", "row")))
