@@ -1,7 +1,7 @@
 """Checking JSON values against a JSON Schema with built-in functions on Spark's variant type."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +20,23 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     """
     if unknown := set(schema) - _CHECKED - _CHECKED_IN_OBJECTS - _ANNOTATIONS:
         raise ValueError(f"{path}: the schema keywords {sorted(unknown)} are not supported.")
-    own = [F.when(is_broken, f"{path}: {keyword}") for keyword, is_broken in _own_rules(value, schema)]
-    found = F.concat(F.array_compact(F.array(*own).cast("array<string>")), *_nested_violations(value, schema, path))
-    return _or_none(F.when(value.isNotNull(), found))
+
+    def of_value(known: Column) -> Column:
+        own = [F.when(is_broken, f"{path}: {keyword}") for keyword, is_broken in _own_rules(known, schema)]
+        found = [F.array_compact(F.array(*own).cast("array<string>"))]
+        if _CHECKED_IN_OBJECTS & set(schema):
+            fields = _as(known, "object", "map<string, variant>")
+            found.append(_computed_once(fields, lambda fields: F.concat(*_of_fields(fields, schema, path))))
+        if "items" in schema:
+            found.append(_of_each(_as(known, "array", "array<variant>"), schema["items"], f"{path}[]"))
+        return _or_none(F.when(known.isNotNull(), F.concat(*found)))
+
+    return _computed_once(value, of_value)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. As a plain subexpression, the value would be worked out again at each mention, at every depth."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _own_rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
@@ -45,8 +59,8 @@ def _own_rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
             yield most, measure > schema[most]
 
 
-def _nested_violations(value: Column, schema: Mapping, path: str) -> Iterator[Column]:
-    fields, declared = _as(value, "object", "map<string, variant>"), schema.get("properties", {})
+def _of_fields(fields: Column, schema: Mapping, path: str) -> Iterator[Column]:
+    declared = schema.get("properties", {})
     for name in schema.get("required", ()):
         yield _or_none(F.when(~F.map_contains_key(fields, name), F.array(F.lit(f"{path}.{name}: required"))))
     for name, field_schema in declared.items():
@@ -55,10 +69,8 @@ def _nested_violations(value: Column, schema: Mapping, path: str) -> Iterator[Co
     rule_for_others = schema.get("additionalProperties", True)
     if rule_for_others is False:
         yield _or_none(F.when(F.array_size(others) > 0, F.array(F.lit(f"{path}: additionalProperties"))))
-    elif rule_for_others is not True:
-        yield _of_each(others, rule_for_others, f"{path}.*")
-    if "items" in schema:
-        yield _of_each(_as(value, "array", "array<variant>"), schema["items"], f"{path}[]")
+    else:
+        yield _of_each(others, {} if rule_for_others is True else rule_for_others, f"{path}.*")
 
 
 def _of_each(values: Column, schema: Mapping, path: str) -> Column:
