@@ -9,15 +9,16 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import with_results
 from reelsync.llm.minhash import hashed_sets
-from reelsync.llm.overlap import spanning_links
+from reelsync.llm.overlap import joined_labels
 from reelsync.llm.words import Words
-from reelsync.operators.components import connected_components
+from reelsync.operators.components import final_leaders
 from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import Scratch
 
@@ -74,15 +75,22 @@ class Verifier:
         threshold, width = self.threshold, self.width
 
         def verify(block: pa.Table) -> pa.Table:
-            links = spanning_links(block["text"].combine_chunks(), block["component"].to_numpy(), threshold, width)
-            return pa.Table.from_struct_array(pa.array(links, pa.struct({"one": pa.int64(), "other": pa.int64()})))
-
-        with_texts = salted_join(self.scratch.keep(visits), self.texts.select("node", "text"), "node")
-        links = self.scratch.keep(with_texts.groupBy("block").applyInArrow(verify, "one long, other long"))
-        if links.isEmpty():
+            before = block["component"].to_numpy()
+            components, rows = np.unique(before, return_index=True)
+            roots = joined_labels(block["text"].combine_chunks(), before, threshold, width)[rows]
+            is_linked = np.isin(roots, roots[roots != components])
+            return pa.table({"component": components[is_linked], "root": roots[is_linked]})
+
+        with_texts = salted_join(visits, self.texts.select("node", "text"), "node")
+        linked = self.scratch.keep(with_texts.groupBy("block").applyInArrow(verify, "component long, root long"))
+        if linked.isEmpty():
             return placed
-        merged = connected_components(placed.selectExpr("node AS id", "component AS node"), links)
-        return self.scratch.keep(placed.drop("component").join(merged.selectExpr("id AS node", "component"), "node"))
+        # Each block has contracted its own links, so the graph left is that of the roots that share a component.
+        firsts = linked.groupBy("component").agg(F.min("root").alias("node"))
+        bridges = linked.join(firsts, "component").selectExpr("root AS one", "node AS other")
+        led = firsts.join(final_leaders(bridges, self.scratch), "node", "left")
+        moved = salted_join(placed, led.selectExpr("component", "coalesce(leader, node) AS new"), "component", "left")
+        return self.scratch.keep(moved.withColumn("component", F.coalesce("new", "component")).drop("new"))
 
     def _able_to_link(self, nodes: DataFrame) -> DataFrame:
         """(node, kind) for those `nodes` that may be linked with one of another component among them.

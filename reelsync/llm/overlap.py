@@ -1,6 +1,5 @@
 """Exact Jaccard links among a bounded block of texts, on their full sets of shingles and without hashing."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -10,21 +9,21 @@ from reelsync.llm.batches import numbered, ranges, run_starts
 from reelsync.llm.words import Words
 
 
-def spanning_links(texts: pa.Array, labels: np.ndarray, threshold: float, width: int) -> Iterator[tuple[int, int]]:
-    """Pairs of labels whose texts reach the threshold: as few as connect all that are linked, never all pairs.
+def joined_labels(texts: pa.Array, labels: np.ndarray, threshold: float, width: int) -> np.ndarray:
+    """The texts' labels after every pair that reaches the threshold has come to share one of theirs.
 
-    Texts with the same label are known to be connected already.
+    Texts that start with the same label are known to be connected already. The work ends as soon as all are.
     """
     index, labels = SetIndex(Words(texts), width), labels.copy()
     ratio = Fraction(threshold).limit_denominator(10**6)
     for text in range(len(texts) - 1):
         is_apart = labels != labels[text]
         if not is_apart.any():
-            return
+            break
         shared, either = index.overlaps(text)
-        linked = np.unique(labels[is_apart & (shared * ratio.denominator >= either * ratio.numerator)])
-        yield from ((labels[text], label) for label in linked)
+        linked = labels[is_apart & (shared * ratio.denominator >= either * ratio.numerator)]
         labels[np.isin(labels, linked)] = labels[text]
+    return labels
 
 
 class SetIndex:
