@@ -1,4 +1,8 @@
-"""One-byte MinHash signatures, their bands, and the sequential test of Satuluri and Parthasarathy (VLDB 2012)."""
+"""MinHash signatures, their bands, and the sequential test of Satuluri and Parthasarathy (VLDB 2012).
+
+A signature keeps one byte of each minimum, which is enough to estimate a similarity. Buckets are made from the whole
+minima: with one byte, texts that share most of a band through a common passage would often share the rest by chance.
+"""
 
 from math import ceil, comb, log, log1p
 
@@ -11,10 +15,10 @@ from reelsync.llm.words import Words
 
 SIGNATURE_BYTES = 384
 HASHES_PER_BATCH = 32
-MAX_BAND_BYTES = 16
+MAX_BAND_SIZE = 16
 # How often two different minima leave the same byte in a signature.
 CHANCE_AGREEMENT = 1 / 256
-SKETCH_COLUMNS = "n_shingles long, set_digest binary, signature binary"
+SKETCH_COLUMNS = "n_shingles long, set_digest binary, signature binary, buckets array<long>"
 
 _MULTIPLIERS = scramble(np.arange(1, SIGNATURE_BYTES + 1, dtype=np.uint64)).astype(np.uint32) | 1
 # The shingles of this much text stay in the processor's cache while all hash functions pass over them.
@@ -28,13 +32,20 @@ class CandidateTest:
         if not (0.5 <= threshold < 1 and 1e-12 <= miss_probability < 1):
             raise ValueError("The threshold must be from 0.5 to below 1, and the miss probability from 1e-12.")
         self.threshold = threshold
-        sizes = range(1, MAX_BAND_BYTES + 1)
+        sizes = range(1, MAX_BAND_SIZE + 1)
         layouts = ((size, ceil(log(miss_probability / 2) / log1p(-(threshold**size)))) for size in sizes)
-        self.band_bytes, self.bands = max((size, bands) for size, bands in layouts if size * bands <= SIGNATURE_BYTES)
+        self.band_size, self.bands = max((size, bands) for size, bands in layouts if size * bands <= SIGNATURE_BYTES)
         looks = range(HASHES_PER_BATCH, SIGNATURE_BYTES + 1, HASHES_PER_BATCH)
         risk = miss_probability / 2 / len(looks)
         self.least_matches = [int(np.argmax(self.posterior(compared) >= risk)) for compared in looks]
 
+    def buckets(self, minima: np.ndarray) -> np.ndarray:
+        """For each row of minima, a 64-bit hash of each band and its number."""
+        hashes = scramble(np.arange(self.bands, dtype=np.uint64))
+        for place in range(self.band_size):
+            hashes = scramble(hashes + minima[:, place : self.bands * self.band_size : self.band_size])
+        return np.ascontiguousarray(hashes).view(np.int64)
+
     def posterior(self, compared: int) -> np.ndarray:
         """For each number of matches among `compared` hashes, the probability that the pair reaches the threshold.
 
@@ -71,15 +82,17 @@ class CandidateTest:
         return firsts
 
 
-def sketch(texts: pa.Array, width: int) -> dict:
+def sketch(texts: pa.Array, width: int, test: CandidateTest) -> dict:
     """The `SKETCH_COLUMNS` of each text's set of shingles. Equal sets, and in practice only they, share a digest."""
-    sizes, digests, signatures = [], [], []
+    sizes, digests, signatures, buckets = [], [], [], []
     for block in blocks(texts, _SKETCH_BLOCK_BYTES):
         sets = hashed_sets(Words(block), width)
         sizes += map(len, sets)
         digests += map(xxhash.xxh3_128_digest, sets)
-        signatures += map(np.ndarray.tobytes, _signatures(sets))
-    return {"n_shingles": sizes, "set_digest": digests, "signature": signatures}
+        minima = _minima(sets)
+        signatures += map(np.ndarray.tobytes, (minima * np.uint32(0x9E3779B1) >> 24).astype(np.uint8))
+        buckets += list(test.buckets(minima))
+    return {"n_shingles": sizes, "set_digest": digests, "signature": signatures, "buckets": buckets}
 
 
 def hashed_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -91,7 +104,7 @@ def hashed_sets(words: Words, width: int) -> list[np.ndarray]:
     return [hashes[run_starts(hashes)] for hashes in ordered]
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
+def _minima(sets: list[np.ndarray]) -> np.ndarray:
     sizes = np.array([len(shingles) for shingles in sets])
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     values = np.concatenate(sets).astype(np.uint32) | 1
@@ -99,7 +112,7 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     minima[:, sizes > 0] = [
         np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts) for multiplier in _MULTIPLIERS
     ]
-    return (minima.T * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
+    return minima.T
 
 
 def _united(firsts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import raw_bytes, with_results
@@ -12,17 +12,12 @@ from reelsync.sources.scratch import Scratch
 
 
 def candidate_circles(sets: DataFrame, test: CandidateTest, max_bucket: int, scratch: Scratch) -> DataFrame:
-    """(circle, size, node) for `sets` (node, signature). Pairs exist only inside a task, so the result is linear.
+    """(circle, size, node) for `sets` (node, signature, buckets). Pairs exist only inside a task.
 
     A circle is the members of a bucket that pairs surviving the sequential test connect. A bucket of more than
     `max_bucket` members is not gathered in a task. It becomes a circle as it is, and is left to exact verification.
     """
-
-    def bucket(band: Column) -> Column:
-        return F.xxhash64(band, F.substring("signature", band * test.band_bytes + 1, test.band_bytes))
-
-    buckets = F.transform(F.sequence(F.lit(0), F.lit(test.bands - 1)), bucket)
-    members = sets.select("node", F.explode(buckets).alias("bucket"))
+    members = sets.select("node", F.explode("buckets").alias("bucket"))
     crowded = scratch.keep(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > max_bucket))
     if crowded.isEmpty():
         return _surviving_circles(members, sets, test)

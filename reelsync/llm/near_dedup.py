@@ -53,7 +53,8 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 def _decisions(docs: DataFrame, nearness: Nearness) -> DataFrame:
     test, width = CandidateTest(nearness.threshold, nearness.miss_probability), nearness.shingle_words
     texts = docs.select(row_key().alias("row"), readable().alias("text"))
-    sketches = materialise(with_results(texts, lambda batch: sketch(batch, width), SKETCH_COLUMNS, "text").drop("text"))
+    sketched = with_results(texts, lambda batch: sketch(batch, width, test), SKETCH_COLUMNS, "text")
+    sketches = materialise(sketched.drop("text"))
     with Scratch(docs.sparkSession) as scratch:
         sets = scratch.keep(_distinct_sets(sketches))
         circles = scratch.keep(candidate_circles(sets, test, nearness.block_rows, scratch))
@@ -64,7 +65,7 @@ def _decisions(docs: DataFrame, nearness: Nearness) -> DataFrame:
         members = materialise(joined.selectExpr("set_digest", "first_id", "coalesce(component, node) AS component"))
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, firsts, "component").select("set_digest", "component_id")
-    labelled = salted_join(sketches.drop("signature"), named, "set_digest", "left")
+    labelled = salted_join(sketches.drop("signature", "buckets"), named, "set_digest", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "row.doc_id"))
     return labelled.withColumn("kept", F.col("row.doc_id").eqNullSafe(F.col("component_id")))
 
@@ -72,7 +73,7 @@ def _decisions(docs: DataFrame, nearness: Nearness) -> DataFrame:
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered node for each non-empty set, with a row that has it. The numbers hold once they are written."""
     sets = sketches.where("n_shingles > 0").groupBy("set_digest")
-    first = F.min(F.struct("row", "signature")).alias("first")
+    first = F.min(F.struct("row", "signature", "buckets")).alias("first")
     chosen = sets.agg(first, F.min("row.doc_id").alias("first_id"))
     return chosen.select(F.monotonically_increasing_id().alias("node"), "set_digest", "first_id", "first.*")
 

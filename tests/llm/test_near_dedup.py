@@ -110,10 +110,20 @@ def test_the_index_gives_exact_overlaps(tangle):
         assert list(zip(*index.overlaps(place))) == [(len(own & other), len(own | other)) for other in sets]
 
 
-def signature_pairs(shared: int, pairs: int) -> np.ndarray:
+def sketched_pairs(shared: int, pairs: int) -> dict:
     """Neighbouring rows are a set of 100 shingles and a subset of it."""
     values = [numbers(f"p{pair}-", 0, size + 4) for pair in range(pairs) for size in (100, shared)]
-    return np.array([list(signature) for signature in minhash.sketch(pa.array(values), 5)["signature"]])
+    return minhash.sketch(pa.array(values), 5, minhash.CandidateTest(0.85, 1e-6))
+
+
+def signature_pairs(shared: int, pairs: int) -> np.ndarray:
+    return np.array([list(signature) for signature in sketched_pairs(shared, pairs)["signature"]])
+
+
+def test_a_band_of_eight_hashes_collides_as_often_as_it_should():
+    buckets = np.array(sketched_pairs(85, 2_000)["buckets"])
+    assert (buckets[::2] == buckets[1::2]).mean() == pytest.approx(0.85**8, abs=0.006)
+    assert len(np.unique(buckets[::2])) == buckets[::2].size
 
 
 def test_hashes_agree_as_independent_draws_would():
@@ -127,7 +137,7 @@ def test_pruning_keeps_to_the_chosen_miss_probability_and_rids_of_distant_pairs(
     def surviving_share(shared: int, miss_probability: float) -> float:
         ones = np.arange(0, 2_000, 2)
         test = minhash.CandidateTest(0.85, miss_probability)
-        assert (1 - 0.85**test.band_bytes) ** test.bands <= miss_probability / 2
+        assert (1 - 0.85**test.band_size) ** test.bands <= miss_probability / 2
         return len(test.survivors(signature_pairs(shared, 1_000), ones, ones + 1)[0]) / 1_000
 
     assert 0.9 <= surviving_share(85, 0.2) < 1
