@@ -95,7 +95,8 @@ def salted_join(
     keys = [on] if isinstance(on, str) else list(on)
     hot = HotKeys(many, *keys) if hot is None else hot
     # Equal keys of different types have different hashes, so the two sides would disagree about which are hot.
-    hash_alike = all(many.schema[key].dataType == few.schema[key].dataType for key in keys)
+    # Types are compared by name, since whether a struct's fields may be null changes no hash.
+    hash_alike = all(dict(many.dtypes)[key] == dict(few.dtypes)[key] for key in keys)
     if not hash_alike or (how != "right" and is_small(few)):
         return many.join(few, keys, how)
     # The other kinds of join filter null keys out before the shuffle.

@@ -53,6 +53,13 @@ def test_a_salted_join_spreads_the_hot_key(spark, rows, columns):
     assert largest_share(salted_join(many, few, "key")) < 1 / 5
 
 
+def test_a_struct_key_is_salted_even_if_its_fields_may_be_null_on_one_side_only(spark, rows):
+    many, few = rows.selectExpr("struct(key) AS key"), spark.range(499).selectExpr("struct(id AS key) AS key")
+    joined = salted_join(many, few, "key")
+    assert largest_share(joined) < 1 / 5
+    assert_same(joined, many.join(few, "key"))
+
+
 def test_evenly_spread_keys_are_not_salted(rows):
     assert not HotKeys(rows, "id")
 
