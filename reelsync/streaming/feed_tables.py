@@ -1,10 +1,11 @@
 """Live summaries of the change feed. Each counts a notice once, however far apart its copies arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.functions.timestamps import period_start, plus_seconds
 from reelsync.operators.feed import NOTICE_ORDER, fan_out
+from reelsync.operators.ordering import Running, with_running
 from reelsync.schemas import CHANGE_FEED, ENTITIES, INSTANT, LONG, TEXT, struct_of
 from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import open_catalogue
@@ -69,17 +70,17 @@ class EditBursts(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        """One (entity, row_id, burst_start, burst_end, notices) row per burst, open ones included."""
-        in_time = Window.partitionBy("entity", "row_id").orderBy("period")
-        after_a_gap = F.col("first_at") > plus_seconds(F.lag("last_at").over(in_time), self.GAP_SECONDS)
-        periods = super().read().withColumn("after_a_gap", after_a_gap)
-        numbered = periods.withColumn("burst", F.count_if("after_a_gap").over(in_time))
-        bursts = numbered.groupBy("entity", "row_id", "burst").agg(
-            F.min("first_at").alias("burst_start"),
-            F.max("last_at").alias("burst_end"),
-            F.sum("notices").alias("notices"),
-        )
-        return bursts.drop("burst")
+        """One (entity, row_id, burst_start, burst_end, notices) row per burst, open ones included.
+
+        The periods of a row with a very long history are worked on in slices, which a burst may span.
+        """
+        row, in_time = ["entity", "row_id"], ["period"]
+        periods = with_running(super().read(), row, in_time, previous=Running(F.max, F.col("last_at")))
+        begins_burst = F.isnull("previous") | (F.col("first_at") > plus_seconds(F.col("previous"), self.GAP_SECONDS))
+        marked = periods.withColumn("start", F.when(begins_burst, F.col("first_at")))
+        dated = with_running(marked, row, in_time, last_start=Running(F.max, F.col("start")))
+        bursts = dated.groupBy(*row, F.coalesce("start", "last_start").alias("burst_start"))
+        return bursts.agg(F.max("last_at").alias("burst_end"), F.sum("notices").alias("notices"))
 
 
 class RebuildQueue(LiveTable):

@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from reelsync import schemas
 from reelsync.operators.combine import labelled_union
+from reelsync.operators.skew import HOT_ROWS_SETTING
 from reelsync.queries import streams_sql
 from reelsync.schemas import BULK_CALLS, CHANGE_FEED, DIMENSIONS, FILM
+from reelsync.session import temporary_settings
 from reelsync.sources.commits import CommitLog
 from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import stream_table
@@ -22,7 +24,7 @@ from reelsync.streaming.index_sync import start_dimension_sync, start_film_sync
 from reelsync.streaming.write_tables import DeadLetters, OverdueChanges
 from tests import awkward
 from tests.awkward import answer, june, notice, refusal, stored
-from tests.support import assert_same, by_id, records, run_sql, stopping, write_rows, write_tables
+from tests.support import AS_IF_LARGE, assert_same, by_id, records, run_sql, stopping, write_rows, write_tables
 
 
 def deliver(logs: Path, table: schemas.Table, rows: list[tuple], age: timedelta = timedelta(0)) -> None:
@@ -126,6 +128,14 @@ def test_a_late_notice_merges_two_bursts(spark, tmp_path):
     assert after_each(EditBursts(spark, str(tmp_path)), tmp_path, deliveries, "notices") == [[(1,), (1,)], [(3,)]]
 
 
+def test_the_bursts_of_a_hot_row_span_the_slices_of_its_history(spark, tmp_path):
+    minutes = [*range(500), *range(501, 600), 700]
+    edits = [notice(minute, "film", "f1", "update", june(2) + timedelta(minutes=minute)) for minute in minutes]
+    with temporary_settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 50}):
+        found = after_each(EditBursts(spark, str(tmp_path)), tmp_path, [{CHANGE_FEED: edits}], "burst_start", "notices")
+    assert found == [[(june(2) + timedelta(minutes=start), size) for start, size in ((0, 500), (501, 99), (700, 1))]]
+
+
 def test_a_late_success_clears_only_the_failures_before_it(spark, tmp_path):
     def call(day: int, item: dict) -> tuple:
         return (day, june(day), "", 200, answer(item))
