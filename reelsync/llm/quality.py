@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from reelsync.llm.batches import raw_bytes, readable, with_results
 from reelsync.llm.byte_network import Network, gradients, initial_network, probabilities
 from reelsync.llm.corpus import row_key, text_or_empty, unused_name
+from reelsync.operators.combine import union_all
 from reelsync.sources.scratch import materialise
 
 THRESHOLD = 0.7
 TEXTS_PER_CLASS_AND_STEP = 12
-# A training step sees a longer text through a window at a random place, so that no step is much dearer than another.
-BYTES_PER_TEXT_AND_STEP = 8 << 10
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.01
 # A longer text would crowd the others out of the training sample. It is scored like any other, but not learned from.
@@ -21,18 +20,31 @@ MAX_SHARE_OF_SAMPLE = 1 / 16
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 8192, max_bytes: int = 32 << 20, steps: int = 400, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 8192,
+    max_bytes: int = 32 << 20,
+    steps: int = 400,
+    step_bytes: int = 8 << 10,
+    seed: int = 0,
 ) -> Network:
     """Learn to tell texts with `labels.quality` 1 from those with 0, from their bytes alone.
 
     The network is fitted on a sample of whole labelled texts, drawn by a hash of `doc_id`: at most `max_rows` of them
-    and `max_bytes` in all. A label counts if its id is not null and all its rows that say 0 or 1 agree. A repeated
-    document counts once and a null text as empty. With no example of low quality, as from empty tables, every text
-    will score 1; with only such examples, 0.
+    and `max_bytes` in all, none above `MAX_SHARE_OF_SAMPLE` of that. The two classes are drawn in turns, so a rare one
+    is not crowded out, and their odds are then restored from all labels. Each of the `steps` sees a longer text
+    through a window of `step_bytes` at a fresh random place, so that no step is much dearer than another.
+
+    A label counts if its id is that of a document and all its rows that say 0 or 1 agree. A repeated document counts
+    once and a null text as empty. With no example of low quality, as from empty tables, every text will score 1; with
+    only such examples, 0.
     """
-    sample = _training_sample(docs, labels, max_rows, max_bytes, seed).toArrow()
+    verdicts = materialise(_verdicts(docs, labels))
+    sample = _training_sample(docs, verdicts, max_rows, max_bytes, seed).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps, seed)
+    network = fit(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps, step_bytes, seed)
+    good, bad = verdicts.selectExpr("count_if(quality = 1)", "count_if(quality = 0)").first()
+    return network._replace(output_bias=network.output_bias + np.log(good / bad)) if good and bad else network
 
 
 def with_quality(docs: DataFrame, network: Network, threshold: float = THRESHOLD) -> DataFrame:
@@ -51,8 +63,8 @@ def drop_low_quality(docs: DataFrame, network: Network, threshold: float = THRES
     return _with_score(docs, network, score).where(F.col(score) >= threshold).drop(score)
 
 
-def fit(texts: pa.Array, targets: np.ndarray, steps: int, seed: int) -> Network:
-    """Train with AdamW on batches that hold both classes equally, then restore the sample's own odds."""
+def fit(texts: pa.Array, targets: np.ndarray, steps: int, step_bytes: int, seed: int) -> Network:
+    """Train with AdamW on batches that hold both classes equally, so the network takes them to be equally common."""
     random = np.random.default_rng(seed)
     bad, good = np.flatnonzero(targets == 0), np.flatnonzero(targets == 1)
     if not len(bad) or not len(good):
@@ -61,19 +73,19 @@ def fit(texts: pa.Array, targets: np.ndarray, steps: int, seed: int) -> Network:
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
         batch = np.concatenate([random.choice(rows, TEXTS_PER_CLASS_AND_STEP) for rows in (bad, good)])
-        slopes = gradients(network, _excerpts(texts, batch, random), targets[batch])
+        slopes = gradients(network, _excerpts(texts, batch, step_bytes, random), targets[batch])
         rate = LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             weights -= rate * (direction + WEIGHT_DECAY * weights)
-    return network._replace(output_bias=network.output_bias + np.log(len(good) / len(bad)))
+    return network
 
 
-def _excerpts(texts: pa.Array, rows: np.ndarray, random: np.random.Generator) -> pa.Array:
+def _excerpts(texts: pa.Array, rows: np.ndarray, max_bytes: int, random: np.random.Generator) -> pa.Array:
     data, offsets = raw_bytes(texts)
-    sizes = np.minimum(np.diff(offsets)[rows], BYTES_PER_TEXT_AND_STEP)
+    sizes = np.minimum(np.diff(offsets)[rows], max_bytes)
     starts = random.integers(offsets[rows], offsets[rows + 1] - sizes, endpoint=True)
     return pa.array([data[start : start + size].tobytes() for start, size in zip(starts, sizes, strict=True)])
 
@@ -82,11 +94,18 @@ def _with_score(docs: DataFrame, network: Network, name: str) -> DataFrame:
     return with_results(docs, lambda texts: {name: probabilities(network, texts)}, f"{name} double", readable())
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
-    """(draw, text, quality), from one scan. Both broadcasts and the window hold at most `max_rows` rows, no text."""
-    verdicts = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality"))
-    agreed = verdicts.toDF("doc_id", "quality").where("quality IN (0, 1)")
-    drawn = agreed.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw", "doc_id").limit(max_rows)
+def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, quality) for each document whose labels agree."""
+    means = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality")).toDF("doc_id", "quality")
+    return means.where("quality IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id")
+
+
+def _training_sample(docs: DataFrame, verdicts: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
+    """(draw, text, quality), from one scan. Broadcasts and windows hold at most `max_rows` rows a class, no text."""
+    by_lot = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
+    firsts = union_all([verdicts.where(F.col("quality") == mark).orderBy(*by_lot).limit(max_rows) for mark in (0, 1)])
+    turn = F.row_number().over(Window.partitionBy("quality").orderBy(*by_lot))
+    drawn = firsts.withColumn("draw", 2 * turn + F.col("quality")).orderBy("draw").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes * MAX_SHARE_OF_SAMPLE)
     examples = fitting.select("draw", readable().alias("text"), "quality", row_key().alias("row"))

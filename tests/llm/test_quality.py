@@ -47,14 +47,28 @@ def test_the_sample_keeps_to_both_bounds_and_takes_only_clear_labels(spark):
     labels = spark.createDataFrame([*((doc_id, 1, 0) for doc_id in (0, 3, *range(3, 100))), *unclear], LABELS.schema)
 
     def sampled(max_rows: int, max_bytes: int) -> list[int]:
-        sample = quality._training_sample(docs.unionByName(docs), labels, max_rows, max_bytes, seed=0)
+        twice = docs.unionByName(docs)
+        sample = quality._training_sample(twice, quality._verdicts(twice, labels), max_rows, max_bytes, seed=0)
         return sorted(int(row.text) for row in sample.collect())
 
     assert sampled(1_000, 10_000) == list(range(3, 100))
-    assert len(sampled(30, 10_000)) in (29, 30)
+    assert len(sampled(30, 10_000)) == 30
     assert len(sampled(1_000, 205)) == 20
 
 
+def test_neither_a_common_class_nor_labels_of_other_documents_crowd_out_a_rare_class(spark):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "int(id BETWEEN 3 AND 9999) AS quality")
+    sample = quality._training_sample(docs, quality._verdicts(docs, labels), 20, 10_000, seed=0)
+    assert sorted(row.quality for row in sample.collect()) == [0] * 3 + [1] * 17
+
+
+def test_the_odds_come_from_all_labels_and_not_from_the_sample(spark):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id >= 100) AS quality")
+    untrained = quality.train_quality_model(docs, docs, max_rows=20, steps=0)
+    assert byte_network.probabilities(untrained, pa.array(["any text"])) == pytest.approx([0.9])
+
+
 @pytest.mark.parametrize(("marks", "score"), [([], 1), ([(1, 1, 0)], 1), ([(1, 0, 0)], 0)], ids=["none", "good", "bad"])
 def test_examples_of_one_class_or_none_give_a_constant(spark, marks, score):
     docs = texts(spark, ["one", "two", None])
