@@ -9,7 +9,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -119,17 +119,18 @@ class Scanner:
         self._reach = int(max(len(wording.words) for wording in self._wordings) / min_similarity) + 1
 
     def scan(self, text: str) -> list[tuple]:
-        places = [match.span() for match in _WORD.finditer(text)]
-        words = [text[start:end].casefold() for start, end in places]
-        cues = (bisect_right(places, (cue.start(), len(text))) - 1 for cue in self._cues.finditer(text))
+        """Only the words of one block are strings at a time. Those of a notice are emptied once it is found."""
+        places = np.fromiter(chain.from_iterable(map(re.Match.span, _WORD.finditer(text))), np.int64).reshape(-1, 2)
+        starts, ends = places.T
+        cues = (bisect_right(starts, cue.start()) - 1 for cue in self._cues.finditer(text))
         findings = []
         for start, stop in self._candidate_blocks(cues):
-            while winner := self._best_notice(words[start:stop]):
+            while winner := self._best_notice([text[at:end].casefold() for at, end in places[start:stop].tolist()]):
                 wording, gain, rank, alignment = winner
                 first, last = start + alignment.first, start + alignment.stop - 1
-                span = places[first][0], places[last][1]
+                span = int(starts[first]), int(ends[last])
                 findings.append((wording.license, *span, gain, rank, alignment.similarity, alignment.differences))
-                words[first : last + 1] = [""] * (last + 1 - first)
+                ends[first : last + 1] = starts[first : last + 1]
         return sorted(findings, key=lambda finding: finding[1])
 
     def _candidate_blocks(self, cues: Iterator[int]) -> Iterator[tuple[int, int]]:

@@ -1,5 +1,7 @@
 """The altered licence texts here are made up for the tests."""
 
+import tracemalloc
+
 import pytest
 
 from reelsync.llm import queries
@@ -59,6 +61,16 @@ def test_a_notice_at_the_end_of_a_long_text_has_its_place_in_code_points(spark):
     assert finding["rank"] == 1 and finding["gain"] > 0.5
 
 
+def test_a_long_text_takes_only_a_few_times_its_size_in_memory():
+    text = f"{LONG_TEXT} All rights reserved."
+    tracemalloc.start()
+    try:
+        assert scan(text) == [("All-Rights-Reserved", 1, [])]
+        assert tracemalloc.get_traced_memory()[1] < 6 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_own_templates_need_a_cue_and_a_tie_goes_to_the_first(spark):
     docs, twins = texts(spark, ["For internal eyes only!"]), [Template(name, "for internal eyes only") for name in "BA"]
     with pytest.raises(ValueError, match="No cue"):
