@@ -3,6 +3,9 @@
 A message is (conv_id, turn, role, text, tool_calls, tool_call_id). `tool_calls` lists the (id, name, arguments,
 depends_on) of the calls it makes, with `arguments` as JSON text and `depends_on` as call ids. A message with the role
 `tool` is the result of the call that its `tool_call_id` names, at whatever turn it was logged.
+
+Calls are ordered, checked and linked on an outline of the log that has no texts. The texts are then read again and go
+straight to their records, so outside overlong conversations a message is shuffled once and a result at most twice.
 """
 
 from collections.abc import Mapping
@@ -14,7 +17,7 @@ from reelsync.functions.json_text import is_json_object
 from reelsync.llm.json_schema import violations
 from reelsync.operators.combine import union_all
 from reelsync.operators.ordering import Running, with_running
-from reelsync.operators.skew import salted_join
+from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import materialise
 
 TOOL_COLUMNS = {
@@ -23,6 +26,7 @@ TOOL_COLUMNS = {
 }
 ITEMS_PER_RECORD = 2048
 
+_CALL_KEY = ["conversation", "id"]
 _ITEM_ORDER = ["position", "is_result"]
 
 
@@ -46,43 +50,60 @@ def format_conversations(
     as JSON null. Texts of any length, or none, are kept as they are. The two tool columns may be absent, further
     columns are ignored, and an empty table gives no rows.
     """
-    placed = materialise(_placed(messages))
-    calls = materialise(_checked_calls(placed, tools))
-    results = placed.where("role = 'tool'").withColumnRenamed("tool_call_id", "id")
-    links = materialise(_links(calls, results))
-    items = union_all([_message_items(placed), _call_items(calls, links), _result_items(results, links)])
-    records = _in_parts(items, placed, items_per_record).groupBy("conversation.conv_id", "part").agg(
-        F.count("*").alias("n_items"),
-        F.count_if("is_call").alias("n_calls"),
-        F.sort_array(F.flatten(F.collect_list("problems"))).alias("problems"),
-        F.bool_and(F.size("problems") == 0).alias("valid"),
-        F.array_join(F.sort_array(F.collect_list(F.struct(*_ITEM_ORDER, "json")))["json"], ",").alias("json"),
-    )
-    return records.withColumn("json", F.concat(F.lit('{"items":['), "json", F.lit("]}")))
+    placed = _placed(messages)
+    outline = materialise(placed.drop("text"))
+    calls = materialise(_checked_calls(outline, tools))
+    links = materialise(_links(calls, _results(outline)))
+    results = _result_items(_results(placed), links, HotKeys(_results(outline), *_CALL_KEY))
+    items = union_all([_message_items(placed), _call_items(calls, links), results])
+    return _records(_in_parts(items, outline, items_per_record))
 
 
 def _placed(messages: DataFrame) -> DataFrame:
-    """Distinct messages with `conversation` and `position` as structs, which are equal even where a field is null."""
+    """The messages with `conversation` and `position` as structs, which are equal even where a field is null."""
     absent = {name: F.lit(None).cast(kind) for name, kind in TOOL_COLUMNS.items() if name not in messages.columns}
-    content = ["role", "text", *TOOL_COLUMNS]
-    position = F.struct("turn", F.unhex(F.md5(F.to_json(F.struct(*content)))).alias("content"), F.lit(-1).alias("step"))
+    content = F.xxhash64("text", F.to_json(F.struct("role", *TOOL_COLUMNS)))
+    position = F.struct("turn", content.alias("content"), F.lit(-1).alias("step"))
     keys = F.struct("conv_id").alias("conversation"), position.alias("position")
-    return messages.withColumns(absent).select(*keys, *content).distinct()
+    return messages.withColumns(absent).select(*keys, "role", "text", *TOOL_COLUMNS)
+
+
+def _results(placed: DataFrame) -> DataFrame:
+    return placed.where("role = 'tool'").withColumnRenamed("tool_call_id", "id")
+
 
+def _in_parts(items: DataFrame, outline: DataFrame, limit: int) -> DataFrame:
+    """Add `part`. Only conversations too long for one record have their items numbered, a hot one in range slices.
 
-def _in_parts(items: DataFrame, placed: DataFrame, limit: int) -> DataFrame:
-    """Add `part`. Only conversations too long for one record have their items numbered, a hot one in range slices."""
-    sizes = placed.groupBy("conversation").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS items"))
+    Sizes include repeats, so a conversation that is left unnumbered sends its task at most `limit` rows.
+    """
+    sizes = outline.groupBy("conversation").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS items"))
     too_long = materialise(sizes.where(F.col("items") > limit))
     if too_long.isEmpty():
         return items.withColumn("part", F.lit(0).cast("long"))
-    items = materialise(items)
-    short, long = (salted_join(items, too_long, "conversation", how) for how in ("left_anti", "left_semi"))
-    numbered = with_running(long, ["conversation"], _ITEM_ORDER, before=Running(F.sum, F.lit(1)))
+    hot = HotKeys(outline, "conversation")
+    short, long = (salted_join(items, too_long, "conversation", how, hot) for how in ("left_anti", "left_semi"))
+    numbered = with_running(long.distinct(), ["conversation"], _ITEM_ORDER, before=Running(F.sum, F.lit(1)))
     counted = short.unionByName(numbered, allowMissingColumns=True).fillna({"before": 0})
     return counted.withColumn("part", F.floor(F.col("before") / limit))
 
 
+def _records(items: DataFrame) -> DataFrame:
+    """Each part's items in order. A repeated message gives equal items, which count once."""
+    distinct = F.collect_set(F.struct(*_ITEM_ORDER, "json", "is_call", "problems"))
+    parts = items.groupBy("conversation.conv_id", "part").agg(F.sort_array(distinct).alias("items"))
+    problems = F.flatten("items.problems")
+    return parts.select(
+        "conv_id",
+        "part",
+        F.size("items").cast("long").alias("n_items"),
+        F.size(F.array_remove("items.is_call", False)).cast("long").alias("n_calls"),
+        F.sort_array(problems).alias("problems"),
+        (F.size(problems) == 0).alias("valid"),
+        F.concat(F.lit('{"items":['), F.array_join("items.json", ","), F.lit("]}")).alias("json"),
+    )
+
+
 def _in_dependency_order(calls: Column) -> Column:
     """Kahn's algorithm on one message's calls: each pass releases, in their order, those that wait for no other."""
 
@@ -105,10 +126,11 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), release, all_calls)
 
 
-def _checked_calls(placed: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each call, with its JSON and the problems that it shows on its own."""
+def _checked_calls(outline: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """One row for each call: its JSON, the problems that it shows on its own, and what it `needs` of other messages."""
     ordered = F.posexplode(_in_dependency_order(F.array_compact("tool_calls"))).alias("step", "call")
-    calls = placed.select("conversation", "position", ordered).select("conversation", "position", "step", "call.*")
+    siblings = F.col("tool_calls.id").alias("siblings")
+    calls = outline.select("conversation", "position", siblings, ordered).select("*", "call.*")
     parsed = calls.withColumn("parsed", F.when(is_json_object(F.col("arguments")), F.try_parse_json("arguments")))
     by_tool = (F.when(F.col("name") == name, violations(F.col("parsed"), schema)) for name, schema in tools.items())
     flags = _flags(malformed_arguments=F.isnull("parsed"), cyclic_dependency=F.col("is_cyclic"))
@@ -121,7 +143,8 @@ def _checked_calls(placed: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
     )
     problems = F.concat(F.coalesce(*by_tool, F.lit(["unknown_tool"])), flags).alias("problems")
     position = F.col("position").withField("step", F.col("step")).alias("position")
-    return parsed.select("conversation", position, "id", "depends_on", item, problems)
+    needs = F.array_except(F.array_compact("depends_on"), "siblings").alias("needs")
+    return parsed.select("conversation", position, "id", needs, item, problems)
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -131,9 +154,9 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
     """
 
     def firsts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where("id IS NOT NULL").groupBy("conversation", "id").agg(F.min("position").alias(name))
+        return rows.where("id IS NOT NULL").groupBy(*_CALL_KEY).agg(F.min("position").alias(name))
 
-    return firsts(calls, "call").join(firsts(results, "result").hint("shuffle_hash"), ["conversation", "id"], "left")
+    return firsts(calls, "call").join(firsts(results, "result").hint("shuffle_hash"), _CALL_KEY, "left")
 
 
 def _message_items(placed: DataFrame) -> DataFrame:
@@ -143,23 +166,23 @@ def _message_items(placed: DataFrame) -> DataFrame:
 
 def _call_items(calls: DataFrame, links: DataFrame) -> DataFrame:
     place = ["conversation", "position"]
-    needs = calls.select(*place, F.explode(F.array_compact("depends_on")).alias("id"))
-    needed = salted_join(needs, links, ["conversation", "id"], "left")
-    is_met = (F.col("call").dropFields("step") <= F.col("position").dropFields("step")).eqNullSafe(True)
-    unmet = needed.where(~is_met).select(*place, F.lit(True).alias("is_unmet")).distinct()
-    outcomes = links.selectExpr("conversation", "call AS position", "result IS NOT NULL AS is_answered")
+    needed = salted_join(calls.select(*place, F.explode("needs").alias("id")), links, _CALL_KEY, "left")
+    is_met = (F.col("call") < F.col("position")).eqNullSafe(True)
+    unmet = materialise(needed.where(~is_met).select(*place, F.lit(True).alias("is_unmet")).distinct())
+    checked = salted_join(calls, unmet, place, "left")
+    linked = salted_join(checked, links, _CALL_KEY, "left", HotKeys(calls, *_CALL_KEY))
     flags = _flags(
-        duplicate_id=F.expr("id IS NOT NULL AND is_answered IS NULL"),
-        missing_result=F.expr("id IS NULL OR NOT is_answered"),
+        duplicate_id=F.col("call") != F.col("position"),
+        missing_result=F.expr("id IS NULL OR (call = position AND result IS NULL)"),
         unknown_dependency=F.col("is_unmet"),
     )
-    linked = calls.join(outcomes, place, "left").join(unmet, place, "left")
     return _items(linked, F.col("json"), _with_id(F.concat("problems", flags)), is_call=True)
 
 
-def _result_items(results: DataFrame, links: DataFrame) -> DataFrame:
-    answered = links.selectExpr("conversation", "result AS position", "call")
-    linked = results.join(answered, ["conversation", "position"], "left")
+def _result_items(results: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
+    """The first result of each call takes that call's position."""
+    own_call = F.when(F.col("result") == F.col("position"), F.col("call"))
+    linked = salted_join(results, links, _CALL_KEY, "left", hot).withColumn("call", own_call)
     item = _json(type=F.lit("tool_result"), call_id=F.col("id"), content=F.col("text"))
     problems = _with_id(_flags(unlinked_result=F.isnull("call")))
     return _items(linked.withColumn("position", F.coalesce("call", "position")), item, problems, is_result=True)
