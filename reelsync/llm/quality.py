@@ -103,9 +103,9 @@ def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def _training_sample(docs: DataFrame, verdicts: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
     """(draw, text, quality), from one scan. Broadcasts and windows hold at most `max_rows` rows a class, no text."""
     by_lot = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
-    firsts = union_all([verdicts.where(F.col("quality") == mark).orderBy(*by_lot).limit(max_rows) for mark in (0, 1)])
-    turn = F.row_number().over(Window.partitionBy("quality").orderBy(*by_lot))
-    drawn = firsts.withColumn("draw", 2 * turn + F.col("quality")).orderBy("draw").limit(max_rows)
+    firsts = (verdicts.where(F.col("quality") == mark).orderBy(*by_lot).limit(max_rows) for mark in (0, 1))
+    in_turns = 2 * F.row_number().over(Window.orderBy(*by_lot)) + F.col("quality")
+    drawn = union_all(of_class.withColumn("draw", in_turns) for of_class in firsts).orderBy("draw").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes * MAX_SHARE_OF_SAMPLE)
     examples = fitting.select("draw", readable().alias("text"), "quality", row_key().alias("row"))
