@@ -81,3 +81,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
     return values ^ (values >> 31)
+
+
+def united(firsts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`firsts`, which maps each row to the first of its group, after joining the groups of the given pairs."""
+    while (firsts[one] != firsts[other]).any():
+        np.minimum.at(firsts, np.maximum(firsts[one], firsts[other]), np.minimum(firsts[one], firsts[other]))
+        while (firsts[firsts] != firsts).any():
+            firsts = firsts[firsts]
+    return firsts

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from reelsync.llm.batches import blocks, run_starts, scramble
+from reelsync.llm.batches import blocks, run_starts, scramble, united
 from reelsync.llm.words import Words
 
 SIGNATURE_BYTES = 384
@@ -78,7 +78,7 @@ class CandidateTest:
             rows = rows[rows + distance < ends[rows]]
             apart = rows[firsts[rows] != firsts[rows + distance]]
             if len(apart):
-                firsts = _united(firsts, *self.survivors(signatures, apart, apart + distance))
+                firsts = united(firsts, *self.survivors(signatures, apart, apart + distance))
         return firsts
 
 
@@ -113,12 +113,3 @@ def _minima(sets: list[np.ndarray]) -> np.ndarray:
         np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts) for multiplier in _MULTIPLIERS
     ]
     return minima.T
-
-
-def _united(firsts: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """`firsts`, which maps each row to the first of its group, after joining the groups of the given pairs."""
-    while (firsts[one] != firsts[other]).any():
-        np.minimum.at(firsts, np.maximum(firsts[one], firsts[other]), np.minimum(firsts[one], firsts[other]))
-        while (firsts[firsts] != firsts).any():
-            firsts = firsts[firsts]
-    return firsts

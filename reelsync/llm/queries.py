@@ -13,6 +13,7 @@ from reelsync.llm.mixing import mix_sources, source_rates
 from reelsync.llm.near_dedup import Nearness, near_duplicates
 from reelsync.llm.quality import train_quality_model, with_quality
 from reelsync.llm.secret_scan import RANDOM, RULES, with_secrets
+from reelsync.llm.simhash import simhash_duplicates
 from reelsync.sources.tables import read_table
 
 
@@ -35,6 +36,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(_texts(spark, data_dir), Nearness(threshold=0.85))
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints differ in at most four bits, directly or in a chain."""
+    groups = simhash_duplicates(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents with identical texts; the last one stays."""
     groups = exact_duplicates(_texts(spark, data_dir), keep="largest")

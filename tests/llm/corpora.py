@@ -40,6 +40,7 @@ ODD_ROWS = [
 CLASHING_NAMES = [
     *("results", "_results", "ROW", "place", "score", "fingerprint", "token_ids", "lang_pred", "secrets", "licenses"),
     *("kept", "digest", "node", "rate", "copies", "lot", "copy", "source_key", "size", "_salt", "a.b", "c`d"),
+    *("runs", "collapsed", "leader", "leaf", "tree", "key", "proof"),
 ]
 
 
