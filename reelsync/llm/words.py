@@ -11,13 +11,13 @@ from reelsync.llm.batches import ranges
 
 
 class Words:
-    """The runs of characters between ASCII white space, with A to Z in lower case, numbered within the batch.
+    """The runs of characters between ASCII white space, numbered within the batch. `fold_case` lowers A to Z.
 
     `ids` has the number of every word of every text, in order, and `owners` the position of its text.
     """
 
-    def __init__(self, texts: pa.Array):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    def __init__(self, texts: pa.Array, fold_case: bool = True):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if fold_case else texts)
         is_word = pc.not_equal(split.flatten(), "")
         encoded = split.flatten().filter(is_word).dictionary_encode()
         self.vocabulary = encoded.dictionary
