@@ -25,7 +25,9 @@ FILTERS = 32
 TRAITS = 32
 # The symbol that fills the chunk of a text too short for it.
 PADDING = 256
-CHUNKS_AT_ONCE = 48
+CHUNKS_AT_ONCE = 1024
+# The filters' responses to this many chunks stay in the processor's cache.
+CHUNKS_PER_CONVOLUTION = 48
 LEAST_VARIETY = 1e-3
 TYPICAL_VARIETY = 0.1
 # Variety is one feature among many. Unless it weighs more, a few examples teach their words instead of their monotony.
@@ -59,32 +61,63 @@ def initial_network(random: np.random.Generator, log_odds: float) -> Network:
 
 def probabilities(network: Network, texts: pa.Array) -> np.ndarray:
     """The network's output for each whole text. Memory does not grow with the length of a text."""
-    sums, maxima = np.zeros((2, len(texts), TRAITS))
-    chunks = np.zeros((len(texts), 1))
+    pool = _Pool(len(texts))
     for owners, symbols in _chunks(texts):
-        traits = _traits(network, _features(network, _responses(network, symbols).max(axis=2)))
-        starts = run_starts(owners)
-        present = owners[starts]
-        sums[present] += np.add.reduceat(traits, starts, dtype=np.float64)
-        maxima[present] = np.maximum(maxima[present], np.maximum.reduceat(traits, starts))
-        chunks[present, 0] += np.diff(starts, append=len(owners))
-    return _output(network, np.hstack([sums / chunks, maxima]))
+        peaks = np.concatenate([responses.max(axis=2) for responses in _responses(network, symbols)])
+        pool.add(owners, _traits(network, _features(network, peaks)))
+    return _output(network, pool.summary())
 
 
 def gradients(network: Network, texts: pa.Array, targets: np.ndarray) -> Network:
-    """The gradient of the mean cross-entropy. It reaches a filter only through the window where that peaked."""
-    owners, peaks, winners = map(np.concatenate, zip(*_peaks_and_their_bytes(network, texts)))
-    features = _features(network, peaks)
-    traits = _traits(network, features)
-    starts, chunks = run_starts(owners), np.bincount(owners)[:, None]
-    maxima = np.maximum.reduceat(traits, starts)
-    pooled = np.hstack([np.add.reduceat(traits, starts) / chunks, maxima])
+    """The gradient of the cross-entropy of whole texts, in which each class that is present weighs the same.
 
-    by_logit = (_output(network, pooled) - targets) / len(targets)
+    A first pass notes where each filter peaks. The second adds up what every chunk contributes, a few at a time.
+    """
+    pool, noted = _Pool(len(texts)), []
+    for owners, symbols in _chunks(texts):
+        found = ((responses.max(axis=2), responses.argmax(axis=2)) for responses in _responses(network, symbols))
+        peaks, windows = map(np.concatenate, zip(*found))
+        traits = _traits(network, _features(network, peaks))
+        pool.add(owners, traits)
+        noted.append((peaks, windows.astype(np.uint8), traits))
+
+    class_sizes = (targets == targets[:, None]).sum(axis=1)
+    by_logit = (_output(network, pool.summary()) - targets) / class_sizes / len(np.unique(targets))
     by_mean, by_maximum = np.hsplit(np.outer(by_logit, network.output), 2)
-    is_maximum = traits == maxima[owners]
-    ties = np.add.reduceat(is_maximum, starts, dtype=np.int64)
-    by_trait = ((by_mean / chunks)[owners] + (by_maximum / ties)[owners] * is_maximum) * (traits > 0)
+    total = [np.zeros(weights.shape) for weights in network[:-2]]
+    for (owners, symbols), (peaks, windows, traits) in zip(_chunks(texts), noted, strict=True):
+        by_trait = (by_mean / pool.chunks)[owners] + (by_maximum / pool.ties)[owners] * (traits == pool.maxima[owners])
+        for slope, share in zip(total, _backward(network, symbols, peaks, windows, by_trait * (traits > 0))):
+            slope += share
+    return Network(*total, output=by_logit @ pool.summary(), output_bias=by_logit.sum(keepdims=True))
+
+
+class _Pool:
+    """For each text and trait so far: its sum and maximum over the chunks, and how many chunks tie for that."""
+
+    def __init__(self, texts: int):
+        self.sums, self.maxima, self.ties = np.zeros((3, texts, TRAITS))
+        self.chunks = np.zeros((texts, 1))
+
+    def add(self, owners: np.ndarray, traits: np.ndarray) -> None:
+        starts = run_starts(owners)
+        present = owners[starts]
+        before = self.maxima[present]
+        self.maxima[present] = np.maximum(before, np.maximum.reduceat(traits, starts))
+        self.ties[present] *= self.maxima[present] == before
+        self.ties[present] += np.add.reduceat(traits == self.maxima[owners], starts, dtype=np.int64)
+        self.sums[present] += np.add.reduceat(traits, starts)
+        self.chunks[present, 0] += np.diff(starts, append=len(owners))
+
+    def summary(self) -> np.ndarray:
+        return np.hstack([self.sums / self.chunks, self.maxima])
+
+
+def _backward(
+    network: Network, symbols: np.ndarray, peaks: np.ndarray, windows: np.ndarray, by_trait: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """What some chunks add to the gradient of each layer below the output. It reaches a filter only at its peaks."""
+    features = _features(network, peaks)
     by_feature = by_trait @ network.traits.T
     by_top = by_feature[:, :-1] * (features[:, :-1] > 0)
     by_variety = by_feature[:, -1] * VARIETY_WEIGHT / _variety(peaks)
@@ -93,18 +126,15 @@ def gradients(network: Network, texts: pa.Array, targets: np.ndarray) -> Network
     by_peak = by_top[:, None] * is_top + by_variety[:, None, None] * spreads
 
     # The summed gradient of each filter's peaks, by the symbol that stood at each place of the winning window.
+    all_windows = sliding_window_view(symbols, FILTER_BYTES, axis=1)[:, ::STRIDE]
+    in_chunk = windows + np.arange(SPANS)[:, None] * WINDOWS_PER_SPAN
+    winners = all_windows[np.arange(len(symbols))[:, None, None], in_chunk]
     cells = np.arange(FILTERS * FILTER_BYTES).reshape(FILTERS, FILTER_BYTES) * (PADDING + 1) + winners
     by_symbol = np.bincount(cells.ravel(), np.repeat(by_peak, FILTER_BYTES), FILTERS * FILTER_BYTES * (PADDING + 1))
     by_symbol = by_symbol.reshape(-1, PADDING + 1)
-    return Network(
-        embeddings=by_symbol.T @ network.filters.reshape(-1, EMBEDDING_SIZE),
-        filters=(by_symbol @ network.embeddings).reshape(network.filters.shape),
-        filter_bias=by_top.sum(axis=0),
-        traits=features.T @ by_trait,
-        trait_bias=by_trait.sum(axis=0),
-        output=by_logit @ pooled,
-        output_bias=by_logit.sum(keepdims=True),
-    )
+    by_embedding = by_symbol.T @ network.filters.reshape(-1, EMBEDDING_SIZE)
+    by_filter = (by_symbol @ network.embeddings).reshape(network.filters.shape)
+    return by_embedding, by_filter, by_top.sum(axis=0), features.T @ by_trait, by_trait.sum(axis=0)
 
 
 def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,19 +152,13 @@ def _chunks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield owners[some], np.where(is_inside, data.take(places, mode="clip"), np.int64(PADDING))
 
 
-def _responses(network: Network, symbols: np.ndarray) -> np.ndarray:
-    """The convolution, by chunk, span, window and filter."""
-    embedded, width = network.embeddings.take(symbols, axis=0).reshape(len(symbols), -1), FILTER_BYTES * EMBEDDING_SIZE
-    windows = sliding_window_view(embedded, width, axis=1)[:, :: STRIDE * EMBEDDING_SIZE]
-    return (windows.reshape(-1, width) @ network.filters.T).reshape(-1, SPANS, WINDOWS_PER_SPAN, FILTERS)
-
-
-def _peaks_and_their_bytes(network: Network, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-    for owners, symbols in _chunks(texts):
-        responses = _responses(network, symbols)
-        best = responses.argmax(axis=2) + np.arange(SPANS)[:, None] * WINDOWS_PER_SPAN
-        windows = sliding_window_view(symbols, FILTER_BYTES, axis=1)[:, ::STRIDE]
-        yield owners, responses.max(axis=2), windows[np.arange(len(symbols))[:, None, None], best]
+def _responses(network: Network, symbols: np.ndarray) -> Iterator[np.ndarray]:
+    """The convolution, by chunk, span, window and filter, for one stretch of the chunks after another."""
+    width = FILTER_BYTES * EMBEDDING_SIZE
+    for first in range(0, len(symbols), CHUNKS_PER_CONVOLUTION):
+        embedded = network.embeddings.take(symbols[first : first + CHUNKS_PER_CONVOLUTION], axis=0)
+        windows = sliding_window_view(embedded.reshape(len(embedded), -1), width, axis=1)[:, :: STRIDE * EMBEDDING_SIZE]
+        yield (windows.reshape(-1, width) @ network.filters.T).reshape(-1, SPANS, WINDOWS_PER_SPAN, FILTERS)
 
 
 def _features(network: Network, peaks: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ THRESHOLD = 0.7
 TEXTS_PER_CLASS_AND_STEP = 12
 LEARNING_RATE = 0.02
 WEIGHT_DECAY = 0.01
-# A longer text would crowd the others out of the training sample. It is scored like any other, but not learned from.
+# A longer text would crowd the others out of the training sample. It is taken only if room is left after them.
 MAX_SHARE_OF_SAMPLE = 1 / 16
 
 
@@ -25,15 +25,16 @@ def train_quality_model(
     max_rows: int = 8192,
     max_bytes: int = 32 << 20,
     steps: int = 400,
-    step_bytes: int = 8 << 10,
+    step_bytes: int = 192 << 10,
     seed: int = 0,
 ) -> Network:
     """Learn to tell texts with `labels.quality` 1 from those with 0, from their bytes alone.
 
     The network is fitted on a sample of whole labelled texts, drawn by a hash of `doc_id`: at most `max_rows` of them
-    and `max_bytes` in all, none above `MAX_SHARE_OF_SAMPLE` of that. The two classes are drawn in turns, so a rare one
-    is not crowded out, and their odds are then restored from all labels. Each of the `steps` sees a longer text
-    through a window of `step_bytes` at a fresh random place, so that no step is much dearer than another.
+    and `max_bytes` in all. The two classes are drawn in turns, so a rare one is not crowded out, and their odds are
+    then restored from all labels. Each class's shortest drawn text is always taken; if that is over half of
+    `max_bytes`, a `ValueError` says so. Each of the `steps` learns from every byte of a few texts. It takes fewer of
+    them once they reach `step_bytes`, and at least one of each class.
 
     A label counts if its id is that of a document and all its rows that say 0 or 1 agree. A repeated document counts
     once and a null text as empty. With no example of low quality, as from empty tables, every text will score 1; with
@@ -42,8 +43,10 @@ def train_quality_model(
     verdicts = materialise(_verdicts(docs, labels))
     sample = _training_sample(docs, verdicts, max_rows, max_bytes, seed).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("text", "ascending")])
-    network = fit(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps, step_bytes, seed)
     good, bad = verdicts.selectExpr("count_if(quality = 1)", "count_if(quality = 0)").first()
+    if len(sample["quality"].unique()) < bool(good) + bool(bad):
+        raise ValueError(f"A sample of {max_rows} rows and {max_bytes} bytes has no room for a text of each class.")
+    network = fit(sample["text"].combine_chunks(), sample["quality"].to_numpy(), steps, step_bytes, seed)
     return network._replace(output_bias=network.output_bias + np.log(good / bad)) if good and bad else network
 
 
@@ -69,11 +72,11 @@ def fit(texts: pa.Array, targets: np.ndarray, steps: int, step_bytes: int, seed:
     bad, good = np.flatnonzero(targets == 0), np.flatnonzero(targets == 1)
     if not len(bad) or not len(good):
         return initial_network(random, -np.inf if len(bad) else np.inf)
-    network = initial_network(random, 0)
+    network, sizes = initial_network(random, 0), np.diff(raw_bytes(texts)[1])
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
     for step in range(1, steps + 1):
-        batch = np.concatenate([random.choice(rows, TEXTS_PER_CLASS_AND_STEP) for rows in (bad, good)])
-        slopes = gradients(network, _excerpts(texts, batch, step_bytes, random), targets[batch])
+        batch = np.concatenate([_drawn(rows, sizes, step_bytes / 2, random) for rows in (bad, good)])
+        slopes = gradients(network, texts.take(batch), targets[batch])
         rate = LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
@@ -83,11 +86,10 @@ def fit(texts: pa.Array, targets: np.ndarray, steps: int, step_bytes: int, seed:
     return network
 
 
-def _excerpts(texts: pa.Array, rows: np.ndarray, max_bytes: int, random: np.random.Generator) -> pa.Array:
-    data, offsets = raw_bytes(texts)
-    sizes = np.minimum(np.diff(offsets)[rows], max_bytes)
-    starts = random.integers(offsets[rows], offsets[rows + 1] - sizes, endpoint=True)
-    return pa.array([data[start : start + size].tobytes() for start, size in zip(starts, sizes, strict=True)])
+def _drawn(rows: np.ndarray, sizes: np.ndarray, enough_bytes: float, random: np.random.Generator) -> np.ndarray:
+    """Random rows of one class, up to the first that brings them to `enough_bytes`."""
+    drawn = random.choice(rows, TEXTS_PER_CLASS_AND_STEP)
+    return drawn[: np.searchsorted(np.cumsum(sizes[drawn]), enough_bytes) + 1]
 
 
 def _with_score(docs: DataFrame, network: Network, name: str) -> DataFrame:
@@ -107,10 +109,12 @@ def _training_sample(docs: DataFrame, verdicts: DataFrame, max_rows: int, max_by
     in_turns = 2 * F.row_number().over(Window.orderBy(*by_lot)) + F.col("quality")
     drawn = union_all(of_class.withColumn("draw", in_turns) for of_class in firsts).orderBy("draw").limit(max_rows)
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes * MAX_SHARE_OF_SAMPLE)
+    fitting = labelled.where(F.octet_length(text_or_empty()) <= max_bytes / 2)
     examples = fitting.select("draw", readable().alias("text"), "quality", row_key().alias("row"))
     candidates = materialise(examples.distinct())
-    sizes = candidates.select("draw", "row", F.octet_length("text").alias("bytes"))
-    leading = sizes.orderBy("draw", "row").limit(max_rows)
-    totals = leading.withColumn("bytes", F.sum("bytes").over(Window.orderBy("draw", "row")))
+    sizes = candidates.select("draw", "row", "quality", F.octet_length("text").alias("bytes"))
+    by_size = F.row_number().over(Window.partitionBy("quality").orderBy("bytes", "row"))
+    leading = sizes.orderBy("draw", "row").limit(max_rows).withColumn("is_spare", by_size > 1)
+    by_claim = Window.orderBy("is_spare", F.col("bytes") > max_bytes * MAX_SHARE_OF_SAMPLE, "draw", "row")
+    totals = leading.withColumn("bytes", F.sum("bytes").over(by_claim))
     return candidates.join(F.broadcast(totals.where(F.col("bytes") <= max_bytes)), "row", "left_semi").drop("row")

@@ -1,3 +1,5 @@
+from math import exp, log
+from statistics import mean
 from string import punctuation
 from zlib import crc32
 
@@ -19,8 +21,37 @@ def network() -> byte_network.Network:
     return byte_network.Network(*(weights + random.normal(0, 0.1, weights.shape) for weights in untrained))
 
 
-def test_gradients_equal_finite_differences(network):
-    batch, targets = pa.array([prose(1, 150), "", "SHORT!!", prose(2, 60).upper()]), np.array([1, 0, 0, 1])
+def score_in_plain_loops(network: byte_network.Network, text: str) -> float:
+    data, all_traits = list(text.encode()), []
+    last = max(len(data) - byte_network.CHUNK_BYTES, 0)
+    data += [byte_network.PADDING] * byte_network.CHUNK_BYTES
+    for chunk in [*range(0, last, byte_network.HOP_BYTES), last]:
+        starts = range(chunk, chunk + byte_network.HOP_BYTES, byte_network.STRIDE)
+        windows = [network.embeddings[data[at : at + byte_network.FILTER_BYTES]].ravel() for at in starts]
+        spans = windows[: byte_network.WINDOWS_PER_SPAN], windows[byte_network.WINDOWS_PER_SPAN :]
+        peaks = [[max(window @ weights for window in span) for span in spans] for weights in network.filters]
+        variety = mean(abs(first - second) for first, second in peaks) + byte_network.LEAST_VARIETY
+        features = [max(max(both) + bias, 0) for both, bias in zip(peaks, network.filter_bias, strict=True)]
+        features.append(byte_network.VARIETY_WEIGHT * log(variety / byte_network.TYPICAL_VARIETY))
+        all_traits.append([max(features @ own + bias, 0) for own, bias in zip(network.traits.T, network.trait_bias)])
+    pooled = [pool(map(float, trait)) for pool in (mean, max) for trait in zip(*all_traits)]
+    return 1 / (1 + exp(-(pooled @ network.output + network.output_bias[0])))
+
+
+@pytest.fixture(params=[3, byte_network.CHUNKS_AT_ONCE])
+def any_grouping(request, monkeypatch):
+    monkeypatch.setattr(byte_network, "CHUNKS_AT_ONCE", request.param)
+
+
+def test_scores_equal_those_of_plain_loops(network, any_grouping):
+    values = ["", "é", "x" * 102, "y" * 102 + "!", prose(1, 1_000)]
+    expected = [score_in_plain_loops(network, text) for text in values]
+    assert byte_network.probabilities(network, pa.array(values)) == pytest.approx(expected, abs=1e-9)
+
+
+def test_gradients_equal_finite_differences(network, any_grouping):
+    batch = pa.array([prose(1, 150), "", "SHORT!!", prose(2, 60).upper(), "tie " * 200, "?"])
+    targets = np.array([1, 0, 0, 1, 0, 1])
 
     def loss(changed: byte_network.Network) -> float:
         scores = byte_network.probabilities(changed, batch)
@@ -63,6 +94,23 @@ def test_neither_a_common_class_nor_labels_of_other_documents_crowd_out_a_rare_c
     assert sorted(row.quality for row in sample.collect()) == [0] * 3 + [1] * 17
 
 
+def test_spam_at_the_very_end_of_long_texts_is_learned(spark):
+    # The spam is made up for the test.
+    docs = texts(spark, (prose(no, 12_000) + " BUY NOW!!! $$$" * 10 * (no % 2) for no in range(40)))
+    labels = spark.range(20).selectExpr("id AS doc_id", "1 - id % 2 AS quality")
+    model = quality.train_quality_model(docs, labels)
+    assert in_id_order(quality.with_quality(docs, model), "predicted") == [1, 0] * 20
+
+
+def test_a_class_of_only_huge_texts_still_counts_or_is_refused(spark):
+    docs = texts(spark, (prose(no, 1_500).upper() if no < 3 else prose(no, 50) for no in range(100)))
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id >= 3) AS quality")
+    model = quality.train_quality_model(docs, labels, max_bytes=30_000, steps=40)
+    assert in_id_order(quality.with_quality(docs, model), "predicted") == [0] * 3 + [1] * 97
+    with pytest.raises(ValueError, match="no room"):
+        quality.train_quality_model(docs, labels, max_bytes=10_000)
+
+
 def test_the_odds_come_from_all_labels_and_not_from_the_sample(spark):
     docs = spark.range(1_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id >= 100) AS quality")
     untrained = quality.train_quality_model(docs, docs, max_rows=20, steps=0)
