@@ -9,7 +9,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # last one before white space, and a Latin letter, digit, hiragana or common ideograph before punctuation.
 SAFE_END = re.compile(r"\S(?=[ \t\n\r])|[0-9A-Za-zぁ-ゖ一-龥](?=[!-/:-@\[-`{-~、。，])")
 SEGMENT_CHARS = 1 << 16
-# tiktoken's pattern matcher runs out of stack on a match of about a million characters.
-MAX_MATCHED_CHARS = 1 << 18
+# Before a look-ahead, tiktoken's matcher stacks an entry for each repeat and fails at a million. So white space is
+# counted off in strides. The lengths are tried in the same order, longest first, which gives the same matches.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s(?:\s{256})*\s{0,255}(?!\S)")
 
 
 class Tokenizer:
@@ -38,7 +38,8 @@ class Tokenizer:
             raise ValueError(f"Pass a rank file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_RANK_FILE}.")
         lines = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
-        self.encoding = spark.sparkContext.broadcast(_encoding(ranks, SPLIT_PATTERN))
+        encoding = tiktoken.Encoding("local", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = spark.sparkContext.broadcast(encoding)
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -74,7 +75,8 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str, segment_chars: int = SEGMENT_CHARS) -> np.ndarray:
-    return np.concatenate([_encode_segment(encoding, segment) for segment in safe_segments(text, segment_chars)])
+    segments = safe_segments(text, segment_chars)
+    return np.concatenate([np.array(encoding.encode_ordinary(segment), np.int32) for segment in segments])
 
 
 def safe_segments(text: str, size: int) -> Iterator[str]:
@@ -103,16 +105,3 @@ def _raw_forms(encoding: Broadcast, token_ids: pa.Array) -> dict:
 
     decoded, packed = zip(*map(both_forms, token_ids), strict=True)
     return {"decoded": pa.array(decoded, pa.binary()), "packed_ids": pa.array(packed, pa.binary())}
-
-
-def _encode_segment(encoding: tiktoken.Encoding, segment: str) -> np.ndarray:
-    if len(segment) <= MAX_MATCHED_CHARS:
-        return np.array(encoding.encode_ordinary(segment), np.int32)
-    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
-    unsplit = _encoding(ranks, r"(?s).+")
-    ids = (token for match in regex.finditer(SPLIT_PATTERN, segment) for token in unsplit.encode_ordinary(match[0]))
-    return np.fromiter(ids, np.int32)
-
-
-def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
