@@ -19,8 +19,8 @@ _LEADING_BITS = 1 << 8 * np.arange(MAX_ORDER + 2)
 class ContextTree:
     """The contexts of one language, and how often each byte followed them.
 
-    The grams must include, with each one, both grams that are a byte shorter. Counts with their rare grams pruned do.
-    What was pruned below a context, like the ends of texts there, counts towards its escape.
+    The grams must include, with each one, both grams that are a byte shorter, as the counts of whole texts do. The
+    texts that end in a context count towards its escape.
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):

@@ -22,26 +22,19 @@ class LanguageModel:
     trees: dict[str, ContextTree]
 
 
-def train_language_model(docs: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageModel:
-    """Count the contexts of up to `order` bytes in every whole `text` that has a `lang`.
+def train_language_model(docs: DataFrame, order: int = 4, max_grams: int = 4_000_000) -> LanguageModel:
+    """Count the contexts of up to `order` bytes in every whole `text` that has a `lang`. No gram is ever dropped.
 
-    Rows with a null `lang` or a null or empty text teach nothing, and a repeated row counts each time. The trees are
-    broadcast, so together they hold at most `max_grams` grams: they grow deep where a language's contexts are frequent
-    and stay shallow elsewhere. An empty table gives a model without languages.
+    The trees are broadcast, so `max_grams` bounds the labelled rows that are used. All are, as long as their trees
+    together have no more grams than that. Otherwise the languages with the largest trees learn from ever fewer of
+    their texts, drawn by a hash, until the whole trees fit; a `ValueError` says if that leaves one with none.
+
+    Rows with a null `lang` or a null or empty text teach nothing, and a repeated row counts each time. An empty table
+    gives a model without languages.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}.")
-    is_single_byte = F.shiftright("gram", 8) == EMPTY_CONTEXT
-    with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.keep(_gram_counts(docs, order))
-        sizes = counts.where(is_single_byte).groupBy("lang").agg(F.sum("count").alias("bytes"))
-        languages = sizes.count()
-        room = (max_grams // max(languages, 1) - 256) // order
-        if room < 1:
-            raise ValueError(f"{max_grams} grams are too few for {languages} languages.")
-        # No more than `room` grams of one length can each end at one in `room` of a language's bytes.
-        is_frequent = F.col("count") >= F.col("bytes") / room
-        kept = counts.join(F.broadcast(sizes), "lang").where(is_single_byte | is_frequent).drop("bytes").toArrow()
+    kept = _counts_that_fit(docs, order, max_grams)
     trees = {lang: ContextTree(rows["gram"].to_numpy(), rows["count"].to_numpy()) for lang, rows in _by_language(kept)}
     return LanguageModel(order, trees)
 
@@ -80,6 +73,23 @@ def code_lengths(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     return bits
 
 
+def _counts_that_fit(docs: DataFrame, order: int, max_grams: int) -> pa.Table:
+    shares, drawn = {}, docs
+    while True:
+        with Scratch(docs.sparkSession) as scratch:
+            counts = scratch.keep(_gram_counts(drawn, order))
+            sizes = dict(counts.groupBy("lang").count().take(max_grams + 1))
+            if lost := shares.keys() - sizes.keys():
+                raise ValueError(f"{max_grams} grams are too few to learn from any text in {min(lost)}.")
+            if sum(sizes.values()) <= max_grams:
+                return counts.toArrow()
+        room = max_grams / len(sizes)
+        shares |= {lang: shares.get(lang, 1) * min(room / size, 0.5) for lang, size in sizes.items() if size > room}
+        by_language = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))
+        lot = F.shiftrightunsigned(F.xxhash64("text"), 16) / 2**48
+        drawn = docs.where(lot < F.coalesce(F.try_element_at(by_language, "lang"), F.lit(1)))
+
+
 def _gram_counts(docs: DataFrame, order: int) -> DataFrame:
     """(lang, gram, count) for grams of every length. Tasks count the longest; the shorter are sums of those."""
 

@@ -5,6 +5,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from reelsync.llm import queries
 from reelsync.llm.context_tree import longest_grams
@@ -53,10 +54,30 @@ def test_code_lengths_equal_those_worked_out_byte_by_byte(examples, order):
     np.testing.assert_allclose(code_lengths(train_language_model(examples, order), pa.array(values)), expected)
 
 
-@pytest.mark.parametrize("max_grams", [1_000_000, 900], ids=["whole", "pruned"])
-def test_the_probabilities_of_the_next_byte_add_up_to_one(examples, max_grams):
-    model = train_language_model(examples, max_grams=max_grams)
-    assert sum(len(tree._grams) for tree in model.trees.values()) <= max_grams
+def distinct_grams(values: list[str]) -> int:
+    encoded = [text.encode() for text in values]
+    return len({data[at : at + size] for data in encoded for at in range(len(data)) for size in range(1, 6)})
+
+
+def test_no_gram_is_dropped_from_trees_that_just_fit(examples):
+    sizes = [distinct_grams(values) for values in TRAINING.values()]
+    assert [len(tree._grams) for tree in train_language_model(examples, max_grams=sum(sizes)).trees.values()] == sizes
+
+
+def test_trees_that_would_not_fit_are_the_whole_trees_of_fewer_texts(spark):
+    many = sorted((prose(no, 4) for no in range(300)), key=lambda text: xxh64_intdigest(text.encode(), 42))
+    docs = documents(spark, [*((0, text, "aa", None, None) for text in many), (0, "zü", "bb", None, None)])
+    model, probe = train_language_model(docs, max_grams=1_500), prose(999, 50)
+    assert len(model.trees["aa"]._grams) <= 1_500 - len(model.trees["bb"]._grams) < distinct_grams(many)
+    of_many, of_one = code_lengths(model, pa.array([probe]))[0]
+    assert of_one == pytest.approx(bits_byte_by_byte(["zü"], probe, 4))
+    assert any(of_many == pytest.approx(bits_byte_by_byte(many[:used], probe, 4)) for used in range(1, 300))
+    with pytest.raises(ValueError, match="too few"):
+        train_language_model(docs, max_grams=20)
+
+
+def test_the_probabilities_of_the_next_byte_add_up_to_one(examples):
+    model = train_language_model(examples)
     for context in (b"", b"ta", b"kusel", b"\xff\xfe"):
         bits = code_lengths(model, pa.array([context, *(context + bytes([byte]) for byte in range(256))]))
         np.testing.assert_allclose(np.exp2(bits[0] - bits[1:]).sum(axis=0), 1)
