@@ -2,15 +2,19 @@
 
 A signature keeps one byte of each minimum, which is enough to estimate a similarity. Buckets are made from the whole
 minima: with one byte, texts that share most of a band through a common passage would often share the rest by chance.
+
+No test on a sample can prune a pair just below the threshold. So survivors also face the bitmap filter of Sandes,
+Teodoro and Melo (2020), which is exact: each shingle flips one bit, and two sets differ in no fewer shingles than bits.
 """
 
 from math import ceil, comb, log, log1p
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from reelsync.llm.batches import blocks, run_starts, scramble, united
+from reelsync.llm.batches import blocks, raw_bytes, run_starts, scramble, united
 from reelsync.llm.words import Words
 
 SIGNATURE_BYTES = 384
@@ -18,13 +22,27 @@ HASHES_PER_BATCH = 32
 MAX_BAND_SIZE = 16
 # How often two different minima leave the same byte in a signature.
 CHANCE_AGREEMENT = 1 / 256
-SKETCH_COLUMNS = "n_shingles long, set_digest binary, signature binary, buckets array<long>"
+BITMAP_BITS = 1024
+SKETCH_COLUMNS = "n_shingles long, set_digest binary, signature binary, bitmap binary, buckets array<long>"
 
 _MULTIPLIERS = scramble(np.arange(1, SIGNATURE_BYTES + 1, dtype=np.uint64)).astype(np.uint32) | 1
 # The shingles of this much text stay in the processor's cache while all hash functions pass over them.
 _SKETCH_BLOCK_BYTES = 1 << 19
 
 
+class Sketches(NamedTuple):
+    """What pairs are pruned by, with one row for each set."""
+
+    n_shingles: np.ndarray
+    signature: np.ndarray
+    bitmap: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.StructArray) -> Self:
+        signatures, bitmaps = (raw_bytes(rows.field(name))[0].reshape(len(rows), -1) for name in cls._fields[1:])
+        return cls(rows.field("n_shingles").to_numpy(), signatures, bitmaps.view(np.uint64))
+
+
 class CandidateTest:
     """Bands and pruning bounds for a similarity threshold. Each of the two steps gets half of `miss_probability`."""
 
@@ -67,32 +85,42 @@ class CandidateTest:
             one, other, matches = one[survives], other[survives], matches[survives]
         return one, other
 
-    def circles(self, signatures: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each row of consecutive buckets, the first row of its bucket that surviving pairs connect it to.
+    def within_reach(self, sketches: Sketches, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose bitmaps do not prove them too far apart. The spare shingle allows for rounding."""
+        least_distance = np.bitwise_count(sketches.bitmap[one] ^ sketches.bitmap[other]).sum(axis=1)
+        sizes = sketches.n_shingles[one] + sketches.n_shingles[other]
+        may_link = least_distance < sizes * (1 - self.threshold) / (1 + self.threshold) + 1
+        return one[may_link], other[may_link]
+
+    def circles(self, sketches: Sketches, components: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each row of consecutive blocks, the first row of its block that surviving pairs connect it to.
 
-        Neighbours are tested first, and rows that are already connected never, so near copies take few tests.
+        Neighbours are tested first, and rows that are connected by then, or share a component, never. So near copies
+        take few tests.
         """
-        rows, firsts = np.arange(len(signatures)), np.arange(len(signatures))
+        rows, firsts = np.arange(len(components)), np.arange(len(components))
         ends = np.repeat(offsets[1:], np.diff(offsets))
         for distance in range(1, np.diff(offsets).max()):
             rows = rows[rows + distance < ends[rows]]
-            apart = rows[firsts[rows] != firsts[rows + distance]]
+            apart = rows[(firsts[rows] != firsts[rows + distance]) & (components[rows] != components[rows + distance])]
             if len(apart):
-                firsts = united(firsts, *self.survivors(signatures, apart, apart + distance))
+                surviving = self.survivors(sketches.signature, apart, apart + distance)
+                firsts = united(firsts, *self.within_reach(sketches, *surviving))
         return firsts
 
 
 def sketch(texts: pa.Array, width: int, test: CandidateTest) -> dict:
     """The `SKETCH_COLUMNS` of each text's set of shingles. Equal sets, and in practice only they, share a digest."""
-    sizes, digests, signatures, buckets = [], [], [], []
+    sizes, digests, signatures, bitmaps, buckets = [], [], [], [], []
     for block in blocks(texts, _SKETCH_BLOCK_BYTES):
         sets = hashed_sets(Words(block), width)
         sizes += map(len, sets)
         digests += map(xxhash.xxh3_128_digest, sets)
         minima = _minima(sets)
         signatures += map(np.ndarray.tobytes, (minima * np.uint32(0x9E3779B1) >> 24).astype(np.uint8))
+        bitmaps += map(_bitmap, sets)
         buckets += list(test.buckets(minima))
-    return {"n_shingles": sizes, "set_digest": digests, "signature": signatures, "buckets": buckets}
+    return {"n_shingles": sizes, "set_digest": digests, "signature": signatures, "bitmap": bitmaps, "buckets": buckets}
 
 
 def hashed_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -104,6 +132,10 @@ def hashed_sets(words: Words, width: int) -> list[np.ndarray]:
     return [hashes[run_starts(hashes)] for hashes in ordered]
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    return np.packbits(np.bincount(shingles.view(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS) & 1).tobytes()
+
+
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
     sizes = np.array([len(shingles) for shingles in sets])
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]

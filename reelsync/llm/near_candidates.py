@@ -5,40 +5,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.llm.batches import raw_bytes, with_results
-from reelsync.llm.minhash import SIGNATURE_BYTES, CandidateTest
+from reelsync.llm.batches import with_results
+from reelsync.llm.minhash import CandidateTest, Sketches, hashed_sets
+from reelsync.llm.words import Words
 from reelsync.operators.skew import salted_join
 from reelsync.sources.scratch import Scratch
 
 
 def candidate_circles(sets: DataFrame, test: CandidateTest, max_bucket: int, scratch: Scratch) -> DataFrame:
-    """(circle, size, node) for `sets` (node, signature, buckets). Pairs exist only inside a task.
+    """(circle, size, node) for `sets`, which have `node`, `buckets` and the columns of `Sketches`.
 
-    A circle is the members of a bucket that pairs surviving the sequential test connect. A bucket of more than
-    `max_bucket` members is not gathered in a task. It becomes a circle as it is, and is left to exact verification.
+    A bucket of up to `max_bucket` members is tested in one task, and gives the circles that surviving pairs connect.
+    A larger one becomes a circle as it is. Its pairs take the same test when their blocks meet (see `near_links`).
     """
     members = sets.select("node", F.explode("buckets").alias("bucket"))
     crowded = scratch.keep(members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > max_bucket))
     if crowded.isEmpty():
-        return _surviving_circles(members, sets, test)
+        return surviving_circles(_as_blocks(members), sets, test).drop("component")
     whole_buckets = salted_join(members, crowded, "bucket").withColumnRenamed("bucket", "circle")
     others = salted_join(members, crowded, "bucket", "left_anti")
-    return _surviving_circles(others, sets, test).unionByName(whole_buckets)
+    return surviving_circles(_as_blocks(others), sets, test).drop("component").unionByName(whole_buckets)
 
 
-def _surviving_circles(members: DataFrame, sets: DataFrame, test: CandidateTest) -> DataFrame:
-    def prune(buckets: pa.Array) -> dict:
-        rows, offsets = buckets.flatten(), buckets.offsets.to_numpy() - buckets.offsets[0].as_py()
-        firsts = test.circles(raw_bytes(rows.field("signature"))[0].reshape(-1, SIGNATURE_BYTES), offsets)
-        found = pa.record_batch({"node": rows.field("node"), "first": rows.field("node").take(firsts)})
-        found = found.append_column("size", pa.array(np.bincount(firsts)[firsts]))
-        return {"circles": pa.ListArray.from_arrays(offsets, found.to_struct_array())}
+def surviving_circles(visits: DataFrame, sets: DataFrame, test: CandidateTest) -> DataFrame:
+    """(circle, size, node, component): the `visits` (block, node, component) that surviving pairs of a block connect.
 
-    # Close pairs meet in most bands, so each distinct list of members is tested once.
+    Pairs exist only inside a task, and those of one component are not tested. A visit that is in none is left out.
+    """
+
+    def prune(blocks: pa.Array) -> dict:
+        rows, offsets = blocks.flatten(), blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
+        firsts = test.circles(Sketches.of(rows), rows.field("component").to_numpy(), offsets)
+        found = [rows.field("node").take(firsts), np.bincount(firsts)[firsts], *map(rows.field, ("node", "component"))]
+        circles = pa.StructArray.from_arrays(found, ["first", "size", "node", "component"])
+        return {"circles": pa.ListArray.from_arrays(offsets, circles)}
+
+    signed = visits.join(sets.select("node", *Sketches._fields), "node")
+    members = F.sort_array(F.collect_list(F.struct("node", "component", *Sketches._fields))).alias("members")
+    columns = "circles array<struct<first long, size long, node long, component long>>"
+    pruned = with_results(signed.groupBy("block").agg(members), prune, columns, "members")
+    circles = pruned.select("block", F.inline("circles")).where("size > 1")
+    return circles.select(F.xxhash64("block", "first").alias("circle"), "size", "node", "component")
+
+
+def rare_shingle_circles(texts: DataFrame, threshold: float, width: int, scratch: Scratch) -> DataFrame:
+    """(circle, size, node, is_late) that hold every link between two components of `texts` (node, component, text).
+
+    This is an exact prefix filter, with the positional bound of Xiao, Wang, Lin and Yu (WWW 2008). A circle is the
+    holders of a shingle. Each set takes its shingles rarest first, and joins their circles while it could still be
+    linked if the earlier ones matched nothing. It `is_late` once it could not if its partner had as many unmatched
+    ones. So two linked sets are both in the circle of their rarest common shingle, and one of them is not late.
+    """
+
+    def hashed(batch: pa.Array) -> dict:
+        return {"shingles": [shingles.view("int64") for shingles in hashed_sets(Words(batch), width)]}
+
+    sets = scratch.keep(with_results(texts, hashed, "shingles array<long>", "text").drop("text"))
+    entries = sets.select("node", "component", F.size("shingles").alias("all"), F.explode("shingles").alias("circle"))
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    holders = scratch.keep(entries.groupBy("circle").agg(F.count("*").alias("size"), is_shared).where("is_shared"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("size", "circle"))).alias("shared")
+    ranked = salted_join(entries, holders, "circle").groupBy("node", "all").agg(rarest_first)
+    placed = ranked.selectExpr("node", "all", "size(shared) AS n_shared", "posexplode(shared) AS (place, shingle)")
+    # The spare shingle keeps rounding on the safe side.
+    largest_union = (F.col("n_shared") - F.col("place")) / threshold + 1
+    is_late = F.expr("2 * all - n_shared + place") > largest_union
+    return placed.where(F.col("all") <= largest_union).select("shingle.*", "node", is_late.alias("is_late"))
+
+
+def _as_blocks(members: DataFrame) -> DataFrame:
+    """Close pairs meet in most bands, so each distinct list of a bucket's members is tested once."""
     lists = members.groupBy("bucket").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1")
-    distinct = lists.groupBy("nodes").agg(F.min("bucket").alias("bucket"))
-    signed = distinct.select("bucket", F.explode("nodes").alias("node")).join(sets.select("node", "signature"), "node")
-    gathered = signed.groupBy("bucket").agg(F.expr("sort_array(collect_list(struct(node, signature))) AS members"))
-    pruned = with_results(gathered, prune, "circles array<struct<node long, first long, size long>>", "members")
-    circles = pruned.select("bucket", F.inline("circles")).where("size > 1")
-    return circles.select(F.xxhash64("bucket", "first").alias("circle"), "size", "node")
+    distinct = lists.groupBy("nodes").agg(F.min("bucket").alias("block"))
+    return distinct.select("block", F.explode("nodes").alias("node")).withColumn("component", F.col("node"))

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from reelsync.llm.batches import readable, with_results
 from reelsync.llm.corpus import are_few, one_row_each, row_key
-from reelsync.llm.minhash import SKETCH_COLUMNS, CandidateTest, sketch
+from reelsync.llm.minhash import SKETCH_COLUMNS, CandidateTest, Sketches, sketch
 from reelsync.llm.near_candidates import candidate_circles
 from reelsync.llm.near_links import Verifier
-from reelsync.operators.skew import salted_join
+from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import Scratch, materialise
 
 
@@ -54,18 +54,21 @@ def _decisions(docs: DataFrame, nearness: Nearness) -> DataFrame:
     test, width = CandidateTest(nearness.threshold, nearness.miss_probability), nearness.shingle_words
     texts = docs.select(row_key().alias("row"), readable().alias("text"))
     sketched = with_results(texts, lambda batch: sketch(batch, width, test), SKETCH_COLUMNS, "text")
-    sketches = materialise(sketched.drop("text"))
+    load = F.greatest(F.octet_length("text") / nearness.block_bytes, F.lit(1 / nearness.block_rows))
+    sketches = materialise(sketched.withColumn("load", load).drop("text"))
     with Scratch(docs.sparkSession) as scratch:
         sets = scratch.keep(_distinct_sets(sketches))
         circles = scratch.keep(candidate_circles(sets, test, nearness.block_rows, scratch))
-        candidates = scratch.keep(sets.select("node", "row").join(circles.select("node").distinct(), "node"))
-        to_verify = scratch.keep(_texts_of(candidates, texts, nearness))
-        verifier = Verifier(to_verify, nearness.threshold, width, nearness.block_rows, scratch)
+        candidates = scratch.keep(sets.drop("buckets").join(circles.select("node").distinct(), "node"))
+        if not are_few(candidates):
+            # Texts are fetched up to three times, perhaps without a broadcast, but the corpus is shuffled only once.
+            texts = scratch.keep(salted_join(texts, candidates.select("row"), "row", hot=HotKeys(sketches, "row")))
+        verifier = Verifier(candidates, texts, test, width, nearness.block_rows, scratch)
         joined = sets.join(verifier.components(circles), "node", "left")
         members = materialise(joined.selectExpr("set_digest", "first_id", "coalesce(component, node) AS component"))
     firsts = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = salted_join(members, firsts, "component").select("set_digest", "component_id")
-    labelled = salted_join(sketches.drop("signature", "buckets"), named, "set_digest", "left")
+    labelled = salted_join(sketches.select("row", "n_shingles", "set_digest"), named, "set_digest", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "row.doc_id"))
     return labelled.withColumn("kept", F.col("row.doc_id").eqNullSafe(F.col("component_id")))
 
@@ -73,14 +76,6 @@ def _decisions(docs: DataFrame, nearness: Nearness) -> DataFrame:
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered node for each non-empty set, with a row that has it. The numbers hold once they are written."""
     sets = sketches.where("n_shingles > 0").groupBy("set_digest")
-    first = F.min(F.struct("row", "signature", "buckets")).alias("first")
+    first = F.min(F.struct("row", "load", *Sketches._fields, "buckets")).alias("first")
     chosen = sets.agg(first, F.min("row.doc_id").alias("first_id"))
     return chosen.select(F.monotonically_increasing_id().alias("node"), "set_digest", "first_id", "first.*")
-
-
-def _texts_of(candidates: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
-    """(node, text, load) for `candidates` (node, row)."""
-    wanted = F.broadcast(candidates) if are_few(candidates) else candidates
-    found = texts.join(wanted, "row").groupBy("node").agg(F.first("text").alias("text"))
-    load = F.greatest(F.octet_length("text") / nearness.block_bytes, F.lit(1 / nearness.block_rows))
-    return found.withColumn("load", load)

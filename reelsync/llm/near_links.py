@@ -1,10 +1,13 @@
-"""Exact verification of circles of candidates, in blocks of bounded size, without listing their pairs.
+"""Turning circles of candidates into verified components, in blocks of bounded size, without listing their pairs.
+
+Wherever sets meet, their signatures take the sequential test first, and only the texts of survivors are then fetched
+and compared. There are two meetings:
 
 1. Every candidate meets its hub, the best-connected set that it shares a circle with, in a block of the hub's other
    followers. That joins up a group of near copies of any size while moving each text about once.
-2. In the circles that are still split, the sets outside the largest component meet all others, block by block.
-3. Where those outsiders fill more than a block, as under a passage that many documents share, that would be quadratic.
-   So the shingles that each set has to itself are counted first, which rules out most pairs, and exactly.
+2. In the circles that are still split, the sets outside the largest component meet all others, block by block. Where
+   those outsiders fill more than a block, as under a passage that many documents share, that would be quadratic. Such
+   crowds are first replaced by the circles of their rarest shingles, which are small and lose no link.
 """
 
 from dataclasses import dataclass
@@ -14,106 +17,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.llm.batches import with_results
-from reelsync.llm.minhash import hashed_sets
+from reelsync.llm.corpus import are_few
+from reelsync.llm.minhash import CandidateTest
+from reelsync.llm.near_candidates import rare_shingle_circles, surviving_circles
 from reelsync.llm.overlap import joined_labels
-from reelsync.llm.words import Words
 from reelsync.operators.components import final_leaders
 from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import Scratch
 
-# The bits of a member's `kind`. Two members that have a bit in common need not be compared.
+# The bits of a member's `kind`. Two members of a circle that have a bit in common need not be compared.
 _IN_LARGEST_COMPONENT = 1
-_MUCH_OF_ITS_OWN = 2
+_LATE = 2
 
 
 @dataclass(frozen=True)
 class Verifier:
-    """Verifies on `texts` (node, text, load), where `load` is the share of a block that the text fills."""
+    """`sets` has each candidate's `node`, sketch, `row` in `texts` (row, text), and `load`: its share of a block."""
 
+    sets: DataFrame
     texts: DataFrame
-    threshold: float
+    test: CandidateTest
     width: int
     block_rows: int
     scratch: Scratch
 
     def components(self, circles: DataFrame) -> DataFrame:
         """(node, component) for every node of `circles` (circle, size, node). A component is named by a node."""
-        keep, hot = self.scratch.keep, HotKeys(circles, "circle")
+        hot = HotKeys(circles, "circle")
         homes = self._in_blocks(_hubs(circles, hot))
         visits = homes.select("block", F.explode(F.array("node", "group")).alias("node")).distinct()
         alone = F.col("node").alias("component")
         placed = self._after_meeting(homes.select("*", alone), visits.select("*", alone))
-
-        split = keep(_split_circles(circles.join(placed, "node").withColumn("kind", F.lit(0)), hot))
-        is_crowd = F.col("outsiders") > self.block_rows
-        placed = self._after_block_pairs(placed, split.where(~is_crowd))
-        if not split.where(is_crowd).isEmpty():
-            crowds = split.where(is_crowd).select(circles.columns).join(placed, "node")
-            in_reach = crowds.join(self._able_to_link(crowds.select("node", "component").distinct()), "node")
-            placed = self._after_block_pairs(placed, keep(_split_circles(in_reach, hot)))
-        return placed.select("node", "component")
+        split = self.scratch.keep(_split_circles(circles.join(placed, "node").withColumn("kind", F.lit(0)), hot))
+        return self._after_block_pairs(placed, self._without_crowds(split, placed)).select("node", "component")
 
     def _in_blocks(self, nodes: DataFrame) -> DataFrame:
         """(node, group, block): each group cut by hash into as many blocks as its load needs."""
-        loaded = self.scratch.keep(nodes.join(self.texts.select("node", "load"), "node"))
+        loaded = self.scratch.keep(nodes.join(self.sets.select("node", "load"), "node"))
         pieces = loaded.groupBy("group").agg(F.ceil(F.sum("load")).alias("pieces")).where("pieces > 1")
         cut = salted_join(loaded, self.scratch.keep(pieces), "group", "left")
         return cut.selectExpr("node", "group", "xxhash64(group, pmod(xxhash64(node), coalesce(pieces, 1))) AS block")
 
+    def _without_crowds(self, split: DataFrame, placed: DataFrame) -> DataFrame:
+        keep, is_crowd = self.scratch.keep, F.col("outsiders") > self.block_rows
+        if split.where(is_crowd).isEmpty():
+            return split
+        crowds = self._texts_of(split.where(is_crowd)).join(placed.select("node", "component"), "node")
+        rare = keep(rare_shingle_circles(crowds, self.test.threshold, self.width, self.scratch))
+        members = rare.withColumn("kind", F.col("is_late").cast("int") * _LATE).drop("is_late").join(placed, "node")
+        return split.where(~is_crowd).unionByName(keep(_split_circles(members, HotKeys(rare, "circle"))))
+
     def _after_block_pairs(self, placed: DataFrame, split: DataFrame) -> DataFrame:
         """`placed` once the members of the split circles have met. Those of one kind fill blocks of their own."""
         if split.isEmpty():
             return placed
         group = F.xxhash64("kind", F.expr(f"if(kind & {_IN_LARGEST_COMPONENT} = 0, group, component)"))
-        blocks = self._in_blocks(split.groupBy("node").agg(F.max_by(group, "size").alias("group")))
+        main_circle = F.expr(f"struct(kind & {_LATE} = 0, size)")
+        blocks = self._in_blocks(split.groupBy("node").agg(F.max_by(group, main_circle).alias("group")))
         members = self.scratch.keep(split.drop("group", "block").join(blocks, "node"))
         return self._after_meeting(placed, _block_pairs(members))
 
     def _after_meeting(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
         """`placed` after joining the components that are linked among a block's `visits` (block, node, component)."""
-        threshold, width = self.threshold, self.width
-
-        def verify(block: pa.Table) -> pa.Table:
-            before = block["component"].to_numpy()
-            components, rows = np.unique(before, return_index=True)
-            roots = joined_labels(block["text"].combine_chunks(), before, threshold, width)[rows]
-            is_linked = np.isin(roots, roots[roots != components])
-            return pa.table({"component": components[is_linked], "root": roots[is_linked]})
-
-        with_texts = salted_join(visits, self.texts.select("node", "text"), "node")
-        linked = self.scratch.keep(with_texts.groupBy("block").applyInArrow(verify, "component long, root long"))
-        if linked.isEmpty():
+        survivors = self.scratch.keep(surviving_circles(visits, self.sets, self.test))
+        if survivors.isEmpty() or (linked := self.scratch.keep(self._verified(survivors))).isEmpty():
             return placed
-        # Each block has contracted its own links, so the graph left is that of the roots that share a component.
+        # Each circle has contracted its own links, so the graph left is that of the roots that share a component.
         firsts = linked.groupBy("component").agg(F.min("root").alias("node"))
         bridges = linked.join(firsts, "component").selectExpr("root AS one", "node AS other")
         led = firsts.join(final_leaders(bridges, self.scratch), "node", "left")
         moved = salted_join(placed, led.selectExpr("component", "coalesce(leader, node) AS new"), "component", "left")
         return self.scratch.keep(moved.withColumn("component", F.coalesce("new", "component")).drop("new"))
 
-    def _able_to_link(self, nodes: DataFrame) -> DataFrame:
-        """(node, kind) for those `nodes` that may be linked with one of another component among them.
-
-        A shingle that no other component has lies in the union of every such pair and in no intersection. So a pair's
-        similarity is at most either set's shared shingles over its size plus the other's own. The set with fewer of
-        its own must therefore reach the threshold even when they are counted twice; two that fail this can't link.
-        """
-        width = self.width
-
-        def hashed(texts: pa.Array) -> dict:
-            return {"shingles": [shingles.view("int64") for shingles in hashed_sets(Words(texts), width)]}
-
-        with_sets = with_results(nodes.join(self.texts, "node"), hashed, "shingles array<long>", "text")
-        sets = self.scratch.keep(with_sets.select("node", "component", "shingles"))
-        entries = sets.select("node", "component", F.size("shingles").alias("all"), F.explode("shingles").alias("hash"))
-        holders = entries.groupBy("hash").agg((F.min("component") < F.max("component")).alias("is_shared"))
-        shared = salted_join(entries, self.scratch.keep(holders.where("is_shared")), "hash", "left_semi")
-        counts = shared.groupBy("node", "all").agg(F.count("*").alias("shared"))
-        # The spare shingle keeps rounding on the safe side.
-        largest_union = F.col("shared") / self.threshold + 1
-        kind = F.when(2 * F.col("all") - F.col("shared") > largest_union, _MUCH_OF_ITS_OWN).otherwise(0)
-        return self.scratch.keep(counts.where(F.col("all") <= largest_union).select("node", kind.alias("kind")))
+    def _verified(self, survivors: DataFrame) -> DataFrame:
+        """(component, root) for the components that the full texts of a circle of `survivors` link."""
+        threshold, width = self.test.threshold, self.width
+
+        def verify(circle: pa.Table) -> pa.Table:
+            before = circle["component"].to_numpy()
+            components, rows = np.unique(before, return_index=True)
+            roots = joined_labels(circle["text"].combine_chunks(), before, threshold, width)[rows]
+            is_linked = np.isin(roots, roots[roots != components])
+            return pa.table({"component": components[is_linked], "root": roots[is_linked]})
+
+        with_texts = salted_join(survivors, self._texts_of(survivors), "node")
+        return with_texts.groupBy("circle").applyInArrow(verify, "component long, root long")
+
+    def _texts_of(self, nodes: DataFrame) -> DataFrame:
+        """(node, text), once for each node."""
+        rows = self.scratch.keep(self.sets.select("node", "row").join(nodes.select("node").distinct(), "node"))
+        found = self.texts.join(F.broadcast(rows) if are_few(rows) else rows, "row")
+        return found.groupBy("node").agg(F.first("text").alias("text"))
 
 
 def _hubs(circles: DataFrame, hot: HotKeys) -> DataFrame:

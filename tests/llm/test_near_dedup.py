@@ -94,6 +94,46 @@ def test_a_crowd_under_one_passage_is_not_compared_pair_by_pair_and_loses_no_lin
     assert sum(visits) < 3 * len(values)
 
 
+@pytest.fixture
+def texts_verified(monkeypatch) -> list[int]:
+    """How many texts go to exact verification in each meeting."""
+    counts, verified = [], near_links.Verifier._verified
+
+    def counted(verifier, survivors):
+        counts.append(survivors.count())
+        return verified(verifier, survivors)
+
+    monkeypatch.setattr(near_links.Verifier, "_verified", counted)
+    return counts
+
+
+def test_the_sequential_test_alone_keeps_a_crowded_bucket_from_exact_verification(spark, texts_verified, monkeypatch):
+    monkeypatch.setattr(minhash.CandidateTest, "within_reach", lambda _test, _sketches, *pairs: pairs)
+    crowd = [f"{numbers('p', 0, 150)} {numbers(f'own{no}-', 0, 50)}" for no in range(6_000)]
+    found = near_duplicates(texts(spark, [*crowd, crowd[7] + " again"]), Nearness(0.85))
+    assert in_id_order(found, "component_id") == [*range(6_000), 7]
+    assert 2 <= sum(texts_verified) < 10
+
+
+def test_near_misses_of_one_template_move_few_texts_and_lose_no_link(spark, texts_verified):
+    chance = random.Random(6)
+    fillings = {tuple(chance.choices(range(6), k=9)) for _ in range(400)}
+    values = [" ".join(f"{numbers('t', 19 * at, 19)} v{word}" for at, word in enumerate(words)) for words in fillings]
+    found = in_id_order(near_duplicates(texts(spark, values), Nearness(0.85, block_rows=20)), "component_id")
+    assert found == components_of_all_pairs(values, "0.85") and 10 < len(values) - len(set(found))
+    # If texts went wherever blocks meet, each would make twenty visits or more.
+    assert sum(texts_verified) < 3 * len(values)
+
+
+def test_bitmaps_never_rule_out_a_link(tangle):
+    test, sets = minhash.CandidateTest(0.85, 1e-6), [shingles(text) for text in tangle]
+    sketches = minhash.Sketches.of(pa.record_batch(minhash.sketch(pa.array(tangle), 5, test)).to_struct_array())
+    pairs = list(combinations(range(len(sets)), 2))
+    links = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    passed = set(zip(*test.within_reach(sketches, *np.transpose(pairs))))
+    assert links <= passed and len(passed) < 1.5 * len(links)
+
+
 def test_the_threshold_is_exact_and_words_are_split_and_folded_as_ascii(spark):
     at_threshold, below = [numbers("a", 0, 24), numbers("a", 0, 21)], [numbers("b", 0, 1004), numbers("b", 0, 853)]
     short = ["Two Words", "\x0btwo\r\nwords ", "two words", "words two", "É", "é"]
