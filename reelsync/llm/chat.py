@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.json_text import is_json_object
+from reelsync.llm.call_order import call_levels
+from reelsync.llm.canonical_json import canonical_json, has_oversized_number
 from reelsync.llm.json_schema import violations
 from reelsync.operators.combine import union_all
 from reelsync.operators.ordering import Running, with_running
 from reelsync.operators.skew import HotKeys, salted_join
-from reelsync.sources.scratch import materialise
+from reelsync.sources.scratch import Scratch, materialise
 
 TOOL_COLUMNS = {
     "tool_calls": "array<struct<id string, name string, arguments string, depends_on array<string>>>",
@@ -27,23 +29,28 @@ TOOL_COLUMNS = {
 ITEMS_PER_RECORD = 2048
 
 _CALL_KEY = ["conversation", "id"]
-_ITEM_ORDER = ["position", "is_result"]
+_CALL_PLACE = ["conversation", "position"]
+_ITEM_ORDER = ["slot", "position", "follows_call"]
 
 
 def format_conversations(
     messages: DataFrame, tools: Mapping[str, Mapping], items_per_record: int = ITEMS_PER_RECORD
 ) -> DataFrame:
-    """(conv_id, part, n_items, n_calls, problems, valid, json) for each conversation. `tools` has each tool's schema.
+    """(conv_id, part, n_parts, n_items, n_calls, problems, valid, json). `tools` has each tool's argument schema.
 
-    `json` lists the messages by turn. After each come its calls, every one after those it depends on and directly
-    followed by its result. Keys are sorted and there is no optional white space, also within arguments. A conversation
-    of more than `items_per_record` items continues in further parts, so that no row or task has to hold it whole.
+    `json` lists a conversation's messages by turn, each followed by its calls and each call by its result. A call that
+    depends, however indirectly, on one logged later is put off until just after that. Keys are sorted, equal numbers
+    are spelled alike, and there is no optional white space, also within arguments.
+
+    So that no row or task has to hold a very long conversation, it continues in a further part after every
+    `items_per_record` items, a call and its result counting as one. `problems` are those of the part, and `valid` says
+    that no part has any.
 
     Nothing faulty is dropped; `problems` says what is wrong and with which call: `unknown_tool`, `malformed_arguments`
-    (not one JSON object with distinct keys; kept as a string), a broken schema rule, `missing_result`, `duplicate_id`
-    (the first call gets the result), `cyclic_dependency` (such calls come last in their message), `unknown_dependency`
-    (on no call of this or an earlier message), and `unlinked_result` (without a call, or not its first; it stays at
-    its own turn).
+    (not one JSON object with distinct keys; kept as a string), `oversized_number` (beyond a double; kept exactly), a
+    broken schema rule, `missing_result`, `duplicate_id` (an id means its first call), `cyclic_dependency` (on a cycle
+    or behind one; it stays where it was logged), `unknown_dependency` (on no call of the conversation), and
+    `unlinked_result` (without a call, or not its first; it stays at its own turn).
 
     Repeated rows count once, and messages that tie in turn are ordered by a hash of their content. Null turns come
     first, null conversation ids form one conversation, a null call id links to nothing, and any other null is written
@@ -54,8 +61,10 @@ def format_conversations(
     outline = materialise(placed.drop("text"))
     calls = materialise(_checked_calls(outline, tools))
     links = materialise(_links(calls, _results(outline)))
-    results = _result_items(_results(placed), links, HotKeys(_results(outline), *_CALL_KEY))
-    items = union_all([_message_items(placed), _call_items(calls, links), results])
+    waits = _waits(calls, links)
+    slotted = materialise(links.join(waits.withColumnRenamed("position", "call"), ["conversation", "call"], "left"))
+    results = _result_items(_results(placed), slotted, HotKeys(_results(outline), *_CALL_KEY))
+    items = union_all([_message_items(placed), _call_items(calls, links, waits), results])
     return _records(_in_parts(items, outline, items_per_record))
 
 
@@ -73,78 +82,81 @@ def _results(placed: DataFrame) -> DataFrame:
 
 
 def _in_parts(items: DataFrame, outline: DataFrame, limit: int) -> DataFrame:
-    """Add `part`. Only conversations too long for one record have their items numbered, a hot one in range slices.
+    """Add `part`, `n_parts` and `has_faulty_part`. Only overlong conversations are numbered, a hot one in slices.
 
     Sizes include repeats, so a conversation that is left unnumbered sends its task at most `limit` rows.
     """
     sizes = outline.groupBy("conversation").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS items"))
     too_long = materialise(sizes.where(F.col("items") > limit))
+    as_one_part = "*", "0L AS part", "1L AS n_parts", "false AS has_faulty_part"
     if too_long.isEmpty():
-        return items.withColumn("part", F.lit(0).cast("long"))
-    hot = HotKeys(outline, "conversation")
+        return items.selectExpr(*as_one_part)
+    hot, counted = HotKeys(outline, "conversation"), F.expr("int(NOT follows_call)")
     short, long = (salted_join(items, too_long, "conversation", how, hot) for how in ("left_anti", "left_semi"))
-    numbered = with_running(long.distinct(), ["conversation"], _ITEM_ORDER, before=Running(F.sum, F.lit(1)))
-    counted = short.unionByName(numbered, allowMissingColumns=True).fillna({"before": 0})
-    return counted.withColumn("part", F.floor(F.col("before") / limit))
+    long = materialise(long.distinct())
+    totals = long.groupBy("conversation").agg(
+        F.ceil(F.sum(counted) / limit).alias("n_parts"), F.expr("bool_or(size(problems) > 0) AS has_faulty_part")
+    )
+    summed = salted_join(long, materialise(totals), "conversation", hot=hot)
+    numbered = with_running(summed, ["conversation"], _ITEM_ORDER, before=Running(F.sum, counted)).fillna({"before": 0})
+    parted = numbered.withColumn("part", F.floor((F.col("before") + counted - 1) / limit)).drop("before")
+    return short.selectExpr(*as_one_part).unionByName(parted)
 
 
 def _records(items: DataFrame) -> DataFrame:
     """Each part's items in order. A repeated message gives equal items, which count once."""
-    distinct = F.collect_set(F.struct(*_ITEM_ORDER, "json", "is_call", "problems"))
-    parts = items.groupBy("conversation.conv_id", "part").agg(F.sort_array(distinct).alias("items"))
+    distinct = F.sort_array(F.collect_set(F.struct(*_ITEM_ORDER, "json", "is_call", "problems"))).alias("items")
+    parts = items.groupBy("conversation.conv_id", "part", "n_parts", "has_faulty_part").agg(distinct)
     problems = F.flatten("items.problems")
     return parts.select(
         "conv_id",
         "part",
+        "n_parts",
         F.size("items").cast("long").alias("n_items"),
         F.size(F.array_remove("items.is_call", False)).cast("long").alias("n_calls"),
         F.sort_array(problems).alias("problems"),
-        (F.size(problems) == 0).alias("valid"),
+        ((F.size(problems) == 0) & ~F.col("has_faulty_part")).alias("valid"),
         F.concat(F.lit('{"items":['), F.array_join("items.json", ","), F.lit("]}")).alias("json"),
     )
 
 
-def _in_dependency_order(calls: Column) -> Column:
-    """Kahn's algorithm on one message's calls: each pass releases, in their order, those that wait for no other."""
-
-    def state(done: Column, waiting: Column) -> Column:
-        return F.struct(done.alias("done"), waiting.alias("waiting"), waiting["id"].alias("waiting_ids"))
-
-    def release(last: Column, _: Column) -> Column:
-        def is_blocked(call: Column) -> Column:
-            return F.arrays_overlap(call["depends_on"], last["waiting_ids"]).eqNullSafe(True)
+def _checked_calls(outline: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """One row for each call: its JSON, the problems that it shows on its own, and the ids that it `needs`."""
+    listed = outline.select(*_CALL_PLACE, F.posexplode(F.array_compact("tool_calls")).alias("step", "call"))
+    calls, arguments = listed.select("*", "call.*"), F.col("arguments")
+    parsed = calls.withColumn("parsed", F.when(is_json_object(arguments), F.try_parse_json(arguments)))
+    by_tool = (F.when(F.col("name") == name, violations(F.col("parsed"), schema)) for name, schema in tools.items())
+    well_formed = F.when(F.isnotnull("parsed"), arguments)
+    flags = _flags(malformed_arguments=F.isnull("parsed"), oversized_number=has_oversized_number(well_formed))
+    problems = F.concat(F.coalesce(*by_tool, F.lit(["unknown_tool"])), flags).alias("problems")
+    needs = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array()))))
 
-        ready = F.filter(last["waiting"], lambda call: ~is_blocked(call))
-        return state(F.concat(last["done"], ready), F.filter(last["waiting"], is_blocked))
+    # The arguments are JSON text already, and their key sorts first.
+    spelled = F.coalesce(canonical_json(well_formed), F.to_json(arguments.cast("variant")), F.lit("null"))
+    rest = _json(type=F.lit("tool_call"), id=F.col("id"), name=F.col("name"), depends_on=needs)
+    item = F.concat(F.lit('{"arguments":'), spelled, F.overlay(rest, F.lit(","), 1)).alias("json")
+    position = F.col("position").withField("step", F.col("step")).alias("position")
+    return parsed.select("conversation", position, "id", needs.alias("needs"), item, problems)
 
-    def marked(some: Column, is_cyclic: bool) -> Column:
-        return F.transform(some, lambda call: call.withField("is_cyclic", F.lit(is_cyclic)))
 
-    def all_calls(last: Column) -> Column:
-        return F.concat(marked(last["done"], False), marked(last["waiting"], True))
+def _waits(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """(conversation, position, slot, is_cyclic, is_unmet) for each call that depends on another.
 
-    return F.aggregate(calls, state(F.slice(calls, 1, 0), calls), release, all_calls)
+    A call's slot is the last position among it and all that it depends on, and then its level, which is a topological
+    order. Any other item has the slot of its own position, at level 0.
+    """
+    with Scratch(calls.sparkSession) as scratch:
+        named = calls.select(*_CALL_PLACE, F.explode("needs").alias("id"))
+        resolved = salted_join(named, links, _CALL_KEY, "left")
+        edges = scratch.keep(resolved.selectExpr("conversation", "position AS call", "call AS needed"))
+        waiting = edges.groupBy("conversation", "call").agg(F.expr("bool_or(needed IS NULL) AS is_unmet"))
+        levelled = waiting.join(call_levels(edges.dropna(), scratch), ["conversation", "call"], "left")
+        slot = F.when(~F.col("is_cyclic"), _slot(F.greatest("call", "latest"), F.col("level"))).alias("slot")
+        return materialise(levelled.select("conversation", F.expr("call AS position"), slot, "is_cyclic", "is_unmet"))
 
 
-def _checked_calls(outline: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each call: its JSON, the problems that it shows on its own, and what it `needs` of other messages."""
-    ordered = F.posexplode(_in_dependency_order(F.array_compact("tool_calls"))).alias("step", "call")
-    siblings = F.col("tool_calls.id").alias("siblings")
-    calls = outline.select("conversation", "position", siblings, ordered).select("*", "call.*")
-    parsed = calls.withColumn("parsed", F.when(is_json_object(F.col("arguments")), F.try_parse_json("arguments")))
-    by_tool = (F.when(F.col("name") == name, violations(F.col("parsed"), schema)) for name, schema in tools.items())
-    flags = _flags(malformed_arguments=F.isnull("parsed"), cyclic_dependency=F.col("is_cyclic"))
-    item = _json(
-        type=F.lit("tool_call"),
-        id=F.col("id"),
-        name=F.col("name"),
-        arguments=F.coalesce("parsed", F.col("arguments").cast("variant")),
-        depends_on=F.sort_array(F.array_distinct(F.array_compact(F.coalesce("depends_on", F.array())))),
-    )
-    problems = F.concat(F.coalesce(*by_tool, F.lit(["unknown_tool"])), flags).alias("problems")
-    position = F.col("position").withField("step", F.col("step")).alias("position")
-    needs = F.array_except(F.array_compact("depends_on"), "siblings").alias("needs")
-    return parsed.select("conversation", position, "id", needs, item, problems)
+def _slot(position: Column, level: Column) -> Column:
+    return F.struct(position.alias("after"), level.cast("long").alias("level"))
 
 
 def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
@@ -161,38 +173,37 @@ def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
 
 def _message_items(placed: DataFrame) -> DataFrame:
     item = _json(type=F.lit("message"), role=F.col("role"), content=F.col("text"))
-    return _items(placed.where("role IS DISTINCT FROM 'tool'"), item, F.array())
+    return _items(placed.where("role IS DISTINCT FROM 'tool'").withColumn("slot", F.lit(None)), item, F.array())
 
 
-def _call_items(calls: DataFrame, links: DataFrame) -> DataFrame:
-    place = ["conversation", "position"]
-    needed = salted_join(calls.select(*place, F.explode("needs").alias("id")), links, _CALL_KEY, "left")
-    is_met = (F.col("call") < F.col("position")).eqNullSafe(True)
-    unmet = materialise(needed.where(~is_met).select(*place, F.lit(True).alias("is_unmet")).distinct())
-    checked = salted_join(calls, unmet, place, "left")
+def _call_items(calls: DataFrame, links: DataFrame, waits: DataFrame) -> DataFrame:
+    checked = salted_join(calls, waits, _CALL_PLACE, "left")
     linked = salted_join(checked, links, _CALL_KEY, "left", HotKeys(calls, *_CALL_KEY))
     flags = _flags(
         duplicate_id=F.col("call") != F.col("position"),
         missing_result=F.expr("id IS NULL OR (call = position AND result IS NULL)"),
+        cyclic_dependency=F.col("is_cyclic"),
         unknown_dependency=F.col("is_unmet"),
     )
     return _items(linked, F.col("json"), _with_id(F.concat("problems", flags)), is_call=True)
 
 
 def _result_items(results: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
-    """The first result of each call takes that call's position."""
+    """The first result of each call takes that call's position and slot."""
     own_call = F.when(F.col("result") == F.col("position"), F.col("call"))
     linked = salted_join(results, links, _CALL_KEY, "left", hot).withColumn("call", own_call)
+    is_linked = F.isnotnull("call")
+    moved = linked.withColumns({"position": F.coalesce("call", "position"), "slot": F.when(is_linked, F.col("slot"))})
     item = _json(type=F.lit("tool_result"), call_id=F.col("id"), content=F.col("text"))
-    problems = _with_id(_flags(unlinked_result=F.isnull("call")))
-    return _items(linked.withColumn("position", F.coalesce("call", "position")), item, problems, is_result=True)
+    return _items(moved, item, _with_id(_flags(unlinked_result=~is_linked)), follows_call=is_linked)
 
 
 def _items(
-    rows: DataFrame, item: Column, problems: Column, is_call: bool = False, is_result: bool = False
+    rows: DataFrame, item: Column, problems: Column, is_call: bool = False, follows_call: Column | bool = False
 ) -> DataFrame:
-    kinds = F.lit(is_call).alias("is_call"), F.lit(is_result).alias("is_result")
-    return rows.select("conversation", "position", *kinds, item, problems.alias("problems"))
+    slot = F.coalesce("slot", _slot(F.col("position"), F.lit(0))).alias("slot")
+    kinds = F.lit(is_call).alias("is_call"), F.lit(follows_call).alias("follows_call")
+    return rows.select(*_CALL_PLACE, slot, *kinds, item, problems.alias("problems"))
 
 
 def _json(**fields: Column) -> Column:

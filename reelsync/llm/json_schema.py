@@ -1,13 +1,22 @@
 """Checking JSON values against a JSON Schema with built-in functions on Spark's variant type."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How the JSON text of a value of each type starts.
-_OPENINGS = {"object": r"\{", "array": r"\[", "string": '"', "boolean": "[tf]", "null": "n", "number": r"[-\d]"}
+from reelsync.llm.canonical_json import canonical_json, computed_once
+
+# How the name that Spark gives a variant of each JSON type starts.
+_OPENINGS = {
+    "object": "OBJECT",
+    "array": "ARRAY",
+    "string": "STRING",
+    "boolean": "BOOLEAN",
+    "null": "VOID",
+    "number": "BIGINT|DECIMAL|DOUBLE",
+}
 _CHECKED = {"type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern", "minItems", "maxItems", "items"}
 _CHECKED_IN_OBJECTS = {"properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
@@ -26,17 +35,12 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
         found = [F.array_compact(F.array(*own).cast("array<string>"))]
         if _CHECKED_IN_OBJECTS & set(schema):
             fields = _as(known, "object", "map<string, variant>")
-            found.append(_computed_once(fields, lambda fields: F.concat(*_of_fields(fields, schema, path))))
+            found.append(computed_once(fields, lambda fields: F.concat(*_of_fields(fields, schema, path))))
         if "items" in schema:
             found.append(_of_each(_as(known, "array", "array<variant>"), schema["items"], f"{path}[]"))
         return _or_none(F.when(known.isNotNull(), F.concat(*found)))
 
-    return _computed_once(value, of_value)
-
-
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. As a plain subexpression, the value would be worked out again at each mention, at every depth."""
-    return F.transform(F.array(value), use)[0]
+    return computed_once(value, of_value)
 
 
 def _own_rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
@@ -44,8 +48,7 @@ def _own_rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
         allowed = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~F.array_contains(F.array(*(_has_type(value, name) for name in allowed)), True)
     if "enum" in schema:
-        choices = (F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"])
-        yield "enum", ~F.to_json(value).isin(*choices)
+        yield "enum", ~_is_among(value, schema["enum"])
     if "pattern" in schema:
         yield "pattern", ~_as(value, "string", "string").rlike(schema["pattern"])
     for least, most, measure in (
@@ -59,6 +62,14 @@ def _own_rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
             yield most, measure > schema[most]
 
 
+def _is_among(value: Column, choices: Sequence) -> Column:
+    """Numbers are compared by value, at any depth."""
+    if all(isinstance(choice, str) for choice in choices):
+        return _as(value, "string", "string").isin(*choices).eqNullSafe(True)
+    spelled = F.transform(F.array(F.to_json(value), *(F.lit(json.dumps(choice)) for choice in choices)), canonical_json)
+    return computed_once(spelled, lambda texts: F.array_contains(F.slice(texts, 2, len(choices)), texts[0]))
+
+
 def _of_fields(fields: Column, schema: Mapping, path: str) -> Iterator[Column]:
     declared = schema.get("properties", {})
     for name in schema.get("required", ()):
@@ -80,7 +91,7 @@ def _of_each(values: Column, schema: Mapping, path: str) -> Column:
 def _has_type(value: Column, name: str) -> Column:
     if name == "integer":
         return (_as(value, "number", "double") % 1).eqNullSafe(0)
-    return F.to_json(value).rlike(f"^{_OPENINGS[name]}")
+    return F.schema_of_variant(value).rlike(f"^({_OPENINGS[name]})")
 
 
 def _as(value: Column, json_type: str, spark_type: str) -> Column:
