@@ -27,6 +27,9 @@ def with_fingerprints(
     Every row is treated on its own, so repeated rows and equal texts get equal fingerprints, and an empty table stays
     empty. A null text, like any without words, gets all zeros. Other columns pass through, null or not, unless a
     result has their name and replaces them. The standard error of `likeness` is at most 0.5 / sqrt(`samples`).
+
+    Words end only at ASCII white space. A text without any, as in Chinese, is one word and like no other text, so
+    segment such texts first.
     """
     columns = dict(columns or {"fingerprint": "text"})
 

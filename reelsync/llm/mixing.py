@@ -30,7 +30,8 @@ def source_rates(
     Shares follow `weights`, in which a source that is not named has none. Without `weights`, they follow each source's
     size to the power `exponent`, which tempers the large sources. The mix is `epochs` times its sources in size.
     Sizes are sums of `size`, by default a text's bytes plus one for its separator, so null and empty texts count too.
-    A null source is a source like any other. One that is absent or has no size leaves its share to the rest.
+    A null source is a source like any other. One that is absent or has no size leaves its share to the rest. A repeated
+    row counts each time, further columns are ignored, and an empty table gives no rates.
     """
     if epochs < 0 or any(weight < 0 for weight in (weights or {}).values()):
         raise ValueError("Weights and epochs must not be negative.")
@@ -54,7 +55,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool
     Partitions, and the rows in them, rise by `shuffle_key`; `copy` numbers a document's copies from 0. These two
     replace columns of their names, or are left out if `numbered` is false. All other columns pass through, null or
     not. A source without a rate is dropped. The draw depends on id and text, either of which may be null, so each
-    repeat of a row gets the same number of copies. An empty table gives no rows.
+    repeat of a row gets the same number of copies and the same keys, and so its copies come out side by side with
+    those of the row that it repeats. Deduplicate first if that matters. An empty table gives no rows.
     """
     # Structs are equal even where their fields are null.
     source = F.struct("source").alias("source")

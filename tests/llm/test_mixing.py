@@ -1,11 +1,14 @@
 import re
 from collections import Counter
+from functools import reduce
 from itertools import accumulate, count
-from math import exp, lgamma, log
+from math import exp, lgamma, log, sqrt
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from reelsync.llm import queries
 from reelsync.llm.mixing import mix_sources, poisson_quantile, source_rates
 from reelsync.operators.skew import HOT_ROWS_SETTING
 from reelsync.session import temporary_settings
@@ -20,11 +23,36 @@ def docs(spark):
     return documents(spark, ((no, "x" * size, None, source, None) for no, (source, size) in enumerate(shapes)))
 
 
-def test_the_quantile_inverts_the_distribution(spark):
-    def by_summing(uniform: float, mean: float) -> int:
-        terms = (exp(copies * log(mean) - mean - lgamma(copies + 1)) for copies in count())
-        return next(copies for copies, below in enumerate(accumulate(terms)) if below > uniform)
+def by_summing(uniform: float, mean: float) -> int:
+    terms = (exp(copies * log(mean) - mean - lgamma(copies + 1)) for copies in count())
+    return next(copies for copies, below in enumerate(accumulate(terms)) if below > uniform)
+
+
+def chained_hash(*values: bytes | int) -> int:
+    """Spark's `xxhash64`, unsigned: each value is hashed with the hash so far as its seed."""
+    encoded = (value if isinstance(value, bytes) else value.to_bytes(8, "little") for value in values)
+    return reduce(lambda seed, value: xxh64_intdigest(value, seed), encoded, 42)
+
+
+def test_the_query_equals_a_mix_made_row_by_row(spark, sample_dir, sample_documents):
+    sizes, expected = Counter(), []
+    for row in sample_documents.values():
+        sizes[row["source"]] += len(row["text"].encode()) + 1
+    for doc_id, row in sample_documents.items():
+        rate = sizes.total() / sum(map(sqrt, sizes.values())) / sqrt(sizes[row["source"]])
+        draw = chained_hash(bytes(4), doc_id, chained_hash(row["text"].encode()))
+        for copy in range(by_summing((draw >> 16) / 2**48, rate)):
+            expected.append(row | {"copy": copy, "shuffle_key": chained_hash(draw, copy) >> 1})
+    assert records(queries.tempered_mix(spark, sample_dir)) == sorted(expected, key=lambda row: row["shuffle_key"])
 
+
+def test_copies_of_repeated_rows_come_out_side_by_side(spark):
+    twice = documents(spark, [(no, "text", None, "web", None) for no in range(20)] * 2)
+    rows = mix_sources(twice, source_rates(twice, epochs=3)).collect()
+    assert rows[::2] == rows[1::2] != []
+
+
+def test_the_quantile_inverts_the_distribution(spark):
     cases = [(uniform, mean) for uniform in (1e-9, 0.2, 0.5, 0.9, 1 - 1e-7) for mean in (1e-4, 0.7, 1.0, 12.5, 2_000.0)]
     table = spark.createDataFrame(cases, ["uniform", "mean"])
     quantiles = table.select(poisson_quantile(F.col("uniform"), F.col("mean")))
