@@ -14,7 +14,7 @@ from reelsync.llm.mixing import mix_sources, source_rates
 from reelsync.llm.near_dedup import drop_near_duplicates
 from reelsync.llm.quality import drop_low_quality
 from reelsync.llm.queries import quality_model
-from reelsync.sources.scratch import materialise
+from reelsync.sources.scratch import Scratch
 from reelsync.sources.tables import read_table
 
 
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    """Apply all stages to the documents.
+
+    Each result is written as Parquet to the shared folder, read from there, and removed once the next is written.
+    """
+    docs, folder = read_table(spark, sf_dir, DOCUMENTS), Scratch(spark)
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        with folder:
+            folder = Scratch(spark)
+            docs = folder.keep(stage(spark, docs, sf_dir))
     return docs
