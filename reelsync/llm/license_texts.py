@@ -4,13 +4,38 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
+    """In `text`, words in [square brackets] may be left out, and those in <angle brackets> replaced by a name.
+
+    A licence that `restricts` use anyway is not changed by a rider that does so too.
+    """
+
     license: str
     text: str
+    restricts: bool = False
 
 
 # Every template holds one of these phrases, and the text around them is where a scan looks.
 CUES = r"licen[cs]e|rights\W+reserved|redistribution|permission|public\W+domain|creative\W+commons|\bcc\W+by\b|\bcc0\b"
 
+# Spellings that count as the same word.
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "https": "http", "v": "version"}
+# Words that say which licence, or which version of it, is meant.
+NAMING = r"\b(\d+|gnu|general|lesser|library|affero|documentation|apache|mozilla|mit|bsd|isc|later)\b"
+# Words that no holder's name has.
+NOT_IN_A_NAME = r"\b(no|not|never|only|except|unless|without|may|must|shall)\b"
+# The end of a sentence that denies the notice which follows in it.
+DENIAL = r"(\b(not|never|no longer|neither|nor)|n['’]t)(?: +[\w-]+){0,4} +$"
+# Phrases that add a condition or an exception to a notice beside them.
+RIDERS = r"""
+      \b(forbidden|prohibited)\b
+    | (?<!\bor\s)\bnon-?commercial\b | \b(no|not\W+for)\W+(commercial|resale|military)\b
+    | \bcommercial\W+(\w+\W+){0,3}(not|requires)\b
+    | \b(may|must|shall)\W+not\W+(be\W+(used|sold|modified|redistributed)|use(?!\W+this\W+file)|sell|modify|redistribute)\b
+    | \b(personal|academic|research|educational|evaluation|internal)\W+(use|purposes)\W+only\b
+    | \bused\W+for\W+good\b | \bcommons\W+clause\b | \badvertising\W+materials\b
+    | \badditional\W+(condition|restriction)s?\b | \b(special|following)\W+exceptions?\b
+"""
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -19,25 +44,25 @@ persons to whom the Software is furnished to do so, subject to the following con
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <THE AUTHORS OR
+COPYRIGHT HOLDERS> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
 _ISC = """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
+Permission to use, copy, modify, and/[or] distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+[1.] Redistributions of source code must retain the above copyright notice, this list of conditions and the following
 disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+[2.] Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 _BSD_THIRD_CONDITION = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
-derived from this software without specific prior written permission.
+[3.] Neither the name of <the copyright holder> nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
 """
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
@@ -52,15 +77,18 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _GNU_HEADER = """
 is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free
-Software Foundation, either version {version} of the License, or (at your option) any later version.
+Software Foundation, either version {version} [of the License], or (at your option) any later version.
 """
-_GNU_LICENSES = {
-    "GPL-2.0": ("General Public License", "2"),
-    "GPL-3.0": ("General Public License", "3"),
-    "LGPL-2.1": ("Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
-    "AGPL-3.0": ("Affero General Public License", "3"),
-}
+_GNU_LICENSES = (
+    ("GPL-1.0", "General Public License", "1", "February 1989"),
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.0", "Lesser General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+)
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -79,19 +107,25 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_THIRD_CONDITION),
     Template("BSD-3-Clause", "under the BSD 3-Clause License"),
     Template("Apache-2.0", _APACHE_HEADER),
-    Template("Apache-2.0", "under the Apache License, Version 2.0"),
+    Template("Apache-2.0", "Apache License, [Version] 2.0"),
     Template("MPL-2.0", _MOZILLA_HEADER),
+    *(Template(f"MPL-{version}", f"Mozilla Public License, [Version] {version}") for version in ("1.1", "2.0")),
+    *(
+        Template(identifier, wording.format(name=name, version=version, date=date))
+        for identifier, name, version, date in _GNU_LICENSES
+        for wording in (_GNU_HEADER, "the GNU {name}, version {version}", "GNU {name}, Version {version}, {date}")
+    ),
     *(
-        Template(identifier, wording.format(name=name, version=version))
-        for identifier, (name, version) in _GNU_LICENSES.items()
-        for wording in (_GNU_HEADER, "the GNU {name}, version {version}")
+        Template(f"GFDL-{version}", f"GNU Free Documentation License, [Version] {version}")
+        for version in ("1.1", "1.2", "1.3")
     ),
     *(
-        Template(f"CC-{terms}-4.0", wording)
+        Template(f"CC-{terms}-{version}", wording, restricts="NC" in terms)
         for terms, name in _CREATIVE_COMMONS.items()
-        for wording in (f"under CC {terms} 4.0", f"Creative Commons {name} 4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
+        for wording in (f"under CC {terms} {version}", f"Creative Commons {name} {version}")
     ),
     Template("CC0-1.0", "CC0 1.0 Universal"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("All-Rights-Reserved", "All rights reserved."),
+    Template("All-Rights-Reserved", "All rights reserved.", restricts=True),
 )

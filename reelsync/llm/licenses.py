@@ -2,7 +2,7 @@
 
 A block of text that contains a template shrinks when zstandard may use that template as a raw dictionary, by about as
 much as the template itself takes. That ranks all templates cheaply, but can't tell "version 2" from "version 3", so
-the leaders are then aligned with the block word by word, and what differs is reported.
+the leaders are then aligned with the block word by word, and which words differ decides what the notice is called.
 """
 
 import re
@@ -19,45 +19,68 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from reelsync.llm.batches import readable, with_results
-from reelsync.llm.license_texts import CUES, TEMPLATES, Template
+from reelsync.llm.license_texts import CUES, DENIAL, NAMING, NOT_IN_A_NAME, RIDERS, SPELLINGS, TEMPLATES, Template
 
 MIN_SIMILARITY = 0.9
 # A template is aligned with a block if it saves at least this share of what it saves on its own text.
 MIN_GAIN = 0.3
 COMPRESSION_LEVEL = 6
+# How far from a notice a rider still counts as a part of it.
+RIDER_CHARS = 160
+MAX_NAME_WORDS = 10
 
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+MODIFIED = "modified"
+UNKNOWN = "unknown"
+
+_WORD = re.compile(r"\d+(?:\.\d+)+|\b[vV](?=\d)|[^\W_]+")
+_SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t(]*([\w.+-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+-]+)*)", re.I)
+_SPDX_TERM = re.compile(r"(?!(?:AND|OR)\b)\b([\w.-]*\w)\+?(?:[ \t]+WITH[ \t]+([\w.-]*\w))?", re.I)
 _FINDINGS = """licenses array<struct<
     license string, start long, end long, gain double, rank long, similarity double,
-    differences array<struct<expected string, found string>>
+    differences array<struct<expected string, found string>>, closest string
 >>"""
 
 
+class Finding(NamedTuple):
+    license: str
+    start: int
+    end: int
+    gain: float | None
+    rank: int | None
+    similarity: float
+    differences: list[tuple[str, str]]
+    closest: str | None
+
+
 class Alignment(NamedTuple):
-    """Where a template stands among the words of a block, and how its wording differs there."""
+    """Where a template stands among the words of a block, how its wording differs, and which `changes` matter."""
 
     first: int
     stop: int
     matched: int
     similarity: float
     differences: list[tuple[str, str]]
+    changes: list[tuple[str, str]]
 
 
 def with_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """Add `licenses`: each notice in the whole `text` as (license, start, end, gain, rank, similarity, differences).
+    """Add `licenses`: a `Finding` for each notice and each licence of an SPDX tag in the whole `text`, in their order.
+
+    `closest` is the licence of the best template, and `differences` lists the (expected, found) wording. `license`
+    repeats that id only if nothing differs but case, punctuation, layout, spelling, optional words or a holder's name.
+    It is `unknown` if a licence's name or version differs, and `modified` after any other change, a denial in the same
+    sentence, or a rider next to the notice that adds a condition.
 
-    Positions are code points from 0, the end exclusive, and notices come in their order. Case, punctuation and line
-    breaks are ignored. `gain` is the template's size reduction and `rank` its place by that, from 1. `similarity` is
-    the matched words over the template's words plus any added ones; `differences` lists the (expected, found) wording,
-    and is empty for a verbatim notice. Where confirmed templates compete for the same words, the one that matches most
-    wins, then the most similar, then the best ranked, then the first listed.
+    Positions are code points from 0, the end exclusive. `gain` is the template's size reduction and `rank` its place by
+    that, from 1; a tag has neither. `similarity` is the matched words over those and the changed ones. Where templates
+    compete for the same words, that with most matches wins, then the most similar, the best ranked, the first listed.
 
     A null or empty text has no notices. Every row is treated on its own, so repeated rows stay repeated and an empty
     table stays empty. Other columns pass through, null or not, unless one is named `licenses`, which is replaced.
     """
-    if unreachable := [name for name, text in templates if not re.search(cues, text, re.IGNORECASE)]:
+    if unreachable := [name for name, text, _ in templates if not re.search(cues, text, re.IGNORECASE)]:
         raise ValueError(f"No cue would lead to the templates of {', '.join(unreachable)}.")
 
     def scan(texts: pa.Array) -> dict:
@@ -68,7 +91,7 @@ def with_licenses(
         place = {"license": pa.string(), "start": pa.int64(), "end": pa.int64()}
         scores = {"gain": pa.float64(), "rank": pa.int64(), "similarity": pa.float64()}
         differences = pa.list_(pa.struct({"expected": pa.string(), "found": pa.string()}))
-        finding = pa.struct(place | scores | {"differences": differences})
+        finding = pa.struct(place | scores | {"differences": differences, "closest": pa.string()})
         return {"licenses": pa.array(found, pa.list_(finding))}
 
     return with_results(docs, scan, _FINDINGS, readable())
@@ -78,8 +101,9 @@ class Wording:
     """A template as its words, and as a compressor that has them for a dictionary."""
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor):
-        self.license = template.license
-        self.words = [word.casefold() for word in _WORD.findall(template.text)]
+        self.template = template
+        self.words = list(map(_spelled, _WORD.findall(template.text)))
+        self._optional, self._in_names = (_enclosed(template.text, *brackets) for brackets in ("[]", "<>"))
         content = _joined(self.words)
         self._compressor = _compressor(zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT))
         self._own_saving = max(len(plain.compress(content)) - len(self._compressor.compress(content)), 1)
@@ -102,44 +126,83 @@ class Wording:
         while len(runs) > 1 and runs[-1].size < min(anchor.size, runs[-1].b - runs[-2].b - runs[-2].size):
             runs.pop()
         first, stop, matched = runs[0].b, runs[-1].b + runs[-1].size, sum(run.size for run in runs)
-        gaps = [
-            (" ".join(self.words[a + size : next_a]), " ".join(near[b + size : next_b]))
-            for (a, b, size), (next_a, next_b, _) in pairwise([(0, first, 0), *runs, (len(self.words), stop, 0)])
-        ]
-        similarity = matched / (len(self.words) + stop - first - matched)
-        return Alignment(offset + first, offset + stop, matched, similarity, [gap for gap in gaps if any(gap)])
+        differences, changes, changed_words = [], [], 0
+        for (a, b, size), (next_a, next_b, _) in pairwise([(0, first, 0), *runs, (len(self.words), stop, 0)]):
+            missing, added = range(a + size, next_a), near[b + size : next_b]
+            if missing or added:
+                differences.append((" ".join(self.words[a + size : next_a]), " ".join(added)))
+                if not self._allows(missing, added):
+                    changes.append(differences[-1])
+                    changed_words += len(missing) + len(added)
+        similarity = matched / (matched + changed_words)
+        return Alignment(offset + first, offset + stop, matched, similarity, differences, changes)
+
+    def _allows(self, missing: range, added: list[str]) -> bool:
+        if not added:
+            return (self._optional | self._in_names).issuperset(missing)
+        is_name = len(added) <= MAX_NAME_WORDS and not re.search(NOT_IN_A_NAME, " ".join(added))
+        return is_name and self._in_names.issuperset(missing or [missing.start - 1, missing.start])
 
 
 class Scanner:
     def __init__(self, templates: Sequence[Template], cues: str, min_similarity: float):
         self._plain = _compressor()
+        self._identifiers = {template.license.casefold(): template.license for template in templates}
+        self._restricting = {template.license for template in templates if template.restricts}
         self._wordings = [Wording(template, self._plain) for template in templates]
         self._cues = re.compile(cues, re.IGNORECASE)
         self._min_similarity = min_similarity
         self._reach = int(max(len(wording.words) for wording in self._wordings) / min_similarity) + 1
 
-    def scan(self, text: str) -> list[tuple]:
+    def scan(self, text: str) -> list[Finding]:
+        findings = sorted([*self._notices(text), *self._tags(text)], key=lambda finding: finding.start)
+        ends, starts = [0, *(found.end for found in findings)], [*(found.start for found in findings[1:]), len(text)]
+        return [self._in_context(text, *placed) for placed in zip(findings, ends, starts)]
+
+    def _notices(self, text: str) -> Iterator[Finding]:
         """Only the words of one block are strings at a time. Those of a notice are emptied once it is found."""
         places = np.fromiter(chain.from_iterable(map(re.Match.span, _WORD.finditer(text))), np.int64).reshape(-1, 2)
         starts, ends = places.T
         cues = (bisect_right(starts, cue.start()) - 1 for cue in self._cues.finditer(text))
-        findings = []
-        for start, stop in self._candidate_blocks(cues):
-            while winner := self._best_notice([text[at:end].casefold() for at, end in places[start:stop].tolist()]):
+        for start, last_own in self._candidate_blocks(cues):
+            block = [_spelled(text[at:end]) for at, end in places[start : last_own + self._reach].tolist()]
+            while winner := self._best_notice(block):
                 wording, gain, rank, alignment = winner
-                first, last = start + alignment.first, start + alignment.stop - 1
-                span = int(starts[first]), int(ends[last])
-                findings.append((wording.license, *span, gain, rank, alignment.similarity, alignment.differences))
-                ends[first : last + 1] = starts[first : last + 1]
-        return sorted(findings, key=lambda finding: finding[1])
+                block[alignment.first : alignment.stop] = [""] * (alignment.stop - alignment.first)
+                first, last, closest = start + alignment.first, start + alignment.stop - 1, wording.template.license
+                # What starts later may be a part of a longer notice, which the next block holds whole.
+                if first <= last_own:
+                    verdict, span = _verdict(closest, alignment.changes), (int(starts[first]), int(ends[last]))
+                    yield Finding(verdict, *span, gain, rank, alignment.similarity, alignment.differences, closest)
+                    ends[first : last + 1] = starts[first : last + 1]
+
+    def _tags(self, text: str) -> Iterator[Finding]:
+        """Ids are given without `-only` or `-or-later`, as those of notices are."""
+        for tag in _SPDX_TAG.finditer(text):
+            for term in _SPDX_TERM.finditer(text, *tag.span(1)):
+                closest = self._identifiers.get(re.sub("-(only|or-later)$", "", term[1].casefold()))
+                verdict = UNKNOWN if closest is None else MODIFIED if term[2] else closest
+                differences = [] if verdict == closest else [(closest or "", term[0])]
+                yield Finding(verdict, *term.span(), None, None, float(closest is not None), differences, closest)
+
+    def _in_context(self, text: str, found: Finding, previous_end: int, next_start: int) -> Finding:
+        """The finding with any denial or rider that stands between it and its neighbours."""
+        before = text[max(previous_end, found.start - RIDER_CHARS) : found.start]
+        after = text[found.end : min(next_start, found.end + RIDER_CHARS)]
+        remarks = [re.search(DENIAL, before, re.IGNORECASE)]
+        if found.closest not in self._restricting:
+            remarks += [re.search(RIDERS, beside, re.IGNORECASE | re.VERBOSE) for beside in (before, after)]
+        added = [("", remark[0].strip().casefold()) for remark in remarks if remark]
+        verdict = MODIFIED if added and found.license != UNKNOWN else found.license
+        return found._replace(license=verdict, differences=found.differences + added)
 
     def _candidate_blocks(self, cues: Iterator[int]) -> Iterator[tuple[int, int]]:
-        """Word ranges of bounded length, such that any notice with a cue lies whole in one of them."""
+        """Word ranges of bounded length, such that any notice with a cue starts in one of them."""
         covered = -1
         for cue in cues:
             if cue > covered:
                 covered = cue + self._reach
-                yield max(cue - self._reach, 0), covered + self._reach
+                yield max(cue - self._reach, 0), covered
 
     def _best_notice(self, block: list[str]) -> tuple[Wording, float, int, Alignment] | None:
         confirmed = [
@@ -157,6 +220,22 @@ class Scanner:
         return sorted((entry for entry in gains if entry[1] >= MIN_GAIN), key=lambda entry: -entry[1])
 
 
+def _verdict(closest: str, changes: list[tuple[str, str]]) -> str:
+    if any(re.search(NAMING, words) for change in changes for words in change):
+        return UNKNOWN
+    return MODIFIED if changes else closest
+
+
+def _spelled(word: str) -> str:
+    return SPELLINGS.get(folded := word.casefold(), folded)
+
+
+def _enclosed(text: str, opening: str, closing: str) -> set[int]:
+    """The numbers of the words that stand between two brackets."""
+    starts = enumerate(word.start() for word in _WORD.finditer(text))
+    return {number for number, at in starts if text.rfind(opening, 0, at) > text.rfind(closing, 0, at)}
+
+
 def _joined(words: list[str]) -> bytes:
     """zstandard starts no match in the last bytes of its input, so some bytes that no word has follow the words."""
     return f" {' '.join(words)} ".encode() + bytes(range(16))

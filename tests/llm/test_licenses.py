@@ -1,6 +1,8 @@
 """The altered licence texts here are made up for the tests."""
 
+import random
 import tracemalloc
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +11,8 @@ from reelsync.llm.license_texts import CUES, TEMPLATES, Template
 from reelsync.llm.licenses import MIN_SIMILARITY, Scanner, with_licenses
 from tests.llm.corpora import LONG_TEXT, in_id_order, prose, texts
 
-MIT = TEMPLATES[0].text
+WORDING = {template.license: template.text for template in reversed(TEMPLATES)}
+MIT = WORDING["MIT"]
 SAMPLE_NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -33,7 +36,7 @@ def test_each_template_is_told_from_its_relatives_in_any_layout(template):
 
 def test_changed_wording_is_reported():
     changed = MIT.replace("sublicense, ", "").replace("free of", "for a").replace("so, subject", "so for good, subject")
-    assert scan(changed) == [("MIT", 0.96, [("free of", "for a"), ("sublicense", ""), ("", "for good")])]
+    assert scan(changed) == [("modified", 0.96, [("free of", "for a"), ("sublicense", ""), ("", "for good")])]
 
 
 @pytest.mark.parametrize(
@@ -50,6 +53,73 @@ def test_near_misses_are_not_confirmed(text):
     assert scan(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (MIT + "Commercial use is strictly forbidden.", ["modified"]),
+        ("Commercial use is strictly forbidden." + MIT, ["modified"]),
+        (MIT.replace("conditions:", "conditions: Ask us first."), ["modified"]),
+        (MIT.replace("hereby granted", "hereby NOT granted"), ["modified"]),
+        (MIT.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "THE ACME COMPANY"), ["MIT"]),
+        (MIT.replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "ANYONE EXCEPT ACME"), ["modified"]),
+        ("This file is not released under the MIT License.", ["modified"]),
+        ("It is not finished. Released under the MIT Licence.", ["MIT"]),
+        (WORDING["BSD-3-Clause"].replace("<the copyright holder>", "Acme Ltd").replace("[2.]", "*"), ["BSD-3-Clause"]),
+        (WORDING["BSD-2-Clause"] + "3. All advertising materials must name us.", ["modified"]),
+        (WORDING["GPL-2.0"].replace("GNU", "GNU Lesser"), ["LGPL-2.0"]),
+        (WORDING["GPL-2.0"].replace("2 [of the License]", "1"), ["GPL-1.0"]),
+        (WORDING["GPL-2.0"].replace("version 2", "version 4"), ["unknown"]),
+        (WORDING["GPL-2.0"].replace("GNU", "GNU Affero"), ["unknown"]),
+        ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
+        ("Apache License v2.0", ["Apache-2.0"]),
+        ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+        ("All rights reserved. Copying is prohibited.", ["All-Rights-Reserved"]),
+        ("Under the MIT License; art: Creative Commons Attribution-NonCommercial 4.0.", ["MIT", "CC-BY-NC-4.0"]),
+        ("// SPDX-License-Identifier: MIT\nOR else", ["MIT"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-or-later OR apache-2.0) */", ["GPL-2.0", "Apache-2.0"]),
+        ("SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note AND MIT-0.", ["modified", "unknown"]),
+    ],
+    ids=lambda value: " ".join(value) if isinstance(value, list) else "",
+)
+def test_which_words_differ_decides_the_name(text, expected):
+    assert [name for name, *_ in scan(text)] == expected
+
+
+@pytest.mark.parametrize("name", ["GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-2.1", "LGPL-3", "GFDL-1.3", "Apache-2.0"])
+def test_the_full_texts_that_the_system_ships(name):
+    file = Path("/usr/share/common-licenses", name)
+    if not file.exists():
+        pytest.skip("This system has no copy of the licence.")
+    assert {found for found, *_ in scan(file.read_text())} == {name if "." in name else f"{name}.0"}
+
+
+class Unfiltered(Scanner):
+    """Aligns every template with the whole text."""
+
+    def _candidate_blocks(self, cues):
+        return [(0, 10**9)]
+
+    def _leaders(self, block):
+        return [(wording, 0.0) for wording in self._wordings]
+
+
+def test_neither_the_cues_nor_the_compression_hide_a_notice():
+    chance, scanners = random.Random(1), [kind(TEMPLATES, CUES, MIN_SIMILARITY) for kind in (Scanner, Unfiltered)]
+    for no, template in enumerate(TEMPLATES * 3):
+        words = template.text.split()
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(words))
+            words[at : at + chance.randrange(2)] = chance.choices(["not", "other"], k=chance.randrange(2))
+        text = f"{prose(no, chance.randrange(300))} {' '.join(words)}. {prose(-no, chance.randrange(300))}"
+        filtered, unfiltered = ([(*found[:3], found.similarity) for found in each.scan(text)] for each in scanners)
+        assert filtered == unfiltered
+
+
+def test_a_notice_is_taken_whole_wherever_a_block_ends():
+    for gap in range(150, 400, 10):
+        assert scan(f"licence {prose(1, gap)} {WORDING['Apache-2.0']}") == [("Apache-2.0", 1, [])]
+
+
 def test_every_notice_in_a_dense_run_is_found_once():
     assert [name for name, *_ in scan(f"{MIT} All rights reserved. " * 8)] == ["MIT", "All-Rights-Reserved"] * 8
 
