@@ -14,10 +14,13 @@ from reelsync.llm.exact_dedup import drop_exact_duplicates
 from reelsync.llm.fingerprints import with_fingerprints
 from reelsync.llm.language import train_language_model, with_language
 from reelsync.llm.licenses import with_licenses
+from reelsync.llm.manifest import Manifest
 from reelsync.llm.mixing import mix_sources, source_rates
 from reelsync.llm.near_dedup import Nearness, drop_near_duplicates
+from reelsync.llm.periodic import MIN_REPEATS, with_periodic_runs
 from reelsync.llm.quality import drop_low_quality, train_quality_model
 from reelsync.llm.secret_scan import with_secrets
+from reelsync.llm.simhash import SimHash, drop_simhash_duplicates
 from reelsync.session import create_session
 
 
@@ -34,6 +37,9 @@ _OPTIONS = {
     "epochs": {"type": float, "default": 1.0, "help": "size of the mix over that of its sources (%(default)s)"},
     "seed": {"type": int, "default": 0},
     "labels": {"required": True, "help": "a Parquet table of (doc_id, quality)"},
+    "max_distance": {"type": int, "default": SimHash.max_distance, "help": "most bits that may differ (%(default)s)"},
+    "min_repeats": {"type": int, "default": MIN_REPEATS, "help": "fewest repeats that make a run (%(default)s)"},
+    "manifest": {"required": True, "help": "a folder that the manifest job wrote"},
 }
 
 
@@ -92,7 +98,29 @@ def run_quality(docs: DataFrame, labels: str) -> DataFrame:
     return drop_low_quality(docs, train_quality_model(docs, docs.sparkSession.read.parquet(labels)))
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+def run_simhash_dedup(docs: DataFrame, max_distance: int) -> DataFrame:
+    """Keep one document of each group whose SimHash fingerprints are a few bits apart."""
+    return drop_simhash_duplicates(docs, SimHash(max_distance))
+
+
+def run_periodic_runs(docs: DataFrame, min_repeats: int) -> DataFrame:
+    """Add the periodic runs of words in each text, and the text without their repeats."""
+    return with_periodic_runs(docs, min_repeats)
+
+
+def run_manifest(docs: DataFrame) -> Manifest:
+    """Build the Merkle manifest of the documents, and print its root."""
+    manifest = Manifest.of(docs)
+    print(manifest.root())
+    return manifest
+
+
+def run_verify(docs: DataFrame, manifest: str) -> DataFrame:
+    """Give each document its proof from a manifest, and say whether that still leads to the root."""
+    return Manifest.load(docs.sparkSession, manifest).verify(docs)
+
+
+JOBS: dict[str, Callable[..., DataFrame | Manifest]] = {
     "fingerprint": run_fingerprint,
     "encode": run_encode,
     "decode": run_decode,
@@ -104,6 +132,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "licenses": run_licenses,
     "secrets": run_secrets,
     "quality": run_quality,
+    "simhash-dedup": run_simhash_dedup,
+    "periodic-runs": run_periodic_runs,
+    "manifest": run_manifest,
+    "verify": run_verify,
 }
 
 
@@ -123,4 +155,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, source, target = map(options.pop, ("job", "input", "output"))
-    JOBS[job](create_session(f"reelsync {job}").read.parquet(source), **options).write.parquet(target)
+    result = JOBS[job](create_session(f"reelsync {job}").read.parquet(source), **options)
+    save = result.save if isinstance(result, Manifest) else result.write.parquet
+    save(target)

@@ -57,10 +57,10 @@ class Manifest:
         return cls(entries, sources, lower.unionByName(append_log(_top_leaves(sources))))
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         return cls(*(spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)))
 
-    def write(self, folder: str) -> None:
+    def save(self, folder: str) -> None:
         """Write the three tables as Parquet. None of them may exist yet."""
         for table in fields(self):
             getattr(self, table.name).write.parquet(f"{folder}/{table.name}")

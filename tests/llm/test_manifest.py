@@ -95,9 +95,9 @@ def test_odd_tables(spark, rows):
 
 def test_a_stored_manifest_exposes_every_change_and_every_stranger(spark, tmp_path):
     rows = [(no, "text", "aa", "web", 4) for no in range(40)]
-    Manifest.of(documents(spark, rows)).write(str(tmp_path))
+    Manifest.of(documents(spark, rows)).save(str(tmp_path))
     changed = [(1, "Text", "aa", "web", 4), (2, "text", None, "web", 4), (3, "text", "aa", "books", 4)]
-    stored = Manifest.read(spark, str(tmp_path))
+    stored = Manifest.load(spark, str(tmp_path))
     found = sorted(stored.verify(documents(spark, [rows[0], *changed, (99, *rows[0][1:])])).collect())
     assert stored.root() == plain_manifest(rows)[leaf_of(rows[0])]["root"]
     assert [row.verified for row in found] == [True, False, False, False, False]
