@@ -1,25 +1,49 @@
 """The five source tables as one value."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from reelsync.operators.links import Links
-from reelsync.schemas import CREDITS, FILM, FILMS, GENRE, GENRE_LINKS, GENRES, PERSON, PERSONS, Entity, Table
+from reelsync.operators.skew import HotKeys
+from reelsync.schemas import (
+    CREDITS,
+    DIMENSIONS,
+    FILM,
+    FILMS,
+    GENRE,
+    GENRE_LINKS,
+    GENRES,
+    KEY_COLUMNS,
+    LINK_TABLES,
+    PERSON,
+    PERSONS,
+    Entity,
+    Table,
+)
+from reelsync.session import run_together
+from reelsync.sources.lookup import Lookup, UnsortedTable
 from reelsync.sources.scratch import Scratch, is_small
 
 
 @dataclass(frozen=True)
 class Catalogue:
-    """Films, persons and genres have unique, non-null ids. Links may repeat, dangle or hold nulls."""
+    """Films, persons and genres have unique, non-null ids. Links may repeat, dangle or hold nulls.
+
+    A snapshot or a database has `lookups`, by table and key column, and gives the rows of some ids without a pass over
+    the others. A database is also `live`: it may answer differently each time that it is read.
+    """
 
     films: DataFrame
     persons: DataFrame
     genres: DataFrame
     credits: Links
     genre_links: Links
+    lookups: Mapping[tuple[Table, str], Lookup] = field(default_factory=dict)
+    live: bool = False
 
     @classmethod
     def of(
@@ -46,7 +70,10 @@ class Catalogue:
         return {PERSON: self.credits, GENRE: self.genre_links}[dimension]
 
     def with_rows(self, rows: Mapping[Entity, DataFrame]) -> Self:
-        return replace(self, films=rows[FILM], persons=rows[PERSON], genres=rows[GENRE])
+        return replace(self, films=rows[FILM], persons=rows[PERSON], genres=rows[GENRE], lookups={})
+
+    def with_links(self, links: Mapping[Entity, Links]) -> Self:
+        return replace(self, credits=links[PERSON], genre_links=links[GENRE], lookups={})
 
     def hot_keys(self) -> list:
         """The estimates for both link tables, in a form that JSON can hold."""
@@ -58,13 +85,35 @@ class Catalogue:
         credits, genre_links = self.credits.with_hot_keys(of_credits), self.genre_links.with_hot_keys(of_genre_links)
         return replace(self, credits=credits, genre_links=genre_links)
 
+    def rows_of(self, entity: Entity, ids: DataFrame, scratch: Scratch) -> DataFrame:
+        """The films, persons or genres whose `id` is in `ids`, a set of any size, written to `scratch`."""
+        none_hot = HotKeys(self.rows(entity), estimate=dict)
+        return self._lookup(entity.source, "id").rows_of(ids.select("id"), scratch, none_hot)
+
+    def links_of(self, dimension: Entity, end: Entity, ids: DataFrame, scratch: Scratch) -> Links:
+        """The credits or genre links that have one of `ids` at one `end`: that of the film, or of the `dimension`."""
+        table, links = LINK_TABLES[dimension], self.links(dimension)
+        film_key, member_key = KEY_COLUMNS[table]
+        column, hot = (film_key, links.hot_roots) if end == FILM else (member_key, links.hot_members)
+        return Links.of(self._lookup(table, column).rows_of(ids.select("id"), scratch, hot), *table.schema.names)
+
+    def links_to(self, dimension: Entity, members: DataFrame, scratch: Scratch | None = None) -> Links:
+        """The links of some persons or genres, each with the columns of the rows of `members` that have its `id`."""
+        if not self.lookups:
+            return self.links(dimension).join_members(members)
+        found = self.links_of(dimension, dimension, members, scratch or Scratch(members.sparkSession))
+        return found.join_members(members)
+
     def for_films(self, ids: DataFrame, scratch: Scratch | None = None) -> Self:
-        """Only the films whose id is in `ids`, a set of any size, each with all of its links.
+        """Only the films whose id is in `ids`, a set of any size, each with all of its links and their members.
 
-        The ids are written to `scratch`, so that Spark knows how many they are. A small set is broadcast, which
-        spares the link tables a shuffle. Its links are then written too, which does the same for the person table.
+        With lookups, nothing else is read, and so other persons and genres are left out. Without, the ids are written
+        to `scratch`, so that Spark knows how many they are. A small set is broadcast, which spares the link tables a
+        shuffle. Its links are then written too, which does the same for the person table.
         """
         scratch = scratch or Scratch(ids.sparkSession)
+        if self.lookups:
+            return self._looked_up(scratch.keep(ids.select("id")), scratch)
         ids = scratch.keep_if_large(ids.select("id"))
 
         def narrowed(links: Links) -> Links:
@@ -73,3 +122,16 @@ class Catalogue:
 
         films = self.films.join(ids, "id", "left_semi")
         return replace(self, films=films, credits=narrowed(self.credits), genre_links=narrowed(self.genre_links))
+
+    def _looked_up(self, film_ids: DataFrame, scratch: Scratch) -> Self:
+        def links_and_members(dimension: Entity) -> tuple[Links, DataFrame]:
+            links = self.links_of(dimension, FILM, film_ids, scratch)
+            return links, self.rows_of(dimension, links.member_ids(), scratch)
+
+        steps = [partial(links_and_members, dimension) for dimension in DIMENSIONS]
+        steps.append(partial(self.rows_of, FILM, film_ids, scratch))
+        (credits, persons), (genre_links, genres), films = run_together(self.films.sparkSession, steps)
+        return type(self)(films, persons, genres, credits, genre_links)
+
+    def _lookup(self, table: Table, column: str) -> Lookup:
+        return self.lookups.get((table, column)) or UnsortedTable(self.tables()[table], column)

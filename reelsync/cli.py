@@ -15,7 +15,7 @@ from reelsync.plans.backfill import DEFAULT_MONTHS_AT_ONCE, backfill
 from reelsync.plans.catch_up import catch_up
 from reelsync.plans.change_extract import sync_changes
 from reelsync.plans.reconcile import remove_orphans
-from reelsync.plans.snapshot import extract_changes, take_snapshot
+from reelsync.plans.snapshot import extract_changes, refresh_snapshot, take_snapshot
 from reelsync.plans.sync import sync_indexes, take_over
 from reelsync.queries.listing import all_queries
 from reelsync.schemas import BULK_CALLS, CHANGE_FEED, ENTITIES, FILM
@@ -58,6 +58,7 @@ _OPTIONS = {
     "target": {"required": True, "help": "folder to write to"},
     "copies": {"required": True, "help": "folder of the three index copies"},
     "copied_at": {"required": True, "type": parse_instant, "help": "when the indexes were copied, as ISO text"},
+    "logged_after": {"type": parse_instant, "help": "leave out the notices logged up to this moment, as ISO text"},
     "incremental": {"action": "store_true", "help": "rebuild only the films changed since the marks"},
     "lookback": {"type": _hours, "default": DEFAULT_LOOKBACK, "help": "hours to read behind the marks (3)"},
     "all_indexes": {"action": "store_true", "help": "persons and genres as well as films"},
@@ -89,6 +90,10 @@ def _database(jdbc_url: str, db_schema: str, key_ranges: int, member_ranges: int
     return Database(jdbc_url, _from_environment(DATABASE_LOGIN), db_schema, key_ranges, member_ranges)
 
 
+def _origin(origin: str, db_schema: str, key_ranges: int = 1, member_ranges: int = 1) -> Database | str:
+    return _database(origin, db_schema, key_ranges, member_ranges) if origin.startswith("jdbc:") else origin
+
+
 def _service(url: str, connections: int | None) -> SearchService:
     return SearchService(HttpTransport(url, _from_environment(SEARCH_LOGIN)), connections)
 
@@ -104,6 +109,20 @@ def run_extract(
     take_snapshot(_database(jdbc_url, db_schema, key_ranges, member_ranges).catalogue(spark), target)
 
 
+def run_refresh(
+    spark: SparkSession,
+    origin: str,
+    db_schema: str,
+    key_ranges: int,
+    member_ranges: int,
+    logs: str,
+    logged_after: datetime | None,
+    target: str,
+) -> None:
+    """Bring the snapshot up to date, asking the source only for the rows that the change feed points to."""
+    refresh_snapshot(spark, _origin(origin, db_schema, key_ranges, member_ranges), logs, target, logged_after)
+
+
 def run_extract_changes(
     spark: SparkSession, jdbc_url: str, db_schema: str, key_ranges: int, state: str, lookback: timedelta, target: str
 ) -> None:
@@ -135,7 +154,7 @@ def run_sync_changes(
     lookback: timedelta,
 ) -> None:
     """Extract only what the changes since the marks reach, and load that into the stored indexes."""
-    source = _database(origin, db_schema, key_ranges, member_ranges) if origin.startswith("jdbc:") else origin
+    source = _origin(origin, db_schema, key_ranges, member_ranges)
     log.info("Rebuilt %d films.", sync_changes(spark, source, target, index, state, lookback).films.count())
 
 
@@ -244,16 +263,20 @@ def run_push_deletes(
     outcomes.groupBy("index_name", "rejected").count().show()
 
 
-def run_stream_films(spark: SparkSession, logs: str, source: str, index: str, state: str, drain: bool) -> None:
-    """Keep the stored film index current from the change feed."""
-    notices = stream_table(spark, logs, CHANGE_FEED)
-    start_film_sync(notices, source, index, f"{state}/film-stream", _interval(drain)).awaitTermination()
+def run_stream_films(
+    spark: SparkSession, logs: str, source: str, db_schema: str, index: str, state: str, drain: bool
+) -> None:
+    """Keep the stored film index current from the change feed. The source may also be a jdbc: URL."""
+    notices, origin = stream_table(spark, logs, CHANGE_FEED), _origin(source, db_schema)
+    start_film_sync(notices, origin, index, f"{state}/film-stream", _interval(drain)).awaitTermination()
 
 
-def run_stream_dimensions(spark: SparkSession, logs: str, source: str, index: str, state: str, drain: bool) -> None:
-    """Keep the stored person and genre indexes current from the change feed."""
-    notices = stream_table(spark, logs, CHANGE_FEED)
-    start_dimension_sync(notices, source, index, f"{state}/dimension-stream", _interval(drain)).awaitTermination()
+def run_stream_dimensions(
+    spark: SparkSession, logs: str, source: str, db_schema: str, index: str, state: str, drain: bool
+) -> None:
+    """Keep the stored person and genre indexes current from the change feed. The source may also be a jdbc: URL."""
+    notices, origin = stream_table(spark, logs, CHANGE_FEED), _origin(source, db_schema)
+    start_dimension_sync(notices, origin, index, f"{state}/dimension-stream", _interval(drain)).awaitTermination()
 
 
 def run_stream_queue(spark: SparkSession, logs: str, source: str, target: str, drain: bool) -> None:
@@ -273,6 +296,7 @@ def run_query(spark: SparkSession, name: str, data: str, target: str) -> None:
 
 JOBS = {
     "extract": run_extract,
+    "refresh": run_refresh,
     "extract-changes": run_extract_changes,
     "take-over": run_take_over,
     "sync": run_sync,

@@ -47,13 +47,13 @@ def changes_after(
     return {entity: scratch.keep_if_large(changed_rows(catalogue, cutoffs, entity)) for entity in entities}
 
 
-def film_touches(catalogue: Catalogue, changes: Changes) -> DataFrame:
+def film_touches(catalogue: Catalogue, changes: Changes, scratch: Scratch | None = None) -> DataFrame:
     """(entity, id, changed_id, modified): each way in which a changed row reaches the film `id`, which may be gone."""
 
     def reach(entity: Entity, changed: DataFrame) -> DataFrame:
         if entity == FILM:
             return changed.selectExpr("id", "id AS changed_id", "modified")
-        linked = catalogue.links(entity).join_members(changed)
+        linked = catalogue.links_to(entity, changed, scratch)
         return linked.rows.selectExpr("root_id AS id", "member_id AS changed_id", "modified")
 
     return labelled_union("entity", {entity.name: reach(entity, changed) for entity, changed in changes.items()})

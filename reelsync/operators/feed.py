@@ -19,6 +19,7 @@ from reelsync.operators.combine import union_all
 from reelsync.operators.ordering import Running, with_running
 from reelsync.operators.skew import last_per_group
 from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, Entity
+from reelsync.sources.scratch import Scratch
 
 # Notices of these entities carry a film's id.
 FILM_NOTICES = ("film", "credit", "genre_link")
@@ -33,7 +34,13 @@ def noticed_ids(notices: DataFrame, entity: Entity) -> DataFrame:
     return own.select(F.col("row_id").alias("id")).distinct()
 
 
-def fan_out(notices: DataFrame, catalogue: Catalogue) -> DataFrame:
+def affected_ids(notices: DataFrame, entity: Entity) -> DataFrame:
+    """`noticed_ids`, and for films also those that a notice of one of their links names."""
+    as_named = F.when(F.col("entity").isin(*FILM_NOTICES), FILM.name).otherwise(F.col("entity"))
+    return noticed_ids(notices.withColumn("entity", as_named), entity)
+
+
+def fan_out(notices: DataFrame, catalogue: Catalogue, scratch: Scratch | None = None) -> DataFrame:
     """Give each notice the `id` of every film that it touches, once per link row. The films need not exist.
 
     Reduce the notices to one row per (entity, row_id) first: a person with many edits and many films would otherwise
@@ -43,7 +50,7 @@ def fan_out(notices: DataFrame, catalogue: Catalogue) -> DataFrame:
 
     def through(dimension: Entity) -> DataFrame:
         own = notices.where(F.col("entity") == dimension.name).withColumnRenamed("row_id", "id")
-        linked = catalogue.links(dimension).join_members(own).rows
+        linked = catalogue.links_to(dimension, own, scratch).rows
         return linked.withColumnsRenamed({"member_id": "row_id", "root_id": "id"}).drop("role")
 
     return union_all([direct, *map(through, DIMENSIONS)]).where("id IS NOT NULL")

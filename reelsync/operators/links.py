@@ -41,6 +41,10 @@ class Links:
     def with_rows(self, rows: DataFrame) -> Self:
         return replace(self, rows=rows)
 
+    def member_ids(self) -> DataFrame:
+        """The `id` of each link's member, repeats and nulls included."""
+        return self.rows.selectExpr("member_id AS id")
+
     def in_roles(self, *roles: str) -> Self:
         return self.with_rows(self.rows.where(F.col("role").isin(*roles)))
 

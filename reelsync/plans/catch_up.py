@@ -36,7 +36,7 @@ def catch_up(
 
     with Scratch(spark) as scratch:
         changes = changes_after(catalogue, cutoffs, scratch=scratch)
-        touched = film_touches(catalogue, changes).select("id", run_day).distinct()
+        touched = film_touches(catalogue, changes, scratch).select("id", run_day).distinct()
         queue = scratch.keep(touched.join(catalogue.films.select("id"), "id"))
         runs = materialise(_runs(all_changed_rows(catalogue, cutoffs).select("*", run_day), queue, index.read()))
         documents = scratch.keep(film_documents(catalogue.for_films(queue.select("id").distinct(), scratch)))

@@ -1,29 +1,25 @@
 """The incremental load run without a snapshot: extract only what the changes reach, and sync from that."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelsync.catalogue import Catalogue
 from reelsync.marks import DEFAULT_LOOKBACK, are_complete, cutoffs_behind
 from reelsync.operators.changes import as_progress, high_water_marks, is_changed
 from reelsync.operators.combine import union_all
 from reelsync.operators.documents import film_documents, named_documents
-from reelsync.operators.skew import HotKeys, salted_join
-from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, GENRE, PERSON, Entity
+from reelsync.operators.links import Links
+from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, Entity
 from reelsync.session import run_together
-from reelsync.sources.database import Database
+from reelsync.sources.database import Database, open_source
 from reelsync.sources.files import unique_name
 from reelsync.sources.indexes import open_index
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import Scratch
-from reelsync.sources.tables import open_catalogue, write_catalogue
-
-# Up to this many ids go to the source as an IN list, which a database serves from an index. More are joined in Spark.
-MAX_LISTED_IDS = 1_000
+from reelsync.sources.tables import write_catalogue
 
 
 def sync_changes(
@@ -37,15 +33,15 @@ def sync_changes(
     """Upsert the films, persons and genres that changed since the marks, and return the extract that they came from.
 
     The extract is a new folder of `extract_dir` with five tables: the changed rows, the films that they reach, all
-    links of those films, and the members that those name. Without marks it is the whole source, and the run a full
-    load. The marks come from the changed rows as first read, so an edit made during the run is left to the next one,
-    and they are saved after all writes.
+    links of those films, and the members that those name. The source is asked for them by key, however many they
+    are. Without marks the extract is the whole source, and the run a full load. The marks come from the changed rows as
+    first read, so an edit made during the run is left to the next one, and they are saved after all writes.
     """
     mark_store = MarkStore(spark, state_dir)
     indexes = {entity: open_index(spark, index_dir, entity) for entity in ENTITIES}
     previous = mark_store.load()
     cutoffs = cutoffs_behind(previous, lookback)
-    catalogue = source.catalogue(spark) if isinstance(source, Database) else open_catalogue(spark, source)
+    catalogue = open_source(spark, source)
     folder = f"{extract_dir}/{unique_name('changes')}"
 
     def changed_in(tables: Catalogue, entity: Entity) -> DataFrame:
@@ -70,25 +66,22 @@ def sync_changes(
 
 
 def _reached_by(changed: Mapping[Entity, DataFrame], catalogue: Catalogue, scratch: Scratch) -> Catalogue:
-    def having(rows: DataFrame, column: str, ids: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        ids = scratch.keep(ids.toDF(column).dropna().distinct())
-        if len(listed := ids.take(MAX_LISTED_IDS + 1)) <= MAX_LISTED_IDS:
-            return rows.where(F.col(column).isin([value for (value,) in listed]))
-        return rows.join(ids, column, "left_semi") if hot is None else salted_join(rows, ids, column, "left_semi", hot)
+    """The changed rows and what they lead to, for which the source is asked by key."""
 
     def changed_or_among(entity: Entity, ids: DataFrame) -> DataFrame:
-        unchanged = ids.toDF("id").distinct().join(changed[entity], "id", "left_anti")
-        return changed[entity].unionByName(having(catalogue.rows(entity), "id", unchanged))
-
-    def films_of(dimension: Entity) -> DataFrame:
-        links = catalogue.links(dimension)
-        return having(links.rows, "member_id", changed[dimension].select("id"), links.hot_members).select("root_id")
-
-    films = scratch.keep(changed_or_among(FILM, union_all(map(films_of, DIMENSIONS))))
-    credits, genre_links = (
-        links.with_rows(scratch.keep(having(links.rows, "root_id", films.select("id"), links.hot_roots)))
-        for links in (catalogue.credits, catalogue.genre_links)
-    )
-    persons = changed_or_among(PERSON, credits.rows.select("member_id"))
-    genres = changed_or_among(GENRE, genre_links.rows.select("member_id"))
+        unchanged = ids.distinct().join(changed[entity], "id", "left_anti")
+        return changed[entity].unionByName(catalogue.rows_of(entity, unchanged, scratch))
+
+    def film_ids(dimension: Entity) -> DataFrame:
+        return catalogue.links_of(dimension, dimension, changed[dimension], scratch).rows.selectExpr("root_id AS id")
+
+    def links_and_members(dimension: Entity) -> tuple[Links, DataFrame]:
+        links = catalogue.links_of(dimension, FILM, films, scratch)
+        return links, changed_or_among(dimension, links.member_ids())
+
+    def for_both(step: Callable[[Entity], object]) -> list:
+        return run_together(catalogue.films.sparkSession, (partial(step, dimension) for dimension in DIMENSIONS))
+
+    films = changed_or_among(FILM, union_all(for_both(film_ids)))
+    (credits, persons), (genre_links, genres) = for_both(links_and_members)
     return Catalogue(films, persons, genres, credits, genre_links)

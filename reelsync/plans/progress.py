@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelsync.catalogue import Catalogue
 from reelsync.marks import Marks, are_complete, cutoffs_behind
-from reelsync.operators.changes import Progress, as_progress, changes_after, dirty_film_ids, high_water_marks
+from reelsync.operators.changes import Progress, as_progress, changes_after, film_touches, high_water_marks
 from reelsync.schemas import ENTITIES, FILM, Entity
 from reelsync.session import run_together
 from reelsync.sources.mark_store import MarkStore
@@ -40,9 +40,12 @@ class SyncRun:
         return [entity for entity in ENTITIES if self._progress.rows_read[entity]]
 
     def dirty_film_ids(self, scratch: Scratch) -> DataFrame:
-        """The films that an incremental run has to rebuild. The links of a table without changes are not searched."""
+        """The `id` of each film that an incremental run has to rebuild if it exists.
+
+        The links of a table without changes are not searched.
+        """
         changes = changes_after(self._catalogue, self._cutoffs, self.edited or [FILM], scratch=scratch)
-        return dirty_film_ids(self._catalogue, changes)
+        return film_touches(self._catalogue, changes, scratch).select("id").distinct()
 
     def write_then_save_marks(self, *writes: Callable[[], None]) -> None:
         """Do the run's writes side by side. The marks are saved only if all of them succeed."""

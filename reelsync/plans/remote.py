@@ -1,6 +1,7 @@
 """The load run and the delete run against a live search service."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +50,8 @@ def push_documents(
     with Scratch(spark) as scratch:
         if not run.full:
             refused = open_rejects(spark, state_dir).read().where(F.col("index_name") == FILM.index_name).select("id")
-            catalogue = catalogue.for_films(run.dirty_film_ids(scratch).unionByName(refused), scratch)
+            dirty = catalogue.for_films(run.dirty_film_ids(scratch).unionByName(refused), scratch)
+            catalogue = replace(dirty, persons=catalogue.persons, genres=catalogue.genres)
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
     run.write_then_save_marks(lambda: _store_rejects(outcomes, state_dir, replacing=F.col("action") == "index"))
     return outcomes

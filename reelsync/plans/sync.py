@@ -36,8 +36,8 @@ def sync_indexes(
 ) -> SyncRun:
     """Upsert film, person and genre documents into the stored indexes. Nothing is deleted.
 
-    An incremental run rebuilds only the films that changed, themselves or through a person or genre. Editing a link
-    moves no timestamp, so schedule a full run as well, or run the stream.
+    An incremental run rebuilds only the films that changed, themselves or through a person or genre. From a snapshot
+    it reads only their links. Editing a link moves no timestamp, so schedule a full run as well, or run the stream.
     """
     mark_store = MarkStore(spark, state_dir)
     indexes = {entity: open_index(spark, index_dir, entity) for entity in ENTITIES}

@@ -43,6 +43,14 @@ GENRES = Table("movies_genre", struct_of(id=TEXT, name=TEXT, modified=INSTANT))
 CREDITS = Table("movies_personfilmwork", struct_of(film_work_id=TEXT, person_id=TEXT, role=TEXT))
 GENRE_LINKS = Table("movies_genrefilmwork", struct_of(film_work_id=TEXT, genre_id=TEXT))
 CATALOGUE_TABLES = (FILMS, PERSONS, GENRES, CREDITS, GENRE_LINKS)
+# The columns by which each table's rows are looked up.
+KEY_COLUMNS = {
+    FILMS: ("id",),
+    PERSONS: ("id",),
+    GENRES: ("id",),
+    CREDITS: ("film_work_id", "person_id"),
+    GENRE_LINKS: ("film_work_id", "genre_id"),
+}
 
 # The catalogue joined flat.
 WIDE_ROW = StructType(
@@ -103,3 +111,4 @@ PERSON = Entity("person", PERSONS, "person", PERSON_INDEX)
 GENRE = Entity("genre", GENRES, "genre", GENRE_INDEX)
 DIMENSIONS = (PERSON, GENRE)
 ENTITIES = (FILM, *DIMENSIONS)
+LINK_TABLES = {PERSON: CREDITS, GENRE: GENRE_LINKS}

@@ -2,13 +2,16 @@
 
 import atexit
 import tempfile
+from collections.abc import Iterable
 from contextlib import suppress
-from functools import cache
+from functools import cache, partial
+from itertools import islice
 from typing import Self
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from reelsync.session import run_together
 from reelsync.sources.files import NewFolder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -61,6 +64,14 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_all(self, parts: Iterable[DataFrame], at_once: int = 4) -> DataFrame:
+        """`keep` for the union of one or more `parts`, which are drawn, planned and written a few at a time."""
+        path, parts = f"{self._folder.path}/{unique_name('table')}", iter(parts)
+        while some := list(islice(parts, at_once)):
+            run_together(self._spark, (partial(rows.write.parquet, f"{path}/{unique_name('part')}") for rows in some))
+            schema = some[0].schema
+        return self._spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
     def keep_if_large(self, rows: DataFrame) -> DataFrame:
         """`keep`, unless the rows are known to be so few that writing them would cost more than it saves."""
         return rows if is_small(rows) else self.keep(rows)

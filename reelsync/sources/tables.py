@@ -1,15 +1,18 @@
 """Folders of Parquet tables, each named `<table>.parquet` and read with its declared schema."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelsync.catalogue import Catalogue
-from reelsync.schemas import CATALOGUE_TABLES, Table
+from reelsync.schemas import CATALOGUE_TABLES, KEY_COLUMNS, Table
 from reelsync.session import run_together
+from reelsync.sources.clustered import ClusteredTable, write_clustered
 from reelsync.sources.commits import CommitLog
+from reelsync.sources.scratch import Scratch
 
 # By default a file stream skips, in silence, any file dated over a week before the newest that it has seen.
 _ANY_FILE_AGE = "365000d"
@@ -43,6 +46,23 @@ def write_catalogue(catalogue: Catalogue, folder: str) -> Catalogue:
     return Catalogue.of(*run_together(catalogue.films.sparkSession, copies))
 
 
+def write_clustered_catalogue(catalogue: Catalogue, folder: str) -> Catalogue:
+    """`write_catalogue` for lookups: each table sorted by its id or film, and the links once more by their member."""
+    spark = catalogue.films.sparkSession
+
+    def write(table: Table, rows: DataFrame) -> DataFrame:
+        keys = KEY_COLUMNS[table]
+        with Scratch(spark) as scratch:
+            settled = scratch.keep(rows) if catalogue.live else rows
+            written = write_clustered(settled, table_path(folder, table), *keys)
+        for member_key in keys[1:]:
+            write_clustered(written, _clustered_path(folder, table, member_key), member_key, keys[0])
+        return written
+
+    copies = [partial(write, table, rows) for table, rows in catalogue.tables().items()]
+    return _with_lookups(Catalogue.of(*run_together(spark, copies)), folder)
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
     """A log table as a stream of its files. The table may be one file or a folder that new files arrive in.
 
@@ -83,7 +103,26 @@ def open_tables(spark: SparkSession, source: str, tables: Iterable[Table]) -> li
     return run_together(spark, (partial(checked_table, spark, folder, table) for table in tables))
 
 
-def open_catalogue(spark: SparkSession, source: str) -> Catalogue:
-    catalogue = Catalogue.of(*open_tables(spark, source, CATALOGUE_TABLES))
-    hot_keys = CommitLog(spark, source).head.get("hot_keys")
-    return catalogue.with_hot_keys(hot_keys) if hot_keys else catalogue
+def open_catalogue(spark: SparkSession, source: str, commits: CommitLog | None = None) -> Catalogue:
+    """The checked tables of `source`, all of one snapshot if it has any: that which `commits` names, or the last."""
+    published = (commits or CommitLog(spark, source)).head
+    folder = f"{source}/{published['snapshot']}" if "snapshot" in published else source
+    checks = (partial(checked_table, spark, folder, table) for table in CATALOGUE_TABLES)
+    catalogue = Catalogue.of(*run_together(spark, checks))
+    if "hot_keys" in published:
+        catalogue = catalogue.with_hot_keys(published["hot_keys"])
+    return _with_lookups(catalogue, folder) if published.get("clustered") else catalogue
+
+
+def _clustered_path(folder: str, table: Table, column: str) -> str:
+    return table_path(folder if column == KEY_COLUMNS[table][0] else f"{folder}/by_member", table)
+
+
+def _with_lookups(catalogue: Catalogue, folder: str) -> Catalogue:
+    spark = catalogue.films.sparkSession
+    lookups = {
+        (table, column): ClusteredTable(spark, _clustered_path(folder, table, column), table.schema, column)
+        for table, columns in KEY_COLUMNS.items()
+        for column in columns
+    }
+    return replace(catalogue, lookups=lookups)

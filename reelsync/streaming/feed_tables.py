@@ -106,7 +106,7 @@ class RebuildQueue(LiveTable):
         if queue.batch_id == batch_id:
             return
         catalogue = open_catalogue(self.spark, self.source)
-        touches = self._totals(fan_out(per_row, catalogue).distinct(), "id")
+        touches = self._totals(fan_out(per_row, catalogue, scratch).distinct(), "id")
         added = scratch.keep(touches.join(catalogue.films.select("id"), "id"))
         waiting = queue.read().join(added, "id", "left_semi")
         queue.merge(self._totals(waiting.unionByName(added), "id"), batch_id=batch_id)

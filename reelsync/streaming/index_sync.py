@@ -2,7 +2,7 @@
 
 A notice only says where to look. Documents are rebuilt from the source as it stands at each batch, so copies, late
 notices and replayed batches all lead to the same index. The source has to be at least as fresh as the feed: publish a
-snapshot before the notices that it covers.
+snapshot before the notices that it covers. A batch asks a snapshot or a database only for the rows of its keys.
 """
 
 from datetime import timedelta
@@ -17,9 +17,9 @@ from reelsync.plans.sync import rebuild_films
 from reelsync.schemas import DIMENSIONS, FILM, Entity
 from reelsync.session import run_together
 from reelsync.sources.commits import retry_on_conflict
+from reelsync.sources.database import Database, open_source
 from reelsync.sources.indexes import open_index
 from reelsync.sources.scratch import Scratch
-from reelsync.sources.tables import open_catalogue, open_tables
 from reelsync.streaming.runner import EVERY_MINUTE, start_stream
 
 
@@ -28,37 +28,47 @@ def _named_rows(notices: DataFrame) -> DataFrame:
 
 
 def start_film_sync(
-    notices: DataFrame, source: str, index_dir: str, progress_dir: str, every: timedelta | None = EVERY_MINUTE
+    notices: DataFrame,
+    source: str | Database,
+    index_dir: str,
+    progress_dir: str,
+    every: timedelta | None = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Rebuild the films that each batch names, directly or through a person or genre. Nothing is deleted."""
     spark = notices.sparkSession
 
-    def rebuild(named: DataFrame) -> None:
+    def rebuild(named: DataFrame, scratch: Scratch) -> None:
         index = open_index(spark, index_dir, FILM)
-        catalogue = open_catalogue(spark, source)
-        rebuild_films(index, catalogue, fan_out(named, catalogue).select("id").distinct())
+        catalogue = open_source(spark, source)
+        rebuild_films(index, catalogue, fan_out(named, catalogue, scratch).select("id").distinct())
 
     def apply_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        retry_on_conflict(partial(rebuild, scratch.keep(_named_rows(batch))))
+        retry_on_conflict(partial(rebuild, scratch.keep(_named_rows(batch)), scratch))
 
     return start_stream(notices, apply_batch, progress_dir, every)
 
 
 def start_dimension_sync(
-    notices: DataFrame, source: str, index_dir: str, progress_dir: str, every: timedelta | None = EVERY_MINUTE
+    notices: DataFrame,
+    source: str | Database,
+    index_dir: str,
+    progress_dir: str,
+    every: timedelta | None = EVERY_MINUTE,
 ) -> StreamingQuery:
     """Store each named person and genre that the source has, and remove each that it lacks."""
     spark = notices.sparkSession
 
-    def update(named: DataFrame, dimension: Entity) -> None:
-        index = open_index(spark, index_dir, dimension)
-        (rows,) = open_tables(spark, source, [dimension.source])
-        ids = noticed_ids(named, dimension)
-        index.merge(upserts=named_documents(rows.join(ids, "id", "left_semi"), dimension), deletes=ids)
+    def update_both(named: DataFrame, scratch: Scratch) -> None:
+        indexes = {dimension: open_index(spark, index_dir, dimension) for dimension in DIMENSIONS}
+        catalogue = open_source(spark, source)
+
+        def update(dimension: Entity) -> None:
+            ids = noticed_ids(named, dimension)
+            indexes[dimension].merge(named_documents(catalogue.rows_of(dimension, ids, scratch), dimension), ids)
+
+        run_together(spark, (partial(update, dimension) for dimension in DIMENSIONS))
 
     def apply_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        named = scratch.keep(_named_rows(batch))
-        updates = [partial(update, named, dimension) for dimension in DIMENSIONS]
-        run_together(spark, (partial(retry_on_conflict, step) for step in updates))
+        retry_on_conflict(partial(update_both, scratch.keep(_named_rows(batch)), scratch))
 
     return start_stream(notices, apply_batch, progress_dir, every)

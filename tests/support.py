@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from reelsync.schemas import Table
+from reelsync.session import temporary_settings
 
 # Session settings under which no table counts as small and no partitions are merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -120,9 +121,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def counting_scans(spark: SparkSession) -> Iterator[Counter]:
-    """By the end of the block, how many scans of each table the jobs within it have planned."""
-    scans, history = Counter(), spark._jsparkSession.sharedState().statusStore()
+def _executions(spark: SparkSession) -> Iterator[list[int]]:
+    """By the end of the block, the numbers of the SQL executions within it."""
+    numbers, history = [], spark._jsparkSession.sharedState().statusStore()
 
     def last_execution() -> int:
         spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -130,10 +131,35 @@ def counting_scans(spark: SparkSession) -> Iterator[Counter]:
 
     spark.range(1).count()
     before = last_execution()
-    yield scans
-    for execution in range(before + 1, last_execution() + 1):
+    yield numbers
+    numbers += range(before + 1, last_execution() + 1)
+
+
+@contextmanager
+def counting_scans(spark: SparkSession) -> Iterator[Counter]:
+    """By the end of the block, how many scans of each table the jobs within it have planned."""
+    scans, history = Counter(), spark._jsparkSession.sharedState().statusStore()
+    with _executions(spark) as executions:
+        yield scans
+    for execution in executions:
         plan = history.execution(execution).get().physicalPlanDescription()
         tree, _, details = plan.rpartition("== Initial Plan ==")[2].partition("\n\n")
         for step in re.findall(r"Scan parquet +\((\d+)\)", tree):
             location = re.search(rf"^\({step}\) Scan.*?^Location: ([^\n]*)", details, re.MULTILINE | re.DOTALL)[1]
             scans.update(re.findall(r"(\w+)\.parquet\]", location))
+
+
+@contextmanager
+def counting_rows_read(spark: SparkSession, source: str) -> Iterator[Counter]:
+    """By the end of the block, how many rows of each catalogue table came out of the scans that mention `source`."""
+    rows, history = Counter(), spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}), _executions(spark) as executions:
+        yield rows
+    for execution in executions:
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)", history.executionMetrics(execution).mkString("\n")))
+        for node in as_java(history.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan") and source in node.desc():
+                (counter,) = (metric for metric in as_java(node.metrics()) if metric.name() == "number of output rows")
+                count = values.get(str(counter.accumulatorId()), "0")
+                rows[re.search(r"movies_\w+", node.desc())[0]] += int(count.replace(",", ""))

@@ -9,11 +9,13 @@ from urllib.response import addinfourl
 import pytest
 
 from reelsync.plans import remote
+from reelsync.plans.snapshot import take_snapshot
 from reelsync.queries.documents_sql import FILM_DOCUMENTS
 from reelsync.sources import search_service
 from reelsync.sources.keyed_table import KeyedTable
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.search_service import HttpTransport, SearchService, SearchServiceError
+from reelsync.sources.tables import read_catalogue
 from tests import awkward
 from tests.fake_search import FakeSearch
 from tests.support import Stop, as_sent, by_id, run_sql, stopping
@@ -58,6 +60,12 @@ def test_rejects_are_stored_before_the_marks_and_offered_again(spark, awkward_di
     assert remote.open_rejects(spark, state).read().isEmpty()
 
 
+def test_an_incremental_push_from_a_snapshot_still_sends_every_person_and_genre(spark, awkward_dir, fake, workspace):
+    take_snapshot(read_catalogue(spark, awkward_dir), workspace.output)
+    sent = remote.push_documents(spark, workspace.output, service_on(fake), workspace.state_dir, incremental=True)
+    assert set(by_id(sent)) == {"f1", "f2", "f3", "f5", "f6", *(row[0] for row in awkward.PERSONS + awkward.GENRES)}
+
+
 # The broken answers are made up for the test.
 @pytest.mark.parametrize("answer", [(503, "busy"), (400, "{}"), (200, "<html>"), (200, '{"items": []}')])
 def test_a_bad_response_fails_the_run_and_keeps_the_marks(spark, awkward_dir, fake, state, answer):
