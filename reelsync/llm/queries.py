@@ -55,7 +55,7 @@ def tempered_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names or quotes, with the place and the wording differences of each notice."""
+    """The licences that each document names or quotes, `modified` and `unknown` among them, and each notice."""
     identifiers = F.sort_array(F.array_distinct("licenses.license")).alias("license_ids")
     return with_licenses(_texts(spark, data_dir)).select("doc_id", identifiers, "licenses")
 
