@@ -8,7 +8,6 @@ positions, with enough sets of anchors that any pair that reaches the count has
 count as matches for all its pairs, and its lists supply the rest.
 """
 
-from collections.abc import Iterator
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -23,7 +22,8 @@ from reelsync.sources.scratch import Scratch
 
 POSITIONS = 8
 ANCHOR_BYTES = 3
-TALLIES_AT_ONCE = 1 << 18
+MEMBERS_AT_ONCE = 1 << 14
+TALLIES_AT_ONCE = 1 << 17
 
 # A shard is the fingerprints that have the same `bits` under a `mask`.
 _SHARD = ["mask", "bits"]
@@ -39,8 +39,12 @@ def close_links(fingerprints: DataFrame, max_distance: int, shard_rows: int, scr
 
     def search(masks: pa.Array, shards: pa.Array) -> dict:
         sizes, members = shards.value_lengths().to_numpy(), shards.flatten().to_numpy()
-        firsts = ByteIndex(members, sizes, masks.to_numpy(), POSITIONS - max_distance).groups(max_distance)
-        return {"firsts": pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), members[firsts])}
+        offsets, firsts = np.append(0, np.cumsum(sizes)), []
+        for low, high in pairwise([*run_starts(offsets[:-1] // MEMBERS_AT_ONCE), len(sizes)]):
+            some = members[offsets[low] : offsets[high]]
+            index = ByteIndex(some, sizes[low:high], masks.to_numpy()[low:high], POSITIONS - max_distance)
+            firsts.append(some[index.groups(max_distance)])
+        return {"firsts": pa.ListArray.from_arrays(offsets, np.concatenate(firsts))}
 
     entries = _bounded_shards(fingerprints, max_distance, shard_rows, scratch)
     shards = entries.groupBy(_SHARD).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
@@ -66,33 +70,37 @@ class ByteIndex:
         self._members, self._matches_needed = members.view(np.uint64), least_matches - anchors
         listed = np.argsort(_bytes(masks) != 0xFF, axis=1, kind="stable")[shard, anchors:]
         keys = (shard[:, None] << 11 | listed << 8 | np.take_along_axis(_bytes(members), listed, axis=1)).ravel()
-        in_order = np.argsort(keys, kind="stable")
-        self._postings = in_order // listed.shape[1]
-        # For each member and listed position: where the rest of its list starts, and how long that is.
-        self._starts = np.argsort(in_order).reshape(listed.shape) + 1
-        self._lengths = np.searchsorted(keys[in_order], keys, side="right").reshape(listed.shape) - self._starts
+        self._postings = np.argsort(keys, kind="stable") // listed.shape[1]
+        _, own_lists, lengths = np.unique(keys, return_inverse=True, return_counts=True)
+        own_lists = own_lists.reshape(listed.shape)
+        self._starts, self._lengths = (np.cumsum(lengths) - lengths)[own_lists], lengths[own_lists]
+        # The members of each shard with the longest lists are the most central, and come first.
+        self._costs = self._lengths.sum(axis=1)
+        self._by_centrality = np.lexsort((-self._costs, shard))
+        self._centres = self._by_centrality[np.cumsum(sizes) - sizes][shard]
 
     def groups(self, max_distance: int) -> np.ndarray:
-        """For each member, the first member of its shard that verified pairs connect it to."""
-        firsts = np.arange(len(self._members))
-        for rows in self._slices():
+        """For each member, the first member of its shard that verified pairs connect it to.
+
+        A member that is connected to its shard's centre does not search, as any link that matters is found from its
+        other end. So a group of near copies is joined up by a few of them.
+        """
+        firsts, waiting = np.arange(len(self._members)), self._by_centrality
+        while len(waiting):
+            rows, waiting = np.split(waiting, [np.searchsorted(np.cumsum(self._costs[waiting]), TALLIES_AT_ONCE) + 1])
             one, other = self.candidates(rows, firsts)
             is_close = np.bitwise_count(self._members[one] ^ self._members[other]) <= max_distance
             firsts = united(firsts, one[is_close], other[is_close])
+            waiting = waiting[firsts[waiting] != firsts[self._centres[waiting]]]
         return firsts
 
     def candidates(self, rows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of one of `rows` and a later member of another group that share enough lists."""
-        lengths = self._lengths[rows]
-        one = np.repeat(rows, lengths.sum(axis=1))
-        other = self._postings[ranges(self._starts[rows].ravel(), lengths.ravel())]
+        """The pairs of one of `rows` and a member of another group that share enough lists."""
+        one = np.repeat(rows, self._costs[rows])
+        other = self._postings[ranges(self._starts[rows].ravel(), self._lengths[rows].ravel())]
         pairs, tallies = np.unique((one << 32 | other)[groups[one] != groups[other]], return_counts=True)
         return np.divmod(pairs[tallies >= self._matches_needed], 1 << 32)
 
-    def _slices(self) -> Iterator[np.ndarray]:
-        cuts = run_starts(np.cumsum(self._lengths.sum(axis=1)) // TALLIES_AT_ONCE)
-        return (np.arange(start, stop) for start, stop in pairwise([*cuts, len(self._members)]))
-
 
 def _bounded_shards(fingerprints: DataFrame, max_distance: int, shard_rows: int, scratch: Scratch) -> DataFrame:
     """(mask, bits, fingerprint) in shards of at most `shard_rows`, such that every close pair has one in common.

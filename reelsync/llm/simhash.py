@@ -30,7 +30,7 @@ class SimHash:
     max_distance: int = 4
     shingle_words: int = 4
     seed: int = 42
-    shard_rows: int = 2048
+    shard_rows: int = 16_384
 
     def fingerprint(self, text: bytes) -> int:
         """The bits, as a signed number, that are set in over half of the shingles' XXH64 hashes, repeats included."""

@@ -1,7 +1,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -68,10 +68,21 @@ def test_the_count_filter_passes_exactly_the_pairs_with_enough_equal_bytes():
     chance = random.Random(1)
     rows = [bytes(3) + bytes(chance.choices(range(4), k=5)) for _ in range(80)]
     index = byte_index.ByteIndex(np.frombuffer(b"".join(rows), "<i8"), np.array([80]), np.array([0xFFFFFF]), 6)
-    expected = [(a, b) for a, b in combinations(range(80), 2) if sum(map(int.__eq__, rows[a], rows[b])) >= 6]
+    expected = [(a, b) for a, b in permutations(range(80), 2) if sum(map(int.__eq__, rows[a], rows[b])) >= 6]
     assert list(zip(*index.candidates(np.arange(80), np.arange(80)))) == expected != []
 
 
+@pytest.mark.parametrize(("centres", "most_searching"), [(1, 1 / 3), (3, 1)])
+def test_near_copies_are_joined_by_a_few_searches_and_no_link_is_lost(monkeypatch, centres, most_searching):
+    monkeypatch.setattr(byte_index, "TALLIES_AT_ONCE", 1)
+    values = sorted({value | 0xFFFFFF for value in clouds(3, centres, 1_200 // centres, 9)})
+    index, searches = byte_index.ByteIndex(np.array(values), np.array([len(values)]), np.array([0xFFFFFF]), 4), []
+    candidates = index.candidates
+    index.candidates = lambda rows, groups: searches.append(len(rows)) or candidates(rows, groups)
+    assert dict(enumerate(index.groups(4))) == components_of_all_pairs(dict(enumerate(values)))
+    assert sum(searches) < most_searching * len(values)
+
+
 @pytest.mark.parametrize(("distance", "shard_rows"), [(4, 2048), (4, 40), (0, 2048), (2, 8), (6, 2048)])
 def test_links_connect_what_all_close_pairs_do_in_shards_of_bounded_size(spark, distance, shard_rows):
     values = [*clouds(1, 1, 500, 7), *clouds(2, 150, 3, 4)]
