@@ -227,7 +227,8 @@ def _verdict(closest: str, changes: list[tuple[str, str]]) -> str:
 
 
 def _spelled(word: str) -> str:
-    return SPELLINGS.get(folded := word.casefold(), folded)
+    """The form in which a word is compared. Version 3.0 is version 3."""
+    return SPELLINGS.get(folded := word.casefold().removesuffix(".0"), folded)
 
 
 def _enclosed(text: str, opening: str, closing: str) -> set[int]:

@@ -72,6 +72,7 @@ def test_near_misses_are_not_confirmed(text):
         (WORDING["GPL-2.0"].replace("GNU", "GNU Affero"), ["unknown"]),
         ("Licensed under the Apache License 2.0", ["Apache-2.0"]),
         ("Apache License v2.0", ["Apache-2.0"]),
+        ("under the GNU General Public License v3.0", ["GPL-3.0"]),
         ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
         ("All rights reserved. Copying is prohibited.", ["All-Rights-Reserved"]),
         ("Under the MIT License; art: Creative Commons Attribution-NonCommercial 4.0.", ["MIT", "CC-BY-NC-4.0"]),
