@@ -1,7 +1,9 @@
 """The stages on a corpus with planted junk and copies, all made up for the test."""
 
 from collections import Counter
+from pathlib import Path
 from statistics import mean
+from urllib.parse import urlparse
 
 import pytest
 
@@ -65,3 +67,15 @@ def test_odd_rows_and_clashing_columns_pass_every_stage(spark, empty_corpus):
 def test_an_empty_corpus(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.collect() == [] and result.columns[-2:] == ["token_ids", "n_tokens"]
+
+
+def test_only_the_input_and_the_last_output_are_left(spark, empty_corpus, monkeypatch):
+    files = []
+
+    def stage(_spark, docs, _folder):
+        files.append(Path(urlparse(docs.inputFiles()[0]).path))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    stage(spark, corpus_pipeline.run(spark, empty_corpus), empty_corpus)
+    assert [file.exists() for file in files] == [True, False, False, True]
