@@ -8,7 +8,6 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from reelsync.operators.links import Links
-from reelsync.operators.skew import HotKeys
 from reelsync.schemas import (
     CREDITS,
     DIMENSIONS,
@@ -72,9 +71,6 @@ class Catalogue:
     def with_rows(self, rows: Mapping[Entity, DataFrame]) -> Self:
         return replace(self, films=rows[FILM], persons=rows[PERSON], genres=rows[GENRE], lookups={})
 
-    def with_links(self, links: Mapping[Entity, Links]) -> Self:
-        return replace(self, credits=links[PERSON], genre_links=links[GENRE], lookups={})
-
     def hot_keys(self) -> list:
         """The estimates for both link tables, in a form that JSON can hold."""
         return [[list(pieces.items()) for pieces in links.hot_keys()] for links in (self.credits, self.genre_links)]
@@ -87,8 +83,7 @@ class Catalogue:
 
     def rows_of(self, entity: Entity, ids: DataFrame, scratch: Scratch) -> DataFrame:
         """The films, persons or genres whose `id` is in `ids`, a set of any size, written to `scratch`."""
-        none_hot = HotKeys(self.rows(entity), estimate=dict)
-        return self._lookup(entity.source, "id").rows_of(ids.select("id"), scratch, none_hot)
+        return self._lookup(entity.source, "id").rows_of(ids.select("id"), scratch)
 
     def links_of(self, dimension: Entity, end: Entity, ids: DataFrame, scratch: Scratch) -> Links:
         """The credits or genre links that have one of `ids` at one `end`: that of the film, or of the `dimension`."""
@@ -107,21 +102,21 @@ class Catalogue:
     def for_films(self, ids: DataFrame, scratch: Scratch | None = None) -> Self:
         """Only the films whose id is in `ids`, a set of any size, each with all of its links and their members.
 
-        With lookups, nothing else is read, and so other persons and genres are left out. Without, the ids are written
-        to `scratch`, so that Spark knows how many they are. A small set is broadcast, which spares the link tables a
+        They are looked up where that pays, and other persons and genres are then left out. Otherwise the ids are joined
+        from `scratch`, where Spark sees how many they are. A small set is broadcast, which spares the link tables a
         shuffle. Its links are then written too, which does the same for the person table.
         """
         scratch = scratch or Scratch(ids.sparkSession)
-        if self.lookups:
-            return self._looked_up(scratch.keep(ids.select("id")), scratch)
-        ids = scratch.keep_if_large(ids.select("id"))
+        ids = (scratch.keep if self.lookups else scratch.keep_if_large)(ids.select("id"))
+        if self.lookups and self.lookups[CREDITS, KEY_COLUMNS[CREDITS][0]].pays_for(ids.count()):
+            return self._looked_up(ids, scratch)
 
         def narrowed(links: Links) -> Links:
             own = links.of_roots(ids)
             return Links.of(scratch.keep_if_large(own.rows), "root_id", "member_id", "role") if is_small(ids) else own
 
         films = self.films.join(ids, "id", "left_semi")
-        return replace(self, films=films, credits=narrowed(self.credits), genre_links=narrowed(self.genre_links))
+        return type(self)(films, self.persons, self.genres, narrowed(self.credits), narrowed(self.genre_links))
 
     def _looked_up(self, film_ids: DataFrame, scratch: Scratch) -> Self:
         def links_and_members(dimension: Entity) -> tuple[Links, DataFrame]:

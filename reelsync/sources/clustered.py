@@ -73,6 +73,9 @@ class ClusteredTable(Lookup):
     def files(self) -> list[FileRange]:
         return [FileRange(*file) for file in json.loads(Folder(self.spark, self.path).read_text(RANGES_FILE))]
 
+    def pays_for(self, count: int) -> bool:
+        return super().pays_for(count) or _are_sparse(count, self.files)
+
     def _listed(self, keys: Sequence[bytes]) -> DataFrame:
         if int(self.spark.conf.get(_LIST_LENGTH_SETTING)) < _KEYS_PER_LIST:
             self.spark.conf.set(_LIST_LENGTH_SETTING, _KEYS_PER_LIST)
@@ -81,11 +84,15 @@ class ClusteredTable(Lookup):
         return self._read(holding).where(is_among(self.column, in_batches(keys, _KEYS_PER_LIST)))
 
     def _in_one_pass(self, count: int, low: bytes, high: bytes) -> DataFrame | None:
-        """With as many keys as pages, lists would skip little."""
         overlapping = [file for file in self.files if file.low <= high.hex() and low.hex() <= file.high]
-        if count <= MAX_LISTED_KEYS and count * PAGE_ROWS < sum(file.rows for file in overlapping):
+        if _are_sparse(count, overlapping):
             return None
         return self._read(overlapping).where(is_between(self.column, low, high))
 
     def _read(self, files: Iterable[FileRange]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{file.name}" for file in files))
+
+
+def _are_sparse(keys: int, files: Iterable[FileRange]) -> bool:
+    """With as many keys as pages, lists would skip little."""
+    return keys <= MAX_LISTED_KEYS and keys * PAGE_ROWS < sum(file.rows for file in files)

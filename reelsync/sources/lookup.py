@@ -34,8 +34,8 @@ class Lookup(ABC):
     def rows_of(self, keys: DataFrame, scratch: Scratch, hot: HotKeys | None = None) -> DataFrame:
         """Each row whose key is in the one column of `keys`, once, whatever repeats and nulls that holds.
 
-        The rows are written to `scratch`, so the table is asked once and Spark knows how many they are. Pass the
-        column's `hot` keys if they are known.
+        The rows are written to `scratch`, so the table is asked once and Spark knows how many they are. Unless the
+        column is unique, pass its `hot` keys.
         """
         keys = keys.toDF(self.column).dropna().distinct()
         as_bytes = F.col(self.column).cast("binary").alias("key")
@@ -45,11 +45,16 @@ class Lookup(ABC):
         keys = scratch.keep(keys)
         count, low, high = keys.agg(F.count("*"), F.min(as_bytes), F.max(as_bytes)).first()
         if (stretch := self._in_one_pass(count, low, high)) is not None:
+            hot = HotKeys(stretch, estimate=dict) if hot is None else hot
             return scratch.keep(salted_join(stretch, keys, self.column, "left_semi", hot))
         in_order = keys.select(as_bytes).repartitionByRange(ceil(count / KEYS_PER_BATCH), "key")
         streamed = (key for (key,) in in_order.sortWithinPartitions("key").toLocalIterator())
         return scratch.keep_all(map(self._listed, in_batches(streamed, KEYS_PER_BATCH)))
 
+    def pays_for(self, count: int) -> bool:
+        """Whether this many scattered keys are better looked up than joined with the whole table."""
+        return count <= KEYS_PER_BATCH
+
     @abstractmethod
     def _listed(self, keys: Sequence[bytes]) -> DataFrame:
         """The rows of one batch of keys, which rise."""

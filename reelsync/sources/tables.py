@@ -12,6 +12,7 @@ from reelsync.schemas import CATALOGUE_TABLES, KEY_COLUMNS, Table
 from reelsync.session import run_together
 from reelsync.sources.clustered import ClusteredTable, write_clustered
 from reelsync.sources.commits import CommitLog
+from reelsync.sources.lookup import Lookup, UnsortedTable
 from reelsync.sources.scratch import Scratch
 
 # By default a file stream skips, in silence, any file dated over a week before the newest that it has seen.
@@ -114,6 +115,14 @@ def open_catalogue(spark: SparkSession, source: str, commits: CommitLog | None =
     return _with_lookups(catalogue, folder) if published.get("clustered") else catalogue
 
 
+def open_by_id(spark: SparkSession, source: str, table: Table) -> Lookup:
+    """The films, persons or genres of `source` as they stand now, for a job that needs no other table."""
+    published = CommitLog(spark, source).head
+    if published.get("clustered"):
+        return ClusteredTable(spark, table_path(f"{source}/{published['snapshot']}", table), table.schema, "id")
+    return UnsortedTable(*open_tables(spark, source, [table]), "id")
+
+
 def _clustered_path(folder: str, table: Table, column: str) -> str:
     return table_path(folder if column == KEY_COLUMNS[table][0] else f"{folder}/by_member", table)
 

@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from reelsync.operators.documents import named_documents
 from reelsync.operators.feed import fan_out, noticed_ids
 from reelsync.plans.sync import rebuild_films
-from reelsync.schemas import DIMENSIONS, FILM, Entity
+from reelsync.schemas import DIMENSIONS, FILM, Entity, Table
 from reelsync.session import run_together
 from reelsync.sources.commits import retry_on_conflict
-from reelsync.sources.database import Database, open_source
+from reelsync.sources.database import Database, DatabaseTable, open_source
 from reelsync.sources.indexes import open_index
+from reelsync.sources.lookup import Lookup
 from reelsync.sources.scratch import Scratch
+from reelsync.sources.tables import open_by_id
 from reelsync.streaming.runner import EVERY_MINUTE, start_stream
 
 
@@ -58,17 +60,18 @@ def start_dimension_sync(
     """Store each named person and genre that the source has, and remove each that it lacks."""
     spark = notices.sparkSession
 
-    def update_both(named: DataFrame, scratch: Scratch) -> None:
-        indexes = {dimension: open_index(spark, index_dir, dimension) for dimension in DIMENSIONS}
-        catalogue = open_source(spark, source)
-
-        def update(dimension: Entity) -> None:
-            ids = noticed_ids(named, dimension)
-            indexes[dimension].merge(named_documents(catalogue.rows_of(dimension, ids, scratch), dimension), ids)
+    def lookup(table: Table) -> Lookup:
+        is_live = isinstance(source, Database)
+        return DatabaseTable(spark, source, table, "id") if is_live else open_by_id(spark, source, table)
 
-        run_together(spark, (partial(update, dimension) for dimension in DIMENSIONS))
+    def update(named: DataFrame, dimension: Entity, scratch: Scratch) -> None:
+        index, ids = open_index(spark, index_dir, dimension), noticed_ids(named, dimension)
+        rows = lookup(dimension.source).rows_of(ids, scratch)
+        index.merge(upserts=named_documents(rows, dimension), deletes=ids)
 
     def apply_batch(batch: DataFrame, _batch_id: int, scratch: Scratch) -> None:
-        retry_on_conflict(partial(update_both, scratch.keep(_named_rows(batch)), scratch))
+        named = scratch.keep(_named_rows(batch))
+        updates = [partial(update, named, dimension, scratch) for dimension in DIMENSIONS]
+        run_together(spark, (partial(retry_on_conflict, step) for step in updates))
 
     return start_stream(notices, apply_batch, progress_dir, every)

@@ -39,7 +39,7 @@ def any_path(request, monkeypatch):
     if request.param != "one batch":
         monkeypatch.setattr(lookup, "KEYS_PER_BATCH", 3)
     if request.param == "many batches":
-        monkeypatch.setattr(clustered.ClusteredTable, "_in_one_pass", lambda *_: None)
+        monkeypatch.setattr(clustered, "_are_sparse", lambda *_: True)
 
 
 @pytest.fixture(scope="module")
