@@ -63,8 +63,9 @@ def block_paths(log: DataFrame, blocks: DataFrame) -> DataFrame:
     first = ancestor - ancestor % width
     nodes = levels.withColumn("index", F.explode(F.sequence(first, F.least(first + width - 1, _up(size - 1, level)))))
     wanted = nodes.select("tree", "block", "level", position(level, F.col("index"), size).alias("position"))
-    # The nodes near a root are wanted by every block of its tree.
-    fetched = salted_join(wanted, log, ["tree", "position"])
+    # Unless they are written, Spark takes the wanted nodes to be as few as their blocks and may broadcast them. Those
+    # near a root are hot, being wanted by every block of the tree.
+    fetched = salted_join(materialise(wanted), log, ["tree", "position"])
     in_log_order = F.sort_array(F.collect_list(F.struct("position", "level", "digest")))
     gathered = fetched.groupBy("tree", "block").agg(in_log_order.alias("nodes"), F.max("level").alias("top"))
     by_level = "transform(sequence(0, top), level -> filter(nodes, node -> node.level = level).digest)"
