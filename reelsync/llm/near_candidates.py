@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.llm.batches import with_results
+from reelsync.llm.batches import scramble, with_results
 from reelsync.llm.minhash import CandidateTest, Sketches, hashed_sets
 from reelsync.llm.words import Words
 from reelsync.operators.skew import salted_join
@@ -30,22 +30,24 @@ def candidate_circles(sets: DataFrame, test: CandidateTest, max_bucket: int, scr
 def surviving_circles(visits: DataFrame, sets: DataFrame, test: CandidateTest) -> DataFrame:
     """(circle, size, node, component): the `visits` (block, node, component) that surviving pairs of a block connect.
 
-    Pairs exist only inside a task, and those of one component are not tested. A visit that is in none is left out.
+    Pairs exist only inside a task, and those of one component are not tested. A visit that is in none is left out. A
+    circle is named by a hash of its members, so it counts once however many blocks give it.
     """
 
     def prune(blocks: pa.Array) -> dict:
         rows, offsets = blocks.flatten(), blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
         firsts = test.circles(Sketches.of(rows), rows.field("component").to_numpy(), offsets)
-        found = [rows.field("node").take(firsts), np.bincount(firsts)[firsts], *map(rows.field, ("node", "component"))]
-        circles = pa.StructArray.from_arrays(found, ["first", "size", "node", "component"])
+        nodes, names = rows.field("node").to_numpy(), np.zeros(len(rows), np.uint64)
+        np.add.at(names, firsts, scramble(~nodes.view(np.uint64)))
+        found = [names.view(np.int64)[firsts], np.bincount(firsts)[firsts], nodes, rows.field("component")]
+        circles = pa.StructArray.from_arrays(found, ["circle", "size", "node", "component"])
         return {"circles": pa.ListArray.from_arrays(offsets, circles)}
 
     signed = visits.join(sets.select("node", *Sketches._fields), "node")
     members = F.sort_array(F.collect_list(F.struct("node", "component", *Sketches._fields))).alias("members")
-    columns = "circles array<struct<first long, size long, node long, component long>>"
+    columns = "circles array<struct<circle long, size long, node long, component long>>"
     pruned = with_results(signed.groupBy("block").agg(members), prune, columns, "members")
-    circles = pruned.select("block", F.inline("circles")).where("size > 1")
-    return circles.select(F.xxhash64("block", "first").alias("circle"), "size", "node", "component")
+    return pruned.select(F.inline("circles")).distinct()
 
 
 def rare_shingle_circles(texts: DataFrame, threshold: float, width: int, scratch: Scratch) -> DataFrame:

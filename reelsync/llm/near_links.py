@@ -7,14 +7,15 @@ and compared. There are two meetings:
    followers. That joins up a group of near copies of any size while moving each text about once.
 2. In the circles that are still split, the sets outside the largest component meet all others, block by block. Where
    those outsiders fill more than a block, as under a passage that many documents share, that would be quadratic. Such
-   crowds are first replaced by the circles of their rarest shingles, which are small and lose no link.
+   crowds are first replaced by the circles of their rarest shingles, which are small and lose no link. Where links
+   abound, a few for each set are verified first, and the others only if their sets are still apart.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsync.llm.corpus import are_few
@@ -22,9 +23,12 @@ from reelsync.llm.minhash import CandidateTest
 from reelsync.llm.near_candidates import rare_shingle_circles, surviving_circles
 from reelsync.llm.overlap import joined_labels
 from reelsync.operators.components import final_leaders
-from reelsync.operators.skew import HotKeys, salted_join
+from reelsync.operators.skew import HotKeys, first_per_group, salted_join
 from reelsync.sources.scratch import Scratch
 
+# A random graph in which each node picks this many of its links is nearly always connected.
+FIRST_CHOICES = 3
+
 # The bits of a member's `kind`. Two members of a circle that have a bit in common need not be compared.
 _IN_LARGEST_COMPONENT = 1
 _LATE = 2
@@ -47,7 +51,7 @@ class Verifier:
         homes = self._in_blocks(_hubs(circles, hot))
         visits = homes.select("block", F.explode(F.array("node", "group")).alias("node")).distinct()
         alone = F.col("node").alias("component")
-        placed = self._after_meeting(homes.select("*", alone), visits.select("*", alone))
+        placed = self._after_verifying(homes.select("*", alone), self._survivors(visits.select("*", alone)))
         split = self.scratch.keep(_split_circles(circles.join(placed, "node").withColumn("kind", F.lit(0)), hot))
         return self._after_block_pairs(placed, self._without_crowds(split, placed)).select("node", "component")
 
@@ -75,11 +79,26 @@ class Verifier:
         main_circle = F.expr(f"struct(kind & {_LATE} = 0, size)")
         blocks = self._in_blocks(split.groupBy("node").agg(F.max_by(group, main_circle).alias("group")))
         members = self.scratch.keep(split.drop("group", "block").join(blocks, "node"))
-        return self._after_meeting(placed, _block_pairs(members))
-
-    def _after_meeting(self, placed: DataFrame, visits: DataFrame) -> DataFrame:
-        """`placed` after joining the components that are linked among a block's `visits` (block, node, component)."""
-        survivors = self.scratch.keep(surviving_circles(visits, self.sets, self.test))
+        return self._after_verifying_in_turns(placed, self._survivors(_block_pairs(members)))
+
+    def _survivors(self, visits: DataFrame) -> DataFrame:
+        return self.scratch.keep(surviving_circles(visits, self.sets, self.test))
+
+    def _after_verifying_in_turns(self, placed: DataFrame, survivors: DataFrame) -> DataFrame:
+        """Each turn takes every component's smallest circles, ever more of them, until none is left that is split."""
+        low, high = (bound("component").over(Window.partitionBy("circle")) for bound in (F.min, F.max))
+        keep, choices = self.scratch.keep, FIRST_CHOICES
+        while not survivors.isEmpty():
+            options = survivors.select("component", "size", "circle").distinct()
+            chosen = keep(first_per_group(options, ["component"], ["size", "circle"], choices).select("circle"))
+            placed = self._after_verifying(placed, survivors.join(chosen, "circle", "left_semi"))
+            others = survivors.drop("component").join(chosen, "circle", "left_anti").join(placed, "node")
+            survivors = keep(others.withColumn("is_split", low < high).where("is_split").select(survivors.columns))
+            choices *= 8
+        return placed
+
+    def _after_verifying(self, placed: DataFrame, survivors: DataFrame) -> DataFrame:
+        """`placed` after joining the components that are linked within a circle of `survivors`."""
         if survivors.isEmpty() or (linked := self.scratch.keep(self._verified(survivors))).isEmpty():
             return placed
         # Each circle has contracted its own links, so the graph left is that of the roots that share a component.

@@ -65,6 +65,7 @@ def test_components_equal_those_of_all_pairs(spark, tangle):
 
 def test_crowded_buckets_and_small_blocks_lose_no_link(spark, tangle, monkeypatch):
     monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(near_links, "FIRST_CHOICES", 1)
     with temporary_settings(spark, AS_IF_LARGE | {HOT_ROWS_SETTING: 10}):
         found = in_id_order(near_duplicates(texts(spark, tangle), Nearness(0.85, block_rows=6)), "component_id")
     assert found == components_of_all_pairs(tangle, "0.85")
@@ -115,14 +116,15 @@ def test_the_sequential_test_alone_keeps_a_crowded_bucket_from_exact_verificatio
     assert 2 <= sum(texts_verified) < 10
 
 
-def test_near_misses_of_one_template_move_few_texts_and_lose_no_link(spark, texts_verified):
+@pytest.mark.parametrize(("choices", "most_visits"), [(6, 3), (3, 5)], ids=["few links", "many links"])
+def test_near_misses_of_one_template_move_few_texts_and_lose_no_link(spark, texts_verified, choices, most_visits):
     chance = random.Random(6)
-    fillings = {tuple(chance.choices(range(6), k=9)) for _ in range(400)}
+    fillings = {tuple(chance.choices(range(choices), k=9)) for _ in range(400)}
     values = [" ".join(f"{numbers('t', 19 * at, 19)} v{word}" for at, word in enumerate(words)) for words in fillings]
     found = in_id_order(near_duplicates(texts(spark, values), Nearness(0.85, block_rows=20)), "component_id")
     assert found == components_of_all_pairs(values, "0.85") and 10 < len(values) - len(set(found))
     # If texts went wherever blocks meet, each would make twenty visits or more.
-    assert sum(texts_verified) < 3 * len(values)
+    assert sum(texts_verified) < most_visits * len(values)
 
 
 def test_bitmaps_never_rule_out_a_link(tangle):
