@@ -47,7 +47,7 @@ def surviving_circles(visits: DataFrame, sets: DataFrame, test: CandidateTest) -
     members = F.sort_array(F.collect_list(F.struct("node", "component", *Sketches._fields))).alias("members")
     columns = "circles array<struct<circle long, size long, node long, component long>>"
     pruned = with_results(signed.groupBy("block").agg(members), prune, columns, "members")
-    return pruned.select(F.inline("circles")).distinct()
+    return pruned.select(F.inline("circles")).where("size > 1").distinct()
 
 
 def rare_shingle_circles(texts: DataFrame, threshold: float, width: int, scratch: Scratch) -> DataFrame:
