@@ -109,7 +109,10 @@ def _bounded_shards(fingerprints: DataFrame, max_distance: int, shard_rows: int,
     a whole hand, so the shard is replaced by those that fix one hand each. Each pass leaves fewer bits to vary.
     """
     anchors = [sum(0xFF << 8 * place for place in places) for places in anchor_sets(POSITIONS - max_distance)]
-    entries = _under_masks(fingerprints, F.lit(np.array(anchors, np.uint64).view(np.int64)))
+    # The fingerprints are so few bytes that a handful of tasks would read them, and then make all the entries.
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.repartition(partitions, "fingerprint")
+    entries = _under_masks(spread, F.lit(np.array(anchors, np.uint64).view(np.int64)))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     settled = []
     while True:
