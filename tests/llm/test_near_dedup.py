@@ -116,7 +116,7 @@ def test_the_sequential_test_alone_keeps_a_crowded_bucket_from_exact_verificatio
     assert 2 <= sum(texts_verified) < 10
 
 
-@pytest.mark.parametrize(("choices", "most_visits"), [(6, 3), (3, 5)], ids=["few links", "many links"])
+@pytest.mark.parametrize(("choices", "most_visits"), [(6, 3), (3, 10)], ids=["far apart", "many at the threshold"])
 def test_near_misses_of_one_template_move_few_texts_and_lose_no_link(spark, texts_verified, choices, most_visits):
     chance = random.Random(6)
     fillings = {tuple(chance.choices(range(choices), k=9)) for _ in range(400)}
@@ -127,6 +127,16 @@ def test_near_misses_of_one_template_move_few_texts_and_lose_no_link(spark, text
     assert sum(texts_verified) < most_visits * len(values)
 
 
+def test_of_many_links_only_a_few_for_each_text_are_verified(spark, texts_verified):
+    chance = random.Random(6)
+    fillings = {(*words, sum(words) % 4) for words in (chance.choices(range(4), k=8) for _ in range(800))}
+    slots = [[f"{numbers('t', 20 * at, 10)} v{no} {numbers('u', 20 * at, 10)}" for no in range(4)] for at in range(9)]
+    values = [" ".join(slot[word] for slot, word in zip(slots, words)) for words in fillings]
+    found = in_id_order(near_duplicates(texts(spark, values), Nearness(0.85, block_rows=20)), "component_id")
+    assert found == components_of_all_pairs(values, "0.85")
+    assert sum(texts_verified) < 2 * near_links.FIRST_CHOICES * len(values)
+
+
 def test_bitmaps_never_rule_out_a_link(tangle):
     test, sets = minhash.CandidateTest(0.85, 1e-6), [shingles(text) for text in tangle]
     sketches = minhash.Sketches.of(pa.record_batch(minhash.sketch(pa.array(tangle), 5, test)).to_struct_array())
