@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import bound_batches, numbered, readable, with_results
-from reelsync.llm.context_tree import EMPTY_CONTEXT, MAX_ORDER, ContextTree, longest_grams
+from reelsync.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
 from reelsync.sources.scratch import Scratch
 
 UNDETERMINED = "und"

@@ -30,7 +30,8 @@ RIDERS = r"""
       \b(forbidden|prohibited)\b
     | (?<!\bor\s)\bnon-?commercial\b | \b(no|not\W+for)\W+(commercial|resale|military)\b
     | \bcommercial\W+(\w+\W+){0,3}(not|requires)\b
-    | \b(may|must|shall)\W+not\W+(be\W+(used|sold|modified|redistributed)|use(?!\W+this\W+file)|sell|modify|redistribute)\b
+    | \b(may|must|shall)\W+not\W+
+        (be\W+(used|sold|modified|redistributed)|use(?!\W+this\W+file)|sell|modify|redistribute)\b
     | \b(personal|academic|research|educational|evaluation|internal)\W+(use|purposes)\W+only\b
     | \bused\W+for\W+good\b | \bcommons\W+clause\b | \badvertising\W+materials\b
     | \badditional\W+(condition|restriction)s?\b | \b(special|following)\W+exceptions?\b
