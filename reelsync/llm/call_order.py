@@ -2,15 +2,19 @@
 
 Each call keeps the longest chain of dependencies that it knows, as its length and its far end. A pass extends that by
 the chains of the calls that it needs and by that of the far end itself, so chains double and even a very long one takes
-few passes. They stop when nothing changes. A chain that outgrows its conversation has gone round a cycle.
+few passes. A chain that outgrows its conversation has gone round a cycle. A call is closed, and left out of later
+passes, once it is known to be cyclic or all that it needs are closed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsync.operators.skew import salted_join
+from reelsync.operators.combine import union_all
+from reelsync.operators.skew import HotKeys, salted_join
 from reelsync.sources.scratch import Scratch
 
+_CALL = ["conversation", "call"]
+
 
 def call_levels(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(conversation, call, level, latest, is_cyclic) for each call of `edges` (conversation, call, needed).
@@ -18,34 +22,29 @@ def call_levels(edges: DataFrame, scratch: Scratch) -> DataFrame:
     Calls are values of any type that has an order. `level` is the length of the longest chain of dependencies from the
     call, and `latest` the greatest call on any of them. Both mean nothing if it `is_cyclic`: on a cycle or behind one.
     """
-    calls = scratch.keep(edges.groupBy("conversation", "call").agg(F.collect_set("needed").alias("needs")))
-    sizes = calls.groupBy("conversation").agg(F.count("*").alias("longest_possible"))
-    one_step = "1L AS level", "array_max(needs) AS far_end", "array_max(needs) AS latest", "false AS is_cyclic"
-    chains = scratch.keep(salted_join(calls, sizes, "conversation").selectExpr("*", *one_step, "true AS has_changed"))
-    while not chains.where("has_changed").isEmpty():
-        chains = scratch.keep(_extended(chains))
-    return chains.select("conversation", "call", "level", "latest", "is_cyclic")
-
-
-def _extended(chains: DataFrame) -> DataFrame:
-    direct = "transform(needs, needed -> struct(needed AS via, 1L AS steps))"
-    ways = F.expr(f"inline(array_append({direct}, struct(far_end AS via, level AS steps)))")
-    hops = chains.where("NOT is_cyclic").select("conversation", "call", ways)
-    onward = chains.selectExpr("conversation", "call AS via", "level", "far_end", "latest", "is_cyclic")
-    reached = salted_join(hops, onward, ["conversation", "via"])
-    best = reached.groupBy("conversation", "call").agg(
-        F.expr("max(struct(steps + level AS level, far_end)) AS longest"),
-        F.max("latest").alias("later"),
-        F.bool_or("is_cyclic").alias("meets_cycle"),
-    )
-    compared = chains.join(best, ["conversation", "call"], "left").withColumns(
-        {"longest": F.expr("greatest(longest, struct(level, far_end))"), "later": F.greatest("later", "latest")}
-    )
-    is_cyclic = F.expr("is_cyclic OR meets_cycle IS TRUE OR later = call OR longest.level > longest_possible")
-    has_changed = ~F.col("is_cyclic") & (is_cyclic | F.expr("longest.level > level OR later > latest"))
-    return compared.select(
-        *("conversation", "call", "needs", "longest_possible", "longest.*"),
-        F.col("later").alias("latest"),
-        is_cyclic.alias("is_cyclic"),
-        has_changed.alias("has_changed"),
-    )
+    calls = edges.groupBy(_CALL).agg(F.collect_set("needed").alias("needs"), F.max("needed").alias("latest"))
+    sizes = edges.groupBy("conversation").agg(F.count("*").alias("longest_possible"))
+    sized = salted_join(calls, sizes, "conversation", hot=HotKeys(edges, "conversation"))
+    one_step = "struct(1L AS level, latest AS far_end) AS chain"
+    last = scratch.keep(sized.selectExpr("*", one_step, "false AS is_cyclic", "true AS is_open", "true AS has_changed"))
+    closed = []
+    while last.selectExpr("bool_or(is_open) AND bool_or(has_changed)").first()[0]:
+        extended = scratch.keep(_extended(last.where("is_open"), union_all([*closed, last])))
+        closed, last = [*closed, last.where("NOT is_open")], extended
+    return union_all([*closed, last]).select(*_CALL, "chain.level", "latest", "is_cyclic")
+
+
+def _extended(calls: DataFrame, known: DataFrame) -> DataFrame:
+    nearby = "transform(array_union(needs, array(latest)), via -> struct(via AS via, 1L AS steps))"
+    ways = F.expr(f"inline(array_union({nearby}, array(struct(chain.far_end AS via, chain.level AS steps))))")
+    onward = known.selectExpr("conversation", "call AS via", "chain", "latest", "is_cyclic", "is_open")
+    reached = salted_join(calls.select(*_CALL, ways), onward, ["conversation", "via"])
+    offers = reached.withColumn("chain", F.expr("struct(steps + chain.level AS level, chain.far_end)"))
+    own = calls.withColumns({"is_open": F.lit(False), "before": F.struct("chain.level", "latest")})
+    merged = ("needs", "longest_possible", "before", "chain", "latest", "is_cyclic", "is_open")
+    both = own.unionByName(offers, allowMissingColumns=True)
+    best = both.groupBy(_CALL).agg(*(F.max(name).alias(name) for name in merged))
+    is_cyclic = F.expr("is_cyclic OR latest = call OR chain.level > longest_possible")
+    has_changed = is_cyclic | F.expr("struct(chain.level, latest) != before")
+    state = {"is_cyclic": is_cyclic, "is_open": F.col("is_open") & ~is_cyclic, "has_changed": has_changed}
+    return best.withColumns(state).drop("before")
