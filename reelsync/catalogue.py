@@ -58,8 +58,8 @@ class Catalogue:
             FILMS: self.films,
             PERSONS: self.persons,
             GENRES: self.genres,
-            CREDITS: self.credits.rows.select("root_id", "member_id", "role").toDF(*CREDITS.schema.names),
-            GENRE_LINKS: self.genre_links.rows.select("root_id", "member_id").toDF(*GENRE_LINKS.schema.names),
+            CREDITS: self.credits.as_table(*CREDITS.schema.names),
+            GENRE_LINKS: self.genre_links.as_table(*GENRE_LINKS.schema.names),
         }
 
     def rows(self, entity: Entity) -> DataFrame:

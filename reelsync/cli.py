@@ -29,6 +29,7 @@ from reelsync.sources.tables import checked_table, open_catalogue, stream_table
 from reelsync.streaming.feed_tables import ChangeCounts, EditBursts, LatestChanges, RebuildQueue
 from reelsync.streaming.index_sync import start_dimension_sync, start_film_sync
 from reelsync.streaming.runner import EVERY_MINUTE
+from reelsync.streaming.snapshot_sync import start_snapshot_sync
 from reelsync.streaming.write_tables import DeadLetters, OverdueChanges
 
 log = logging.getLogger(__name__)
@@ -59,6 +60,7 @@ _OPTIONS = {
     "copies": {"required": True, "help": "folder of the three index copies"},
     "copied_at": {"required": True, "type": parse_instant, "help": "when the indexes were copied, as ISO text"},
     "logged_after": {"type": parse_instant, "help": "leave out the notices logged up to this moment, as ISO text"},
+    "rewrite": {"action": "store_true", "help": "write all five tables anew, not only what has changed"},
     "incremental": {"action": "store_true", "help": "rebuild only the films changed since the marks"},
     "lookback": {"type": _hours, "default": DEFAULT_LOOKBACK, "help": "hours to read behind the marks (3)"},
     "all_indexes": {"action": "store_true", "help": "persons and genres as well as films"},
@@ -118,9 +120,11 @@ def run_refresh(
     logs: str,
     logged_after: datetime | None,
     target: str,
+    rewrite: bool,
 ) -> None:
     """Bring the snapshot up to date, asking the source only for the rows that the change feed points to."""
-    refresh_snapshot(spark, _origin(origin, db_schema, key_ranges, member_ranges), logs, target, logged_after)
+    source = _origin(origin, db_schema, key_ranges, member_ranges)
+    refresh_snapshot(spark, source, logs, target, logged_after, rewrite=rewrite)
 
 
 def run_extract_changes(
@@ -279,6 +283,22 @@ def run_stream_dimensions(
     start_dimension_sync(notices, origin, index, f"{state}/dimension-stream", _interval(drain)).awaitTermination()
 
 
+def run_stream_snapshot(
+    spark: SparkSession,
+    origin: str,
+    db_schema: str,
+    key_ranges: int,
+    member_ranges: int,
+    logs: str,
+    target: str,
+    state: str,
+    drain: bool,
+) -> None:
+    """Keep the snapshot current from the change feed, asking the source about each notice once."""
+    notices, source = stream_table(spark, logs, CHANGE_FEED), _origin(origin, db_schema, key_ranges, member_ranges)
+    start_snapshot_sync(notices, source, target, f"{state}/snapshot-stream", _interval(drain)).awaitTermination()
+
+
 def run_stream_queue(spark: SparkSession, logs: str, source: str, target: str, drain: bool) -> None:
     """Keep a queue of the films to rebuild."""
     RebuildQueue(spark, target, source).follow(logs, _interval(drain)).awaitTermination()
@@ -313,6 +333,7 @@ JOBS = {
     "push-deletes": run_push_deletes,
     "stream-films": run_stream_films,
     "stream-dimensions": run_stream_dimensions,
+    "stream-snapshot": run_stream_snapshot,
     "stream-queue": run_stream_queue,
     "monitor": run_monitor,
     "query": run_query,

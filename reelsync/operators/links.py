@@ -1,5 +1,6 @@
 """Many-to-many link tables, the largest and most skewed tables of a catalogue."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -31,6 +32,10 @@ class Links:
         rows = table.select(root_key, member_key, role_value).toDF("root_id", "member_id", "role")
         return cls(rows, *HotKeys.of_each(rows, _KEYS))
 
+    def as_table(self, *columns: str) -> DataFrame:
+        """The reverse of `of`: the links under the names of their root key, member key and, if given, role."""
+        return self.rows.select([*_KEYS, "role"][: len(columns)]).toDF(*columns)
+
     def hot_keys(self) -> list[Pieces]:
         """The estimate for both keys, to be saved with a table that will not change."""
         return [self.hot_roots.pieces, self.hot_members.pieces]
@@ -41,6 +46,15 @@ class Links:
     def with_rows(self, rows: DataFrame) -> Self:
         return replace(self, rows=rows)
 
+    def union(self, other: Self) -> Self:
+        """The links of both, repeats included. A key counts as hot if it was so in the table of either."""
+        rows = self.rows.unionByName(other.rows)
+
+        def either(one: HotKeys, another: HotKeys) -> HotKeys:
+            return HotKeys(rows, estimate=lambda: dict(Counter(one.pieces) | Counter(another.pieces)), stale=True)
+
+        return type(self)(rows, either(self.hot_roots, other.hot_roots), either(self.hot_members, other.hot_members))
+
     def member_ids(self) -> DataFrame:
         """The `id` of each link's member, repeats and nulls included."""
         return self.rows.selectExpr("member_id AS id")

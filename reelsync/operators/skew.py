@@ -35,10 +35,14 @@ class HotKeys:
     """The keys of a table that have too many rows for one task.
 
     Unless an `estimate` is given, they are estimated on first use, in one job over the key columns; a small table has
-    none and costs no job. The estimate only decides which task a row goes to, never which rows come out.
+    none and costs no job. The estimate only decides which task a row goes to, never which rows come out. It is
+    `stale` if it was made before rows were removed, so that one of its keys may have none left.
     """
 
-    def __init__(self, rows: DataFrame, *columns: str, estimate: Callable[[], Pieces] | None = None):
+    def __init__(
+        self, rows: DataFrame, *columns: str, estimate: Callable[[], Pieces] | None = None, stale: bool = False
+    ):
+        self.stale = stale
         self._estimate = estimate or (lambda: _estimate(rows, [columns])[0])
 
     @classmethod
@@ -88,12 +92,14 @@ def salted_join(
     """`many.join(few, on, how)`, with the rows of `many` spread over several tasks where their key is hot.
 
     Pass `hot` to reuse an estimate, or to take it from a table that is cheaper to read than `many`. For a right
-    join, each of its keys that is in `few` must also be in `many`. Nothing is salted when Spark will broadcast `few`.
+    join, each of its keys that is in `few` must also be in `many`, unless it is marked as stale and so made afresh.
+    Nothing is salted when Spark will broadcast `few`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "right"):
         raise ValueError(f"A {how} join can't be salted.")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = HotKeys(many, *keys) if hot is None else hot
+    if hot is None or (how == "right" and hot.stale and hot.any_but_null):
+        hot = HotKeys(many, *keys)
     # Equal keys of different types have different hashes, so the two sides would disagree about which are hot.
     # Types are compared by name, since whether a struct's fields may be null changes no hash.
     hash_alike = all(dict(many.dtypes)[key] == dict(few.dtypes)[key] for key in keys)

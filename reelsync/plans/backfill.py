@@ -18,7 +18,7 @@ from reelsync.sources.commits import CommitLog
 from reelsync.sources.files import Folder, unique_name
 from reelsync.sources.indexes import open_index
 from reelsync.sources.mark_store import MarkStore
-from reelsync.sources.tables import current_folder, open_catalogue
+from reelsync.sources.tables import open_catalogue
 
 UNKNOWN_MONTH = "unknown"
 DEFAULT_MONTHS_AT_ONCE = 8
@@ -40,10 +40,10 @@ def backfill(
     was edited meanwhile. Returns one manifest row per month.
     """
     ledger, recording = CommitLog(spark, target), Lock()
-    snapshot = ledger.head.get("source") or current_folder(spark, source)
-    catalogue = open_catalogue(spark, snapshot)
+    origin = ledger.head or {"source": source, "snapshot": CommitLog(spark, source).head}
+    catalogue = open_catalogue(spark, origin["source"], origin.get("snapshot"))
     if not ledger.head:
-        ledger.commit({"source": snapshot, "staged": _stage(catalogue, target), "months": {}, "published": False})
+        ledger.commit(origin | {"staged": _stage(catalogue, target), "months": {}, "published": False})
     staged = Folder(spark, f"{target}/{ledger.head['staged']}")
     partitions = {name.partition("=")[2]: f"{staged.path}/{name}" for name in staged.names() if "=" in name}
 

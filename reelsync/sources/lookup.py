@@ -7,7 +7,7 @@ the table, and only a few batches are in Spark's driver at a time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from math import ceil
@@ -46,7 +46,7 @@ class Lookup(ABC):
         count, low, high = keys.agg(F.count("*"), F.min(as_bytes), F.max(as_bytes)).first()
         if (stretch := self._in_one_pass(count, low, high)) is not None:
             hot = HotKeys(stretch, estimate=dict) if hot is None else hot
-            return scratch.keep(salted_join(stretch, keys, self.column, "left_semi", hot))
+            return scratch.keep(salted_join(stretch, keys, self.column, "left_semi", hot).select(stretch.columns))
         in_order = keys.select(as_bytes).repartitionByRange(ceil(count / KEYS_PER_BATCH), "key")
         streamed = (key for (key,) in in_order.sortWithinPartitions("key").toLocalIterator())
         return scratch.keep_all(map(self._listed, in_batches(streamed, KEYS_PER_BATCH)))
@@ -78,6 +78,41 @@ class UnsortedTable(Lookup):
         return self.rows.where(is_between(self.column, low, high))
 
 
+@dataclass(frozen=True)
+class AmendedTable(Lookup):
+    """The rows of an `old` table that are `kept`, and all rows of a `new` one.
+
+    Each batch of keys goes to both tables. The old rows found are sifted once, after the last batch.
+    """
+
+    old: Lookup
+    kept: Callable[[DataFrame], DataFrame]
+    new: Lookup
+
+    @property
+    def column(self) -> str:
+        return self.old.column
+
+    def rows_of(self, keys: DataFrame, scratch: Scratch, hot: HotKeys | None = None) -> DataFrame:
+        found = super().rows_of(keys, scratch, hot)
+        old, new = (found.where(F.col("_is_new") == is_new).drop("_is_new") for is_new in (False, True))
+        return scratch.keep_if_large(new.unionByName(self.kept(old)))
+
+    def pays_for(self, count: int) -> bool:
+        return self.old.pays_for(count)
+
+    def _listed(self, keys: Sequence[bytes]) -> DataFrame:
+        return self._marked(self.old._listed(keys), self.new._listed(keys))
+
+    def _in_one_pass(self, count: int, low: bytes, high: bytes) -> DataFrame | None:
+        old, new = (table._in_one_pass(count, low, high) for table in (self.old, self.new))
+        return None if old is None or new is None else self._marked(old, new)
+
+    @staticmethod
+    def _marked(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+
+
 def is_among(column: str, lists: Iterable[Sequence[bytes]]) -> Column:
     """Whether the text is in one of the lists. It is built as SQL, since `isin` calls the JVM once for each value."""
     return F.expr(" OR ".join(f"`{column}` IN ({', '.join(map(_literal, keys))})" for keys in lists) or "false")

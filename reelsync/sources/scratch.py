@@ -45,10 +45,14 @@ def _scratch_root(spark: SparkSession) -> str:
     return root.path
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows, which comes from file sizes and costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows, which comes from file sizes, is within its limit for broadcasting."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's estimate of the rows is within its limit for broadcasting."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 class Scratch:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelsync.catalogue import Catalogue
-from reelsync.schemas import CATALOGUE_TABLES, KEY_COLUMNS, Table
+from reelsync.schemas import CATALOGUE_TABLES, ENTITIES, KEY_COLUMNS, Entity, Table
 from reelsync.session import run_together
+from reelsync.sources.amendments import Amendment
 from reelsync.sources.clustered import ClusteredTable, write_clustered
 from reelsync.sources.commits import CommitLog
 from reelsync.sources.lookup import Lookup, UnsortedTable
@@ -64,6 +65,14 @@ def write_clustered_catalogue(catalogue: Catalogue, folder: str) -> Catalogue:
     return _with_lookups(Catalogue.of(*run_together(spark, copies)), folder)
 
 
+def write_amendment(amendment: Amendment, folder: str) -> Amendment:
+    """Write its rows for lookups, with the ids that it names beside them, and return it as written."""
+    writes = [partial(write_clustered_catalogue, amendment.rows, folder)]
+    writes += [partial(write_table, amendment.named[entity], _named_path(folder, entity)) for entity in ENTITIES]
+    rows, *named = run_together(amendment.rows.films.sparkSession, writes)
+    return Amendment(dict(zip(ENTITIES, named, strict=True)), rows)
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int = 10_000) -> DataFrame:
     """A log table as a stream of its files. The table may be one file or a folder that new files arrive in.
 
@@ -92,37 +101,63 @@ def checked_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_table(spark, folder, table)
 
 
-def current_folder(spark: SparkSession, source: str) -> str:
-    """Where the tables of `source` are now: in its last published snapshot, or else in `source` itself."""
-    snapshot = CommitLog(spark, source).head.get("snapshot")
-    return f"{source}/{snapshot}" if snapshot else source
-
-
 def open_tables(spark: SparkSession, source: str, tables: Iterable[Table]) -> list[DataFrame]:
     """Checked tables of `source` as they stand now. Jobs that change an index read their source this way."""
-    folder = current_folder(spark, source)
-    return run_together(spark, (partial(checked_table, spark, folder, table) for table in tables))
+    published = CommitLog(spark, source).head
+    if "amendment" in published:
+        amended = open_catalogue(spark, source, published).tables()
+        return [amended[table] for table in tables]
+    return _checked_tables(spark, _full_copy_folder(source, published), tables)
+
 
+def open_catalogue(spark: SparkSession, source: str, published: dict | None = None) -> Catalogue:
+    """The checked tables of `source`, all of one snapshot if it has any: that of a `published` commit, or the last."""
+    published = CommitLog(spark, source).head if published is None else published
+    full_copy, amendment = open_full_copy(spark, source, published), open_amendment(spark, source, published)
+    return amendment.applied_to(full_copy) if amendment else full_copy
 
-def open_catalogue(spark: SparkSession, source: str, commits: CommitLog | None = None) -> Catalogue:
-    """The checked tables of `source`, all of one snapshot if it has any: that which `commits` names, or the last."""
-    published = (commits or CommitLog(spark, source)).head
-    folder = f"{source}/{published['snapshot']}" if "snapshot" in published else source
-    checks = (partial(checked_table, spark, folder, table) for table in CATALOGUE_TABLES)
-    catalogue = Catalogue.of(*run_together(spark, checks))
+
+def open_full_copy(spark: SparkSession, source: str, published: dict) -> Catalogue:
+    """The checked tables of a snapshot as they were last written whole, without the changes since."""
+    folder = _full_copy_folder(source, published)
+    catalogue = Catalogue.of(*_checked_tables(spark, folder, CATALOGUE_TABLES))
     if "hot_keys" in published:
         catalogue = catalogue.with_hot_keys(published["hot_keys"])
     return _with_lookups(catalogue, folder) if published.get("clustered") else catalogue
 
 
+def open_amendment(spark: SparkSession, source: str, published: dict) -> Amendment | None:
+    """All that has changed in a snapshot since its full copy, if anything has."""
+    if "amendment" not in published:
+        return None
+    folder = f"{source}/{published['amendment']}"
+    named = {entity: spark.read.schema("id string").parquet(_named_path(folder, entity)) for entity in ENTITIES}
+    rows = read_catalogue(spark, folder).with_hot_keys(published["amendment_hot_keys"])
+    return Amendment(named, _with_lookups(rows, folder))
+
+
 def open_by_id(spark: SparkSession, source: str, table: Table) -> Lookup:
     """The films, persons or genres of `source` as they stand now, for a job that needs no other table."""
     published = CommitLog(spark, source).head
+    if "amendment" in published:
+        return open_catalogue(spark, source, published).lookups[table, "id"]
     if published.get("clustered"):
-        return ClusteredTable(spark, table_path(f"{source}/{published['snapshot']}", table), table.schema, "id")
+        return ClusteredTable(spark, table_path(_full_copy_folder(source, published), table), table.schema, "id")
     return UnsortedTable(*open_tables(spark, source, [table]), "id")
 
 
+def _checked_tables(spark: SparkSession, folder: str, tables: Iterable[Table]) -> list[DataFrame]:
+    return run_together(spark, (partial(checked_table, spark, folder, table) for table in tables))
+
+
+def _full_copy_folder(source: str, published: dict) -> str:
+    return f"{source}/{published['snapshot']}" if "snapshot" in published else source
+
+
+def _named_path(folder: str, entity: Entity) -> str:
+    return f"{folder}/named/{entity.name}"
+
+
 def _clustered_path(folder: str, table: Table, column: str) -> str:
     return table_path(folder if column == KEY_COLUMNS[table][0] else f"{folder}/by_member", table)
 

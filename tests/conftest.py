@@ -5,6 +5,7 @@ import pytest
 
 from reelsync.queries.workspace import Workspace
 from reelsync.session import create_session
+from reelsync.sources import clustered, lookup
 from tests import awkward
 from tests.support import write_tables
 
@@ -65,6 +66,15 @@ def workspace(spark, awkward_dir) -> Workspace:
     return started
 
 
+@pytest.fixture(params=["one batch", "many batches", "one pass"])
+def any_path(request, monkeypatch):
+    """Each way in which a lookup can go, on tables of any size."""
+    if request.param != "one batch":
+        monkeypatch.setattr(lookup, "KEYS_PER_BATCH", 3)
+    if request.param == "many batches":
+        monkeypatch.setattr(clustered, "_are_sparse", lambda *_: True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")

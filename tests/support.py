@@ -159,7 +159,8 @@ def counting_rows_read(spark: SparkSession, source: str) -> Iterator[Counter]:
     for execution in executions:
         values = dict(re.findall(r"(\d+) -> ([\d,]+)", history.executionMetrics(execution).mkString("\n")))
         for node in as_java(history.planGraph(execution).allNodes()):
-            if node.name().startswith("Scan") and source in node.desc():
+            table = node.name().startswith("Scan") and source in node.desc() and re.search(r"movies_\w+", node.desc())
+            if table:
                 (counter,) = (metric for metric in as_java(node.metrics()) if metric.name() == "number of output rows")
                 count = values.get(str(counter.accumulatorId()), "0")
-                rows[re.search(r"movies_\w+", node.desc())[0]] += int(count.replace(",", ""))
+                rows[table[0]] += int(count.replace(",", ""))

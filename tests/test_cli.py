@@ -61,6 +61,14 @@ def test_dimension_stream(run, read_index):
     assert by_id(read_index(PERSON), "name") == {"p1": "LeeAnn", "p4": "Solo"}
 
 
+def test_syncing_from_a_snapshot_that_the_feed_keeps_current(run, read_index, awkward_dir, tmp_path):
+    run("stream-snapshot --origin DATA --logs DATA --target OUT --state STATE --drain")
+    run("refresh --origin DATA --logs DATA --target OUT --logged-after 2030-01-01T00:00Z --rewrite")
+    run("sync --source OUT --index INDEX --state STATE")
+    assert len(list(tmp_path.glob("OUT/snapshot-*"))) == 2
+    assert_same(read_index(), run_sql(documents_sql.FILM_DOCUMENTS, awkward_dir))
+
+
 def test_live_tables(run, spark, awkward_dir, tmp_path):
     run("monitor --monitor dead-letters --logs DATA --target OUT --drain")
     run("stream-queue --logs DATA --source DATA --target STATE --drain")

@@ -1,6 +1,9 @@
 """Lookups by key, snapshots sorted for them, and how few rows the per-minute jobs read as a result."""
 
+import os
+import shutil
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +23,7 @@ from reelsync.schemas import CHANGE_FEED, CREDITS, ENTITIES, FILM, FILMS, GENRE_
 from reelsync.session import temporary_settings
 from reelsync.sources import clustered, lookup, tables
 from reelsync.sources.commits import ConcurrentWrite
+from reelsync.sources.files import Folder
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import Scratch
 from reelsync.streaming.index_sync import start_dimension_sync, start_film_sync
@@ -33,15 +37,6 @@ LARGE_FILMS, LARGE_PERSONS, CREDITS_PER_FILM = 200_000, 240_000, 12
 LARGE_CREDITS = LARGE_FILMS * CREDITS_PER_FILM
 
 
-@pytest.fixture(params=["one batch", "many batches", "one pass"])
-def any_path(request, monkeypatch):
-    """Each way in which a lookup can go, on tables of any size."""
-    if request.param != "one batch":
-        monkeypatch.setattr(lookup, "KEYS_PER_BATCH", 3)
-    if request.param == "many batches":
-        monkeypatch.setattr(clustered, "_are_sparse", lambda *_: True)
-
-
 @pytest.fixture(scope="module")
 def odd_table(spark, tmp_path_factory) -> tuple[list[tuple], clustered.ClusteredTable]:
     rows = [*((key, copy) for key in (*ODD_KEYS, None) for copy in (1, 1, 2)), *[("hot", 0)] * 600]
@@ -140,7 +135,7 @@ def test_the_links_read_follow_the_dirty_films(spark, large_snapshot, job, day,
         run_job(job, large_snapshot, workspace)
     assert dirty * CREDITS_PER_FILM < read[CREDITS.name] < 1.25 * dirty * clustered.PAGE_ROWS < LARGE_CREDITS / 2
     assert read[GENRE_LINKS.name] < 1.25 * dirty * clustered.PAGE_ROWS
-    unsorted = tables.read_catalogue(spark, tables.current_folder(spark, large_snapshot))
+    unsorted = replace(tables.open_catalogue(spark, large_snapshot), lookups={})
     edited = unsorted.films.where(f"int(title) < {dirty}")
     assert_same(workspace.read_index(FILM), film_documents(unsorted.for_films(edited)))
 
@@ -158,6 +153,26 @@ def test_a_batch_that_names_one_row_reads_a_few_pages(spark, large_snapshot, tmp
     assert 0 < read.total() <= 20 * written * clustered.PAGE_ROWS
 
 
+def test_a_small_refresh_of_a_large_snapshot_writes_little_and_lookups_stay_cheap(spark, large_snapshot, tmp_path):
+    film, person = spark.sql("SELECT md5('film77'), md5('person77')").first()
+    feed = [awkward.notice(1, "credit", film, "update", None), awkward.notice(2, "person", person, "delete", None)]
+    now = {FILMS: [(film, "Recast", *[None] * 5)], CREDITS: [(film, "newcomer", "actor")], CHANGE_FEED: feed}
+    source, target = write_tables(tmp_path / "now", dict.fromkeys(awkward.CATALOGUE, ()) | now), tmp_path / "snapshots"
+    shutil.copytree(large_snapshot, target, copy_function=os.link)
+
+    with counting_rows_read(spark, str(target / "snapshot-1")) as read:
+        refreshed = snapshot.refresh_snapshot(spark, source, source, str(target))
+    amendment, full_copy = (Folder(spark, str(path)).size() for path in sorted(target.glob("[as]*")))
+    assert read.total() == 0 and 1_000 * amendment < full_copy
+
+    with counting_rows_read(spark, str(target)) as read:
+        cast = refreshed.links_of(PERSON, FILM, spark.sql(f"SELECT '{film}' AS id"), Scratch(spark))
+        roles = refreshed.links_of(PERSON, PERSON, spark.sql(f"SELECT '{person}' AS id"), Scratch(spark))
+    assert (cast.rows.collect(), roles.rows.collect()) == (now[CREDITS], [])
+    assert 0 < read[CREDITS.name] <= 4 * clustered.PAGE_ROWS + 2
+    assert refreshed.credits.rows.count() == LARGE_CREDITS - CREDITS_PER_FILM - 10 + 1
+
+
 OUTDATED = {
     FILMS: [(film, "Outdated", None, None, None, None, None) for film in ("f1", "f4", "f7", "deleted")],
     PERSONS: [(person, "Out", "Dated", None) for person in ("p1", "p2", "gone")],
@@ -201,13 +216,13 @@ def test_a_refresh_replaces_the_affected_rows_and_can_be_stopped_and_repeated(sp
 
 
 def test_a_refresh_does_not_undo_a_snapshot_published_meanwhile(spark, awkward_dir, outdated, monkeypatch):
-    refreshed = snapshot._refreshed
+    amend = snapshot._amend
 
     def overtaken(*arguments):
         snapshot.take_snapshot(tables.read_catalogue(spark, awkward_dir), outdated[1])
-        return refreshed(*arguments)
+        return amend(*arguments)
 
-    monkeypatch.setattr(snapshot, "_refreshed", overtaken)
+    monkeypatch.setattr(snapshot, "_amend", overtaken)
     with pytest.raises(ConcurrentWrite):
         snapshot.refresh_snapshot(spark, awkward_dir, *outdated)
     assert by_id(tables.open_catalogue(spark, outdated[1]).films, "title")["f7"] == "Eta"
