@@ -40,6 +40,7 @@ _OPTIONS = {
     "max_distance": {"type": int, "default": SimHash.max_distance, "help": "most bits that may differ (%(default)s)"},
     "min_repeats": {"type": int, "default": MIN_REPEATS, "help": "fewest repeats that make a run (%(default)s)"},
     "manifest": {"required": True, "help": "a folder that the manifest job wrote"},
+    "extend": {"help": "an earlier manifest, whose documents the new one covers as well"},
 }
 
 
@@ -108,9 +109,9 @@ def run_periodic_runs(docs: DataFrame, min_repeats: int) -> DataFrame:
     return with_periodic_runs(docs, min_repeats)
 
 
-def run_manifest(docs: DataFrame) -> Manifest:
+def run_manifest(docs: DataFrame, extend: str | None) -> Manifest:
     """Build the Merkle manifest of the documents, and print its root."""
-    manifest = Manifest.of(docs)
+    manifest = Manifest.load(docs.sparkSession, extend).extended(docs) if extend else Manifest.of(docs)
     print(manifest.root())
     return manifest
 
@@ -120,6 +121,11 @@ def run_verify(docs: DataFrame, manifest: str) -> DataFrame:
     return Manifest.load(docs.sparkSession, manifest).verify(docs)
 
 
+def run_missing(docs: DataFrame, manifest: str) -> DataFrame:
+    """List the documents of a manifest that the input has lost or changed."""
+    return Manifest.load(docs.sparkSession, manifest).missing(docs)
+
+
 JOBS: dict[str, Callable[..., DataFrame | Manifest]] = {
     "fingerprint": run_fingerprint,
     "encode": run_encode,
@@ -136,6 +142,7 @@ JOBS: dict[str, Callable[..., DataFrame | Manifest]] = {
     "periodic-runs": run_periodic_runs,
     "manifest": run_manifest,
     "verify": run_verify,
+    "missing": run_missing,
 }
 
 

@@ -43,9 +43,13 @@ class Manifest:
         their leaves, and each repeat of a row is a leaf of its own. Further columns are ignored, whatever their names.
         An empty table has no nodes and no root.
         """
-        with Scratch(docs.sparkSession) as scratch:
+        return cls._of_leaves(_leaves(docs))
+
+    @classmethod
+    def _of_leaves(cls, leaves: DataFrame) -> Self:
+        with Scratch(leaves.sparkSession) as scratch:
             # Structs are equal even where their fields are null.
-            leaves = scratch.keep(docs.select(F.struct("source").alias("key"), "doc_id", leaf_digest().alias("leaf")))
+            leaves = scratch.keep(leaves.select(F.struct("source").alias("key"), "doc_id", "leaf"))
             ranked = number_rows(leaves, [], ["key", "doc_id", "leaf"], "rank")
             spans = scratch.keep(ranked.groupBy("key").agg(F.min("rank").alias("first"), F.count("*").alias("size")))
             trees = scratch.keep(number_rows(spans, [], ["first"], "tree"))
@@ -65,6 +69,15 @@ class Manifest:
         for table in fields(self):
             getattr(self, table.name).write.parquet(f"{folder}/{table.name}")
 
+    def extended(self, docs: DataFrame) -> Self:
+        """What `of` gives for the documents so far together with `docs`, without a look at any earlier text.
+
+        The trees are built again from the stored leaves, so the new rows may have any ids and sources, or repeat old
+        ones. Where they follow a source's old rows, its full subtrees keep their positions in its log.
+        """
+        known = salted_join(self.entries, self.sources.select("tree", "source"), "tree")
+        return self._of_leaves(_leaves(docs).unionByName(known.select("source", "doc_id", "leaf")))
+
     def root(self) -> str | None:
         found = self.log.where(F.col("is_root") & (F.col("tree") == TOP_TREE)).first()
         return found and found.digest
@@ -87,6 +100,17 @@ class Manifest:
         folded = shown.withColumn("folded_root", folded_root(F.col("current"), F.col("proof"))).drop("current")
         return folded.withColumn("verified", (F.col("folded_root") == F.col("root")).eqNullSafe(True))
 
+    def missing(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, leaf, n_missing) for each leaf that the manifest has more often than `docs` has its row.
+
+        A proof speaks only for a row that is there, so this is what shows that a copy of the corpus is whole. A changed
+        row counts as missing, and so does each lost repeat of a row. Nulls are values like any other. Rows that the
+        manifest doesn't know and further columns are ignored, and an empty table misses everything.
+        """
+        listed, present = (rows.select("doc_id", "leaf") for rows in (self.entries, _leaves(docs)))
+        tallies = listed.withColumn("tally", F.lit(1)).unionByName(present.withColumn("tally", F.lit(-1)))
+        return tallies.groupBy("doc_id", "leaf").agg(F.sum("tally").alias("n_missing")).where("n_missing > 0")
+
     def _with_entries(self, rows: DataFrame) -> DataFrame:
         """Add (tree, index, size, leaf) to `rows` (doc_id, current)."""
         first, id_key = F.min(F.struct("tree", "index", "size", "leaf")), F.struct("doc_id").alias("id_key")
@@ -105,6 +129,10 @@ class Manifest:
         return materialise(proved.toDF("tree", "subroot", "upper"))
 
 
+def _leaves(docs: DataFrame) -> DataFrame:
+    return docs.select("source", "doc_id", leaf_digest().alias("leaf"))
+
+
 def _top_leaves(sources: DataFrame) -> DataFrame:
     shape = f"{TOP_TREE}L AS tree", f"{sources.count()}L AS size"
     return sources.selectExpr(*shape, "tree AS index", "subroot AS digest")

@@ -104,6 +104,25 @@ def test_a_stored_manifest_exposes_every_change_and_every_stranger(spark, tmp_pa
     assert [row.leaf for row in found] == [*map(leaf_of, rows[:4]), None]
 
 
+def test_an_extended_manifest_is_that_of_all_rows_and_keeps_its_full_subtrees_in_place(spark):
+    last = [(no, "text", "aa", "\U0010ffff", 4) for no in range(300)]
+    old, new = [*last[:260], *ODD_ROWS[::2]], [*ODD_ROWS, *last[260:]]
+    extended = Manifest.of(documents(spark, old)).extended(with_clashing_columns(documents(spark, new)))
+    assert extended.root() == plain_manifest(old + new)[leaf_of(last[0])]["root"]
+    log = extended.log.where(f"tree = {extended.sources.count() - 1}").orderBy("position")
+    settled = appended_one_by_one(list(map(leaf_of, last[:256])))
+    assert [node.digest for node in log.take(len(settled))] == settled
+
+
+def test_lost_rows_lost_repeats_and_changed_rows_are_missing(spark):
+    rows = [*ODD_ROWS, *[(7, "text", "aa", "web", 4)] * 3, (8, "text", "aa", "web", 4)]
+    manifest = Manifest.of(documents(spark, rows))
+    for copy in (rows, [*rows[:-1:2], (8, "Text", "aa", "web", 4), (99, None, None, None, None)], []):
+        lost = Counter(rows) - Counter(copy)
+        found = manifest.missing(with_clashing_columns(documents(spark, copy))).collect()
+        assert Counter(found) == Counter((row[0], leaf_of(row), copies) for row, copies in lost.items())
+
+
 def test_an_empty_table_has_no_root_and_verifies_nothing(spark):
     empty = Manifest.of(documents(spark, []))
     assert empty.root() is None and empty.verify(documents(spark, [])).collect() == []
