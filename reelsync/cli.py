@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +51,10 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _instant_or_now(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else parse_instant(text)
+
+
 _OPTIONS = {
     "source": {"required": True, "help": "folder of the five source tables, or of their snapshots"},
     "index": {"required": True, "help": "folder of the stored indexes"},
@@ -63,6 +67,7 @@ _OPTIONS = {
     "rewrite": {"action": "store_true", "help": "write all five tables anew, not only what has changed"},
     "incremental": {"action": "store_true", "help": "rebuild only the films changed since the marks"},
     "lookback": {"type": _hours, "default": DEFAULT_LOOKBACK, "help": "hours to read behind the marks (3)"},
+    "as_of": {"type": _instant_or_now, "help": "skip synced edits; how current the source is: now, or ISO text"},
     "all_indexes": {"action": "store_true", "help": "persons and genres as well as films"},
     "allow_empty_source": {"action": "store_true", "help": "delete even if a source table is empty"},
     "drain": {"action": "store_true", "help": "stop when the input is used up, instead of running every minute"},
@@ -140,9 +145,17 @@ def run_take_over(spark: SparkSession, copies: str, copied_at: datetime, index:
     take_over(spark, copies, index, state, copied_at)
 
 
-def run_sync(spark: SparkSession, source: str, index: str, state: str, incremental: bool, lookback: timedelta) -> None:
+def run_sync(
+    spark: SparkSession,
+    source: str,
+    index: str,
+    state: str,
+    incremental: bool,
+    lookback: timedelta,
+    as_of: datetime | None,
+) -> None:
     """Load film, person and genre documents into the stored indexes."""
-    run = sync_indexes(spark, source, index, state, incremental=incremental, lookback=lookback)
+    run = sync_indexes(spark, source, index, state, incremental=incremental, lookback=lookback, as_of=as_of)
     log.info("Synced up to %s.", {entity.name: str(mark) for entity, mark in run.marks.items()})
 
 
@@ -156,10 +169,11 @@ def run_sync_changes(
     index: str,
     state: str,
     lookback: timedelta,
+    as_of: datetime | None,
 ) -> None:
     """Extract only what the changes since the marks reach, and load that into the stored indexes."""
     source = _origin(origin, db_schema, key_ranges, member_ranges)
-    log.info("Rebuilt %d films.", sync_changes(spark, source, target, index, state, lookback).films.count())
+    log.info("Rebuilt %d films.", sync_changes(spark, source, target, index, state, lookback, as_of).films.count())
 
 
 def run_catch_up(spark: SparkSession, source: str, index: str, state: str, lookback: timedelta) -> None:
@@ -246,9 +260,11 @@ def run_push(
     state: str,
     incremental: bool,
     lookback: timedelta,
+    as_of: datetime | None,
 ) -> None:
     """Load film, person and genre documents into a search service."""
-    remote.push_documents(spark, source, _service(url, connections), state, incremental=incremental, lookback=lookback)
+    service = _service(url, connections)
+    remote.push_documents(spark, source, service, state, incremental=incremental, lookback=lookback, as_of=as_of)
     log.info("The service refused %d documents.", remote.open_rejects(spark, state).read().count())
 
 

@@ -1,7 +1,7 @@
 """The incremental load run without a snapshot: extract only what the changes reach, and sync from that."""
 
 from collections.abc import Callable, Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from reelsync.operators.changes import as_progress, high_water_marks, is_changed
 from reelsync.operators.combine import union_all
 from reelsync.operators.documents import film_documents, named_documents
 from reelsync.operators.links import Links
+from reelsync.plans.ledger import DueEdits
 from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, Entity
 from reelsync.session import run_together
 from reelsync.sources.database import Database, open_source
@@ -29,6 +30,7 @@ def sync_changes(
     index_dir: str,
     state_dir: str,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    as_of: datetime | None = None,
 ) -> Catalogue:
     """Upsert the films, persons and genres that changed since the marks, and return the extract that they came from.
 
@@ -36,6 +38,7 @@ def sync_changes(
     links of those films, and the members that those name. The source is asked for them by key, however many they
     are. Without marks the extract is the whole source, and the run a full load. The marks come from the changed rows as
     first read, so an edit made during the run is left to the next one, and they are saved after all writes.
+    With `as_of`, the moment up to which the source is current, it skips what earlier runs have synced (see `ledger`).
     """
     mark_store = MarkStore(spark, state_dir)
     indexes = {entity: open_index(spark, index_dir, entity) for entity in ENTITIES}
@@ -48,20 +51,25 @@ def sync_changes(
         rows = tables.rows(entity)
         return rows.where(is_changed(cutoffs, entity)) if are_complete(previous) else rows
 
+    due = None
     with Scratch(spark) as scratch:
         if are_complete(previous):
             reads = (partial(scratch.keep, changed_in(catalogue, entity)) for entity in ENTITIES)
             changed = dict(zip(ENTITIES, run_together(spark, reads), strict=True))
-            extract = write_catalogue(_reached_by(changed, catalogue, scratch), folder)
             first_read = catalogue.with_rows(changed)
+            marks = as_progress(high_water_marks(first_read, previous, cutoffs)).marks
+            if as_of:
+                due = DueEdits(first_read, mark_store, marks, lookback, as_of)
+                changed = {entity: rows.join(due.of(entity), "id", "left_semi") for entity, rows in changed.items()}
+            extract = write_catalogue(_reached_by(changed, catalogue, scratch), folder)
         else:
-            extract = first_read = write_catalogue(catalogue, folder)
-        marks = as_progress(high_water_marks(first_read, previous, cutoffs)).marks
+            extract = write_catalogue(catalogue, folder)
+            marks = as_progress(high_water_marks(extract, previous, cutoffs)).marks
 
     documents = {dimension: named_documents(changed_in(extract, dimension), dimension) for dimension in DIMENSIONS}
     documents[FILM] = film_documents(extract)
     run_together(spark, (partial(indexes[entity].merge, documents[entity]) for entity in ENTITIES))
-    mark_store.save(marks)
+    mark_store.save(marks, due and due.ledger)
     return extract
 
 

@@ -1,7 +1,7 @@
 """What a load run has to do, given the saved marks, and the marks that it leaves."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from reelsync.catalogue import Catalogue
 from reelsync.marks import Marks, are_complete, cutoffs_behind
 from reelsync.operators.changes import Progress, as_progress, changes_after, film_touches, high_water_marks
+from reelsync.plans.ledger import DueEdits
 from reelsync.schemas import ENTITIES, FILM, Entity
 from reelsync.session import run_together
 from reelsync.sources.mark_store import MarkStore
@@ -20,14 +21,23 @@ class SyncRun:
 
     An edit is synced by every run for as long as it is within the lookback of its table's mark. Links carry no
     timestamp, so that is what brings in those that became visible some time after the edit they were saved with.
+    Given `as_of`, the moment up to which the source is current, an incremental run syncs only the edits that are `due`.
     """
 
-    def __init__(self, catalogue: Catalogue, mark_store: MarkStore, lookback: timedelta, incremental: bool):
+    def __init__(
+        self,
+        catalogue: Catalogue,
+        mark_store: MarkStore,
+        lookback: timedelta,
+        incremental: bool,
+        as_of: datetime | None = None,
+    ):
         self._catalogue = catalogue
         self._mark_store = mark_store
         self._previous = mark_store.load()
         self._cutoffs = cutoffs_behind(self._previous, lookback)
         self.full = not incremental or not are_complete(self._previous)
+        self.due = DueEdits(catalogue, mark_store, self.marks, lookback, as_of) if as_of and not self.full else None
 
     @property
     def marks(self) -> Marks:
@@ -36,21 +46,26 @@ class SyncRun:
 
     @property
     def edited(self) -> list[Entity]:
-        """The tables that have changed rows."""
-        return [entity for entity in ENTITIES if self._progress.rows_read[entity]]
+        """The tables that have changed rows to sync."""
+        return self.due.entities if self.due else [entity for entity in ENTITIES if self._progress.rows_read[entity]]
 
     def dirty_film_ids(self, scratch: Scratch) -> DataFrame:
         """The `id` of each film that an incremental run has to rebuild if it exists.
 
         The links of a table without changes are not searched.
         """
-        changes = changes_after(self._catalogue, self._cutoffs, self.edited or [FILM], scratch=scratch)
+        entities = self.edited or [FILM]
+        if self.due:
+            changes = {entity: scratch.keep_if_large(self.due.of(entity)) for entity in entities}
+        else:
+            changes = changes_after(self._catalogue, self._cutoffs, entities, scratch=scratch)
         return film_touches(self._catalogue, changes, scratch).select("id").distinct()
 
     def write_then_save_marks(self, *writes: Callable[[], None]) -> None:
         """Do the run's writes side by side. The marks are saved only if all of them succeed."""
-        marks, *_ = run_together(self._catalogue.films.sparkSession, [lambda: self.marks, *writes])
-        self._mark_store.save(marks)
+        # The writes of an incremental run work out the marks on their way.
+        run_together(self._catalogue.films.sparkSession, [lambda: self.marks, *writes] if self.full else writes)
+        self._mark_store.save(self.marks, self.due and self.due.ledger)
 
     @cached_property
     def _progress(self) -> Progress:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from reelsync.operators.bulk_actions import catalogue_upserts, delete_actions
 from reelsync.operators.combine import union_all
 from reelsync.operators.orphans import orphans
 from reelsync.plans.progress import SyncRun
-from reelsync.schemas import ENTITIES, FILM, INT, TEXT, Entity, struct_of
+from reelsync.schemas import ENTITIES, FILM, GENRE, INT, PERSON, TEXT, Entity, struct_of
 from reelsync.sources.commits import retry_on_conflict
 from reelsync.sources.files import unique_name
 from reelsync.sources.keyed_table import KeyedTable
@@ -38,20 +38,31 @@ def push_documents(
     *,
     incremental: bool = False,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Send film documents, all or the changed ones, and every person and genre. Returns the outcome of each write.
 
     The marks advance only after every request was answered in full and the refused documents were stored. The next
-    run offers those again. A failed request raises and leaves the marks alone.
+    run offers those again. A failed request raises and leaves the marks alone. With `as_of`, the moment up to which
+    the source is current, an incremental run sends only the films, persons and genres with edits due (see `ledger`).
     """
     mark_store = MarkStore(spark, state_dir)
     catalogue = open_catalogue(spark, source)
-    run = SyncRun(catalogue, mark_store, lookback, incremental)
+    run = SyncRun(catalogue, mark_store, lookback, incremental, as_of)
+
+    def with_refused(entity: Entity, ids: DataFrame) -> DataFrame:
+        refused = open_rejects(spark, state_dir).read().where(F.col("index_name") == entity.index_name)
+        return ids.select("id").unionByName(refused.select("id"))
+
+    def to_send(dimension: Entity, scratch: Scratch) -> DataFrame:
+        if not run.due:
+            return catalogue.rows(dimension)
+        return catalogue.rows_of(dimension, with_refused(dimension, run.due.of(dimension)), scratch)
+
     with Scratch(spark) as scratch:
         if not run.full:
-            refused = open_rejects(spark, state_dir).read().where(F.col("index_name") == FILM.index_name).select("id")
-            dirty = catalogue.for_films(run.dirty_film_ids(scratch).unionByName(refused), scratch)
-            catalogue = replace(dirty, persons=catalogue.persons, genres=catalogue.genres)
+            dirty = catalogue.for_films(with_refused(FILM, run.dirty_film_ids(scratch)), scratch)
+            catalogue = replace(dirty, persons=to_send(PERSON, scratch), genres=to_send(GENRE, scratch))
         outcomes = _deliver(service, catalogue_upserts(catalogue), state_dir)
     run.write_then_save_marks(lambda: _store_rejects(outcomes, state_dir, replacing=F.col("action") == "index"))
     return outcomes

@@ -33,17 +33,20 @@ def sync_indexes(
     *,
     incremental: bool = False,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    as_of: datetime | None = None,
 ) -> SyncRun:
     """Upsert film, person and genre documents into the stored indexes. Nothing is deleted.
 
     An incremental run rebuilds only the films that changed, themselves or through a person or genre. From a snapshot
     it reads only their links. Editing a link moves no timestamp, so schedule a full run as well, or run the stream.
+    With `as_of`, the moment up to which the source is current, it skips what earlier runs have synced (see `ledger`),
+    and of the persons and genres upserts only the edited ones. Without it, all of those are compared with their index.
     """
     mark_store = MarkStore(spark, state_dir)
     indexes = {entity: open_index(spark, index_dir, entity) for entity in ENTITIES}
     catalogue = open_catalogue(spark, source)
-    run = SyncRun(catalogue, mark_store, lookback, incremental)
-    refreshes = [partial(refresh_dimension, indexes[entity], catalogue.rows(entity), entity) for entity in DIMENSIONS]
+    run = SyncRun(catalogue, mark_store, lookback, incremental, as_of)
+    refreshes = [partial(_sync_dimension, indexes[entity], catalogue, run, entity) for entity in DIMENSIONS]
     run.write_then_save_marks(partial(_sync_films, indexes[FILM], catalogue, run), *refreshes)
     return run
 
@@ -59,6 +62,14 @@ def _sync_films(index: KeyedTable, catalogue: Catalogue, run: SyncRun) -> None:
             rebuild_films(index, catalogue, run.dirty_film_ids(scratch))
 
 
+def _sync_dimension(index: KeyedTable, catalogue: Catalogue, run: SyncRun, dimension: Entity) -> None:
+    if not run.due:
+        refresh_dimension(index, catalogue.rows(dimension), dimension)
+    elif dimension in run.edited:
+        with Scratch(index.spark) as scratch:
+            index.merge(named_documents(catalogue.rows_of(dimension, run.due.of(dimension), scratch), dimension))
+
+
 def rebuild_films(index: KeyedTable, catalogue: Catalogue, ids: DataFrame) -> None:
     """Upsert a fresh document, from all its links, for each existing film in `ids`."""
     with Scratch(index.spark) as scratch:

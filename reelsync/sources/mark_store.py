@@ -11,13 +11,20 @@ class MarkStore:
     """Keeps the marks of all tables in one commit, so that they advance together or not at all."""
 
     def __init__(self, spark: SparkSession, state_dir: str):
-        self._commits = CommitLog(spark, f"{state_dir}/marks")
+        self.location = f"{state_dir}/marks"
+        self._commits = CommitLog(spark, self.location)
+
+    @property
+    def ledger(self) -> str | None:
+        """The folder of `location` that lists the edits already synced, if one was saved with the marks."""
+        return self._commits.head.get("ledger")
 
     def load(self) -> Marks:
         """The saved marks; none if the state is missing or empty."""
         saved = {name: text and parse_instant(text) for name, text in self._commits.head.get("marks", {}).items()}
         return {entity: saved[entity.source.name] for entity in ENTITIES if entity.source.name in saved}
 
-    def save(self, marks: Marks) -> None:
+    def save(self, marks: Marks, ledger: str | None = None) -> None:
+        """Without a `ledger`, the last one lapses, since the index that it speaks for may have been replaced."""
         texts = {entity.source.name: mark and mark.isoformat() for entity, mark in marks.items()}
-        self._commits.commit({"marks": texts})
+        self._commits.commit({"marks": texts} | ({"ledger": ledger} if ledger else {}))

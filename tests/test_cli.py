@@ -38,6 +38,7 @@ def test_every_job_has_help(job, capsys):
     ("lines", "statement"),
     [
         (["sync --source DATA --index INDEX --state STATE --incremental --lookback 3"], sync_sql.SYNC_INCREMENTAL),
+        (["sync --source DATA --index INDEX --state STATE --incremental --as-of now"] * 2, sync_sql.SYNC_INCREMENTAL),
         (["catch-up --source DATA --index INDEX --state STATE"], sync_sql.SYNC_INCREMENTAL),
         (["reconcile --source DATA --index INDEX --all-indexes"], indexes_sql.RECONCILE_DELETES),
         (["restore --logs DATA --index INDEX --copied-at 2024-06-01T03:00Z"], indexes_sql.INDEX_RESTORE),
@@ -47,7 +48,7 @@ def test_every_job_has_help(job, capsys):
             documents_sql.FILM_DOCUMENTS,
         ),
     ],
-    ids=["sync", "catch-up", "reconcile", "restore", "stream", "backfill and repair"],
+    ids=["sync", "sync with a ledger", "catch-up", "reconcile", "restore", "stream", "backfill and repair"],
 )
 def test_jobs_on_a_taken_over_index(run, read_index, awkward_dir, lines, statement):
     run("take-over --copies DATA --copied-at 2024-06-01T06:00 --index INDEX --state STATE")

@@ -67,12 +67,12 @@ def awkward_snapshot(spark, awkward_dir, tmp_path_factory) -> str:
     return target
 
 
-def run_job(job: str, source: str, workspace: Workspace, logs: str | None = None) -> None:
+def run_job(job: str, source: str, workspace: Workspace, logs: str | None = None, **options) -> None:
     spark, folders = workspace.spark, (workspace.index_dir, workspace.state_dir)
     if job == "incremental":
-        sync_indexes(spark, source, *folders, incremental=True)
+        sync_indexes(spark, source, *folders, incremental=True, **options)
     elif job == "from changes":
-        sync_changes(spark, source, workspace.output, *folders)
+        sync_changes(spark, source, workspace.output, *folders, **options)
     elif job == "catch-up":
         catch_up(spark, source, *folders)
     else:
@@ -140,6 +140,17 @@ def test_the_links_read_follow_the_dirty_films(spark, large_snapshot, job, day,
     assert_same(workspace.read_index(FILM), film_documents(unsorted.for_films(edited)))
 
 
+@pytest.mark.parametrize("job", ["incremental", "from changes"])
+def test_with_a_ledger_a_run_after_no_new_edit_reads_no_link_and_no_person(spark, large_snapshot, job):
+    workspace = Workspace(spark)
+    MarkStore(spark, workspace.state_dir).save(dict.fromkeys(ENTITIES, awkward.june(4)))
+    run_job(job, large_snapshot, workspace, as_of=awkward.june(4, "12:01"))
+    with counting_rows_read(spark, large_snapshot) as read:
+        run_job(job, large_snapshot, workspace, as_of=awkward.june(4, "12:02"))
+    assert 0 < read.total() == read[FILMS.name] <= 2 * 200 * clustered.PAGE_ROWS
+    assert workspace.read_index(FILM).count() == 200
+
+
 @pytest.mark.parametrize(
     ("job", "entity", "written"), [("stream", FILM, 1), ("stream", PERSON, 10), ("dimension stream", PERSON, 1)]
 )
