@@ -21,9 +21,9 @@ def catch_up(
 ) -> DataFrame:
     """For each UTC day with changes, oldest first, store the films affected in the index, and then the marks.
 
-    The documents of all queued films are built once, so the passes over the links do not grow with the days. The film
-    index ends as after one incremental run. After a stop it goes on from the last saved marks. Returns one
-    (run_day, changed_rows, rebuilt, inserted, index_size) row per run.
+    The documents of all queued films are built once and filed by day, so the passes over the links do not grow with the
+    days, and each run reads only its own documents. The film index ends as after one incremental run. After a stop it
+    goes on from the last saved marks. Returns one (run_day, changed_rows, rebuilt, inserted, index_size) row per run.
     """
     mark_store = MarkStore(spark, state_dir)
     marks = mark_store.load()
@@ -39,9 +39,10 @@ def catch_up(
         touched = film_touches(catalogue, changes, scratch).select("id", run_day).distinct()
         queue = scratch.keep(touched.join(catalogue.films.select("id"), "id"))
         runs = materialise(_runs(all_changed_rows(catalogue, cutoffs).select("*", run_day), queue, index.read()))
-        documents = scratch.keep(film_documents(catalogue.for_films(queue.select("id").distinct(), scratch)))
+        documents = film_documents(catalogue.for_films(queue.select("id").distinct(), scratch))
+        by_day = scratch.keep(documents.join(queue, "id"), partition_by="run_day")
         for run in sorted(runs.select("run_day", "reached").collect()):
-            index.merge(documents.join(queue.where(F.col("run_day") == run.run_day), "id", "left_semi"))
+            index.merge(by_day.where(F.col("run_day") == run.run_day))
             marks = _advanced(marks, run.reached.asDict())
             mark_store.save(marks)
     return runs.drop("reached")

@@ -62,10 +62,13 @@ class Scratch:
         self._spark = spark
         self._folder = NewFolder(spark, _scratch_root(spark), "scratch")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and return them as a table with no lineage and a known size."""
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute `rows` once and return them as a table with no lineage and a known size.
+
+        A filter on the column `partition_by` then reads only the files of the values that it asks for.
+        """
         path = f"{self._folder.path}/{unique_name('table')}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_all(self, parts: Iterable[DataFrame], at_once: int = 4) -> DataFrame:

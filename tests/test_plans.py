@@ -12,6 +12,7 @@ from reelsync.plans.sync import sync_indexes
 from reelsync.queries import audits, changes, documents, estimates
 from reelsync.schemas import BULK_CALLS, CREDITS, ENTITIES
 from reelsync.session import temporary_settings
+from reelsync.sources.keyed_table import KeyedTable
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import materialise
 from reelsync.sources.tables import read_catalogue, read_table
@@ -76,6 +77,17 @@ def test_passes_over_the_credits_with_hot_films(spark, awkward_dir, hot_films, n
     assert scans[CREDITS.name] == passes
 
 
+def test_each_day_of_a_catch_up_reads_only_its_own_documents_and_shuffles_none(spark, awkward_dir, monkeypatch):
+    stored = []
+    monkeypatch.setattr(KeyedTable, "merge", lambda _, upserts: stored.append((plan_of(upserts), upserts.count())))
+    runs = sorted(QUERIES["sync_catch_up"](spark, awkward_dir).collect())
+    assert len(runs) > 1
+    for run, (plan, count) in zip(runs, stored, strict=True):
+        assert count == run.rebuilt
+        assert "Exchange" not in operators(plan)
+        assert re.search(rf"PartitionFilters: .*run_day#\d+ = {run.run_day}", plan)
+
+
 def test_a_snapshot_brings_its_estimate_of_the_hot_keys(spark, awkward_dir, workspace, hot_films):
     take_snapshot(read_catalogue(spark, awkward_dir), workspace.output)
     with counting_scans(spark) as scans:
