sync_from_changes: do each step of the extract once

Symptom: sync_from_changes read the links that it had extracted six times over, and wrote them twice.
Evidence: Each lookup computed its keys once to count them and again to store them, and the film keys were made for each link table. Found rows went to scratch and were then copied to the extract, whose hot keys were estimated anew.
Fix: A set of keys is computed once and shared by its lookups, found rows go straight to the extract, and the extract reuses the source's hot key estimate where one was made and shows no hot film.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 736 s, shuffle 4.10 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.78 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 241 -> 241 MB; at 6 GB of input CPU 3645 -> 2045 s, shuffle 24.65 -> 23.27 GB, spill 0.00 -> 0.00 GB, read 28.38 -> 22.51 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1020 -> 812 s, shuffle 4.14 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 3.73 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -24,7 +24,7 @@ from reelsync.schemas import (
     Table,
 )
 from reelsync.session import run_together
-from reelsync.sources.lookup import Lookup, UnsortedTable
+from reelsync.sources.lookup import KeySet, Lookup, UnsortedTable
 from reelsync.sources.scratch import Scratch, is_small
 
 
@@ -81,16 +81,24 @@ class Catalogue:
         credits, genre_links = self.credits.with_hot_keys(of_credits), self.genre_links.with_hot_keys(of_genre_links)
         return replace(self, credits=credits, genre_links=genre_links)
 
-    def rows_of(self, entity: Entity, ids: DataFrame, scratch: Scratch) -> DataFrame:
-        """The films, persons or genres whose `id` is in `ids`, a set of any size, written to `scratch`."""
-        return self._lookup(entity.source, "id").rows_of(ids.select("id"), scratch)
+    def with_hot_keys_of(self, whole: Self) -> Self:
+        """The same tables, taken from `whole`, with those of its estimates that spare them a pass of their own."""
+        credits, genre_links = (self.links(member).as_part_of(whole.links(member)) for member in DIMENSIONS)
+        return replace(self, credits=credits, genre_links=genre_links)
+
+    def rows_of(self, entity: Entity, ids: DataFrame | KeySet, scratch: Scratch, *, keep: bool = True) -> DataFrame:
+        """The films, persons or genres whose `id` is in `ids`, a set of any size, written to `scratch` if `keep`."""
+        return self._lookup(entity.source, "id").rows_of(_key_set(ids, scratch), scratch, keep=keep)
 
-    def links_of(self, dimension: Entity, end: Entity, ids: DataFrame, scratch: Scratch) -> Links:
+    def links_of(
+        self, dimension: Entity, end: Entity, ids: DataFrame | KeySet, scratch: Scratch, *, keep: bool = True
+    ) -> Links:
         """The credits or genre links that have one of `ids` at one `end`: that of the film, or of the `dimension`."""
         table, links = LINK_TABLES[dimension], self.links(dimension)
         film_key, member_key = KEY_COLUMNS[table]
         column, hot = (film_key, links.hot_roots) if end == FILM else (member_key, links.hot_members)
-        return Links.of(self._lookup(table, column).rows_of(ids.select("id"), scratch, hot), *table.schema.names)
+        found = self._lookup(table, column).rows_of(_key_set(ids, scratch), scratch, hot, keep=keep)
+        return Links.of(found, *table.schema.names)
 
     def links_to(self, dimension: Entity, members: DataFrame, scratch: Scratch | None = None) -> Links:
         """The links of some persons or genres, each with the columns of the rows of `members` that have its `id`."""
@@ -130,3 +138,7 @@ class Catalogue:
 
     def _lookup(self, table: Table, column: str) -> Lookup:
         return self.lookups.get((table, column)) or UnsortedTable(self.tables()[table], column)
+
+
+def _key_set(ids: DataFrame | KeySet, scratch: Scratch) -> KeySet:
+    return ids if isinstance(ids, KeySet) else KeySet.of(ids.select("id"), scratch)

@@ -43,6 +43,16 @@ class Links:
     def with_hot_keys(self, known: Sequence[Pieces]) -> Self:
         return type(self)(self.rows, *HotKeys.of_each(self.rows, _KEYS, known))
 
+    def as_part_of(self, whole: Self) -> Self:
+        """These links with the estimate that `whole` has made already: a part has no hot key that the whole lacks.
+
+        A hot root costs the fold a shuffle, so if `whole` has one, the part still finds out whether it does too.
+        """
+        if not whole.hot_roots.is_estimated or whole.hot_roots.any_but_null:
+            return self
+        roots, members = (HotKeys(self.rows, estimate=pieces.copy, stale=True) for pieces in whole.hot_keys())
+        return type(self)(self.rows, roots, members)
+
     def with_rows(self, rows: DataFrame) -> Self:
         return replace(self, rows=rows)
 

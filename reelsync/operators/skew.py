@@ -58,6 +58,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
+    @property
+    def is_estimated(self) -> bool:
+        """Whether `pieces` has been used, and so costs no further job."""
+        return "pieces" in vars(self)
+
     @property
     def any_but_null(self) -> bool:
         return any(key != _HASH_OF_NULL for key in self.pieces)

@@ -13,14 +13,15 @@ from reelsync.operators.combine import union_all
 from reelsync.operators.documents import film_documents, named_documents
 from reelsync.operators.links import Links
 from reelsync.plans.ledger import DueEdits
-from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, Entity
+from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, FILMS, LINK_TABLES, Entity
 from reelsync.session import run_together
 from reelsync.sources.database import Database, open_source
 from reelsync.sources.files import unique_name
 from reelsync.sources.indexes import open_index
+from reelsync.sources.lookup import KeySet
 from reelsync.sources.mark_store import MarkStore
 from reelsync.sources.scratch import Scratch
-from reelsync.sources.tables import write_catalogue
+from reelsync.sources.tables import table_path, write_catalogue, write_table
 
 
 def sync_changes(
@@ -61,7 +62,9 @@ def sync_changes(
             if as_of:
                 due = DueEdits(first_read, mark_store, marks, lookback, as_of)
                 changed = {entity: rows.join(due.of(entity), "id", "left_semi") for entity, rows in changed.items()}
-            extract = write_catalogue(_reached_by(changed, catalogue, scratch), folder)
+            reached = _reached_by(changed, catalogue, folder, scratch)
+            extract = write_catalogue(reached, folder, written=(FILMS, *LINK_TABLES.values()))
+            extract = extract.with_hot_keys_of(catalogue)
         else:
             extract = write_catalogue(catalogue, folder)
             marks = as_progress(high_water_marks(extract, previous, cutoffs)).marks
@@ -73,23 +76,31 @@ def sync_changes(
     return extract
 
 
-def _reached_by(changed: Mapping[Entity, DataFrame], catalogue: Catalogue, scratch: Scratch) -> Catalogue:
-    """The changed rows and what they lead to, for which the source is asked by key."""
+def _reached_by(changed: Mapping[Entity, DataFrame], catalogue: Catalogue, folder: str, scratch: Scratch) -> Catalogue:
+    """The changed rows and what they lead to, for which the source is asked by key.
+
+    The films and their links are written straight to `folder`, and the keys of the next step are read from there. The
+    persons and genres are left for the caller to write.
+    """
 
     def changed_or_among(entity: Entity, ids: DataFrame) -> DataFrame:
         unchanged = ids.distinct().join(changed[entity], "id", "left_anti")
-        return changed[entity].unionByName(catalogue.rows_of(entity, unchanged, scratch))
+        return changed[entity].unionByName(catalogue.rows_of(entity, unchanged, scratch, keep=False))
 
     def film_ids(dimension: Entity) -> DataFrame:
-        return catalogue.links_of(dimension, dimension, changed[dimension], scratch).rows.selectExpr("root_id AS id")
+        links = catalogue.links_of(dimension, dimension, changed[dimension], scratch, keep=False)
+        return links.rows.selectExpr("root_id AS id")
 
     def links_and_members(dimension: Entity) -> tuple[Links, DataFrame]:
-        links = catalogue.links_of(dimension, FILM, films, scratch)
+        table = LINK_TABLES[dimension]
+        found = catalogue.links_of(dimension, FILM, dirty, scratch, keep=False).as_table(*table.schema.names)
+        links = Links.of(write_table(found, table_path(folder, table)), *table.schema.names)
         return links, changed_or_among(dimension, links.member_ids())
 
     def for_both(step: Callable[[Entity], object]) -> list:
         return run_together(catalogue.films.sparkSession, (partial(step, dimension) for dimension in DIMENSIONS))
 
-    films = changed_or_among(FILM, union_all(for_both(film_ids)))
+    films = write_table(changed_or_among(FILM, union_all(for_both(film_ids))), table_path(folder, FILMS))
+    dirty = KeySet.of(films.select("id"), scratch)
     (credits, persons), (genre_links, genres) = for_both(links_and_members)
     return Catalogue(films, persons, genres, credits, genre_links)

@@ -11,13 +11,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from math import ceil
-from typing import TypeVar
+from typing import Self, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.operators.skew import HotKeys, salted_join
-from reelsync.sources.scratch import Scratch
+from reelsync.sources.scratch import Scratch, is_small
 
 KEYS_PER_BATCH = 8_192
 
@@ -26,30 +26,59 @@ _NEEDS_NO_QUOTING = re.compile(rb"[\w-]*")
 Item = TypeVar("Item")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct, non-null keys in the column `id`, worked out once for any number of lookups.
+
+    If they fit one batch they are `listed`, in rising order. If not, `extent` is their count, least and greatest.
+    """
+
+    ids: DataFrame
+    listed: Sequence[bytes] | None = None
+    extent: tuple[int, bytes, bytes] | None = None
+
+    @classmethod
+    def of(cls, keys: DataFrame, scratch: Scratch) -> Self:
+        """The keys in the one column of `keys`, whatever repeats and nulls that holds. Large input is read once."""
+        ids = keys.toDF("id").dropna().distinct()
+        if is_small(ids) and (listed := _as_one_batch(ids)) is not None:
+            return cls(ids, listed)
+        return cls.of_stored(scratch.keep(ids))
+
+    @classmethod
+    def of_stored(cls, ids: DataFrame) -> Self:
+        """The keys in a written table of distinct, non-null `id`s."""
+        if (listed := _as_one_batch(ids)) is not None:
+            return cls(ids, listed)
+        return cls(ids, extent=tuple(_as_bytes(ids).agg(F.count("*"), F.min("key"), F.max("key")).first()))
+
+
 class Lookup(ABC):
     """A table, and a text column by which its rows can be asked for."""
 
     column: str
 
-    def rows_of(self, keys: DataFrame, scratch: Scratch, hot: HotKeys | None = None) -> DataFrame:
+    def rows_of(
+        self, keys: DataFrame | KeySet, scratch: Scratch, hot: HotKeys | None = None, *, keep: bool = True
+    ) -> DataFrame:
         """Each row whose key is in the one column of `keys`, once, whatever repeats and nulls that holds.
 
-        The rows are written to `scratch`, so the table is asked once and Spark knows how many they are. Unless the
-        column is unique, pass its `hot` keys.
+        The rows are written to `scratch`, so the table is asked once and Spark knows how many they are. A caller that
+        reads them only once can turn `keep` off. Unless the column is unique, pass its `hot` keys.
         """
-        keys = keys.toDF(self.column).dropna().distinct()
-        as_bytes = F.col(self.column).cast("binary").alias("key")
-        leading = keys.select(as_bytes).take(KEYS_PER_BATCH + 1)
-        if len(leading) <= KEYS_PER_BATCH:
-            return scratch.keep(self._listed(sorted(key for (key,) in leading)))
-        keys = scratch.keep(keys)
-        count, low, high = keys.agg(F.count("*"), F.min(as_bytes), F.max(as_bytes)).first()
-        if (stretch := self._in_one_pass(count, low, high)) is not None:
+        keys = keys if isinstance(keys, KeySet) else KeySet.of(keys, scratch)
+        if keys.listed is not None:
+            found = self._listed(keys.listed)
+        elif (stretch := self._in_one_pass(*keys.extent)) is not None:
             hot = HotKeys(stretch, estimate=dict) if hot is None else hot
-            return scratch.keep(salted_join(stretch, keys, self.column, "left_semi", hot).select(stretch.columns))
-        in_order = keys.select(as_bytes).repartitionByRange(ceil(count / KEYS_PER_BATCH), "key")
-        streamed = (key for (key,) in in_order.sortWithinPartitions("key").toLocalIterator())
-        return scratch.keep_all(map(self._listed, in_batches(streamed, KEYS_PER_BATCH)))
+            wanted = keys.ids.toDF(self.column)
+            found = salted_join(stretch, wanted, self.column, "left_semi", hot).select(stretch.columns)
+        else:
+            count, _, _ = keys.extent
+            in_order = _as_bytes(keys.ids).repartitionByRange(ceil(count / KEYS_PER_BATCH), "key")
+            streamed = (key for (key,) in in_order.sortWithinPartitions("key").toLocalIterator())
+            return scratch.keep_all(map(self._listed, in_batches(streamed, KEYS_PER_BATCH)))
+        return scratch.keep(found) if keep else found
 
     def pays_for(self, count: int) -> bool:
         """Whether this many scattered keys are better looked up than joined with the whole table."""
@@ -93,10 +122,13 @@ class AmendedTable(Lookup):
     def column(self) -> str:
         return self.old.column
 
-    def rows_of(self, keys: DataFrame, scratch: Scratch, hot: HotKeys | None = None) -> DataFrame:
+    def rows_of(
+        self, keys: DataFrame | KeySet, scratch: Scratch, hot: HotKeys | None = None, *, keep: bool = True
+    ) -> DataFrame:
         found = super().rows_of(keys, scratch, hot)
         old, new = (found.where(F.col("_is_new") == is_new).drop("_is_new") for is_new in (False, True))
-        return scratch.keep_if_large(new.unionByName(self.kept(old)))
+        amended = new.unionByName(self.kept(old))
+        return scratch.keep_if_large(amended) if keep else amended
 
     def pays_for(self, count: int) -> bool:
         return self.old.pays_for(count)
@@ -127,6 +159,15 @@ def in_batches(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
     return iter(lambda: list(islice(items, size)), [])
 
 
+def _as_bytes(ids: DataFrame) -> DataFrame:
+    return ids.select(F.col("id").cast("binary").alias("key"))
+
+
+def _as_one_batch(ids: DataFrame) -> list[bytes] | None:
+    leading = _as_bytes(ids).take(KEYS_PER_BATCH + 1)
+    return sorted(key for (key,) in leading) if len(leading) <= KEYS_PER_BATCH else None
+
+
 def _literal(key: bytes) -> str:
     """Any other key than a plain one goes in hexadecimal, so that nothing in it can be read as SQL."""
     return f"'{key.decode()}'" if _NEEDS_NO_QUOTING.fullmatch(key) else f"CAST(X'{key.hex()}' AS STRING)"

@@ -1,6 +1,6 @@
 """Folders of Parquet tables, each named `<table>.parquet` and read with its declared schema."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -42,9 +42,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_catalogue(catalogue: Catalogue, folder: str) -> Catalogue:
-    """Write the five tables side by side, and return them as written."""
-    copies = [partial(write_table, rows, table_path(folder, table)) for table, rows in catalogue.tables().items()]
+def write_catalogue(catalogue: Catalogue, folder: str, written: Collection[Table] = ()) -> Catalogue:
+    """Write the five tables side by side, except those that are `written` there already, and return them as written."""
+
+    def write(table: Table, rows: DataFrame) -> DataFrame:
+        return rows if table in written else write_table(rows, table_path(folder, table))
+
+    copies = [partial(write, table, rows) for table, rows in catalogue.tables().items()]
     return Catalogue.of(*run_together(catalogue.films.sparkSession, copies))
 
 
