@@ -24,7 +24,7 @@ from reelsync.schemas import (
     Table,
 )
 from reelsync.session import run_together
-from reelsync.sources.lookup import KeySet, Lookup, UnsortedTable
+from reelsync.sources.lookup import KeySet, Lookup, UnsortedTable, rows_with_any
 from reelsync.sources.scratch import Scratch, is_small
 
 
@@ -91,9 +91,22 @@ class Catalogue:
         return self._lookup(entity.source, "id").rows_of(_key_set(ids, scratch), scratch, keep=keep)
 
     def links_of(
-        self, dimension: Entity, end: Entity, ids: DataFrame | KeySet, scratch: Scratch, *, keep: bool = True
+        self,
+        dimension: Entity,
+        end: Entity,
+        ids: DataFrame | KeySet,
+        scratch: Scratch,
+        *,
+        other_ids: DataFrame | KeySet | None = None,
+        keep: bool = True,
     ) -> Links:
-        """The credits or genre links that have one of `ids` at one `end`: that of the film, or of the `dimension`."""
+        """The credits or genre links that have one of `ids` at one `end`: that of the film, or of the `dimension`.
+
+        With `other_ids`, also those that have one of these at their other end. A link that has both comes once.
+        """
+        if other_ids is not None:
+            films, members = (ids, other_ids) if end == FILM else (other_ids, ids)
+            return self._links_of_either(dimension, _key_set(films, scratch), _key_set(members, scratch), scratch, keep)
         table, links = LINK_TABLES[dimension], self.links(dimension)
         film_key, member_key = KEY_COLUMNS[table]
         column, hot = (film_key, links.hot_roots) if end == FILM else (member_key, links.hot_members)
@@ -126,6 +139,20 @@ class Catalogue:
         films = self.films.join(ids, "id", "left_semi")
         return type(self)(films, self.persons, self.genres, narrowed(self.credits), narrowed(self.genre_links))
 
+    def _links_of_either(
+        self, dimension: Entity, films: KeySet, members: KeySet, scratch: Scratch, keep: bool
+    ) -> Links:
+        if self.lookups:
+            of_films = self.links_of(dimension, FILM, films, scratch)
+            of_members = self.links_of(dimension, dimension, members, scratch)
+            return of_films.union(of_members.join_roots(films.ids, "left_anti"))
+        # In a plain folder, a lookup by each end would be a pass of its own.
+        table, links = LINK_TABLES[dimension], self.links(dimension)
+        film_key, member_key = KEY_COLUMNS[table]
+        wanted = {member_key: (members, links.hot_members), film_key: (films, links.hot_roots)}
+        found = rows_with_any(links.as_table(*table.schema.names), wanted)
+        return Links.of(scratch.keep(found) if keep else found, *table.schema.names)
+
     def _looked_up(self, film_ids: DataFrame, scratch: Scratch) -> Self:
         def links_and_members(dimension: Entity) -> tuple[Links, DataFrame]:
             links = self.links_of(dimension, FILM, film_ids, scratch)

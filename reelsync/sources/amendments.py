@@ -15,7 +15,7 @@ from reelsync.catalogue import Catalogue
 from reelsync.operators.links import Links
 from reelsync.schemas import DIMENSIONS, ENTITIES, FILM, LINK_TABLES, Entity
 from reelsync.session import run_together
-from reelsync.sources.lookup import AmendedTable
+from reelsync.sources.lookup import AmendedTable, KeySet
 from reelsync.sources.scratch import Scratch
 
 
@@ -32,16 +32,20 @@ class Amendment:
 
     @classmethod
     def fetched(cls, source: Catalogue, named: Mapping[Entity, DataFrame], scratch: Scratch) -> Self:
-        """What `source` now has for the named ids. It is asked for them by key, once, and for nothing else."""
+        """What `source` now has for the named ids. It is asked for them by key, once, and for nothing else.
+
+        The ids are read more than once, so give it written tables.
+        """
+        spark = source.films.sparkSession
+        reads = (partial(KeySet.of_stored, named[entity].dropna()) for entity in ENTITIES)
+        keys = dict(zip(ENTITIES, run_together(spark, reads), strict=True))
 
         def links(dimension: Entity) -> Links:
-            of_films = source.links_of(dimension, FILM, named[FILM], scratch)
-            of_members = source.links_of(dimension, dimension, named[dimension], scratch)
-            return of_films.union(of_members.join_roots(named[FILM], "left_anti"))
+            return source.links_of(dimension, FILM, keys[FILM], scratch, other_ids=keys[dimension])
 
-        steps = [partial(source.rows_of, entity, named[entity], scratch) for entity in ENTITIES]
+        steps = [partial(source.rows_of, entity, keys[entity], scratch) for entity in ENTITIES]
         steps += [partial(links, dimension) for dimension in DIMENSIONS]
-        return cls(named, Catalogue(*run_together(source.films.sparkSession, steps)))
+        return cls(named, Catalogue(*run_together(spark, steps)))
 
     def after(self, earlier: Self) -> Self:
         """One amendment that does what `earlier` and then this one do."""

@@ -7,10 +7,12 @@ the table, and only a few batches are in Spark's driver at a time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 from math import ceil
+from operator import or_
 from typing import Self, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +54,13 @@ class KeySet:
             return cls(ids, listed)
         return cls(ids, extent=tuple(_as_bytes(ids).agg(F.count("*"), F.min("key"), F.max("key")).first()))
 
+    def may_hold(self, column: str) -> Column:
+        """Whether the text in a column is among the keys if they are listed, and else within their extent."""
+        if self.listed is not None:
+            return is_among(column, [self.listed] if self.listed else [])
+        _, low, high = self.extent
+        return is_between(column, low, high)
+
 
 class Lookup(ABC):
     """A table, and a text column by which its rows can be asked for."""
@@ -145,6 +154,21 @@ class AmendedTable(Lookup):
         return old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
 
 
+def rows_with_any(rows: DataFrame, wanted: Mapping[str, tuple[KeySet, HotKeys]]) -> DataFrame:
+    """Each row that has a wanted key in any of several columns, once, from one pass over `rows`.
+
+    `wanted` has the keys for each column, and that column's hot keys. Only keys that are too many to list need a join.
+    """
+    tests = {column: keys.may_hold(column) for column, (keys, _) in wanted.items()}
+    found = rows.where(reduce(or_, tests.values()))
+    for column, (keys, hot) in wanted.items():
+        if keys.listed is None:
+            flag = f"_has_{column}"
+            flagged, tests[column] = keys.ids.toDF(column).withColumn(flag, F.lit(True)), F.col(flag)
+            found = salted_join(found, flagged, column, "left", hot).where(reduce(or_, tests.values()))
+    return found.select(rows.columns)
+
+
 def is_among(column: str, lists: Iterable[Sequence[bytes]]) -> Column:
     """Whether the text is in one of the lists. It is built as SQL, since `isin` calls the JVM once for each value."""
     return F.expr(" OR ".join(f"`{column}` IN ({', '.join(map(_literal, keys))})" for keys in lists) or "false")
