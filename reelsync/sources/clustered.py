@@ -9,14 +9,16 @@ import json
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelsync.sources.files import Folder
+from reelsync.session import run_together
+from reelsync.sources.files import Folder, open_parquet
 from reelsync.sources.lookup import Lookup, in_batches, is_among, is_between
 
 RANGES_FILE = "_key_ranges.json"
@@ -29,6 +31,7 @@ MAX_LISTED_KEYS = 4_000_000
 # Spark hands Parquet each value of a list up to the length in this setting, but only the bounds of a longer one.
 _LIST_LENGTH_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 _KEYS_PER_LIST = 256
+_FOOTERS_AT_ONCE = 8
 
 
 class FileRange(NamedTuple):
@@ -54,12 +57,39 @@ def write_clustered(rows: DataFrame, path: str, *order: str) -> DataFrame:
     }
     ranged.drop("_origin").sortWithinPartitions(*order).write.options(**layout).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    bounds = (F.lower(F.hex(bound(order[0]))) for bound in (F.min, F.max))
-    ranges = written.groupBy("_metadata.file_name").agg(*bounds, F.count("*")).toDF(*FileRange._fields).dropna()
-    Folder(rows.sparkSession, path).create_text(RANGES_FILE, json.dumps(sorted(ranges.collect())))
+    Folder(rows.sparkSession, path).create_text(RANGES_FILE, json.dumps(sorted(_file_ranges(written, order[0]))))
     return written
 
 
+def _file_ranges(written: DataFrame, column: str) -> list[FileRange]:
+    """The range of each file that holds a key. Only the files whose footer doesn't tell it are scanned."""
+    spark, files = written.sparkSession, written.inputFiles()
+    told = run_together(spark, (partial(_range_in_footer, spark, file, column) for file in files), _FOOTERS_AT_ONCE)
+    ranges = [found for found in told if found]
+    if untold := [basename(file) for file, found in zip(files, told, strict=True) if not found]:
+        by_file = written.where(F.col("_metadata.file_name").isin(untold)).groupBy("_metadata.file_name")
+        bounds = (F.lower(F.hex(bound(column))) for bound in (F.min, F.max))
+        ranges += map(FileRange._make, by_file.agg(*bounds, F.count("*")).toDF(*FileRange._fields).dropna().collect())
+    return ranges
+
+
+def _range_in_footer(spark: SparkSession, uri: str, column: str) -> FileRange | None:
+    """A sorted file's range, from its outer row groups. Parquet notes no bounds for nulls or for very long keys."""
+
+    def statistics(group):
+        return next(chunk.getStatistics() for chunk in group.getColumns() if chunk.getPath().toDotString() == column)
+
+    with open_parquet(spark, uri) as file:
+        groups, rows = file.getRowGroups(), file.getRecordCount()
+    first = next((group for group in groups if statistics(group).getNumNulls() != group.getRowCount()), None)
+    if first is None:
+        return None
+    low, high = statistics(first), statistics(groups[-1])
+    if not (low.hasNonNullValue() and high.hasNonNullValue()):
+        return None
+    return FileRange(basename(uri), low.getMinBytes().hex(), high.getMaxBytes().hex(), rows)
+
+
 @dataclass(frozen=True)
 class ClusteredTable(Lookup):
     """A folder that `write_clustered` wrote in the order of `column`."""

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can write to, using the session's own Hadoop settings."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,15 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid4().hex}"
 
 
+def open_parquet(spark: SparkSession, uri: str) -> closing:
+    """Parquet's own reader of one file, for a `with` block. Opening it reads only the footer."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    options = getattr(jvm, "org.apache.parquet.HadoopReadOptions").builder(settings, path).build()
+    return closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options))
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
